@@ -94,13 +94,14 @@ def tidy_label_parts(label: Column | str = "series_name") -> dict[str, Column]:
     The indicator also loses its trailing qualifiers, so that a question has one indicator
     whichever subgroups it is reported for.
     """
-    spaced = F.regexp_replace(label, r"[\s ]+", " ")
+    spaced = F.regexp_replace(label, r"[\s\xA0]+", " ")
     parts = {rule.name: F.trim(rule.apply(spaced)) for rule in (INDICATOR, RESPONSE, UNIT)}
-    parts[INDICATOR.name] = _without_trailing_qualifiers(parts[INDICATOR.name])
+    parts[INDICATOR.name] = without_trailing_qualifiers(parts[INDICATOR.name])
     return {name: F.nullif(part, F.lit("")) for name, part in parts.items()}
 
 
-def _without_trailing_qualifiers(text: Column) -> Column:
+def without_trailing_qualifiers(text: Column) -> Column:
+    """Trimmed ``text`` less all the qualifier phrases that it ends with, and the spaces before them."""
     # Matching the reversed text from its start takes one pass. A pattern anchored at the end
     # would start over at every qualifier, which is quadratic for a label full of them.
     backwards = "|".join(re.escape(phrase[::-1]) for phrase in QUALIFIER_PHRASES)
@@ -112,6 +113,11 @@ def is_percentage_label(label: Column | str = "series_name") -> Column:
     return as_column(label).contains("(%")
 
 
+def is_percentage_unit(unit: Column | str = UNIT.name) -> Column:
+    """True for units that are a percentage of something."""
+    return as_column(unit).startswith("%")
+
+
 def subgroup_sides(label: Column | str = "series_name") -> Column:
     """The splits that a label takes part in, as an array with one struct per demographic attribute.
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from surveystar.storage import scratch_path
@@ -22,6 +24,13 @@ def materialize(rows: DataFrame, into: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """:func:`materialize`, and the named aggregates over all rows, taken during the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *(total.alias(name) for name, total in totals.items())))
+    return stored, observation.get
+
+
 def with_row_ids(rows: DataFrame) -> DataFrame:
     """``rows`` with a :data:`ROW_ID` that tells equal rows apart and is the same on every pass.
 

@@ -7,10 +7,16 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from surveystar.functions.values import any_of, is_finite, none_null
+from surveystar.functions.labels import is_percentage_label, subgroup_sides
+from surveystar.functions.values import any_of, finite, is_finite, is_percentage, none_null
 from surveystar.schema import SERIES, year_column, year_columns, years_of
 
 
+def only_years(panel: DataFrame, *years: int) -> DataFrame:
+    """The country, the label and the columns of ``years``."""
+    return panel.select(*SERIES, *map(year_column, years))
+
+
 def yearly_values(panel: DataFrame) -> Column:
     """A panel row's year columns as an array of ``(year, value)`` structs, earliest first."""
     years = years_of(panel)
@@ -43,3 +49,27 @@ def largest_values(panel: DataFrame, is_usable: Callable[[str], Column] = is_fin
         .groupBy(*SERIES)
         .agg(*(F.max(F.when(is_usable(name), F.col(name))).alias(name) for name in values))
     )
+
+
+def largest_percentages(panel: DataFrame) -> DataFrame:
+    """:func:`largest_values` of the percentage series, counting only values from 0 to 100."""
+    return largest_values(panel.where(is_percentage_label()), is_percentage)
+
+
+def subgroup_values(panel: DataFrame) -> DataFrame:
+    """The two sides of every demographic split next to each other, such as men and women.
+
+    One row per ``country_name``, ``base_label`` and ``attribute_name``, with each side's largest
+    finite value per year in ``first_NNNN`` and ``second_NNNN``.
+    """
+    sides = [
+        F.max(F.when(F.col("side") == side, finite(year_column(year)))).alias(f"{name}_{year}")
+        for year in years_of(panel)
+        for side, name in ((1, "first"), (2, "second"))
+    ]
+    return (
+        panel.where(none_null(SERIES) & any_of(map(is_finite, year_columns(panel))))
+        .select("*", F.inline(subgroup_sides()))
+        .groupBy("country_name", "base_label", "attribute_name")
+        .agg(*sides)
+    )

@@ -13,7 +13,7 @@ from surveystar.operators.lineage import ROW_ID, materialize, with_row_ids
 from surveystar.operators.lookup import lookup
 from surveystar.operators.numbering import number_rows
 from surveystar.operators.reshape import unpivot_years
-from surveystar.schema import DIMENSIONS, TIME, Dimension
+from surveystar.schema import COUNTRIES, DIMENSIONS, TIME, Dimension
 
 Members = Mapping[Dimension, DataFrame]
 
@@ -50,11 +50,28 @@ def in_join_order(members: Members) -> list[Dimension]:
     return [dimension for dimension in DIMENSIONS if dimension in members]
 
 
+def dimensions_named_by(facts: DataFrame) -> list[Dimension]:
+    """The dimensions that ``facts`` carry an id of."""
+    return [dimension for dimension in DIMENSIONS if dimension.id_column in facts.columns]
+
+
 def parse_distinct_labels(rows: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
     """Each distinct ``series_name`` with its attributes. Labels repeat, so they are parsed last."""
     return rows.select("series_name").distinct().withColumns(label_attributes(rules=rules))
 
 
+def member_sources(
+    panel: DataFrame, dimensions: Sequence[Dimension], rules: Sequence[Rule] = DEFAULT_RULES
+) -> dict[Dimension, DataFrame]:
+    """For each dimension, rows with the attributes of the members that ``panel`` names.
+
+    The dimensions that come from the label share one pass over the panel and one parse.
+    """
+    attributes = materialize(parse_distinct_labels(panel, rules).drop("series_name"))
+    others = {TIME: unpivot_years(panel), COUNTRIES: panel}
+    return {dimension: others.get(dimension, attributes) for dimension in dimensions}
+
+
 def build_dimension(rows: DataFrame, dimension: Dimension, *, stable_ids: bool = True) -> DataFrame:
     """One member per distinct combination of the dimension's attributes in ``rows``.
 
@@ -72,20 +89,28 @@ def build_dimension(rows: DataFrame, dimension: Dimension, *, stable_ids: bool =
     return members.select(dimension.id_column, *dimension.attributes)
 
 
-def unseen_members(rows: DataFrame, dimension: Dimension, existing: DataFrame, first_id: int) -> DataFrame:
-    """The members that ``rows`` name and ``existing`` lacks, numbered in order from ``first_id``."""
-    named = rows.select(*dimension.attributes).distinct()
-    unseen = lookup(named, existing, dimension.attributes, "left_anti")
-    numbered = number_rows(unseen, dimension.attributes, dimension.id_column, first_id)
-    return numbered.select(dimension.id_column, *dimension.attributes)
-
-
 def next_free_id(rows: DataFrame, id_column: str) -> int:
     """One more than the largest id in ``rows``, or 1 if there is none."""
     largest = rows.agg(F.max(id_column)).first()[0]
     return 1 if largest is None else largest + 1
 
 
+def unseen_members(rows: DataFrame, dimension: Dimension, existing: DataFrame, taken: DataFrame) -> DataFrame:
+    """The members that ``rows`` name and ``existing`` lacks, numbered in order after the ``taken`` ids.
+
+    Years are their own ids, unless one of those is taken.
+    """
+    named = rows.select(*dimension.attributes).distinct()
+    unseen = lookup(named, existing, dimension.attributes, "left_anti")
+    if dimension == TIME:
+        years = materialize(build_dimension(unseen, TIME))
+        if lookup(taken, years, [TIME.id_column], "left_semi").isEmpty():
+            return years
+    first_id = next_free_id(taken, dimension.id_column)
+    numbered = number_rows(unseen, dimension.attributes, dimension.id_column, first_id)
+    return numbered.select(dimension.id_column, *dimension.attributes)
+
+
 def unambiguous(members: DataFrame, dimension: Dimension) -> DataFrame:
     """The smallest id for each combination of attributes.
 
@@ -93,7 +118,7 @@ def unambiguous(members: DataFrame, dimension: Dimension) -> DataFrame:
     it up.
     """
     smallest = F.min(dimension.id_column).alias(dimension.id_column)
-    return materialize(members.groupBy(*dimension.attributes).agg(smallest))
+    return members.groupBy(*dimension.attributes).agg(smallest)
 
 
 def resolve_ids(panel: DataFrame, members: Members, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:

@@ -2,118 +2,87 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surveystar.operators.cleaning import require_filled, split_incomplete
 from surveystar.operators.concurrency import for_each
-from surveystar.operators.lineage import materialize
 from surveystar.operators.star import (
     Members,
     build_facts,
+    dimensions_named_by,
+    in_join_order,
+    member_sources,
     next_free_id,
-    parse_distinct_labels,
     resolve_ids,
     unambiguous,
     unseen_members,
 )
 from surveystar.plans.lifecycle import TRANSFORM, Report, running
-from surveystar.schema import (
-    COUNTRIES,
-    DIMENSIONS,
-    FACT_REJECTS,
-    FACTS,
-    SERIES,
-    TIME,
-    Dimension,
-    year_column,
-)
+from surveystar.schema import COUNTRIES, FACT_REJECTS, FACTS, SERIES, TIME, Dimension, year_column
+from surveystar.sources.partitions import partitions_of
 from surveystar.sources.warehouse import Warehouse
 
 
 def resolve_against(staged: DataFrame, published: Members) -> DataFrame:
     """Each staged value with its ids in the ``published`` dimensions, null where they lack a member."""
-    members = for_each(staged.sparkSession, published, lambda each: unambiguous(published[each], each))
-    ids = [dimension.id_column for dimension in DIMENSIONS if dimension in members]
+    members = {dimension: unambiguous(rows, dimension) for dimension, rows in published.items()}
+    ids = [dimension.id_column for dimension in in_join_order(members)]
     return resolve_ids(staged, members).select("series_name", "year", "value", *ids)
 
 
-def extend_dimension(warehouse: Warehouse, dimension: Dimension, rows: DataFrame, above: int | None = None) -> int:
+def extend_dimension(
+    warehouse: Warehouse, dimension: Dimension, rows: DataFrame, facts: DataFrame | None = None
+) -> None:
     """Append the members that ``rows`` name and the stored dimension lacks; a repeat adds nothing.
 
-    New ids continue after the largest stored one, and after ``above`` if that is larger.
-    Returns the id from which members are new.
+    New ids continue after the largest in the dimension and in ``facts``, so that an orphaned fact
+    doesn't come to name a new member.
     """
     existing = warehouse.read(dimension.table)
-    first_id = next_free_id(existing, dimension.id_column)
-    if above is not None:
-        first_id = max(first_id, above + 1)
-    warehouse.append(dimension.table, unseen_members(rows, dimension, existing, first_id))
-    return first_id
+    taken = existing.select(dimension.id_column)
+    if facts is not None:
+        taken = taken.union(facts.select(dimension.id_column))
+    warehouse.append(dimension.table, unseen_members(rows, dimension, existing, taken))
+
+
+def grow_dimensions(
+    warehouse: Warehouse, panel: DataFrame, dimensions: Sequence[Dimension], facts: DataFrame | None = None
+) -> Members:
+    """Extend the stored ``dimensions`` by what ``panel`` names, and return them ready for lookups."""
+    sources = member_sources(panel, dimensions)
+
+    def grow(dimension: Dimension) -> DataFrame:
+        extend_dimension(warehouse, dimension, sources[dimension], facts)
+        return unambiguous(warehouse.read(dimension.table), dimension)
+
+    return for_each(warehouse.spark, dimensions, grow)
 
 
 def replace_year(warehouse: Warehouse, staged: DataFrame, year: int) -> Report:
     """Load the ``year`` column of ``staged`` into the stored star, in place of that year's facts.
 
     The dimensions gain the members they lack before any fact names them, and only that year's
-    partition of the fact table is rewritten. New ids lie above all ids in the star, including those
-    of orphaned facts, which must not come to mean a new member. The mart is out of date afterwards.
+    partition of the fact table is rewritten. The new facts' ids lie above all old ones, from the
+    reported ``first_fact_id``. The mart is out of date afterwards and loses its marker.
     """
     facts = warehouse.read(FACTS)
-    dimensions = [dimension for dimension in DIMENSIONS if dimension.id_column in facts.columns]
+    dimensions = dimensions_named_by(facts)
     ids = ["fact_id", *(dimension.id_column for dimension in dimensions)]
     names = SERIES if COUNTRIES in dimensions else ["series_name"]
+    panel, rejected = split_incomplete(staged, names)
+    panel = panel.select(*names, year_column(year))
 
     with running(TRANSFORM, warehouse) as report:
-        panel, rejected = split_incomplete(staged, names)
-        panel = panel.select(*names, year_column(year))
         warehouse.overwrite(FACT_REJECTS, rejected)
+        members = grow_dimensions(warehouse, panel, dimensions, facts)
+        first_id = next_free_id(facts, "fact_id")
 
-        largest = facts.agg(*(F.max(name).alias(name) for name in ids)).first().asDict()
-        members = grow_dimensions(warehouse, panel, [each for each in dimensions if each != TIME], largest)
-        time_id, *other_time_ids = _time_ids(warehouse, year, largest[TIME.id_column])
-
-        resolved = resolve_ids(panel, members).withColumn(TIME.id_column, F.lit(time_id))
-        first_id = (largest["fact_id"] or 0) + 1
-        warehouse.replace_partitions(FACTS, require_filled(build_facts(resolved, first_id=first_id), ids))
-        for emptied in [time_id, *other_time_ids] if panel.isEmpty() else other_time_ids:
-            warehouse.clear_partition(FACTS, emptied)
+        for time_id in partitions_of(FACTS, warehouse.read(TIME.table).where(F.col("year") == year)):
+            warehouse.clear_partition(FACTS, time_id)
+        new_facts = build_facts(resolve_ids(panel, members), first_id=first_id)
+        warehouse.replace_partitions(FACTS, require_filled(new_facts, ids))
         report.update(year=year, first_fact_id=first_id, rows_rejected=warehouse.count(FACT_REJECTS))
     return report
-
-
-def grow_dimensions(
-    warehouse: Warehouse,
-    panel: DataFrame,
-    dimensions: list[Dimension],
-    reserved: Mapping[str, int | None] | None = None,
-) -> Members:
-    """Extend the stored ``dimensions`` by what ``panel`` names, and return them ready for lookups.
-
-    ``reserved`` gives, by id column, the largest id that is in use elsewhere.
-    """
-    attributes = materialize(parse_distinct_labels(panel).drop("series_name"))
-
-    def grow(dimension: Dimension) -> DataFrame:
-        rows = panel if dimension == COUNTRIES else attributes
-        extend_dimension(warehouse, dimension, rows, (reserved or {}).get(dimension.id_column))
-        return unambiguous(warehouse.read(dimension.table), dimension)
-
-    return for_each(warehouse.spark, dimensions, grow)
-
-
-def _time_ids(warehouse: Warehouse, year: int, largest_in_facts: int | None) -> list[int]:
-    """The ids that stand for ``year``, ascending. A new year is added, under itself if that is free."""
-    time = warehouse.read(TIME.table)
-    known = sorted(row[TIME.id_column] for row in time.where(F.col("year") == year).collect())
-    if known:
-        return known
-    is_taken = F.col(TIME.id_column) == year
-    time_id = year
-    if not (time.where(is_taken).isEmpty() and warehouse.read(FACTS).where(is_taken).isEmpty()):
-        time_id = max(next_free_id(time, TIME.id_column), (largest_in_facts or 0) + 1)
-    member = warehouse.spark.range(1).select(F.lit(time_id).alias(TIME.id_column), F.lit(year).alias("year"))
-    warehouse.append(TIME.table, member)
-    return [time_id]

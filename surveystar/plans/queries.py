@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveystar.operators.lineage import with_parquet_row_ids
-from surveystar.operators.star import parse_distinct_labels
+from surveystar.operators.star import next_free_id, parse_distinct_labels
 from surveystar.plans.incremental import extend_dimension, replace_year, resolve_against
 from surveystar.plans.ingest import ingest, ingest_by_content
 from surveystar.plans.mart import publish_mart
@@ -63,14 +63,14 @@ def transform_staging_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that the transform job writes, with the attributes of the written dimensions."""
     warehouse = FileWarehouse.in_scratch(spark)
     transform(warehouse, read_table(spark, data_dir, "staged_rows"))
-    return read_star(warehouse).flatten()
+    return read_star(warehouse).flatten().drop("year")
 
 
 def multi_country_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """The star of the many-year panel, with a country dimension and a fact per reported value."""
     warehouse = FileWarehouse.in_scratch(spark)
     transform(warehouse, read_table(spark, data_dir, "panel_history"), StarOptions(drop_missing=True))
-    return read_star(warehouse).flatten()
+    return read_star(warehouse).flatten().drop("year")
 
 
 def build_facts_stable_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +126,8 @@ def extend_indicator_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = FileWarehouse.in_scratch(spark)
     warehouse.overwrite(INDICATORS.table, read_table(spark, data_dir, "wh_indicators"))
     labels = parse_distinct_labels(read_table(spark, data_dir, "staged_rows").dropna(subset="series_name"))
-    first_new_id = extend_dimension(warehouse, INDICATORS, labels)
+    first_new_id = next_free_id(warehouse.read(INDICATORS.table), "indicator_id")
+    extend_dimension(warehouse, INDICATORS, labels)
     return warehouse.read(INDICATORS.table).withColumn("is_new", F.col("indicator_id") >= first_new_id)
 
 

@@ -44,10 +44,12 @@ class Markers:
         """Whether ``job`` has succeeded since its marker was last cleared."""
         return self.report(job) is not None
 
-    def require(self, job: str) -> None:
-        """Raise unless ``job`` is complete."""
-        if not self.is_complete(job):
-            raise IncompleteJobError(f"the {job} job has not completed: no marker in {self._folder}")
+    def require(self, job: str) -> dict[str, Any]:
+        """What ``job`` reported. It is an error if it isn't complete."""
+        report = self.report(job)
+        if report is None:
+            raise IncompleteJobError(f"{job} has not completed: no marker in {self._folder}")
+        return report
 
     def _path(self, job: str) -> str:
         return f"{self._folder}/{job}.json"

@@ -8,12 +8,21 @@ from __future__ import annotations
 
 import re
 from importlib import resources
+from importlib.resources.abc import Traversable
 
 _INCLUDE = re.compile(r"\{\{(\w+/\w+)\}\}")
 
 
 def statement(name: str) -> str:
     """The text of ``package/statement``, with each ``{{package/statement}}`` in it as a subquery."""
+    return _INCLUDE.sub(lambda found: f"(\n{statement(found[1])})", _file(name).read_text("utf-8"))
+
+
+def has_statement(name: str) -> bool:
+    """Whether there is a ``package/statement``. Queries with free ids or estimates have none."""
+    return _file(name).is_file()
+
+
+def _file(name: str) -> Traversable:
     package, stem = name.split("/")
-    text = resources.files(__package__).joinpath(package, "sql", f"{stem}.sql").read_text("utf-8")
-    return _INCLUDE.sub(lambda found: f"(\n{statement(found[1])})", text)
+    return resources.files(__package__).joinpath(package, "sql", f"{stem}.sql")
