@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surveystar.functions.values import NEGLIGIBLE
-from surveystar.operators.groups import Groups
+from surveystar.operators.groups import Groups, WithinGroups
 from surveystar.operators.numbering import first_rows
 from surveystar.operators.reshape import largest_percentages, largest_values, only_years, subgroup_values
 from surveystar.schema import last_two_years, year_column
@@ -44,13 +44,15 @@ def largest_moves(panel: DataFrame, count: int = 3) -> DataFrame:
 def rankings(panel: DataFrame) -> DataFrame:
     """Every country's rank on every series in both years, highest value first, ties sharing a rank."""
     earlier, later = years = last_two_years(panel)
-    labels = Groups.measure(panel.dropna(subset="series_name"), ["series_name"])
-    ranked = largest_values(only_years(panel, *years))
-    for year in years:
-        highest_first = -F.col(year_column(year))
-        ranked = labels.with_places(
-            ranked, highest_first, ["country_name"], share_ties=True, place=f"rank_{year}", count=f"ranked_{year}"
-        )
+
+    def rank(series: DataFrame, labels: WithinGroups) -> DataFrame:
+        for year in years:
+            placed = labels.with_places(series, -F.col(year_column(year)), share_ties=True)
+            series = placed.withColumnsRenamed({"place": f"rank_{year}", "value_count": f"ranked_{year}"})
+        return series
+
+    by_label = Groups.measure(panel.dropna(subset="series_name"), ["series_name"])
+    ranked = by_label.compute(largest_values(only_years(panel, *years)), rank)
     return ranked.select(
         "series_name",
         "country_name",

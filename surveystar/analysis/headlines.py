@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from surveystar.functions.values import is_percentage, none_null, zero_if_negligible
+from surveystar.operators.groups import Groups
 from surveystar.operators.lineage import materialize
 from surveystar.operators.lookup import lookup
 from surveystar.operators.reshape import largest_values, unpivot_years
@@ -62,7 +63,7 @@ def composite_index(panel: DataFrame) -> DataFrame:
     extremes = F.broadcast(values.groupBy("series_name").agg(F.min("value").alias("low"), F.max("value").alias("high")))
     scaled = F.coalesce(F.try_divide(F.col("value") - F.col("low"), F.col("high") - F.col("low")), F.lit(0.5))
     return (
-        lookup(values, extremes, ["series_name"])
+        values.join(extremes, "series_name")
         .groupBy("country_name", "year")
         .agg(F.count("*").cast("int").alias("labels_used"), (100 * F.avg(scaled)).alias("score"))
     )
@@ -75,17 +76,22 @@ def correlations(panel: DataFrame, min_countries: int = 10) -> DataFrame:
     """
     labels = most_reported_labels(panel)
     latest = year_columns(panel)[-1]
-    series = largest_values(panel.select(*SERIES, latest), is_percentage)
-    pairs = (
-        lookup(series, materialize(headline_values(panel, labels)), ["country_name"], "inner")
-        .select("series_name", latest, F.posexplode("observed").alias("index", "headline"))
-        .dropna(subset="headline")
-    )
     both_vary = (F.min("headline") < F.max("headline")) & (F.min(latest) < F.max(latest))
     pearson = F.try_divide(F.covar_pop("headline", latest), F.stddev_pop("headline") * F.stddev_pop(latest))
+
+    def correlate(rows: DataFrame) -> DataFrame:
+        return (
+            rows.select("series_name", latest, F.posexplode("observed").alias("index", "headline"))
+            .dropna(subset="headline")
+            .groupBy("series_name", "index")
+            .agg(F.count("*").alias("country_count"), F.when(both_vary, pearson).alias("correlation"))
+        )
+
+    series = largest_values(panel.select(*SERIES, latest), is_percentage)
+    paired = lookup(series, materialize(headline_values(panel, labels)), ["country_name"], "inner", keys_from=panel)
     return (
-        pairs.groupBy("index", "series_name")
-        .agg(F.count("*").alias("country_count"), F.when(both_vary, pearson).alias("correlation"))
+        Groups.measure(panel, ["series_name"])
+        .summarise(paired, correlate)
         .select(
             F.get(label_array(labels), "index").alias("headline_label"),
             "series_name",

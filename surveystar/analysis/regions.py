@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from surveystar.analysis.headlines import most_reported_labels
 from surveystar.functions.values import is_finite
+from surveystar.operators.groups import Groups
 from surveystar.operators.hierarchy import roll_up
 from surveystar.operators.lookup import lookup
 from surveystar.operators.register import UNKNOWN
@@ -20,7 +21,7 @@ def weighted_means(panel: DataFrame, register: DataFrame) -> DataFrame:
     memberships = F.create_map(
         F.lit("region"), "region_name", F.lit("income"), "income_group", F.lit("world"), F.lit("world")
     )
-    figures = lookup(largest_values(panel), populated, ["country_name"], "inner")
+    figures = lookup(largest_values(panel), populated, ["country_name"], "inner", keys_from=panel)
 
     def summary(year: int) -> Column:
         value = F.col(year_column(year))
@@ -30,12 +31,14 @@ def weighted_means(panel: DataFrame, register: DataFrame) -> DataFrame:
             F.count(value).alias("country_count"), adults.alias("adults_covered"), mean.alias("weighted_mean")
         ).alias(year_column(year))
 
-    # Years stay side by side until after the shuffle, so that each label crosses it once per group.
-    groups = (
-        figures.select("*", F.explode(memberships).alias("group_kind", "group_name"))
-        .groupBy("group_kind", "group_name", "series_name")
-        .agg(*map(summary, years_of(panel)))
-    )
+    def average(rows: DataFrame) -> DataFrame:
+        return (
+            rows.select("*", F.explode(memberships).alias("group_kind", "group_name"))
+            .groupBy("series_name", "group_kind", "group_name")
+            .agg(*map(summary, years_of(panel)))
+        )
+
+    groups = Groups.measure(panel, ["series_name"]).summarise(figures, average)
     yearly = unpivot_years(groups).select("group_kind", "group_name", "series_name", "year", "value.*")
     return yearly.where(F.col("country_count") > 0)
 

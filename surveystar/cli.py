@@ -127,13 +127,14 @@ def _delivery(spark: SparkSession, options: Namespace) -> Delivery:
 
 
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
+    names = dict(options.store_as)
     if options.jdbc_url:
         credentials = os.environ.get(USER_VARIABLE), os.environ.get(PASSWORD_VARIABLE)
         database = Database(options.jdbc_url, options.jdbc_class, *credentials, options.jdbc_connections)
-        return JdbcWarehouse(spark, database, options.warehouse)
+        return JdbcWarehouse(spark, database, options.warehouse, names)
     if options.catalog_prefix is not None:
-        return CatalogWarehouse(spark, options.warehouse, options.catalog_prefix)
-    return FileWarehouse(spark, options.warehouse)
+        return CatalogWarehouse(spark, options.warehouse, options.catalog_prefix, names)
+    return FileWarehouse(spark, options.warehouse, names)
 
 
 def _star_options(options: Namespace) -> StarOptions:
@@ -201,6 +202,9 @@ def _add_data_option(parser: ArgumentParser) -> None:
 def _add_warehouse_options(parser: ArgumentParser) -> None:
     group = parser.add_argument_group("warehouse")
     group.add_argument("--warehouse", required=True, help="shared folder for markers and, by default, the tables")
+    group.add_argument(
+        "--store-as", nargs=2, action="append", default=[], metavar=("TABLE", "NAME"), help="give a table another name"
+    )
     place = group.add_mutually_exclusive_group()
     place.add_argument("--catalog-prefix", help="keep the tables in Spark's catalog, in namespaces with this prefix")
     place.add_argument("--jdbc-url", help=f"keep them in this database; see ${USER_VARIABLE}, ${PASSWORD_VARIABLE}")

@@ -29,8 +29,10 @@ def stratified_sample(
     sizes = materialize(facts.groupBy(*strata).agg(F.count("*").alias("stratum_size")).withColumn("bound", bound))
 
     lot = F.xxhash64("fact_id", F.lit(seed)) / 2.0**64 + 0.5
-    shortlist = materialize(lookup(facts, sizes, strata).where(lot <= F.col("bound")))
-    placed = Groups.measure(shortlist, strata).with_places(shortlist, lot, ["fact_id"])
+    shortlist = materialize(lookup(facts, sizes, strata, nulls_match=True).where(lot <= F.col("bound")))
+    placed = Groups.measure(shortlist, strata).compute(
+        shortlist, lambda rows, groups: groups.with_places(rows, lot, tie_break=["fact_id"])
+    )
 
     too_short = F.raise_error(F.lit("too few facts were shortlisted; draw again with another seed"))
     weight = F.when(F.col("value_count") >= quota, size / quota).otherwise(too_short)

@@ -27,8 +27,8 @@ def demographic_cube(star: Star, axes: Sequence[str] = CUBE_AXES) -> DataFrame:
     """
     totals = [F.sum("value_count").alias("value_count"), F.sum("value_sum").alias("value_sum")]
     cells = (
-        star.facts_with(DEMOGRAPHICS, TIME)
-        .where(is_finite("value") & is_percentage_unit())
+        star.where(is_finite("value") & is_percentage_unit())
+        .facts_with(DEMOGRAPHICS, TIME)
         .groupBy("indicator_id", *axes)
         .agg(F.count("*").alias("value_count"), F.sum("value").alias("value_sum"))
         .repartition("indicator_id")
@@ -60,9 +60,9 @@ def filter_values(star: Star) -> DataFrame:
         return as_text.unpivot("count", list(filters), "filter_name", "filter_value")
 
     parts = [choices(star.facts.groupBy(UNIT.name).count(), [UNIT.name])]
-    for dimension in star.members:
-        counts = star.describe(star.facts.groupBy(dimension.id_column).count(), dimension)
-        parts.append(choices(counts, dimension.attributes))
+    for dimension, members in star.members.items():
+        counts = star.facts.groupBy(dimension.id_column).count()
+        parts.append(choices(counts.join(members, dimension.id_column, "left"), dimension.attributes))
     listed = reduce(DataFrame.unionByName, parts)
     return listed.groupBy("filter_name", "filter_value").agg(F.sum("count").alias("fact_count"))
 
@@ -78,8 +78,8 @@ def value_histogram(star: Star, bins: int = 20) -> DataFrame:
     # Counting "this bin or lower" for all bins at once needs one shuffle and no window.
     up_to_bin = F.array(*(F.count_if(F.col("bin_no") <= number) for number in range(-1, bins + 1)))
     return (
-        star.facts_with(TIME, how="inner")
-        .where(is_finite(value) & is_percentage_unit())
+        star.where(is_finite(value) & is_percentage_unit())
+        .facts_with(TIME, how="inner")
         .withColumn("bin_no", bin_no)
         .groupBy(UNIT.name, "year")
         .agg(up_to_bin.alias("up_to_bin"), F.count("*").alias("total"))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from surveystar.functions.labels import RESPONSE, is_percentage_unit
 from surveystar.functions.values import NEGLIGIBLE, finite, is_percentage
-from surveystar.operators.groups import Groups, median_of_placed
+from surveystar.operators.groups import Groups, WithinGroups, median_of_placed
+from surveystar.operators.lineage import materialize
 from surveystar.operators.numbering import first_rows
 from surveystar.operators.star import Star
 from surveystar.schema import INDICATORS, LABEL_DIMENSIONS, RESPONSE_TYPES, TIME, year_column
@@ -19,32 +20,34 @@ def indicator_summary(star: Star) -> DataFrame:
     """Count, mean, exact median and range of the finite values per indicator, response and year."""
     keys = ["indicator_name", "response_type_name", "year"]
     value = F.col("value")
-    facts = star.facts_with(INDICATORS, RESPONSE_TYPES, TIME).select(*keys, "fact_id", finite(value).alias("value"))
-    placed = Groups.measure(facts, keys).with_places(facts, value, ["fact_id"])
-    return placed.groupBy(*keys).agg(
-        F.count("*").alias("fact_count"),
-        F.count(value).alias("value_count"),
-        F.avg(value).alias("mean_value"),
-        median_of_placed(value).alias("median_value"),
-        F.min(value).alias("min_value"),
-        F.max(value).alias("max_value"),
-    )
+
+    def summarise(rows: DataFrame, groups: WithinGroups) -> DataFrame:
+        placed = groups.with_places(rows, value)
+        return placed.groupBy(*keys).agg(
+            F.count("*").alias("fact_count"),
+            F.count(value).alias("value_count"),
+            F.avg(value).alias("mean_value"),
+            median_of_placed(value).alias("median_value"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+        )
+
+    facts = materialize(star.facts_with(INDICATORS, RESPONSE_TYPES, TIME).select(*keys, finite(value).alias("value")))
+    return Groups.measure(facts, keys).compute(facts, summarise)
 
 
 def top_indicators(star: Star, count: int = 10) -> DataFrame:
     """Per year and demographic group, the indicators with the highest lower median percentage."""
     keys = ["year", "demographic_id", "indicator_name"]
-    facts = (
-        star.facts_with(INDICATORS, TIME, how="inner")
-        .where(is_percentage_unit() & is_percentage("value"))
-        .select(*keys, "fact_id", "value")
-    )
-    medians = (
-        Groups.measure(facts, keys)
-        .with_places(facts, F.col("value"), ["fact_id"])
-        .where(F.col("place") == F.ceil(F.col("value_count") / 2))
-        .select(*keys, F.col("value").alias("median_value"), "value_count")
-    )
+
+    def lower_medians(rows: DataFrame, groups: WithinGroups) -> DataFrame:
+        placed = groups.with_places(rows, F.col("value"))
+        middle = placed.where(F.col("place") == F.ceil(F.col("value_count") / 2))
+        return middle.select(*keys, F.col("value").alias("median_value"), "value_count")
+
+    percentages = star.where(is_percentage_unit() & is_percentage("value"))
+    facts = materialize(percentages.facts_with(INDICATORS, TIME, how="inner").select(*keys, "value"))
+    medians = Groups.measure(facts, keys).compute(facts, lower_medians)
     order = [F.desc("median_value"), "indicator_name"]
     top = first_rows(medians, ["year", "demographic_id"], order, count, "place")
     return top.select("year", "demographic_id", "place", "indicator_name", "median_value", "value_count")
@@ -63,9 +66,10 @@ def response_shares(star: Star) -> DataFrame:
     """How the answers to a question divide within each demographic group and year."""
     question = ["indicator_id", "demographic_id", "year"]
     means = (
-        star.facts_with(RESPONSE_TYPES, TIME, how="inner")
+        star.where(is_percentage("value"))
+        .facts_with(RESPONSE_TYPES, TIME, how="inner")
         .withColumn("response", F.trim("response_type_name"))
-        .where(is_percentage("value") & ~F.col("response").isin("", RESPONSE.otherwise))
+        .where(~F.col("response").isin("", RESPONSE.otherwise))
         .groupBy(*question, "response")
         .agg(F.avg("value").alias("mean_value"))
     )

@@ -60,9 +60,10 @@ class _ReportGraph:
     """
 
     def __init__(self, values: DataFrame, sides: dict[str, DataFrame], penalty: float) -> None:
+        links = values
         for side, summary in sides.items():
-            values = lookup(values, summary, [_NAME_OF[side]])
-        links = materialize(values.select("country", "country_size", "label", "label_size"))
+            links = lookup(links, summary, [_NAME_OF[side]], keys_from=values)
+        links = materialize(links.select("country", "country_size", "label", "label_size"))
 
         def lists(side: str) -> DataFrame:
             part = F.pmod(F.xxhash64(_OTHER[side]), F.ceil(F.col(f"{side}_size") / LIST_LENGTH)).alias("part")
@@ -74,12 +75,12 @@ class _ReportGraph:
 
     def from_countries(self, amounts: DataFrame) -> DataFrame:
         """Per label, the sum of the ``amount`` of the countries that report it."""
-        return self._send(lookup(self._lists["country"], amounts, ["country"]), "label")
+        return self._send(self._lists["country"].join(amounts, "country"), "label")
 
     def from_labels(self, amounts: DataFrame) -> DataFrame:
         """Per country, the sum of the effects that its labels would have if each had to explain its ``amount``."""
         effect = F.col("amount") / (F.col("label_size") + self._penalty)
-        return self._send(lookup(self._lists["label"], amounts, ["label"]).withColumn("amount", effect), "country")
+        return self._send(self._lists["label"].join(amounts, "label").withColumn("amount", effect), "country")
 
     @staticmethod
     def _send(lists: DataFrame, receiver: str) -> DataFrame:

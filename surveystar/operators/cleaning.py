@@ -8,26 +8,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from surveystar.functions.values import any_reported, none_null
-from surveystar.operators.lineage import ROW_ID, materialize, with_row_ids
+from surveystar.operators.groups import Groups
+from surveystar.operators.lineage import ROW_FILE, ROW_ID, materialize, with_row_ids, without_row_ids
+from surveystar.operators.lookup import lookup
 from surveystar.operators.numbering import first_rows
 from surveystar.schema import year_columns
 
 # How many rows the standard footer of an export has.
 FOOTER_ROWS = 5
 
-
-def smallest_rows(panel: DataFrame, per: Sequence[str] = (), count: int = FOOTER_ROWS) -> DataFrame:
-    """The rows that :func:`trim_smallest` removes, numbered from 1 in ``trim_position``."""
-    names = [name for name in ("series_name", "country_name") if name in panel.columns]
-    order = [*names, *year_columns(panel)]
-    # One row more than asked for shows whether the export is long enough to be trimmed. Without
-    # groups, Spark plans this as a top-k per partition rather than as a global window.
-    candidates = first_rows(panel, per, order, count + 1, "trim_position")
-    return (
-        candidates.withColumn("_found", F.count("*").over(Window.partitionBy(*per)))
-        .where((F.col("_found") > count) & (F.col("trim_position") <= count))
-        .drop("_found")
-    )
+IS_TRIMMED = "is_trimmed"
 
 
 def trim_smallest(panel: DataFrame, per: Sequence[str] = (), count: int = FOOTER_ROWS) -> DataFrame:
@@ -36,15 +26,49 @@ def trim_smallest(panel: DataFrame, per: Sequence[str] = (), count: int = FOOTER
     The columns ``per`` tell exports apart; without any, the panel is one export. Rows order by
     label, country and values, nulls first, so the unlabelled rows of a footer go first. If the
     footer is shorter than ``count``, real data goes too; :func:`drop_empty_rows` alone never does.
+    """
+    marked = mark_smallest(panel, Groups.measure(panel, per) if per else None, count)
+    return marked.where(~F.col(IS_TRIMMED)).drop(IS_TRIMMED)
+
+
+def mark_smallest(panel: DataFrame, exports: Groups | None, count: int = FOOTER_ROWS) -> DataFrame:
+    """All rows, with :data:`IS_TRIMMED` true for those that :func:`trim_smallest` removes.
 
-    Only the few smallest rows of each task are shuffled. They are then removed by row id, so
-    neither a huge export nor a mass of equal rows gathers in one task.
+    Ordinary exports are ranked in a window. The rows of a huge one stay where they are: each task
+    hands on only its few smallest, and the smallest of those are then marked by row id.
     """
+    if count < 0:
+        raise ValueError(f"can't trim {count} rows")
     if count == 0:
-        return panel.drop(ROW_ID)
-    rows = with_row_ids(panel)
-    removed = materialize(smallest_rows(rows, per, count).select(ROW_ID))
-    return rows.join(removed, ROW_ID, "left_anti").drop(ROW_ID)
+        return without_row_ids(panel).withColumn(IS_TRIMMED, F.lit(False))
+    order = _trim_order(panel)
+
+    if exports is None:
+        rows = with_row_ids(panel)
+        is_long_enough = len(rows.select(ROW_ID).take(count + 1)) > count
+        return _mark_by_row_id(rows, rows.orderBy(*order).limit(count if is_long_enough else 0))
+
+    def in_window(part: DataFrame) -> DataFrame:
+        ordered = Window.partitionBy(*exports.keys).orderBy(*order)
+        size = F.count("*").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        return without_row_ids(part).withColumn(IS_TRIMMED, (F.row_number().over(ordered) <= count) & (size > count))
+
+    def in_place(part: DataFrame) -> DataFrame:
+        rows = with_row_ids(part)
+        return _mark_by_row_id(rows, smallest_rows(rows, exports.keys, count))
+
+    return exports.apply(panel, in_window, in_place)
+
+
+def smallest_rows(panel: DataFrame, per: Sequence[str], count: int = FOOTER_ROWS) -> DataFrame:
+    """The rows that :func:`trim_smallest` removes from each export, numbered from 1 in ``trim_position``."""
+    # One row more than asked for shows whether the export is long enough to be trimmed.
+    candidates = first_rows(panel, per, _trim_order(panel), count + 1, "trim_position")
+    return (
+        candidates.withColumn("_found", F.count("*").over(Window.partitionBy(*per)))
+        .where((F.col("_found") > count) & (F.col("trim_position") <= count))
+        .drop("_found")
+    )
 
 
 def drop_empty_rows(panel: DataFrame) -> DataFrame:
@@ -54,9 +78,9 @@ def drop_empty_rows(panel: DataFrame) -> DataFrame:
 
 def split_incomplete(rows: DataFrame, required: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows that fill all ``required`` columns, and the others with a ``reject_reason``."""
-    reason = F.coalesce(*(F.when(F.col(name).isNull(), f"null {name}") for name in required))
+    reason = F.coalesce(*(F.when(F.isnull(name), f"null {name}") for name in required))
     complete = none_null(required)
-    return rows.where(complete), rows.where(~complete).drop(ROW_ID).withColumn("reject_reason", reason)
+    return rows.where(complete), without_row_ids(rows).where(~complete).withColumn("reject_reason", reason)
 
 
 def require_filled(rows: DataFrame, required: Sequence[str]) -> DataFrame:
@@ -67,3 +91,13 @@ def require_filled(rows: DataFrame, required: Sequence[str]) -> DataFrame:
     return rows.withColumns(
         {name: F.coalesce(name, F.raise_error(F.lit(f"null in required column {name}"))) for name in required}
     )
+
+
+def _trim_order(panel: DataFrame) -> list[str]:
+    return [*(name for name in ("series_name", "country_name") if name in panel.columns), *year_columns(panel)]
+
+
+def _mark_by_row_id(rows: DataFrame, trimmed: DataFrame) -> DataFrame:
+    ids = [name for name in (ROW_ID, ROW_FILE) if name in rows.columns]
+    marks = materialize(trimmed.select(*ids, F.lit(True).alias(IS_TRIMMED)))
+    return without_row_ids(lookup(rows, marks, ids)).fillna({IS_TRIMMED: False})

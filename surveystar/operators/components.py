@@ -21,10 +21,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     while remaining:
         leaders = _leaders(links, seed=len(merges))
         merges.append(leaders)
+        merged = links
         for end in ("node", "other"):
-            merged = lookup(links, leaders.withColumnRenamed("node", end), [end])
-            links = merged.drop(end).withColumnRenamed("leader", end)
-        links, remaining = _stored_links(links)
+            merged = lookup(merged, leaders.withColumnRenamed("node", end), [end], keys_from=links)
+            merged = merged.drop(end).withColumnRenamed("leader", end)
+        links, remaining = _stored_links(merged)
 
     components = links.select("node", F.col("node").alias("component")).limit(0)
     for leaders in reversed(merges):

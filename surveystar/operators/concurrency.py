@@ -1,11 +1,12 @@
-"""Submitting independent Spark jobs side by side."""
+"""Submitting independent Spark jobs side by side, so that small ones don't leave the cluster idle."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from typing import TypeVar
+from functools import partial
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -14,15 +15,18 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def for_each(spark: SparkSession, items: Iterable[Item], job: Callable[[Item], Result]) -> dict[Item, Result]:
-    """Run ``job`` for all ``items`` at once, so that small jobs don't leave the cluster idle.
+def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """Run ``jobs`` at once and return their results in order.
 
     The jobs inherit the caller's job group and scratch scope. If one fails, the others are
     awaited and its error is raised.
     """
     with ThreadPoolExecutor() as pool:
-        running = {
-            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
-            for item in items
-        }
-    return {item: future.result() for item, future in running.items()}
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
+    return [future.result() for future in running]
+
+
+def for_each(spark: SparkSession, items: Iterable[Item], job: Callable[[Item], Result]) -> dict[Item, Result]:
+    """Run ``job`` for all ``items`` :func:`together`, and return the results by item."""
+    items = list(items)
+    return dict(zip(items, together(spark, *(partial(job, item) for item in items))))

@@ -8,6 +8,7 @@ the same either way.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -17,13 +18,7 @@ from pyspark.sql import functions as F
 from surveystar.operators.lineage import materialize
 from surveystar.operators.lookup import lookup
 from surveystar.operators.numbering import number_rows
-
-# The session setting for the most rows of one group that a single task may be given.
-HOT_GROUP_SETTING = "spark.surveystar.hotGroupRows"
-DEFAULT_HOT_GROUP_ROWS = 200_000
-
-# With more hot groups than this, all groups are treated as hot instead of listing them.
-MAX_LISTED_GROUPS = 1_000
+from surveystar.operators.skew import HotKeys
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -37,99 +32,118 @@ class Groups:
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Groups:
-        """Find the hot groups with one count over the key columns.
+        """Find the hot groups with one pass over the key columns.
 
         The result also holds for rows derived from ``rows`` by filtering or aggregating within
         the groups, so measure the cheapest table that has the keys.
         """
-        limit = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
-        # Groups that share a hash are counted together, which errs on the side of splitting.
-        group = F.xxhash64(*keys)
-        sizes = rows.groupBy(group.alias("group")).count()
-        hot = [row["group"] for row in sizes.where(F.col("count") > limit).take(MAX_LISTED_GROUPS + 1)]
-        if not hot:
-            return cls(tuple(keys), None)
-        return cls(tuple(keys), group.isin(hot) if len(hot) <= MAX_LISTED_GROUPS else F.lit(True))
+        hot = HotKeys.find(rows, keys)
+        return cls(tuple(keys), hot.match(keys) if hot else None)
 
     def split_by(self, *keys: str) -> Groups:
         """The finer grouping with ``keys`` added. Only parts of a hot group can be hot."""
         return Groups((*self.keys, *keys), self.is_hot)
 
-    def with_totals(self, rows: DataFrame, **totals: Column) -> DataFrame:
-        """Give every row the named aggregates of its group."""
-
-        def in_window(part: DataFrame) -> DataFrame:
-            group = Window.partitionBy(*self.keys)
-            return part.withColumns({name: total.over(group) for name, total in totals.items()})
+    def apply(self, rows: DataFrame, ordinary: Step, hot: Step) -> DataFrame:
+        """The result of one step for the ordinary groups, together with that of another for the hot ones."""
+        if self.is_hot is None:
+            return ordinary(rows)
+        return ordinary(rows.where(~self.is_hot)).unionByName(hot(rows.where(self.is_hot)))
 
-        return self._apply(rows, in_window, lambda part: _join_totals(part, self.keys, **totals))
+    def compute(self, rows: DataFrame, step: Callable[[DataFrame, WithinGroups], DataFrame]) -> DataFrame:
+        """Run ``step`` on the rows of the ordinary and of the hot groups, each with the tools that suit them."""
+        return self.apply(
+            rows, lambda part: step(part, _InWindows(self.keys)), lambda part: step(part, _AcrossTasks(self.keys))
+        )
 
-    def with_places(
-        self,
-        rows: DataFrame,
-        value: Column,
-        tie_break: Sequence[str],
-        *,
-        share_ties: bool = False,
-        place: str = "place",
-        count: str = "value_count",
-    ) -> DataFrame:
-        """Add each row's ``place`` in its group by ascending ``value``, and the ``count`` of values.
+    def summarise(self, rows: DataFrame, step: Step) -> DataFrame:
+        """Run a ``step`` that multiplies the rows and then aggregates them within the groups.
 
-        Rows with a null value have no place and aren't counted. ``tie_break`` must tell apart the
-        rows of a group that have equal values. With ``share_ties`` they all take the first of
-        their places.
+        Ordinary groups are brought together first, so that their rows are shuffled before they
+        multiply. Hot groups are left where they are, and shrink in each task instead.
         """
-        order = [value.asc_nulls_last(), *tie_break]
-
-        def in_window(part: DataFrame) -> DataFrame:
-            ordered = Window.partitionBy(*self.keys).orderBy(*(order[:1] if share_ties else order))
-            whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            rank = F.rank() if share_ties else F.row_number()
-            return part.withColumns({place: rank.over(ordered), count: F.count(value).over(whole)})
-
-        def across_tasks(part: DataFrame) -> DataFrame:
-            numbered = number_rows(part, [*self.keys, *order], place).withColumn("_value", value)
-            placed = _join_totals(numbered, self.keys, _first=F.min(place), **{count: F.count(value)})
-            if share_ties:
-                ties = numbered.groupBy(*self.keys, "_value").agg(F.min(place).alias(place))
-                placed = lookup(placed.drop(place), materialize(ties), [*self.keys, "_value"])
-            return placed.withColumn(place, F.col(place) - F.col("_first") + 1).drop("_first", "_value")
-
-        placed = self._apply(rows, in_window, across_tasks)
-        return placed.withColumn(place, F.when(value.isNotNull(), F.col(place).cast("long")))
-
-    def with_median(self, rows: DataFrame, value: Column, tie_break: Sequence[str], name: str) -> DataFrame:
-        """Give every row the exact median of ``value`` in its group, and the group's ``value_count``."""
-        placed = self.with_places(rows, value, tie_break)
-        return self.with_totals(placed, **{name: median_of_placed(value)}).drop("place")
+        return self.apply(rows, lambda part: step(part.repartition(*self.keys)), step)
 
+
+@dataclass(frozen=True)
+class WithinGroups(ABC):
+    """Operations that give every row something computed from its whole group."""
+
+    keys: tuple[str, ...]
+
+    @abstractmethod
+    def with_totals(self, rows: DataFrame, **totals: Column) -> DataFrame:
+        """Add the named aggregates of each row's group."""
+
+    @abstractmethod
     def with_next(self, rows: DataFrame, order: Sequence[str], column: str, name: str) -> DataFrame:
         """Add as ``name`` the ``column`` of the group's next row. ``order`` must leave no ties."""
 
-        def in_window(part: DataFrame) -> DataFrame:
-            return part.withColumn(name, F.lead(column).over(Window.partitionBy(*self.keys).orderBy(*order)))
+    @abstractmethod
+    def _numbered(self, rows: DataFrame, value: Column, tie_break: Sequence[str], share_ties: bool) -> DataFrame:
+        """Add ``place``, with the null values last, and ``value_count``."""
 
-        def across_tasks(part: DataFrame) -> DataFrame:
-            numbered = number_rows(part, [*self.keys, *order], "_position")
-            previous = (F.col("_position") - 1).alias("_position")
-            successors = numbered.select(*self.keys, previous, F.col(column).alias(name))
-            return lookup(numbered, successors, ["_position", *self.keys]).drop("_position")
+    def with_places(
+        self, rows: DataFrame, value: Column, *, tie_break: Sequence[str] = (), share_ties: bool = False
+    ) -> DataFrame:
+        """Add each row's ``place`` in its group by ascending ``value``, and the group's ``value_count``.
 
-        return self._apply(rows, in_window, across_tasks)
+        Rows with a null value have no place and aren't counted. Equal values take consecutive
+        places, in the order of ``tie_break``. With ``share_ties`` they all take the first of them.
+        """
+        numbered = self._numbered(rows, value, () if share_ties else tie_break, share_ties)
+        return numbered.withColumn("place", F.when(value.isNotNull(), F.col("place").cast("long")))
 
-    def _apply(self, rows: DataFrame, ordinary: Step, hot: Step) -> DataFrame:
-        if self.is_hot is None:
-            return ordinary(rows)
-        return ordinary(rows.where(~self.is_hot)).unionByName(hot(rows.where(self.is_hot)))
+    def with_median(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
+        """Add the exact median of ``value`` in each row's group, and the group's ``value_count``."""
+        return self.with_totals(self.with_places(rows, value), **{name: median_of_placed(value)}).drop("place")
 
 
 def median_of_placed(value: Column) -> Column:
-    """Aggregate rows from :meth:`Groups.with_places` to their middle value, or the mean of two."""
+    """Aggregate rows from :meth:`WithinGroups.with_places` to their middle value, or the mean of two."""
     offset_from_middle = 2 * F.col("place") - F.col("value_count") - 1
     return F.avg(F.when(offset_from_middle.between(-1, 1), value))
 
 
-def _join_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
-    aggregates = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
-    return lookup(rows.drop(*totals), materialize(aggregates), keys)
+class _InWindows(WithinGroups):
+    """For ordinary groups. Any number of these operations share one shuffle."""
+
+    def with_totals(self, rows: DataFrame, **totals: Column) -> DataFrame:
+        group = Window.partitionBy(*self.keys)
+        return rows.withColumns({name: total.over(group) for name, total in totals.items()})
+
+    def with_next(self, rows: DataFrame, order: Sequence[str], column: str, name: str) -> DataFrame:
+        return rows.withColumn(name, F.lead(column).over(Window.partitionBy(*self.keys).orderBy(*order)))
+
+    def _numbered(self, rows: DataFrame, value: Column, tie_break: Sequence[str], share_ties: bool) -> DataFrame:
+        ordered = Window.partitionBy(*self.keys).orderBy(value.asc_nulls_last(), *tie_break)
+        whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        place = F.rank() if share_ties else F.row_number()
+        return rows.withColumns({"place": place.over(ordered), "value_count": F.count(value).over(whole)})
+
+
+class _AcrossTasks(WithinGroups):
+    """For hot groups, of which no task ever holds a whole one."""
+
+    def with_totals(self, rows: DataFrame, **totals: Column) -> DataFrame:
+        return _join_totals(rows, rows, self.keys, totals)
+
+    def with_next(self, rows: DataFrame, order: Sequence[str], column: str, name: str) -> DataFrame:
+        numbered = number_rows(rows, [*self.keys, *order], "_position")
+        previous = (F.col("_position") - 1).alias("_position")
+        successors = numbered.select(*self.keys, previous, F.col(column).alias(name))
+        return lookup(numbered, successors, ["_position", *self.keys], nulls_match=True).drop("_position")
+
+    def _numbered(self, rows: DataFrame, value: Column, tie_break: Sequence[str], share_ties: bool) -> DataFrame:
+        order = [*self.keys, value.asc_nulls_last(), *tie_break]
+        numbered = placed = number_rows(rows, order, "place").withColumn("_value", value)
+        if share_ties:
+            placed = _join_totals(placed, numbered, [*self.keys, "_value"], {"place": F.min("place")})
+        placed = _join_totals(placed, numbered, self.keys, {"_first": F.min("place"), "value_count": F.count(value)})
+        return placed.withColumn("place", F.col("place") - F.col("_first") + 1).drop("_first", "_value")
+
+
+def _join_totals(rows: DataFrame, source: DataFrame, keys: Sequence[str], totals: dict[str, Column]) -> DataFrame:
+    """Give ``rows`` the ``totals`` of the ``source`` rows with the same keys."""
+    aggregates = materialize(source.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items())))
+    return lookup(rows.drop(*totals), aggregates, keys, nulls_match=True, keys_from=source)

@@ -59,7 +59,7 @@ def _double_span(state: DataFrame, span: int, measures: Sequence[str]) -> DataFr
     from_above = state.select(
         F.col("node").alias("ancestor"), F.col("ancestor").alias("_ancestor"), further.alias("_ahead")
     )
-    joined = lookup(lookup(state, from_above, ["ancestor"]), from_below, ["node"])
+    joined = lookup(state, from_above, ["ancestor"]).join(from_below, "node", "left")
     return joined.select(
         "node",
         "parent",
@@ -109,5 +109,5 @@ def _roll_up_loops(nodes: DataFrame, state: DataFrame, measures: Sequence[str])
     nearer = F.max("farthest").over(stretch.rowsBetween(Window.unboundedPreceding, -1))
     around = F.greatest(nearer, "farthest_before") + F.col("length")
     levels = F.greatest("farthest_of_all", around) - F.col("position")
-    rolled = lookup(trees.drop(*measures), stretches, ["loop", "stretch"])
+    rolled = trees.drop(*measures).join(stretches, ["loop", "stretch"])
     return rolled.select("node", *measures, levels.cast("int").alias("levels_below"))

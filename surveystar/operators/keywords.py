@@ -27,10 +27,10 @@ def tag_labels(rows: DataFrame, rules: DataFrame, max_compiled: int = MAX_COMPIL
     labels = rows.select("series_name").dropna().distinct()
     listed = rules.take(max_compiled + 1)
     if 0 < len(listed) <= max_compiled:
-        winners = _winners_by_expression(labels, listed)
+        # No more than max_compiled rows, as was just seen.
+        tagged = _winners_by_expression(labels, listed).join(F.broadcast(rules), "rule_id")
     else:
-        winners = _winners_by_join(labels, rules)
-    tagged = lookup(winners, rules, ["rule_id"], "inner")
+        tagged = _winners_by_join(labels, rules)
     return tagged.select("series_name", "attribute_name", "rule_id", "attribute_value")
 
 
@@ -56,6 +56,6 @@ def _winners_by_join(labels: DataFrame, rules: DataFrame) -> DataFrame:
     return (
         candidates.where(F.col("series_name").contains(F.col("needle")))
         .groupBy("series_name", "attribute_name")
-        .agg(F.min_by("rule_id", F.struct("priority", "rule_id")).alias("rule_id"))
-        .drop("attribute_name")
+        .agg(F.min(F.struct("priority", "rule_id", "attribute_value")).alias("winner"))
+        .select("series_name", "attribute_name", "winner.*")
     )

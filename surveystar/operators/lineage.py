@@ -1,4 +1,4 @@
-"""Cutting lineage with written tables, which outlive any executor."""
+"""Cutting lineage with written tables, which outlive any executor, and counting rows as they pass."""
 
 from __future__ import annotations
 
@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from surveystar.storage import scratch_path
 
-ROW_ID = "_row_id"
+# A row's id is unique on its own, or else within its file.
+ROW_ID, ROW_FILE = "_row_id", "_row_file"
 
 
 def materialize(rows: DataFrame, into: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, into Parquet under ``spark.checkpoint.dir``, and read them back.
 
-    Unlike ``DataFrame.checkpoint`` the result has a measured size and prunable columns, so Spark
-    can tell whether it is small enough to broadcast. ``into`` reads it in another session.
+    Unlike ``DataFrame.checkpoint`` the result has a measured size and prunable columns, so a
+    lookup can tell whether it is small enough to broadcast. ``into`` reads it in another session.
     """
     spark = into or rows.sparkSession
     path = scratch_path(spark, "rows")
@@ -31,6 +32,25 @@ def materialize_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFram
     return stored, observation.get
 
 
+class RowCounter:
+    """Counts rows on their way into a write, which saves a pass over them.
+
+    The count is exact even if tasks are rerun, provided that no shuffle follows :meth:`watch`.
+    """
+
+    def __init__(self) -> None:
+        self._observation = Observation()
+
+    def watch(self, rows: DataFrame) -> DataFrame:
+        """``rows`` unchanged, but counted when they are first written."""
+        return rows.observe(self._observation, F.count("*").alias("rows"))
+
+    @property
+    def total(self) -> int:
+        """The count. Ask for it only after the write."""
+        return self._observation.get["rows"]
+
+
 def with_row_ids(rows: DataFrame) -> DataFrame:
     """``rows`` with a :data:`ROW_ID` that tells equal rows apart and is the same on every pass.
 
@@ -43,5 +63,10 @@ def with_row_ids(rows: DataFrame) -> DataFrame:
 
 
 def with_parquet_row_ids(scan: DataFrame) -> DataFrame:
-    """A Parquet scan with each row's place in its file as :data:`ROW_ID`, which costs no copy."""
-    return scan.withColumn(ROW_ID, F.struct("_metadata.row_index", "_metadata.file_path"))
+    """A Parquet scan with each row's file and place in it as its id, which costs no copy."""
+    return scan.withColumns({ROW_ID: F.col("_metadata.row_index"), ROW_FILE: F.col("_metadata.file_path")})
+
+
+def without_row_ids(rows: DataFrame) -> DataFrame:
+    """``rows`` as they were before they got ids."""
+    return rows.drop(ROW_ID, ROW_FILE)

@@ -1,4 +1,4 @@
-"""The library's join: many rows, perhaps with a hot key, against members with a unique key."""
+"""The library's join: many rows, perhaps with a hot key, against members that have few rows per key."""
 
 from __future__ import annotations
 
@@ -7,16 +7,55 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from surveystar.operators.skew import HotKeys, salt, shuffle_partitions
 
-def lookup(rows: DataFrame, members: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to the member with equal ``keys``, a null key matching a null key.
+_SALT = "_salt"
 
-    There is no broadcast hint, since most members grow with the data. Spark broadcasts them
-    while their size is under its threshold, and shuffles beyond it. In a shuffle, adaptive
-    execution splits the partitions of a hot key, but only if both sides have an exchange of
-    their own and no later step reuses their partitioning. Null-safe equality guarantees both,
-    because Spark partitions on expressions derived from the keys rather than on the keys.
+
+def lookup(
+    rows: DataFrame,
+    members: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    nulls_match: bool = False,
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``rows`` to the ``members`` with equal ``keys``, as a left, inner, semi or anti join.
+
+    Members are broadcast if :func:`fits_broadcast` says so. Beyond that both sides are shuffled,
+    with the rows of hot keys salted over many tasks and their members copied to each.
+
+    Finding the hot keys takes a pass over ``keys_from``, by default the rows themselves. If those
+    are costly to compute, name the stored table that they come from.
     """
+    if fits_broadcast(members):
+        return _join(rows, F.broadcast(members), keys, how, nulls_match)
+
+    source = rows if keys_from is None else keys_from
+    hot = None if fits_broadcast(source) else HotKeys.find(source, keys)
+    if not hot:
+        return _join(rows, members, keys, how, nulls_match)
+
+    salts = shuffle_partitions(rows.sparkSession)
+    member_is_hot = hot.match([F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    salted = rows.withColumn(_SALT, F.when(hot.match(keys), salt() % salts).otherwise(0))
+    copied = members.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(member_is_hot, salts - 1).otherwise(0))))
+    return _join(salted, copied, [*keys, _SALT], how, nulls_match).drop(_SALT)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether ``table`` is no larger than the session's ``spark.sql.autoBroadcastJoinThreshold``.
+
+    The size is that of the files behind it, which filters and aggregates can only reduce. So
+    write a table down before it is looked up in if its rows were multiplied.
+    """
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _join(rows: DataFrame, members: DataFrame, keys: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
     aliases = {key: f"_member_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    sides = [(F.col(key), F.col(alias)) for key, alias in aliases.items()]
+    matches = [own.eqNullSafe(other) if nulls_match else own == other for own, other in sides]
     return rows.join(members.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surveystar.operators.lineage import materialize
+from surveystar.operators.skew import salt
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
@@ -16,10 +17,12 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
 
     This is ``row_number()`` without its single task. The rows are sorted into ranges and
     counted within each; only one count per range is gathered to turn those into positions.
-    Rows that tie in ``order`` share a range, so end it with a unique column if ties can be many.
+    Rows that tie in ``order`` take consecutive numbers, and a mass of them spans several ranges.
     """
     ranged = materialize(
-        rows.repartitionByRange(*order)
+        rows.withColumn("_salt", salt())
+        .repartitionByRange(*order, "_salt")
+        .drop("_salt")
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "_counter": F.monotonically_increasing_id()})
     )

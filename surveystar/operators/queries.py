@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from surveystar.functions.labels import tidy_label_parts
 from surveystar.functions.values import is_reported
-from surveystar.operators.cleaning import trim_smallest
+from surveystar.operators.cleaning import drop_empty_rows, trim_smallest
+from surveystar.operators.dimensions import build_dimension
 from surveystar.operators.keywords import tag_labels
-from surveystar.operators.lineage import ROW_ID, with_parquet_row_ids
+from surveystar.operators.lineage import with_parquet_row_ids
 from surveystar.operators.numbering import number_rows
 from surveystar.operators.reshape import unpivot_years
-from surveystar.operators.star import build_dimension, parse_distinct_labels
+from surveystar.operators.star import parse_distinct_labels
 from surveystar.schema import DEMOGRAPHICS, INDICATORS, RESPONSE_TYPES, TIME
 from surveystar.sources.dataset import read_table
 
@@ -21,11 +22,15 @@ def trim_bottom_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return trim_smallest(with_parquet_row_ids(read_table(spark, data_dir, "panel_rows")))
 
 
+def drop_all_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The many-year panel without the rows that hold no value for any year."""
+    return drop_empty_rows(read_table(spark, data_dir, "panel_history"))
+
+
 def ordered_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows, each with its position in the order of label and values."""
     staged = read_table(spark, data_dir, "staged_rows")
-    numbered = number_rows(with_parquet_row_ids(staged), [*staged.columns, ROW_ID], "row_position")
-    return numbered.select("row_position", *staged.columns)
+    return number_rows(staged, staged.columns, "row_position").select("row_position", *staged.columns)
 
 
 def unpivot_year_columns(spark: SparkSession, data_dir: str) -> DataFrame:

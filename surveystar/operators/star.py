@@ -1,19 +1,21 @@
-"""Building, extending and flattening a star schema."""
+"""A star schema, and the way from a staged panel to its facts."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surveystar.functions.labels import DEFAULT_RULES, UNIT, Rule, label_attributes
-from surveystar.operators.lineage import ROW_ID, materialize, with_row_ids
+from surveystar.functions.values import is_reported
+from surveystar.operators.cleaning import drop_empty_rows
+from surveystar.operators.lineage import materialize
 from surveystar.operators.lookup import lookup
 from surveystar.operators.numbering import number_rows
 from surveystar.operators.reshape import unpivot_years
-from surveystar.schema import COUNTRIES, DIMENSIONS, TIME, Dimension
+from surveystar.schema import COUNTRIES, DIMENSIONS, LABEL_DIMENSIONS, TIME, Dimension
 
 Members = Mapping[Dimension, DataFrame]
 
@@ -27,17 +29,18 @@ class Star:
     facts: DataFrame
     members: Members
 
+    def where(self, condition: Column) -> Star:
+        """The star with only the facts that meet ``condition``."""
+        return Star(self.facts.where(condition), self.members)
+
     def facts_with(self, *dimensions: Dimension, how: str = "left") -> DataFrame:
         """The facts with the attributes of ``dimensions``, null where an id has no member.
 
         With ``how="inner"`` such orphaned facts are left out instead.
         """
-        return self.describe(self.facts, *dimensions, how=how)
-
-    def describe(self, rows: DataFrame, *dimensions: Dimension, how: str = "left") -> DataFrame:
-        """Like :meth:`facts_with` for any rows with ids, such as facts that were aggregated first."""
+        rows = self.facts
         for dimension in dimensions:
-            rows = lookup(rows, self.members[dimension], [dimension.id_column], how)
+            rows = lookup(rows, self.members[dimension], [dimension.id_column], how, keys_from=self.facts)
         return rows
 
     def flatten(self) -> DataFrame:
@@ -45,108 +48,81 @@ class Star:
         return self.facts_with(*in_join_order(self.members))
 
 
-def in_join_order(members: Members) -> list[Dimension]:
-    """The dimensions of ``members``, in the order in which facts list and join them."""
-    return [dimension for dimension in DIMENSIONS if dimension in members]
-
-
-def dimensions_named_by(facts: DataFrame) -> list[Dimension]:
-    """The dimensions that ``facts`` carry an id of."""
-    return [dimension for dimension in DIMENSIONS if dimension.id_column in facts.columns]
-
-
-def parse_distinct_labels(rows: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
-    """Each distinct ``series_name`` with its attributes. Labels repeat, so they are parsed last."""
-    return rows.select("series_name").distinct().withColumns(label_attributes(rules=rules))
-
-
-def member_sources(
-    panel: DataFrame, dimensions: Sequence[Dimension], rules: Sequence[Rule] = DEFAULT_RULES
-) -> dict[Dimension, DataFrame]:
-    """For each dimension, rows with the attributes of the members that ``panel`` names.
+@dataclass(frozen=True)
+class ParsedPanel:
+    """The ``rows`` of a panel, and their distinct ``labels`` with the attributes that the rules read.
 
-    The dimensions that come from the label share one pass over the panel and one parse.
+    Parsing a label costs several times as much as looking it up, and labels repeat heavily. So all
+    work on text is done once per label, and the rows meet its outcome in a single join.
     """
-    attributes = materialize(parse_distinct_labels(panel, rules).drop("series_name"))
-    others = {TIME: unpivot_years(panel), COUNTRIES: panel}
-    return {dimension: others.get(dimension, attributes) for dimension in dimensions}
-
 
-def build_dimension(rows: DataFrame, dimension: Dimension, *, stable_ids: bool = True) -> DataFrame:
-    """One member per distinct combination of the dimension's attributes in ``rows``.
+    rows: DataFrame
+    labels: DataFrame
+    drop_missing: bool = False
 
-    Stable ids count from 1 in the order of the attributes, nulls first. Other ids save a sort
-    but are sparse and differ between runs, so facts must take them from the written dimension.
-    A year is its own id.
-    """
-    members = rows.select(*dimension.attributes).distinct()
-    if dimension == TIME:
-        members = members.withColumn(TIME.id_column, F.col("year"))
-    elif stable_ids:
-        members = number_rows(members, dimension.attributes, dimension.id_column)
-    else:
-        members = members.withColumn(dimension.id_column, F.monotonically_increasing_id())
-    return members.select(dimension.id_column, *dimension.attributes)
+    @classmethod
+    def of(cls, panel: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, *, drop_missing: bool = False) -> ParsedPanel:
+        """Parse the labels of ``panel``. With ``drop_missing``, null and NaN values count for nothing."""
+        rows = drop_empty_rows(panel) if drop_missing else panel
+        return cls(rows, materialize(parse_distinct_labels(rows, rules)), drop_missing)
 
+    @property
+    def dimensions(self) -> list[Dimension]:
+        """The dimensions of this panel's star. It has countries only if the rows do."""
+        return [each for each in DIMENSIONS if each != COUNTRIES or "country_name" in self.rows.columns]
 
-def next_free_id(rows: DataFrame, id_column: str) -> int:
-    """One more than the largest id in ``rows``, or 1 if there is none."""
-    largest = rows.agg(F.max(id_column)).first()[0]
-    return 1 if largest is None else largest + 1
+    def members_named(self, dimension: Dimension) -> DataFrame:
+        """Rows with the attributes of all the members of ``dimension`` that the panel names."""
+        if dimension == TIME:
+            return self._by_year(self.rows)
+        return self.rows if dimension == COUNTRIES else self.labels
 
+    def resolve(self, members: Members) -> DataFrame:
+        """One row per panel row and year, with its unit and its id in every dimension of ``members``.
 
-def unseen_members(rows: DataFrame, dimension: Dimension, existing: DataFrame, taken: DataFrame) -> DataFrame:
-    """The members that ``rows`` name and ``existing`` lacks, numbered in order after the ``taken`` ids.
+        An id is null where the dimension has no such member. Labels and countries are looked up
+        while the rows are still wide, so that this work doesn't grow with the number of years.
+        """
+        rows = lookup(self.rows, self._label_ids(members), ["series_name"], nulls_match=True)
+        if COUNTRIES in members:
+            rows = lookup(rows, members[COUNTRIES], COUNTRIES.attributes, keys_from=self.rows)
+        return lookup(self._by_year(rows), members[TIME], TIME.attributes, keys_from=self.members_named(TIME))
 
-    Years are their own ids, unless one of those is taken.
-    """
-    named = rows.select(*dimension.attributes).distinct()
-    unseen = lookup(named, existing, dimension.attributes, "left_anti")
-    if dimension == TIME:
-        years = materialize(build_dimension(unseen, TIME))
-        if lookup(taken, years, [TIME.id_column], "left_semi").isEmpty():
-            return years
-    first_id = next_free_id(taken, dimension.id_column)
-    numbered = number_rows(unseen, dimension.attributes, dimension.id_column, first_id)
-    return numbered.select(dimension.id_column, *dimension.attributes)
-
-
-def unambiguous(members: DataFrame, dimension: Dimension) -> DataFrame:
-    """The smallest id for each combination of attributes.
-
-    A dimension from another load may list a member twice, which would double the rows that look
-    it up.
-    """
-    smallest = F.min(dimension.id_column).alias(dimension.id_column)
-    return members.groupBy(*dimension.attributes).agg(smallest)
+    def _label_ids(self, members: Members) -> DataFrame:
+        labels = self.labels
+        for dimension in LABEL_DIMENSIONS:
+            labels = lookup(labels, members[dimension], dimension.attributes, nulls_match=True, keys_from=self.labels)
+        return materialize(labels.select("series_name", *(each.id_column for each in LABEL_DIMENSIONS), UNIT.name))
 
+    def _by_year(self, rows: DataFrame) -> DataFrame:
+        yearly = unpivot_years(rows)
+        return yearly.where(is_reported("value")) if self.drop_missing else yearly
 
-def resolve_ids(panel: DataFrame, members: Members, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
-    """Unpivot ``panel`` and give each row its label attributes and its id in every dimension.
 
-    An id is null where the dimension has no such member. Labels are parsed and looked up while
-    the rows are still wide, so that this work doesn't grow with the number of years.
-    """
-    rows = panel.withColumns(label_attributes(rules=rules))
-    for dimension in in_join_order(members):
-        if dimension != TIME:
-            rows = lookup(rows, members[dimension], dimension.attributes)
-    rows = unpivot_years(rows)
-    return lookup(rows, members[TIME], TIME.attributes) if TIME in members else rows
+def parse_distinct_labels(rows: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
+    """Each distinct ``series_name`` with its attributes."""
+    return rows.select("series_name").distinct().withColumns(label_attributes(rules=rules))
 
 
 def build_facts(resolved: DataFrame, *, stable_ids: bool = False, first_id: int = 1) -> DataFrame:
-    """Turn rows from :func:`resolve_ids` into facts, with unique ids from ``first_id`` upwards.
+    """Turn rows from :meth:`ParsedPanel.resolve` into facts, with unique ids from ``first_id`` upwards.
 
     Stable ids have no gaps and follow the order of label, time and value, which costs a sort.
     """
-    ids = [dimension.id_column for dimension in DIMENSIONS if dimension.id_column in resolved.columns]
+    ids = [dimension.id_column for dimension in dimensions_named_by(resolved)]
     if stable_ids:
-        needed = ["series_name", *ids, *MEASURES, ROW_ID]
-        rows = with_row_ids(resolved.select(*(name for name in needed if name in resolved.columns)))
-        # The row id changes no result. It lets a mass of equal facts spread over several tasks.
-        order = dict.fromkeys(["series_name", TIME.id_column, "value", *ids, ROW_ID])
-        facts = number_rows(rows, list(order), "fact_id", first_id)
+        order = ["series_name", TIME.id_column, "value", COUNTRIES.id_column]
+        facts = number_rows(resolved, [name for name in order if name in resolved.columns], "fact_id", first_id)
     else:
         facts = resolved.withColumn("fact_id", F.monotonically_increasing_id() + first_id)
     return facts.select("fact_id", *ids, *MEASURES)
+
+
+def in_join_order(members: Members) -> list[Dimension]:
+    """The dimensions of ``members``, in the order in which facts list and join them."""
+    return [dimension for dimension in DIMENSIONS if dimension in members]
+
+
+def dimensions_named_by(facts: DataFrame) -> list[Dimension]:
+    """The dimensions that ``facts`` carry an id of."""
+    return [dimension for dimension in DIMENSIONS if dimension.id_column in facts.columns]

@@ -2,25 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surveystar.operators.cleaning import require_filled, split_incomplete
-from surveystar.operators.concurrency import for_each
-from surveystar.operators.star import (
-    Members,
-    build_facts,
-    dimensions_named_by,
-    in_join_order,
-    member_sources,
-    next_free_id,
-    resolve_ids,
-    unambiguous,
-    unseen_members,
-)
+from surveystar.operators.cleaning import split_incomplete
+from surveystar.operators.concurrency import for_each, together
+from surveystar.operators.dimensions import build_dimension, next_free_id, unambiguous, unseen_members
+from surveystar.operators.star import Members, ParsedPanel, build_facts, dimensions_named_by, in_join_order
 from surveystar.plans.lifecycle import TRANSFORM, Report, running
+from surveystar.plans.transform import require_ids
 from surveystar.schema import COUNTRIES, FACT_REJECTS, FACTS, SERIES, TIME, Dimension, year_column
 from surveystar.sources.partitions import partitions_of
 from surveystar.sources.warehouse import Warehouse
@@ -30,7 +20,7 @@ def resolve_against(staged: DataFrame, published: Members) -> DataFrame:
     """Each staged value with its ids in the ``published`` dimensions, null where they lack a member."""
     members = {dimension: unambiguous(rows, dimension) for dimension, rows in published.items()}
     ids = [dimension.id_column for dimension in in_join_order(members)]
-    return resolve_ids(staged, members).select("series_name", "year", "value", *ids)
+    return ParsedPanel.of(staged).resolve(members).select("series_name", "year", "value", *ids)
 
 
 def extend_dimension(
@@ -41,24 +31,30 @@ def extend_dimension(
     New ids continue after the largest in the dimension and in ``facts``, so that an orphaned fact
     doesn't come to name a new member.
     """
-    existing = warehouse.read(dimension.table)
+    existing = warehouse.snapshot(dimension.table)
     taken = existing.select(dimension.id_column)
     if facts is not None:
         taken = taken.union(facts.select(dimension.id_column))
     warehouse.append(dimension.table, unseen_members(rows, dimension, existing, taken))
 
 
-def grow_dimensions(
-    warehouse: Warehouse, panel: DataFrame, dimensions: Sequence[Dimension], facts: DataFrame | None = None
-) -> Members:
-    """Extend the stored ``dimensions`` by what ``panel`` names, and return them ready for lookups."""
-    sources = member_sources(panel, dimensions)
+def grow_dimensions(warehouse: Warehouse, panel: ParsedPanel, facts: DataFrame | None = None) -> Members:
+    """Store the members that ``panel`` names, and return the dimensions ready for lookups.
+
+    A dimension that doesn't exist yet is created.
+    """
 
     def grow(dimension: Dimension) -> DataFrame:
-        extend_dimension(warehouse, dimension, sources[dimension], facts)
-        return unambiguous(warehouse.read(dimension.table), dimension)
+        named = panel.members_named(dimension)
+        if warehouse.exists(dimension.table):
+            extend_dimension(warehouse, dimension, named, facts)
+        elif facts is None:
+            warehouse.overwrite(dimension.table, build_dimension(named, dimension, stable_ids=False))
+        else:
+            raise FileNotFoundError(f"the stored facts name {dimension.table}, which is missing")
+        return unambiguous(warehouse.snapshot(dimension.table), dimension)
 
-    return for_each(warehouse.spark, dimensions, grow)
+    return for_each(warehouse.spark, panel.dimensions, grow)
 
 
 def replace_year(warehouse: Warehouse, staged: DataFrame, year: int) -> Report:
@@ -69,20 +65,23 @@ def replace_year(warehouse: Warehouse, staged: DataFrame, year: int) -> Report:
     reported ``first_fact_id``. The mart is out of date afterwards and loses its marker.
     """
     facts = warehouse.read(FACTS)
-    dimensions = dimensions_named_by(facts)
-    ids = ["fact_id", *(dimension.id_column for dimension in dimensions)]
-    names = SERIES if COUNTRIES in dimensions else ["series_name"]
-    panel, rejected = split_incomplete(staged, names)
-    panel = panel.select(*names, year_column(year))
+    names = SERIES if COUNTRIES in dimensions_named_by(facts) else ["series_name"]
+    accepted, rejected = split_incomplete(staged, names)
+    accepted = accepted.select(*names, year_column(year))
 
     with running(TRANSFORM, warehouse) as report:
-        warehouse.overwrite(FACT_REJECTS, rejected)
-        members = grow_dimensions(warehouse, panel, dimensions, facts)
-        first_id = next_free_id(facts, "fact_id")
-
-        for time_id in partitions_of(FACTS, warehouse.read(TIME.table).where(F.col("year") == year)):
+        panel, first_id, rows_rejected = together(
+            warehouse.spark,
+            lambda: ParsedPanel.of(accepted),
+            lambda: next_free_id(facts, "fact_id"),
+            lambda: warehouse.overwrite(FACT_REJECTS, rejected),
+        )
+        members = grow_dimensions(warehouse, panel, facts)
+        warehouse.replace_partitions(FACTS, require_ids(build_facts(panel.resolve(members), first_id=first_id)))
+
+        # New facts replace those of the year's smallest id. A dimension from elsewhere may give it more.
+        time_ids = sorted(partitions_of(FACTS, warehouse.read(TIME.table).where(F.col("year") == year)))
+        for time_id in time_ids if panel.labels.isEmpty() else time_ids[1:]:
             warehouse.clear_partition(FACTS, time_id)
-        new_facts = build_facts(resolve_ids(panel, members), first_id=first_id)
-        warehouse.replace_partitions(FACTS, require_filled(new_facts, ids))
-        report.update(year=year, first_fact_id=first_id, rows_rejected=warehouse.count(FACT_REJECTS))
+        report.update(year=year, first_fact_id=first_id, rows_rejected=rows_rejected)
     return report

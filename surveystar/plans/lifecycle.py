@@ -18,12 +18,14 @@ Report = dict[str, Any]
 
 
 @contextmanager
-def running(job: str, warehouse: Warehouse) -> Iterator[Report]:
-    """Run a block as ``job`` and let it fill in a report.
+def running(job: str, warehouse: Warehouse, after: str | None = None) -> Iterator[Report]:
+    """Run a block as ``job``, provided that the job ``after`` has completed, and let it fill in a report.
 
     The markers of this job and of the later ones are cleared first, last job first, because their
     tables are about to be out of date. The job's marker is only written if the block succeeds.
     """
+    if after:
+        warehouse.markers.require(after)
     warehouse.markers.clear(*reversed(JOBS[JOBS.index(job) :]))
     report: Report = {}
     with scratch_scope(warehouse.spark):

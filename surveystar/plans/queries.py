@@ -11,13 +11,13 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveystar.operators.lineage import with_parquet_row_ids
-from surveystar.operators.star import next_free_id, parse_distinct_labels
+from surveystar.operators.dimensions import next_free_id
+from surveystar.operators.star import ParsedPanel, build_facts, parse_distinct_labels
 from surveystar.plans.incremental import extend_dimension, replace_year, resolve_against
 from surveystar.plans.ingest import ingest, ingest_by_content
 from surveystar.plans.mart import publish_mart
 from surveystar.plans.run import refresh, run_all
-from surveystar.plans.transform import StarOptions, adopt_star, dimensions_of, facts_of, read_star, transform
+from surveystar.plans.transform import StarOptions, adopt_star, dimensions_of, read_star, transform
 from surveystar.schema import INDICATORS, MART, STAGING
 from surveystar.sources.dataset import read_published_star, read_table, table_path
 from surveystar.sources.delivery import Delivery
@@ -75,9 +75,8 @@ def multi_country_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_facts_stable_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table with gapless ids that depend on nothing but the staged rows."""
-    panel = with_parquet_row_ids(read_table(spark, data_dir, "staged_rows")).dropna(subset="series_name")
-    options = StarOptions(stable_ids=True)
-    return facts_of(panel, dimensions_of(panel, options), options)
+    panel = ParsedPanel.of(read_table(spark, data_dir, "staged_rows").dropna(subset="series_name"))
+    return build_facts(panel.resolve(dimensions_of(panel, stable_ids=True)), stable_ids=True)
 
 
 def publish_denormalized_mart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ def grain_collisions(panel: DataFrame) -> DataFrame:
         )
         .where(F.col("label_count") > 1)
     )
-    return lookup(labels, shared, grain, "inner").drop(*grain, UNIT.name)
+    return lookup(labels, materialize(shared), grain, "inner", nulls_match=True).drop(*grain, UNIT.name)
 
 
 def misread_labels(panel: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from surveystar.functions.labels import is_percentage_label
 from surveystar.functions.values import NEGLIGIBLE, all_of, any_of, finite, is_finite, none_null
-from surveystar.operators.groups import Groups
+from surveystar.operators.groups import Groups, WithinGroups
 from surveystar.operators.reshape import largest_values, subgroup_values, unpivot_years
 from surveystar.schema import SERIES, year_column, year_columns, years_of
 
@@ -78,14 +78,15 @@ def outliers(panel: DataFrame, min_reports: int = 10) -> DataFrame:
     Unlike the mean and the standard deviation, neither is moved by the unit errors and sentinel
     values that this is meant to find.
     """
-    named = panel.where(none_null(SERIES))
-    groups = Groups.measure(named, ["series_name"]).split_by("year")
-    reports = unpivot_years(named).where(is_finite("value")).distinct()
+    value, offset = F.col("value"), F.col("value") - F.col("median_value")
+
+    def scored(reports: DataFrame, groups: WithinGroups) -> DataFrame:
+        centred = groups.with_median(reports, value, "median_value").where(F.col("value_count") >= min_reports)
+        scaled = groups.with_median(centred, F.abs(offset), "deviation")
+        score = F.when(F.col("deviation") >= NEGLIGIBLE, _SCORE_SCALE * offset / F.col("deviation"))
+        return scaled.select(*SERIES, "year", "value", "median_value", score.alias("score"))
 
-    offset = F.col("value") - F.col("median_value")
-    centred = groups.with_median(reports, F.col("value"), ["country_name"], "median_value")
-    centred = centred.where(F.col("value_count") >= min_reports)
-    scaled = groups.with_median(centred, F.abs(offset), ["country_name", "value"], "deviation")
-    score = F.when(F.col("deviation") >= NEGLIGIBLE, _SCORE_SCALE * offset / F.col("deviation"))
-    scored = scaled.select(*SERIES, "year", "value", "median_value", score.alias("score"))
-    return scored.where(F.abs("score") > OUTLIER_SCORE)
+    named = panel.where(none_null(SERIES))
+    distinct_reports = unpivot_years(named).where(is_finite(value)).distinct()
+    labels_and_years = Groups.measure(named, ["series_name"]).split_by("year")
+    return labels_and_years.compute(distinct_reports, scored).where(F.abs("score") > OUTLIER_SCORE)

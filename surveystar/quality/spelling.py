@@ -52,7 +52,7 @@ def single_typo_links(wordings: DataFrame) -> DataFrame:
         .withColumn("end", F.least(F.col("start") + width, "frame"))
         .withColumn("surroundings", F.xxhash64(_surroundings(F.col("start"), F.col("end"))))
     )
-    shared = wide.groupBy("surroundings").count().where(F.col("count") > 1).drop("count")
+    shared = materialize(wide.groupBy("surroundings").count().where(F.col("count") > 1).drop("count"))
 
     gap = F.col("gap")
     narrow = materialize(

@@ -15,6 +15,11 @@ def is_delete() -> Column:
     return F.col("change_kind") == "delete"
 
 
+def month_of(time: Column | str) -> Column:
+    """The month of a time as a number such as 202403, by which tables about the feed are partitioned."""
+    return F.year(time) * 100 + F.month(time)
+
+
 def latest_per_series(revisions: DataFrame) -> DataFrame:
     """The last revision of each series.
 

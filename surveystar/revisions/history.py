@@ -20,7 +20,9 @@ def validity_periods(revisions: DataFrame) -> DataFrame:
     a version that was replaced in the same instant is left out.
     """
     named = revisions.dropna(subset=SERIES).drop("published_at")
-    followed = Groups.measure(named, SERIES).with_next(named.distinct(), REVISION_ORDER, "revised_at", "valid_to")
+    followed = Groups.measure(named, SERIES).compute(
+        named.distinct(), lambda rows, series: series.with_next(rows, REVISION_ORDER, "revised_at", "valid_to")
+    )
     versions = followed.where(~is_delete() & ~F.col("valid_to").eqNullSafe(F.col("revised_at")))
     return versions.select(
         "revision_id",

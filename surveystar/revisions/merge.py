@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surveystar.operators.lineage import materialize
 from surveystar.operators.lookup import lookup
 from surveystar.revisions.feed import REVISION_ORDER, is_delete, latest_per_series
 from surveystar.schema import SERIES, Table, year_columns
-from surveystar.sources.partitions import clustered, partitions_of, read_partitions, rewrite_once
+from surveystar.sources.partitions import BucketedTable, Rewrite, clustered, rewrite_once
 from surveystar.sources.warehouse import Warehouse
 from surveystar.storage import scratch_scope
 
@@ -21,32 +21,28 @@ class RevisedPanel:
 
     Revised rows remember their revision and deleted series leave a hidden tombstone. So revisions
     can be applied in any order and any number of times, with the same outcome. The table is
-    partitioned by a hash of the country, because countries revise in bursts and only the
-    partitions that a burst touches are rewritten.
+    bucketed by series, and only the buckets that the revisions touch are read and rewritten.
     """
 
     def __init__(self, warehouse: Warehouse, table: Table = REVISED_PANEL) -> None:
         self._warehouse = warehouse
         self._table = table
+        self._buckets = BucketedTable(warehouse, table, SERIES)
 
     def exists(self) -> bool:
         """Whether :meth:`create` has completed."""
-        return self._warehouse.markers.is_complete(str(self._table))
+        return self._buckets.exists()
 
     def create(self, panel: DataFrame, buckets: int | None = None) -> None:
         """Store ``panel`` as the unrevised table, by default in a bucket per core of the cluster."""
-        buckets = buckets or self._warehouse.spark.sparkContext.defaultParallelism
         unrevised = panel.select(
             *SERIES,
             *year_columns(panel),
             F.lit(None).cast("timestamp_ntz").alias("revised_at"),
             F.lit(None).cast("long").alias("revision_id"),
             F.lit(False).alias("is_deleted"),
-            self._bucket(buckets),
         )
-        self._warehouse.markers.clear(str(self._table))
-        self._warehouse.overwrite(self._table, clustered(self._table, unrevised))
-        self._warehouse.markers.complete(str(self._table), {"buckets": buckets})
+        self._buckets.create(unrevised, buckets)
 
     def apply(self, revisions: DataFrame, change_id: int | None = None) -> None:
         """Merge ``revisions`` in as updates, inserts and deletes. Those that lack a name are ignored.
@@ -66,19 +62,14 @@ class RevisedPanel:
         rows = self._warehouse.read(self._table)
         return rows.where(~F.col("is_deleted")).drop("is_deleted", self._table.partitioned_by)
 
-    def _merge(self, revisions: DataFrame) -> tuple[set[int], DataFrame]:
+    def _merge(self, revisions: DataFrame) -> Rewrite:
         """The buckets that ``revisions`` touch, and their rows afterwards."""
-        buckets = self._warehouse.markers.require(str(self._table))["buckets"]
         named = revisions.dropna(subset=SERIES).select(
             *SERIES, *year_columns(revisions), *REVISION_ORDER, is_delete().alias("is_deleted")
         )
-        changes = materialize(latest_per_series(named).select("*", self._bucket(buckets)))
+        changes = materialize(self._buckets.with_bucket(latest_per_series(named)))
 
-        touched = partitions_of(self._table, changes)
-        stored = read_partitions(self._warehouse, self._table, touched)
-        unrevised = lookup(stored.where(F.isnull("revision_id")), changes, SERIES, "left_anti")
+        touched, stored = self._buckets.read_buckets_of(changes)
+        unrevised = lookup(stored.where(F.isnull("revision_id")), changes.select(*SERIES), SERIES, "left_anti")
         revised = latest_per_series(stored.dropna(subset="revision_id").unionByName(changes))
         return touched, unrevised.unionByName(revised)
-
-    def _bucket(self, buckets: int) -> Column:
-        return F.pmod(F.xxhash64("country_name"), F.lit(buckets)).cast("int").alias(self._table.partitioned_by)

@@ -82,6 +82,11 @@ class Table:
     def __str__(self) -> str:
         return f"{self.namespace}.{self.name}" if self.namespace else self.name
 
+    def renamed(self, full_name: str) -> Table:
+        """The same table under ``namespace.name``, or under ``name`` in the default namespace."""
+        namespace, _, name = full_name.rpartition(".")
+        return Table(namespace or None, name, self.partitioned_by)
+
 
 @dataclass(frozen=True)
 class Dimension:

@@ -7,10 +7,15 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
-    # Lookups count on adaptive execution to split the partitions of a hot key.
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Members too large to broadcast are hashed rather than sorted if every partition of them is this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A task writes the partitions of all years at once instead of sorting its facts by year first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # The jobs of a run, and the batches of a stream, compile the same code again if it was evicted.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line behind every expression takes longer than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -101,9 +101,10 @@ def unpivot_by_header(lines: DataFrame) -> DataFrame:
         *(index_of(name).alias(f"{name}_index") for name in SERIES),
         F.filter(F.transform("headings", dated), lambda cell: cell["year"].isNotNull()).alias("years"),
     )
-    records = lookup(csv_records(lines).select("file_name", "cells"), materialize(layouts), ["file_name"])
+    records = csv_records(lines).select("file_name", "cells")
     return (
-        records.select("*", F.inline("years"))
+        lookup(records, materialize(layouts), ["file_name"], keys_from=lines)
+        .select("*", F.inline("years"))
         .select(
             "file_name",
             *(F.get("cells", f"{name}_index").alias(name) for name in SERIES),

@@ -1,15 +1,19 @@
-"""Updating a stored table by rewriting only the partitions that a change touches."""
+"""Reading and rewriting only the partitions of a stored table that a change touches."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from surveystar.operators.concurrency import together
 from surveystar.schema import Table
 from surveystar.sources.warehouse import Warehouse
 
+# Some partitions of a table, and the rows that are to take the place of theirs.
+Rewrite = tuple[Collection[int], DataFrame]
+
 
 def partitions_of(table: Table, rows: DataFrame) -> set[int]:
     """The partitions of ``table`` in which ``rows`` fall."""
@@ -26,25 +30,61 @@ def clustered(table: Table, rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", table.partitioned_by)
 
 
-def rewrite_once(
-    warehouse: Warehouse, table: Table, change_id: int, plan: Callable[[], tuple[Collection[int], DataFrame]]
-) -> None:
+def rewrite_once(warehouse: Warehouse, table: Table, change_id: int, plan: Callable[[], Rewrite]) -> None:
     """Give some partitions a new content exactly once, however often a change is attempted.
 
-    ``plan`` returns the partitions and their new rows, usually computed from the old ones. Those
-    rows are saved in a journal table before ``table`` is touched. An attempt that finds the journal
-    of its ``change_id`` only copies it, so a stop at any point neither loses the old rows nor
-    applies the change to rows that already have it.
+    ``plan`` usually computes the new rows from the old ones. They are saved in a journal table
+    before ``table`` is touched. An attempt that finds the journal of its ``change_id`` only copies
+    it, so a stop at any point neither loses the old rows nor applies the change to rows that
+    already have it.
     """
     journal = Table(table.namespace, f"{table.name}_journal")
     entry = warehouse.markers.report(str(journal))
     if entry is None or entry["change_id"] != change_id:
         partitions, rows = plan()
+        warehouse.markers.clear(str(journal))
         warehouse.overwrite(journal, rows)
         entry = {"change_id": change_id, "partitions": sorted(partitions)}
         warehouse.markers.complete(str(journal), entry)
 
     rows = warehouse.read(journal)
-    warehouse.replace_partitions(table, clustered(table, rows))
-    for emptied in set(entry["partitions"]) - partitions_of(table, rows):
+    filled, _ = together(
+        warehouse.spark,
+        lambda: partitions_of(table, rows),
+        lambda: warehouse.replace_partitions(table, clustered(table, rows)),
+    )
+    for emptied in set(entry["partitions"]) - filled:
         warehouse.clear_partition(table, emptied)
+
+
+class BucketedTable:
+    """A table partitioned by a hash of ``keys``, so that the rows of a few keys lie in a few partitions."""
+
+    def __init__(self, warehouse: Warehouse, table: Table, keys: Sequence[str]) -> None:
+        self._warehouse = warehouse
+        self._table = table
+        self._keys = keys
+
+    def exists(self) -> bool:
+        """Whether :meth:`create` has completed."""
+        return self._warehouse.markers.is_complete(str(self._table))
+
+    def create(self, rows: DataFrame, buckets: int | None = None) -> None:
+        """Replace the table by ``rows``, by default in a bucket per core of the cluster."""
+        buckets = buckets or self._warehouse.spark.sparkContext.defaultParallelism
+        self._warehouse.markers.clear(str(self._table))
+        self._warehouse.overwrite(self._table, clustered(self._table, self._with_bucket(rows, buckets)))
+        self._warehouse.markers.complete(str(self._table), {"buckets": buckets})
+
+    def with_bucket(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the table's partition column."""
+        return self._with_bucket(rows, self._warehouse.markers.require(str(self._table))["buckets"])
+
+    def read_buckets_of(self, rows: DataFrame) -> tuple[set[int], DataFrame]:
+        """The buckets in which the keys of ``rows`` fall, and all that is stored in them."""
+        buckets = partitions_of(self._table, self.with_bucket(rows))
+        return buckets, read_partitions(self._warehouse, self._table, buckets)
+
+    def _with_bucket(self, rows: DataFrame, buckets: int) -> DataFrame:
+        bucket = F.pmod(F.xxhash64(*self._keys), F.lit(buckets)).cast("int")
+        return rows.withColumn(self._table.partitioned_by, bucket)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import json
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from surveystar.operators.lineage import materialize
+from surveystar.operators.lineage import RowCounter, materialize
 from surveystar.schema import Table
 from surveystar.sources.markers import Markers
 from surveystar.storage import is_file, read_text, scratch_path, scratch_scope, write_text
@@ -17,13 +18,16 @@ from surveystar.storage import is_file, read_text, scratch_path, scratch_scope,
 class Warehouse(ABC):
     """A set of tables, and a shared ``state_folder`` for completion markers and stream checkpoints.
 
-    Every failure is raised. Partition values are integers.
+    ``names`` stores tables under other names than their own, such as those that existing
+    dashboards know: ``{"indicator_mart": "reports.flat_view"}``. Partition values are integers.
+    Every failure is raised.
     """
 
-    def __init__(self, spark: SparkSession, state_folder: str) -> None:
+    def __init__(self, spark: SparkSession, state_folder: str, names: Mapping[str, str] | None = None) -> None:
         self.spark = spark
         self.state_folder = state_folder.rstrip("/")
         self.markers = Markers(spark, f"{self.state_folder}/markers")
+        self._names = dict(names or {})
 
     @abstractmethod
     def exists(self, table: Table) -> bool:
@@ -34,8 +38,8 @@ class Warehouse(ABC):
         """The rows of ``table``."""
 
     @abstractmethod
-    def overwrite(self, table: Table, rows: DataFrame) -> None:
-        """Replace ``table`` by ``rows``, creating it and its namespace if they are absent."""
+    def overwrite(self, table: Table, rows: DataFrame) -> int:
+        """Replace ``table`` by ``rows``, creating it and its namespace if absent. Returns their number."""
 
     @abstractmethod
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -52,6 +56,10 @@ class Warehouse(ABC):
     def clear_partition(self, table: Table, value: int) -> None:
         """Leave one partition of ``table`` without rows."""
 
+    def snapshot(self, table: Table) -> DataFrame:
+        """The rows of ``table``, for a job that joins them or makes several passes over them."""
+        return self.read(table)
+
     def count(self, table: Table) -> int:
         """The number of rows in ``table``."""
         return self.read(table).count()
@@ -61,6 +69,9 @@ class Warehouse(ABC):
         if not self.exists(table):
             self.overwrite(table, like.limit(0))
 
+    def _stored_as(self, table: Table) -> Table:
+        return table.renamed(self._names.get(str(table), str(table)))
+
     def _conformed(self, table: Table, rows: DataFrame) -> DataFrame:
         """``rows`` in the column order and types of the existing ``table``."""
         return rows.select(*(rows[field.name].cast(field.dataType) for field in self.read(table).schema))
@@ -69,9 +80,9 @@ class Warehouse(ABC):
 class FileWarehouse(Warehouse):
     """Tables as Parquet folders ``root/namespace/name`` on any file system that Spark can reach."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, names: Mapping[str, str] | None = None) -> None:
         self.root = root.rstrip("/")
-        super().__init__(spark, f"{self.root}/_state")
+        super().__init__(spark, f"{self.root}/_state", names)
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> FileWarehouse:
@@ -80,7 +91,8 @@ class FileWarehouse(Warehouse):
 
     def path(self, table: Table) -> str:
         """The folder of ``table``."""
-        return f"{self.root}/{table.namespace or 'default'}/{table.name}"
+        stored = self._stored_as(table)
+        return f"{self.root}/{stored.namespace or 'default'}/{stored.name}"
 
     def exists(self, table: Table) -> bool:
         return is_file(self.spark, self._schema_path(table))
@@ -92,16 +104,18 @@ class FileWarehouse(Warehouse):
         schema = StructType.fromJson(json.loads(stored))
         return self.spark.read.schema(schema).parquet(self.path(table)).select(*schema.names)
 
-    def overwrite(self, table: Table, rows: DataFrame) -> None:
-        _writer(table, rows, "overwrite").option("partitionOverwriteMode", "static").save(self.path(table))
+    def overwrite(self, table: Table, rows: DataFrame) -> int:
+        written = RowCounter()
+        _writer(table, written.watch(rows), "overwrite").save(self.path(table), partitionOverwriteMode="static")
         write_text(self.spark, self._schema_path(table), rows.schema.json())
+        return written.total
 
     def append(self, table: Table, rows: DataFrame) -> None:
         _writer(table, self._conformed(table, rows), "append").save(self.path(table))
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         writer = _writer(table, self._conformed(table, rows), "overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").save(self.path(table))
+        writer.save(self.path(table), partitionOverwriteMode="dynamic")
 
     def clear_partition(self, table: Table, value: int) -> None:
         nothing = self.read(table).drop(table.partitioned_by).limit(0)
@@ -118,8 +132,10 @@ class CatalogWarehouse(Warehouse):
     ``prefix`` goes before every namespace, so that several warehouses can share a catalog.
     """
 
-    def __init__(self, spark: SparkSession, state_folder: str, prefix: str = "") -> None:
-        super().__init__(spark, state_folder)
+    def __init__(
+        self, spark: SparkSession, state_folder: str, prefix: str = "", names: Mapping[str, str] | None = None
+    ) -> None:
+        super().__init__(spark, state_folder, names)
         self._prefix = prefix
 
     def exists(self, table: Table) -> bool:
@@ -128,10 +144,11 @@ class CatalogWarehouse(Warehouse):
     def read(self, table: Table) -> DataFrame:
         return self.spark.table(str(self._qualified(table)))
 
-    def overwrite(self, table: Table, rows: DataFrame) -> None:
-        qualified = self._qualified(table)
+    def overwrite(self, table: Table, rows: DataFrame) -> int:
+        qualified, written = self._qualified(table), RowCounter()
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {qualified.namespace}")
-        _writer(table, rows, "overwrite").option("partitionOverwriteMode", "dynamic").saveAsTable(str(qualified))
+        _writer(table, written.watch(rows), "overwrite").saveAsTable(str(qualified), partitionOverwriteMode="dynamic")
+        return written.total
 
     def append(self, table: Table, rows: DataFrame) -> None:
         self._insert(table, rows, overwrite=False)
@@ -149,7 +166,8 @@ class CatalogWarehouse(Warehouse):
         self._conformed(table, rows).write.insertInto(str(self._qualified(table)), overwrite)
 
     def _qualified(self, table: Table) -> Table:
-        return Table(f"{self._prefix}{table.namespace or 'default'}", table.name)
+        stored = self._stored_as(table)
+        return Table(f"{self._prefix}{stored.namespace or 'default'}", stored.name)
 
 
 def _writer(table: Table, rows: DataFrame, mode: str) -> DataFrameWriter:

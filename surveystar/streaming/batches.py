@@ -1,4 +1,4 @@
-"""What the streaming jobs share: their source, their removal of resent rows and their start."""
+"""What the streaming jobs share: their source, their start and their repeatable appends."""
 
 from __future__ import annotations
 
@@ -31,34 +31,31 @@ def read_parquet_stream(
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_batch).parquet(path)
 
 
-def without_resends(revisions: DataFrame) -> DataFrame:
-    """Each revision once.
-
-    The feed sets no limit to how late it resends, so there is no watermark and the state keeps
-    one id per revision, spread evenly over the state partitions.
-    """
-    return revisions.dropDuplicates(["revision_id"])
-
-
 def start_appending(stream: DataFrame, warehouse: Warehouse, table: Table, every: str | None) -> StreamingQuery:
     """Start appending ``stream`` to ``table``. See :func:`start_processing` for ``every``."""
-    create_batch_table(warehouse, table, no_rows_like(stream))
+    warehouse.create_if_absent(table, _with_batch_id(no_rows_like(stream), 0))
     return _start(stream, warehouse, table, every, lambda rows, number: append_batch(warehouse, table, rows, number))
 
 
 def start_processing(
-    stream: DataFrame, warehouse: Warehouse, table: Table, every: str | None, handle: BatchHandler
+    stream: DataFrame,
+    warehouse: Warehouse,
+    table: Table,
+    every: str | None,
+    handle: BatchHandler,
+    *,
+    distinct: bool = False,
 ) -> StreamingQuery:
     """Start the job that maintains ``table`` by calling ``handle`` with each batch and its number.
 
     ``every`` is an interval such as ``"1 minute"``. Without it the job takes what has arrived and
-    ends. The batch is written down first. That lets ``handle`` read it several times, and in the
-    warehouse's session, since the stream's own has no adaptive execution to deal with hot keys.
+    ends. The batch, or only its ``distinct`` rows, is written down first. That lets ``handle`` read
+    it several times, with a known size, and in the warehouse's session.
     """
 
     def process(rows: DataFrame, batch_id: int) -> None:
         with scratch_scope(warehouse.spark):
-            handle(materialize(rows, into=warehouse.spark), batch_id)
+            handle(materialize(rows.distinct() if distinct else rows, into=warehouse.spark), batch_id)
 
     return _start(stream, warehouse, table, every, process)
 
@@ -69,14 +66,14 @@ def no_rows_like(stream: DataFrame) -> DataFrame:
     return stream.sparkSession.range(0).select(*columns)
 
 
-def create_batch_table(warehouse: Warehouse, table: Table, like: DataFrame) -> None:
-    """Create a table for :func:`append_batch`, unless it exists."""
-    warehouse.create_if_absent(table, like.withColumn(BATCH_ID, F.lit(0).cast("long")))
-
-
 def append_batch(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: int) -> None:
     """Store a batch's rows as a partition of their own, which a repeat of the batch replaces."""
-    warehouse.replace_partitions(table, rows.withColumn(BATCH_ID, F.lit(batch_id)))
+    store = warehouse.replace_partitions if warehouse.exists(table) else warehouse.overwrite
+    store(table, _with_batch_id(rows, batch_id))
+
+
+def _with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
 
 
 def _start(

@@ -12,26 +12,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from surveystar.functions.labels import is_percentage_label
 from surveystar.functions.values import is_finite
-from surveystar.operators.lineage import materialize
 from surveystar.operators.lookup import lookup
 from surveystar.operators.register import with_region
-from surveystar.operators.reshape import largest_values, unpivot_years
-from surveystar.revisions.feed import is_delete
-from surveystar.schema import SERIES, Table, year_columns
-from surveystar.sources.partitions import partitions_of, read_partitions, rewrite_once
+from surveystar.operators.reshape import largest_values
+from surveystar.revisions.feed import is_delete, month_of
+from surveystar.schema import SERIES, Table, year_column, year_columns, years_of
+from surveystar.sources.partitions import BucketedTable, Rewrite, partitions_of, read_partitions, rewrite_once
 from surveystar.sources.warehouse import Warehouse
-from surveystar.streaming.batches import (
-    BATCH_ID,
-    append_batch,
-    create_batch_table,
-    no_rows_like,
-    start_processing,
-    without_resends,
-)
+from surveystar.streaming.batches import BATCH_ID, append_batch, no_rows_like
+from surveystar.streaming.resends import start_without_resends
 
 DAILY_COUNTS = Table("monitor", "daily_revision_counts", partitioned_by="month")
 SITTINGS = Table("monitor", "revision_sittings", partitioned_by="month")
 JUMP_ALERTS = Table("monitor", "jump_alerts", partitioned_by=BATCH_ID)
+PUBLISHED_VALUES = Table("monitor", "published_values", partitioned_by="bucket")
+
+# Who revised, how and when, without the labels and values that would only burden the shuffles.
+_EVENT_COLUMNS = ("revision_id", "country_name", "change_kind", "revised_at", "published_at")
 
 
 def count_daily(
@@ -40,26 +37,23 @@ def count_daily(
     """Keep :data:`DAILY_COUNTS`: revisions, deletes and late publications per day made and region."""
     is_late = F.col("published_at") > F.col("revised_at") + F.make_dt_interval(hours=F.lit(late_hours))
     counts = {**_revision_counts(), "late_count": F.count_if(is_late)}
-
-    def summed(rows: DataFrame) -> DataFrame:
-        totals = rows.groupBy("revised_on", "region_name").agg(*(F.sum(name).alias(name) for name in counts))
-        return totals.withColumn("month", _month("revised_on"))
+    keys = ["revised_on", "region_name", "month"]
 
     def counted(batch: DataFrame) -> DataFrame:
-        by_country = batch.groupBy(F.to_date("revised_at").alias("revised_on"), "country_name")
-        by_country = by_country.agg(*(count.alias(name) for name, count in counts.items()))
-        return summed(with_region(by_country, register))
+        dated = batch.withColumns({"revised_on": F.to_date("revised_at"), "month": month_of("revised_at")})
+        return with_region(dated, register).groupBy(*keys).agg(*(count.alias(name) for name, count in counts.items()))
 
-    def added(batch: DataFrame) -> tuple[set[int], DataFrame]:
-        months = partitions_of(DAILY_COUNTS, batch.withColumn("month", _month("revised_at")))
-        return months, summed(read_partitions(warehouse, DAILY_COUNTS, months).unionByName(counted(batch)))
+    def added(batch: DataFrame) -> Rewrite:
+        months = partitions_of(DAILY_COUNTS, batch.withColumn("month", month_of("revised_at")))
+        both = read_partitions(warehouse, DAILY_COUNTS, months).unionByName(counted(batch))
+        return months, both.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         rewrite_once(warehouse, DAILY_COUNTS, batch_id, lambda: added(batch))
 
-    events = _events(revisions)
+    events = revisions.select(*_EVENT_COLUMNS)
     warehouse.create_if_absent(DAILY_COUNTS, counted(no_rows_like(events)))
-    return start_processing(events, warehouse, DAILY_COUNTS, every, update)
+    return start_without_resends(events, warehouse, DAILY_COUNTS, every, update)
 
 
 def track_sittings(
@@ -67,9 +61,12 @@ def track_sittings(
 ) -> StreamingQuery:
     """Keep :data:`SITTINGS`: each country's runs of revisions with no longer pause than ``gap_minutes``.
 
-    A late revision may extend a stored sitting or join two. Spark's session window would send all
-    revisions of a country to one task, so a batch is first reduced to one row per country and
-    time slot, which is bounded by the calendar however busy the country is.
+    A late revision may extend a stored sitting or join two. Sittings are filed under the month in
+    which they end, so those that ended before a batch's earliest revision aren't read.
+
+    Spark's session window would send all revisions of a country to one task. So a batch is first
+    reduced to one row per country and time slot, which is bounded by the calendar however busy
+    the country is.
     """
     gap = F.make_dt_interval(mins=F.lit(gap_minutes))
 
@@ -82,63 +79,62 @@ def track_sittings(
                 F.max("revised_at").alias("ended_at"),
                 *(count.alias(name) for name, count in _revision_counts().items()),
             )
-            .withColumn("month", _month("started_at"))
             .drop("window")
         )
 
-    def merged(batch: DataFrame) -> tuple[set[int], DataFrame]:
-        new = materialize(slots(batch))
-        earliest, latest = new.agg(F.min("started_at") - gap).scalar(), new.agg(F.max("ended_at") + gap).scalar()
-        in_reach = warehouse.read(SITTINGS).where((F.col("ended_at") >= earliest) & (F.col("started_at") <= latest))
-        months = partitions_of(SITTINGS, new.unionByName(in_reach))
-        return months, _join_spans(read_partitions(warehouse, SITTINGS, months).unionByName(new), gap)
+    def merged(batch: DataFrame) -> Rewrite:
+        (first_month,) = batch.agg(month_of(F.min("revised_at") - gap)).first()
+        in_reach = warehouse.read(SITTINGS).where(F.col("month") >= first_month)
+        return partitions_of(SITTINGS, in_reach), _join_spans(in_reach.drop("month").unionByName(slots(batch)), gap)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         rewrite_once(warehouse, SITTINGS, batch_id, lambda: merged(batch))
 
-    events = _events(revisions.dropna(subset="country_name"))
-    warehouse.create_if_absent(SITTINGS, slots(no_rows_like(events)))
-    return start_processing(events, warehouse, SITTINGS, every, update)
+    events = revisions.dropna(subset="country_name").select(*_EVENT_COLUMNS)
+    warehouse.create_if_absent(SITTINGS, _join_spans(slots(no_rows_like(events)), gap))
+    return start_without_resends(events, warehouse, SITTINGS, every, update)
 
 
 def alert_on_jumps(
     revisions: DataFrame, panel: DataFrame, warehouse: Warehouse, every: str | None = None, points: float = 10.0
 ) -> StreamingQuery:
-    """Append to :data:`JUMP_ALERTS` when an upsert moves a percentage of ``panel`` by over ``points``."""
+    """Append to :data:`JUMP_ALERTS` when an upsert moves a percentage of ``panel`` by over ``points``.
 
-    def jumps(batch: DataFrame) -> DataFrame:
-        revised_series = lookup(panel.where(is_percentage_label()), batch.select(*SERIES).distinct(), SERIES, "left_semi")
-        published = unpivot_years(largest_values(revised_series)).withColumnRenamed("value", "published_value")
-        revised = unpivot_years(batch).where(is_finite("value")).withColumnRenamed("value", "revised_value")
-        return (
-            lookup(revised, published, [*SERIES, "year"], "inner")
-            .select("revision_id", "year", *SERIES, "published_value", "revised_value")
-            .withColumn("point_change", F.col("revised_value") - F.col("published_value"))
-            .where(F.abs("point_change") > points)
+    The panel is read once, at the very first start, into :data:`PUBLISHED_VALUES`. A batch then
+    reads only the buckets of the series that it revises.
+    """
+    published = BucketedTable(warehouse, PUBLISHED_VALUES, SERIES)
+    if not published.exists():
+        published.create(largest_values(panel.where(is_percentage_label())))
+
+    def compared(year: int) -> Column:
+        before, after = F.col(f"published_{year_column(year)}"), F.col(year_column(year))
+        return F.struct(
+            F.lit(year).alias("year"),
+            before.alias("published_value"),
+            after.alias("revised_value"),
+            (after - before).alias("point_change"),
         )
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        append_batch(warehouse, JUMP_ALERTS, jumps(batch), batch_id)
+        _, stored = published.read_buckets_of(batch)
+        before = stored.select(*SERIES, *(F.col(name).alias(f"published_{name}") for name in year_columns(batch)))
+        jumps = (
+            lookup(batch, before, SERIES, "inner")
+            .select("revision_id", *SERIES, F.inline(F.array(*map(compared, years_of(batch)))))
+            .where(is_finite("revised_value") & (F.abs("point_change") > points))
+            .select("revision_id", "year", *SERIES, "published_value", "revised_value", "point_change")
+        )
+        append_batch(warehouse, JUMP_ALERTS, jumps, batch_id)
 
     watched = revisions.where(~is_delete() & F.isnotnull("country_name") & is_percentage_label())
-    upserts = without_resends(watched.select("revision_id", *SERIES, *year_columns(revisions)))
-    create_batch_table(warehouse, JUMP_ALERTS, jumps(no_rows_like(upserts)))
-    return start_processing(upserts, warehouse, JUMP_ALERTS, every, append)
-
-
-def _events(revisions: DataFrame) -> DataFrame:
-    """Who revised, how and when, without the labels and values that would only burden the shuffle."""
-    return without_resends(revisions.select("revision_id", "country_name", "change_kind", "revised_at", "published_at"))
+    return start_without_resends(watched, warehouse, JUMP_ALERTS, every, append)
 
 
 def _revision_counts() -> dict[str, Column]:
     return {"revision_count": F.count("*"), "delete_count": F.count_if(is_delete())}
 
 
-def _month(time: str) -> Column:
-    return F.year(time) * 100 + F.month(time)
-
-
 def _join_spans(spans: DataFrame, gap: Column) -> DataFrame:
     """Unite each country's spans of time that overlap or lie at most ``gap`` apart."""
     in_order = Window.partitionBy("country_name").orderBy("started_at")
@@ -152,6 +148,6 @@ def _join_spans(spans: DataFrame, gap: Column) -> DataFrame:
             F.max("ended_at").alias("ended_at"),
             *(F.sum(name).alias(name) for name in _revision_counts()),
         )
-        .withColumn("month", _month("started_at"))
+        .withColumn("month", month_of("ended_at"))
         .drop("sitting")
     )

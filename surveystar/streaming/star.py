@@ -5,58 +5,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from surveystar.operators.cleaning import require_filled, split_incomplete
-from surveystar.operators.concurrency import for_each
-from surveystar.operators.star import MEASURES, Members, build_dimension, resolve_ids
+from surveystar.operators.cleaning import split_incomplete
+from surveystar.operators.concurrency import together
+from surveystar.operators.star import MEASURES, ParsedPanel
 from surveystar.plans.incremental import grow_dimensions
+from surveystar.plans.transform import require_ids
 from surveystar.revisions.feed import is_delete
 from surveystar.schema import LABEL_DIMENSIONS, TIME, Table
 from surveystar.sources.warehouse import Warehouse
-from surveystar.streaming.batches import (
-    BATCH_ID,
-    append_batch,
-    create_batch_table,
-    no_rows_like,
-    start_processing,
-    without_resends,
-)
+from surveystar.streaming.batches import BATCH_ID, append_batch
+from surveystar.streaming.resends import start_without_resends
 
 REVISION_FACTS = Table("fact", "revision_values", partitioned_by=BATCH_ID)
 REVISION_REJECTS = Table("fact", "revision_rejects", partitioned_by=BATCH_ID)
 
-_DIMENSIONS = (TIME, *LABEL_DIMENSIONS)
-
 
 def load_star(revisions: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append a fact per upsert and year to :data:`REVISION_FACTS`, growing the dimensions first.
 
-    Members are only ever added, so an id keeps its meaning, and a repeated batch finds the members
-    that its first attempt stored. Upserts without a label go to :data:`REVISION_REJECTS`. The
-    transform job replaces dimensions, so don't run it in the same warehouse.
+    The first batch creates the tables. Members are only ever added, so an id keeps its meaning,
+    and a repeated batch finds the members that its first attempt stored. Upserts without a label go
+    to :data:`REVISION_REJECTS`. The transform job replaces dimensions, so don't run it in the same
+    warehouse.
     """
+    ids = [dimension.id_column for dimension in (TIME, *LABEL_DIMENSIONS)]
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        panel, rejected = split_incomplete(batch, ["series_name"])
-        append_batch(warehouse, REVISION_REJECTS, rejected, batch_id)
-        members = grow_dimensions(warehouse, panel, _DIMENSIONS)
-        append_batch(warehouse, REVISION_FACTS, _facts(panel, members), batch_id)
-
-    _create_empty_star(warehouse, no_rows_like(revisions))
-    upserts = without_resends(revisions.where(~is_delete()))
-    return start_processing(upserts, warehouse, REVISION_FACTS, every, load)
-
-
-def _facts(panel: DataFrame, members: Members) -> DataFrame:
-    ids = [dimension.id_column for dimension in _DIMENSIONS]
-    return require_filled(resolve_ids(panel, members), ids).select("revision_id", *ids, *MEASURES)
-
-
-def _create_empty_star(warehouse: Warehouse, no_revisions: DataFrame) -> None:
-    if warehouse.exists(REVISION_FACTS):
-        return
-    panel, rejected = split_incomplete(no_revisions, ["series_name"])
-    attributes = resolve_ids(panel, {})
-    members = {dimension: build_dimension(attributes, dimension, stable_ids=False) for dimension in _DIMENSIONS}
-    for_each(warehouse.spark, members, lambda each: warehouse.create_if_absent(each.table, members[each]))
-    create_batch_table(warehouse, REVISION_REJECTS, rejected)
-    create_batch_table(warehouse, REVISION_FACTS, _facts(panel, members))
+        accepted, rejected = split_incomplete(batch, ["series_name"])
+        panel, _ = together(
+            warehouse.spark,
+            lambda: ParsedPanel.of(accepted.drop("country_name")),
+            lambda: append_batch(warehouse, REVISION_REJECTS, rejected, batch_id),
+        )
+        facts = panel.resolve(grow_dimensions(warehouse, panel)).select("revision_id", *ids, *MEASURES)
+        append_batch(warehouse, REVISION_FACTS, require_ids(facts), batch_id)
+
+    return start_without_resends(revisions.where(~is_delete()), warehouse, REVISION_FACTS, every, load)

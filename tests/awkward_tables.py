@@ -121,6 +121,36 @@ def build():
     }
 
 
+def build_skewed():
+    """The tables of :func:`build`, each with a key or a group of copies that holds a large share of it."""
+    draw = random.Random(11)
+    tables, label, made = build(), COMMON_LABELS[0], datetime(2023, 6, 1)
+
+    def values(count=2):
+        return [draw.choice([*VALUES, *range(40, 70)]) for _ in range(count)]
+
+    def revision(number):
+        time = made + timedelta(minutes=20 * draw.randrange(150))
+        return (number, "Land 00", label, *values(), draw.choice(["upsert", "upsert", "delete"]), time, time)
+
+    hot_rows = {
+        "panel_rows": [
+            *(("Land 03", f"Question {n // 2}, {['male', 'female'][n % 2]} (%)", *values()) for n in range(300)),
+            *((f"Place {n}", label, *values()) for n in range(300)),
+            *[("Land 04", COMMON_LABELS[5], 30.0, 40.0)] * 300,
+        ],
+        "panel_history": [("Land 03", label, *values(len(HISTORY_YEARS))) for _ in range(70)],
+        "staged_rows": [(label, *values()) for _ in range(150)] + [(COMMON_LABELS[5], 1.0, None)] * 150,
+        "export_lines": as_lines({"huge.csv": [HEADER, *CSV_LINES[:9] * 12, *FOOTER[2:]]}),
+        "panel_revisions": [*map(revision, range(2000, 2150)), *[revision(3000)] * 150],
+        "countries": [(f"Place {n}", "Land 04", "North", "modest", n) for n in range(300)],
+        "wh_facts": [(2 * n + 1, 0, 2, 1, 2017, *values(1), "% of adults") for n in range(400)],
+    }
+    for name, rows in hot_rows.items():
+        tables[name] = draw.sample(tables[name] + rows, len(tables[name]) + len(rows))
+    return tables
+
+
 def _export_lines():
     records = [json.dumps({"Country Name": "Land 02", "Series Name": f"Saves {n} (x)", "2022": n}) for n in range(4)]
     files = {

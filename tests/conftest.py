@@ -1,18 +1,21 @@
 """Fixtures. The sample tables are found under the folder that TEST_DATA_DIR names."""
 
 import os
+from functools import partial
+from uuid import uuid4
 
 import pytest
 
 from surveystar.session import build_session
-from surveystar.sources.warehouse import FileWarehouse
+from surveystar.sources.jdbc import Database, JdbcWarehouse
+from surveystar.sources.warehouse import CatalogWarehouse, FileWarehouse
 from tests import awkward_tables
-from tests.helpers import write_tables
+from tests.helpers import AT_SCALE, settings, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {
+    options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with daylight saving time shows up any step that treats local times as instants.
@@ -20,7 +23,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("surveystar-tests", "local[*]", settings)
+    # A failed task is tried once more, as it would be on a cluster.
+    session = build_session("surveystar-tests", "local[*,2]", options)
     session.sparkContext.setLogLevel("OFF")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
@@ -38,17 +42,47 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables.build())
 
 
+@pytest.fixture(scope="session")
+def skewed_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("skewed"), files=4, **awkward_tables.build_skewed())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample", "awkward"])
+@pytest.fixture(params=["sample", "awkward", "skewed"])
 def data_dir(request):
-    """The sample tables, then hand-made tables full of edge cases."""
+    """The sample tables, hand-made tables full of edge cases, and those again with hot keys, as if huge."""
+    if request.param == "skewed":
+        request.getfixturevalue("at_scale")
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture
+def at_scale(spark):
+    """Treat the test's tables as too large to broadcast, and their hot keys as too large for a task."""
+    with settings(spark, AT_SCALE):
+        yield
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return FileWarehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(params=["files", "catalog", "database"])
+def open_warehouse(request, spark, tmp_path):
+    """Opens one new warehouse of each kind, as often as needed and optionally with other table names."""
+    folder = str(tmp_path / "warehouse")
+    if request.param == "catalog":
+        return partial(CatalogWarehouse, spark, folder, f"test{uuid4().hex}_")
+    if request.param == "database":
+        return partial(JdbcWarehouse, spark, Database.embedded(spark), folder)
+    return partial(FileWarehouse, spark, folder)
+
+
+@pytest.fixture
+def any_warehouse(open_warehouse):
+    return open_warehouse()

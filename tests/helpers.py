@@ -1,13 +1,18 @@
 """Building small inputs, asking DuckDB, and comparing rows regardless of their order."""
 
 import math
+from collections import Counter
 from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
+from surveystar.operators.skew import MIN_HOT_ROWS_SETTING
+from surveystar.schema import DIMENSIONS
 from surveystar.sources.dataset import SCHEMAS
 
 NAN, INF = math.nan, math.inf
@@ -18,6 +23,13 @@ TABLES = {
     "panel_history": "country_name string, series_name string, " + ", ".join(f"y{y} double" for y in HISTORY_YEARS),
 }
 
+# Settings under which tiny tables take the paths of huge ones: nothing is broadcast, and hot keys are split.
+AT_SCALE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    MIN_HOT_ROWS_SETTING: "8",
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "double": pa.float64(),
@@ -39,13 +51,35 @@ def frame(spark, schema, rows):
     return spark.createDataFrame(arrow_table(schema, list(rows)))
 
 
-def write_tables(folder, **rows):
-    """Write all input tables to ``folder``; those without ``rows`` are empty."""
+def write_tables(folder, files=1, **rows):
+    """Write all input tables to ``folder``, each in so many ``files``. Those without ``rows`` are empty."""
     for name in TABLES:
-        pq.write_table(arrow_table(name, rows.get(name, [])), Path(folder, f"{name}.parquet"))
+        path = Path(folder, f"{name}.parquet")
+        for number in range(files):
+            part = path if files == 1 else path / f"part-{number}.parquet"
+            part.parent.mkdir(parents=True, exist_ok=True)
+            pq.write_table(arrow_table(name, rows.get(name, [])[number::files]), part)
+    return str(folder)
+
+
+def table_rows(data_dir, name):
+    """The rows of an input table, read without Spark."""
+    return rows_of(pq.read_table(Path(data_dir, f"{name}.parquet")))
+
+
+def write_files(folder, files):
+    """Write ``{file name: lines}`` to ``folder`` as text files."""
+    Path(folder).mkdir(exist_ok=True)
+    for name, lines in files.items():
+        Path(folder, name).write_text("\n".join([*lines, ""]), "utf-8")
     return str(folder)
 
 
+def revision(number, time, label="Saves (%)", kind="upsert"):
+    """A row of the feed that was published as soon as it was made."""
+    return (number, "Land", label, 1.0, 2.0, kind, datetime.fromisoformat(time), datetime.fromisoformat(time))
+
+
 def as_lines(files):
     """The line table of ``{file name: lines}``."""
     return [(name, number, text) for name, lines in files.items() for number, text in enumerate(lines, 1)]
@@ -55,7 +89,8 @@ def ask_duckdb(data_dir, sql):
     """The result of ``sql`` over the input tables, as an Arrow table."""
     with duckdb.connect() as connection:
         for name in TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+            path = Path(data_dir, f"{name}.parquet")
+            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return pa.table(connection.sql(sql))
 
 
@@ -83,6 +118,29 @@ def assert_matches_sql(result, data_dir, sql):
     assert_same_rows(actual, expected)
 
 
+def assert_facts_match_sql(result, data_dir, sql):
+    """The facts are those that DuckDB computes without ids, and their ids are consistent."""
+    actual, expected = result.toArrow(), ask_duckdb(data_dir, sql)
+    assert_same_rows(actual.select(expected.column_names), expected)
+    if "fact_id" in actual.column_names:
+        assert len(set(actual["fact_id"].to_pylist()) - {None}) == len(actual)
+    assert_ids_match_members(actual.filter(actual["is_new"]) if "is_new" in actual.column_names else actual)
+
+
+def assert_ids_match_members(facts):
+    """In an Arrow table of facts with attributes, no id is null and ids and members pair off one to one."""
+    for dimension in DIMENSIONS:
+        if {dimension.id_column, *dimension.attributes} <= set(facts.column_names):
+            pairs = set(rows_of(facts.select([dimension.id_column, *dimension.attributes])))
+            assert len(pairs) == len({pair[0] for pair in pairs} - {None}) == len({pair[1:] for pair in pairs})
+
+
+def largest_task_share(result):
+    """The share of a DataFrame's rows that its fullest task produces."""
+    sizes = Counter(result.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
+    return max(sizes.values()) / sizes.total()
+
+
 def executed_plan(result):
     """The physical plan that ran, after adaptive execution has had its say."""
     result.collect()

@@ -3,9 +3,8 @@
 import pytest
 
 from surveystar.catalog import PACKAGES, named_queries, queries_of
-from surveystar.operators import groups
 from surveystar.statements import has_statement, statement
-from tests.helpers import assert_matches_sql, settings
+from tests.helpers import assert_facts_match_sql, assert_matches_sql
 
 QUERIES = named_queries()
 STATEMENTS = {
@@ -15,13 +14,15 @@ STATEMENTS = {
     if has_statement(f"{package}/{name}")
 }
 
-QUERIES_THAT_SPLIT_GROUPS = [
-    "country_rankings",
-    "mart_indicator_summary",
-    "mart_top_indicators",
-    "revision_validity_history",
-    "robust_value_outliers",
-]
+# These loads choose their own ids, so SQL can state everything but those.
+FACT_STATEMENTS = {
+    "transform_staging_to_star": "plans/facts_of_staged_rows",
+    "exports_to_mart": "plans/facts_of_csv_exports",
+    "resume_stopped_run": "plans/facts_of_parquet_panel",
+    "multi_country_star": "plans/facts_of_many_countries",
+    "replace_year_in_star": "plans/facts_after_year_load",
+    "stream_star_load": "streaming/facts_of_upserts",
+}
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
@@ -29,10 +30,9 @@ def test_query_matches_its_statement(spark, data_dir, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
 
 
-@pytest.mark.parametrize("name", QUERIES_THAT_SPLIT_GROUPS)
-def test_splitting_hot_groups_changes_no_result(spark, awkward_dir, name):
-    with settings(spark, {groups.HOT_GROUP_SETTING: 8, "spark.sql.adaptive.coalescePartitions.enabled": False}):
-        assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])
+@pytest.mark.parametrize("name", FACT_STATEMENTS)
+def test_load_gives_the_stated_facts_with_consistent_ids(spark, data_dir, name):
+    assert_facts_match_sql(QUERIES[name](spark, data_dir), data_dir, statement(FACT_STATEMENTS[name]))
 
 
 @pytest.mark.parametrize("name", QUERIES)
