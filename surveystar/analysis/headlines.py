@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from surveystar.functions.text import text_array
 from surveystar.functions.values import is_percentage, none_null, zero_if_negligible
 from surveystar.operators.groups import Groups
 from surveystar.operators.lineage import materialize
@@ -42,11 +43,6 @@ def most_reported_labels(
     return [row["series_name"] for row in best]
 
 
-def label_array(labels: Sequence[str]) -> Column:
-    """``labels`` as an array literal, which is typed even if it is empty."""
-    return F.array(*map(F.lit, labels)).cast("array<string>")
-
-
 def headline_values(panel: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Each country that reports any of ``labels``, with its latest percentages in the array ``observed``."""
     latest, label = year_columns(panel)[-1], F.col("series_name")
@@ -93,7 +89,7 @@ def correlations(panel: DataFrame, min_countries: int = 10) -> DataFrame:
         Groups.measure(panel, ["series_name"])
         .summarise(paired, correlate)
         .select(
-            F.get(label_array(labels), "index").alias("headline_label"),
+            F.get(text_array(labels), "index").alias("headline_label"),
             "series_name",
             "country_count",
             zero_if_negligible(F.col("correlation")).alias("correlation"),

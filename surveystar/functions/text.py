@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +18,12 @@ _NUMBER = r"\A *+(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|Na
 _CELL_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
+def text_array(texts: Sequence[str]) -> Column:
+    """``texts`` as an array literal, which is typed even if it is empty."""
+    # As JSON it crosses to the JVM in one call instead of one per element; Spark folds it once.
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
 def ascii_lower(text: Column | str) -> Column:
     """``text`` with A to Z lower-cased and every other character left alone."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from surveystar.analysis.headlines import label_array
+from surveystar.functions.text import text_array
 from surveystar.functions.values import any_of, clamp, is_finite
 from surveystar.functions.vectors import dot, index_of_smallest, literal
 from surveystar.models.profiles import FOLDS, Moments, Profiles, fold_of_country, moments_by
@@ -58,7 +58,7 @@ def complete_headlines(panel: DataFrame) -> DataFrame:
 
     deviations = F.zip_with("observed", means, lambda own, mean: F.zeroifnull(own - mean))
     estimates = F.zip_with(means, slopes, lambda mean, weights: mean + dot("deviations", weights))
-    series = F.arrays_zip(label_array(profiles.labels).alias("series_name"), "observed", "estimate")
+    series = F.arrays_zip(text_array(profiles.labels).alias("series_name"), "observed", "estimate")
     return (
         profiles.rows.withColumn("deviations", deviations)
         .withColumn("estimate", estimates)
@@ -94,7 +94,7 @@ def predict_income_groups(panel: DataFrame, register: DataFrame) -> DataFrame:
 
     models = [_discriminants([training(fold, group) for group in groups], width) for fold in range(FOLDS)]
     costs = F.transform(_of_own_fold(models), lambda weights: -dot("features", weights))
-    best = F.when(F.array_min("costs") < np.inf, F.get(label_array(groups), index_of_smallest(F.col("costs"))))
+    best = F.when(F.array_min("costs") < np.inf, F.get(text_array(groups), index_of_smallest(F.col("costs"))))
     return countries.withColumn("costs", costs).select("country_name", "income_group", best.alias("predicted_group"))
 
 

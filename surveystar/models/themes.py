@@ -3,55 +3,100 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, StopWordsRemover
+import pyarrow as pa
+from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from surveystar.analysis.headlines import label_array
 from surveystar.functions.labels import without_trailing_qualifiers
-from surveystar.operators.lineage import materialize_with_totals
+from surveystar.functions.text import text_array
+from surveystar.operators.lineage import materialize, materialize_with_totals
 from surveystar.operators.lookup import lookup
 
 _WORDS_PER_NAME = 3
 
+# For each theme wanted, this many of the commonest words are tried as its anchor.
+_ANCHORS_PER_THEME = 10
+
+# Word weights are held as whole millionths, so that their sums come out alike in any order.
+_WEIGHT_UNIT = 1e-6
+
 
 def indicator_themes(indicators: DataFrame, themes: int = 24, vocabulary_size: int = 4096) -> DataFrame:
-    """Each indicator with a ``theme_no``, and a ``theme_name`` made of its theme's leading words.
+    """Each indicator with one of up to ``themes`` as ``theme_no``, and its leading words as ``theme_name``.
+
+    A theme is the wording that sets the questions with some anchor word apart from all questions.
+    Common words are tried as anchors, and the most telling are kept. Nothing is drawn at random,
+    so the themes depend on the names alone.
 
-    The themes are k-means clusters of TF-IDF vectors. They are learned from the distinct questions,
-    without demographic qualifiers, so all variants of a question share a theme and a question
-    weighs the same however finely it is split. An indicator that shares no word of the vocabulary
-    with another question has no theme.
+    Questions are taken without their demographic qualifiers, so all variants of one share a theme
+    and it weighs the same however finely it is split. A question without a word of any theme has
+    none.
     """
     worded = indicators.withColumn("words", _content_words("indicator_name"))
     questions, totals = materialize_with_totals(worded.select("words").distinct(), count=F.count("*"))
     frequencies = questions.select(F.explode("words").alias("word")).groupBy("word").count()
-    shared = frequencies.where(F.col("count") > 1).orderBy(F.desc("count"), "word").take(vocabulary_size)
-    if not shared:
+    telling = frequencies.where(F.col("count").between(2, totals["count"] - 1))
+    counts = dict(telling.orderBy(F.desc("count"), "word").take(vocabulary_size))
+    if not counts:
         return indicators.withColumns({"theme_no": F.lit(None).cast("int"), "theme_name": F.lit(None).cast("string")})
 
-    vocabulary, counts = zip(*shared)
-    rarity = np.log1p(totals["count"] / np.array(counts))
-    vectors = PipelineModel(
-        [
-            CountVectorizerModel.from_vocabulary(list(vocabulary), inputCol="words", outputCol="present"),
-            ElementwiseProduct(scalingVec=rarity, inputCol="present", outputCol="weighted"),
-            Normalizer(inputCol="weighted", outputCol="features"),
-        ]
-    ).transform(questions.where(F.exists("words", lambda word: word.isin(list(vocabulary)))))
-    model = KMeans(k=themes, seed=0, predictionCol="theme_no").fit(vectors)
-
-    names = [
-        " / ".join(vocabulary[index] for index in np.argsort(-centre)[:_WORDS_PER_NAME] if centre[index] > 0)
-        for centre in model.clusterCenters()
-    ]
-    themed = lookup(worded, model.transform(vectors).select("words", "theme_no"), ["words"])
-    return themed.drop("words").withColumn("theme_name", F.get(label_array(names), "theme_no"))
+    vocabulary, shares = list(counts), np.array(list(counts.values())) / totals["count"]
+    company = _word_shares_by_anchor(questions, vocabulary, _ANCHORS_PER_THEME * themes)
+    excess = np.maximum(company - shares, 0)[_best_anchors(company, shares, themes)]
+
+    themed = lookup(worded, _closest_themes(questions, vocabulary, excess * -np.log(shares)), ["words"])
+    names = text_array([_name(vocabulary, row) for row in excess])
+    return themed.drop("words").withColumn("theme_name", F.get(names, "theme_no"))
 
 
 def _content_words(name: str) -> Column:
     """The distinct lower-cased words of a question, without English stop words, sorted."""
     words = F.regexp_extract_all(F.lower(without_trailing_qualifiers(F.trim(name))), F.lit(r"(\p{L}{2,})"))
-    return F.sort_array(F.array_except(words, label_array(StopWordsRemover.loadDefaultStopWords("english"))))
+    return F.sort_array(F.array_except(words, text_array(StopWordsRemover.loadDefaultStopWords("english"))))
+
+
+def _word_shares_by_anchor(questions: DataFrame, vocabulary: list[str], anchor_count: int) -> np.ndarray:
+    """A row for each of the first words: of the questions that have it, the share that has each word."""
+    anchors = vocabulary[:anchor_count]
+    vectors = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="present")
+    sums = dict(
+        vectors.transform(questions)
+        .select(F.explode(F.array_intersect("words", text_array(anchors))).alias("anchor"), "present")
+        .groupBy("anchor")
+        .agg(Summarizer.sum(F.col("present")))
+        .collect()
+    )
+    counts = np.array([sums[anchor].toArray() for anchor in anchors]).round()
+    return counts / counts.diagonal()[:, None]
+
+
+def _best_anchors(company: np.ndarray, shares: np.ndarray, count: int) -> list[int]:
+    """Greedily pick the anchors whose questions are many, unlike the rest, and in no theme yet."""
+    distinctness = (((company - shares) * np.log(shares)) ** 2).sum(axis=1)
+    uncovered, picked = shares[: len(company)].copy(), []
+    while len(picked) < count and uncovered.any():
+        picked.append(int((uncovered * distinctness).argmax()))
+        uncovered *= 1 - company[:, picked[-1]]
+    return picked
+
+
+def _name(vocabulary: list[str], excess: np.ndarray) -> str:
+    leading = np.argsort(-excess, kind="stable")[:_WORDS_PER_NAME]
+    return " / ".join(vocabulary[index] for index in leading if excess[index] >= excess.max() / 2)
+
+
+def _closest_themes(questions: DataFrame, vocabulary: list[str], weights: np.ndarray) -> DataFrame:
+    """Each question's ``words`` with the ``theme_no`` whose row of ``weights`` points most their way."""
+    units = np.rint(weights / np.linalg.norm(weights, axis=1, keepdims=True) / _WEIGHT_UNIT).astype(np.int64)
+    columns = {f"theme_{number}": row for number, row in enumerate(units)}
+    by_word = pa.table({"word": vocabulary, **columns}).filter(units.any(axis=0))
+    return materialize(
+        questions.withColumn("word", F.explode("words"))
+        # At most one row per word of the vocabulary, whatever the size of the catalogue.
+        .join(F.broadcast(questions.sparkSession.createDataFrame(by_word)), "word")
+        .groupBy("words")
+        .agg(F.array(*map(F.sum, columns)).alias("scores"))
+        .select("words", (F.array_position("scores", F.array_max("scores")) - 1).cast("int").alias("theme_no"))
+    )
