@@ -45,14 +45,15 @@ def rankings(panel: DataFrame) -> DataFrame:
     """Every country's rank on every series in both years, highest value first, ties sharing a rank."""
     earlier, later = years = last_two_years(panel)
 
-    def rank(series: DataFrame, labels: WithinGroups) -> DataFrame:
+    def rank(rows: DataFrame, labels: WithinGroups) -> DataFrame:
+        series = largest_values(labels.gather(rows))
         for year in years:
             placed = labels.with_places(series, -F.col(year_column(year)), share_ties=True)
             series = placed.withColumnsRenamed({"place": f"rank_{year}", "value_count": f"ranked_{year}"})
         return series
 
     by_label = Groups.measure(panel.dropna(subset="series_name"), ["series_name"])
-    ranked = by_label.compute(largest_values(only_years(panel, *years)), rank)
+    ranked = by_label.compute(only_years(panel, *years), rank)
     return ranked.select(
         "series_name",
         "country_name",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from surveystar.functions.text import text_array
 from surveystar.functions.values import is_percentage, none_null, zero_if_negligible
-from surveystar.operators.groups import Groups
+from surveystar.operators.groups import Groups, WithinGroups
 from surveystar.operators.lineage import materialize
 from surveystar.operators.lookup import lookup
 from surveystar.operators.reshape import largest_values, unpivot_years
@@ -71,23 +71,25 @@ def correlations(panel: DataFrame, min_countries: int = 10) -> DataFrame:
     A country's headline values travel as one array, so each of its series is joined to one row.
     """
     labels = most_reported_labels(panel)
+    headlines = materialize(headline_values(panel, labels))
     latest = year_columns(panel)[-1]
     both_vary = (F.min("headline") < F.max("headline")) & (F.min(latest) < F.max(latest))
     pearson = F.try_divide(F.covar_pop("headline", latest), F.stddev_pop("headline") * F.stddev_pop(latest))
 
-    def correlate(rows: DataFrame) -> DataFrame:
+    def correlate(rows: DataFrame, series: WithinGroups) -> DataFrame:
+        paired = series.gather(lookup(rows, headlines, ["country_name"], "inner"))
         return (
-            rows.select("series_name", latest, F.posexplode("observed").alias("index", "headline"))
+            largest_values(paired, is_percentage, keep=["observed"])
+            .select("series_name", latest, F.posexplode("observed").alias("index", "headline"))
             .dropna(subset="headline")
             .groupBy("series_name", "index")
             .agg(F.count("*").alias("country_count"), F.when(both_vary, pearson).alias("correlation"))
         )
 
-    series = largest_values(panel.select(*SERIES, latest), is_percentage)
-    paired = lookup(series, materialize(headline_values(panel, labels)), ["country_name"], "inner", keys_from=panel)
+    usable = panel.where(none_null(SERIES) & is_percentage(latest)).select(*SERIES, latest)
     return (
-        Groups.measure(panel, ["series_name"])
-        .summarise(paired, correlate)
+        Groups.measure(usable, ["series_name"])
+        .compute(usable, correlate)
         .select(
             F.get(text_array(labels), "index").alias("headline_label"),
             "series_name",

@@ -7,21 +7,21 @@ from pyspark.sql import functions as F
 
 from surveystar.analysis.headlines import most_reported_labels
 from surveystar.functions.values import is_finite
-from surveystar.operators.groups import Groups
+from surveystar.operators.groups import Groups, WithinGroups
 from surveystar.operators.hierarchy import roll_up
 from surveystar.operators.lookup import lookup
 from surveystar.operators.register import UNKNOWN
 from surveystar.operators.reshape import largest_values, only_years, unpivot_years
-from surveystar.schema import year_column, years_of
+from surveystar.schema import SERIES, year_column, years_of
 
 
 def weighted_means(panel: DataFrame, register: DataFrame) -> DataFrame:
     """Every series and year averaged over each region, each income group and the world."""
-    populated = register.where(F.col("adults") > 0).fillna(UNKNOWN, ["region_name", "income_group"])
+    traits = ["region_name", "income_group", "adults"]
+    populated = register.where(F.col("adults") > 0).select("country_name", *traits).fillna(UNKNOWN)
     memberships = F.create_map(
         F.lit("region"), "region_name", F.lit("income"), "income_group", F.lit("world"), F.lit("world")
     )
-    figures = lookup(largest_values(panel), populated, ["country_name"], "inner", keys_from=panel)
 
     def summary(year: int) -> Column:
         value = F.col(year_column(year))
@@ -31,14 +31,17 @@ def weighted_means(panel: DataFrame, register: DataFrame) -> DataFrame:
             F.count(value).alias("country_count"), adults.alias("adults_covered"), mean.alias("weighted_mean")
         ).alias(year_column(year))
 
-    def average(rows: DataFrame) -> DataFrame:
+    def average(rows: DataFrame, labels: WithinGroups) -> DataFrame:
+        listed = labels.gather(lookup(rows, populated, ["country_name"], "inner"))
         return (
-            rows.select("*", F.explode(memberships).alias("group_kind", "group_name"))
+            largest_values(listed, keep=traits)
+            .select("*", F.explode(memberships).alias("group_kind", "group_name"))
             .groupBy("series_name", "group_kind", "group_name")
             .agg(*map(summary, years_of(panel)))
         )
 
-    groups = Groups.measure(panel, ["series_name"]).summarise(figures, average)
+    named = panel.dropna(subset=SERIES)
+    groups = Groups.measure(named, ["series_name"]).compute(named, average)
     yearly = unpivot_years(groups).select("group_kind", "group_name", "series_name", "year", "value.*")
     return yearly.where(F.col("country_count") > 0)
 

@@ -119,7 +119,7 @@ def is_percentage_unit(unit: Column | str = UNIT.name) -> Column:
 
 
 def subgroup_sides(label: Column | str = "series_name") -> Column:
-    """The splits that a label takes part in, as an array with one struct per demographic attribute.
+    """The splits that a label takes part in, as an array with a struct or null per demographic attribute.
 
     ``side`` is 1 for the attribute's first phrase and 2 for its second. ``base_label`` is the
     label without the first occurrence of that phrase, so both sides of a split share it.
@@ -135,4 +135,4 @@ def subgroup_sides(label: Column | str = "series_name") -> Column:
         F.coalesce(*(side(rule, number, phrase) for number, phrase in enumerate(rule.phrases, 1)))
         for rule in DEMOGRAPHIC_RULES
     ]
-    return F.array_compact(F.array(*sides))
+    return F.array(*sides)

@@ -4,73 +4,117 @@ Profiles are sorted along several randomly turned and shifted Z-order curves (Zh
 "Efficient Parallel kNN Joins for Large Data in MapReduce", 2012). Close profiles are close on most
 curves, so each is only compared with a fixed window around it. The work is linear in the number
 of countries and has no groups, so not even a mass of identical profiles gathers in one task.
+
+How many curves it takes depends on the data. So the true peers of a few hundred countries are found
+exactly, and curves are added until the search finds enough of those.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from surveystar.functions.values import NEGLIGIBLE
 from surveystar.models.profiles import Profiles
+from surveystar.operators.concurrency import together
+from surveystar.operators.lineage import materialize
+from surveystar.operators.lookup import lookup
 from surveystar.operators.numbering import first_rows
+from surveystar.operators.skew import shuffle_partitions
+
+log = logging.getLogger(__name__)
+
+_CURVES_PER_PASS = 3
+_MAX_PASSES = 20
 
-_ROWS_PER_TASK = 30_000
+# So many countries measure the share of true peers to about a percentage point.
+_PROBES = 400
 
-Batches = Iterator[pd.DataFrame]
+# Windows end at the edges of a task, so a task should have many times as many rows as a window.
+_MIN_ROWS_PER_TASK = 30_000
 
+Batches = Iterator[pa.RecordBatch]
 
-def nearest_peers(panel: DataFrame, count: int = 5, curves: int = 6, window: int = 512) -> DataFrame:
+
+def nearest_peers(panel: DataFrame, count: int = 5, recall: float = 0.96, window: int = 512) -> DataFrame:
     """Each country's ``count`` nearest others by the Euclidean distance of their profiles.
 
-    Distances are exact, but a true peer is missed if it is more than ``window`` places away on all
-    ``curves``. Raising either finds more.
+    Distances are exact. About the share ``recall`` of the peers, or more, are no farther from their
+    country than its true last one.
     """
     profiles = Profiles.of(panel)
-    if profiles.size <= window:
-        curves = 1
     points = profiles.rows.select("country_name", profiles.centred().alias("point"))
-    keyed = points.mapInPandas(
-        _curve_keys(curves, len(profiles.labels)), "country_name string, point array<double>, key binary"
-    )
+    tasks = min(_CURVES_PER_PASS * profiles.size // _MIN_ROWS_PER_TASK + 1, shuffle_partitions(panel.sparkSession))
 
-    parallelism = panel.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(curves * profiles.size / _ROWS_PER_TASK), 1)
-    ordered = keyed.repartitionByRange(min(tasks, 4 * parallelism), "key", "country_name")
-    found = ordered.sortWithinPartitions("key", "country_name").mapInPandas(
-        _window_search(count, window), "country_name string, peer_name string, distance double"
-    )
-    candidates = (
-        found.repartition("country_name").groupBy("country_name", "peer_name").agg(F.min("distance").alias("distance"))
+    def candidates(seed: int) -> DataFrame:
+        keyed = points.mapInArrow(
+            _curve_keys(len(profiles.labels), seed), "country_name string, point array<double>, curve long, key binary"
+        )
+        return (
+            keyed.repartitionByRange(tasks, "key", "country_name")
+            .sortWithinPartitions("key", "country_name")
+            .mapInArrow(_window_search(count, window), "country_name string, peer_name string, distance double")
+        )
+
+    if profiles.size <= window:
+        return _nearest(candidates(0), count)
+
+    peers, probes = together(
+        panel.sparkSession, lambda: materialize(_nearest(candidates(0), count)), lambda: _probes(points, count)
     )
-    peers = first_rows(candidates, ["country_name"], ["distance", "peer_name"], count, "place")
+    is_true_peer = F.col("distance") ** 2 <= F.col("squared_reach") + NEGLIGIBLE
+    for passes in range(1, _MAX_PASSES + 1):
+        (reached,) = lookup(peers, probes, ["country_name"], "inner").agg(F.avg(is_true_peer.cast("int"))).first()
+        log.info("%d curves find %.1f%% of the true peers", passes * _CURVES_PER_PASS, 100 * reached)
+        if reached >= recall:
+            return peers
+        peers = materialize(_nearest(candidates(passes).unionByName(peers.drop("place")), count))
+    raise RuntimeError(f"only {reached:.1%} of the true peers were found; search with a larger window")
+
+
+def _nearest(candidates: DataFrame, count: int) -> DataFrame:
+    # A country has a few candidates per curve, so none is hot.
+    distinct = candidates.repartition("country_name").dropDuplicates(["country_name", "peer_name"])
+    peers = first_rows(distinct, ["country_name"], ["distance", "peer_name"], count, "place")
     return peers.select("country_name", "place", "peer_name", "distance")
 
 
+def _probes(points: DataFrame, count: int) -> DataFrame:
+    """Some countries, drawn evenly, with the squared distance to their true last peer as ``squared_reach``."""
+    names, vectors = zip(*points.orderBy(F.xxhash64("country_name")).take(_PROBES))
+    closest = points.mapInArrow(_exact_search(names, np.array(vectors), count), "country_name string, square double")
+    # A probe finds itself too, hence one more.
+    nearest = first_rows(closest, ["country_name"], ["square"], count + 1, "place")
+    return materialize(nearest.groupBy("country_name").agg(F.max("square").alias("squared_reach")))
+
+
 # The task functions below are closures that use nothing else of this package, so Spark ships them
-# whole and executors need only NumPy and pandas.
+# whole and executors need only NumPy and Arrow.
 
 
-def _curve_keys(curves: int, width: int) -> Callable[[Batches], Batches]:
+def _curve_keys(width: int, seed: int) -> Callable[[Batches], Batches]:
     """Repeat each point once per curve, with a ``key`` of the curve's number and its place on it."""
-    random = np.random.default_rng(0)
-    turns = np.linalg.qr(random.normal(size=(curves, width, width))).Q
-    shifts = random.uniform(1, 3, size=(curves, width))
+    random = np.random.default_rng(seed)
+    turns = np.linalg.qr(random.normal(size=(_CURVES_PER_PASS, width, width))).Q
+    shifts = random.uniform(1, 3, size=(_CURVES_PER_PASS, width))
     # No centred percentages lie farther from the origin than this, however they are turned.
     radius = 100 * math.sqrt(width)
 
     def add_keys(batches: Batches) -> Batches:
         for batch in batches:
-            points = np.stack(batch["point"]) / radius
-            for curve in range(curves):
-                cells = ((points @ turns[curve] + shifts[curve]) / 4 * 0xFFFF).astype(np.uint16)
+            points = np.reshape(batch["point"].flatten(), (-1, width)) / radius
+            for curve, (turn, shift) in enumerate(zip(turns, shifts)):
+                cells = ((points @ turn + shift) / 4 * 0xFFFF).astype(np.uint16)
                 bits = cells[:, None, :] >> np.arange(15, -1, -1, dtype=np.uint16)[:, None] & 1
-                places = np.packbits(bits.reshape(len(batch), -1), axis=1)
-                yield batch.assign(key=[bytes([curve]) + place.tobytes() for place in places])
+                keys = np.insert(np.packbits(bits.reshape(len(batch), -1), axis=1), 0, curve, axis=1)
+                numbered = batch.append_column("curve", pa.repeat(curve, len(batch)))
+                yield numbered.append_column("key", pa.array(map(bytes, keys), pa.binary()))
 
     return add_keys
 
@@ -79,8 +123,8 @@ def _window_search(count: int, window: int) -> Callable[[Batches], Batches]:
     """For sorted points, the ``count`` nearest among those about ``window`` places before and after."""
     step = max(window // 4, 1)
 
-    def search_run(run: pd.DataFrame) -> pd.DataFrame:
-        names, points = run["country_name"].to_numpy(), np.stack(run["point"])
+    def search_run(run: pa.Table) -> pa.Table:
+        points = np.reshape(run["point"].combine_chunks().flatten(), (len(run), -1))
         norms, wanted = (points**2).sum(axis=1), min(count, len(run) - 1)
         nearest = np.empty((len(run), wanted), dtype=np.int64)
         for start in range(0, len(run), step):
@@ -90,18 +134,37 @@ def _window_search(count: int, window: int) -> Callable[[Batches], Batches]:
             gaps = norms[others] - 2 * points[own] @ points[others].T
             gaps[own - start, own - others.start] = np.inf
             nearest[own] = others.start + np.argpartition(gaps, wanted, axis=1)[:, :wanted]
-        distances = np.linalg.norm(points[:, None] - points[nearest], axis=2).ravel()
-        return pd.DataFrame(
-            {"country_name": names.repeat(wanted), "peer_name": names[nearest.ravel()], "distance": distances}
+        return pa.table(
+            {
+                "country_name": run["country_name"].take(np.arange(len(run)).repeat(wanted)),
+                "peer_name": run["country_name"].take(nearest.ravel()),
+                "distance": np.linalg.norm(points[:, None] - points[nearest], axis=2).ravel(),
+            }
         )
 
     def search(batches: Batches) -> Batches:
-        carried = None
+        carried = []
         for batch in batches:
             # The end of the batch before is searched again, so that windows reach across batches.
-            rows = pd.concat([carried, batch], ignore_index=True)
-            for _, run in rows.groupby(rows["key"].map(lambda key: key[0])):
-                yield search_run(run)
-            carried = rows.tail(window)
+            rows = pa.Table.from_batches([*carried, batch])
+            curves = rows["curve"].to_numpy()
+            for curve in np.unique(curves):
+                yield from search_run(rows.filter(curves == curve)).to_batches()
+            carried = rows[-window:].to_batches()
+
+    return search
+
+
+def _exact_search(names: tuple[str, ...], probes: np.ndarray, count: int) -> Callable[[Batches], Batches]:
+    """For each of the named ``probes``, its ``count`` + 1 smallest squared distances to a task's points."""
+
+    def search(batches: Batches) -> Batches:
+        smallest = np.empty((len(probes), 0))
+        for batch in batches:
+            points = np.reshape(batch["point"].flatten(), (len(batch), -1))
+            squares = (probes**2).sum(axis=1)[:, None] - 2 * probes @ points.T + (points**2).sum(axis=1)
+            smallest = np.sort(np.hstack([smallest, squares]), axis=1)[:, : count + 1]
+        owners = pa.array(names).take(np.arange(len(names)).repeat(smallest.shape[1]))
+        yield pa.record_batch({"country_name": owners, "square": smallest.ravel()})
 
     return search

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,16 +34,12 @@ class Groups:
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Groups:
         """Find the hot groups with one pass over the key columns.
 
-        The result also holds for rows derived from ``rows`` by filtering or aggregating within
-        the groups, so measure the cheapest table that has the keys.
+        The result also holds for rows derived from ``rows`` by parsing, filtering or looking up,
+        so measure the cheapest table that has the keys.
         """
         hot = HotKeys.find(rows, keys)
         return cls(tuple(keys), hot.match(keys) if hot else None)
 
-    def split_by(self, *keys: str) -> Groups:
-        """The finer grouping with ``keys`` added. Only parts of a hot group can be hot."""
-        return Groups((*self.keys, *keys), self.is_hot)
-
     def apply(self, rows: DataFrame, ordinary: Step, hot: Step) -> DataFrame:
         """The result of one step for the ordinary groups, together with that of another for the hot ones."""
         if self.is_hot is None:
@@ -51,26 +47,26 @@ class Groups:
         return ordinary(rows.where(~self.is_hot)).unionByName(hot(rows.where(self.is_hot)))
 
     def compute(self, rows: DataFrame, step: Callable[[DataFrame, WithinGroups], DataFrame]) -> DataFrame:
-        """Run ``step`` on the rows of the ordinary and of the hot groups, each with the tools that suit them."""
+        """Run ``step`` on the rows of the ordinary and of the hot groups, each with the operations that suit them."""
         return self.apply(
             rows, lambda part: step(part, _InWindows(self.keys)), lambda part: step(part, _AcrossTasks(self.keys))
         )
 
-    def summarise(self, rows: DataFrame, step: Step) -> DataFrame:
-        """Run a ``step`` that multiplies the rows and then aggregates them within the groups.
-
-        Ordinary groups are brought together first, so that their rows are shuffled before they
-        multiply. Hot groups are left where they are, and shrink in each task instead.
-        """
-        return self.apply(rows, lambda part: step(part.repartition(*self.keys)), step)
-
 
 @dataclass(frozen=True)
 class WithinGroups(ABC):
-    """Operations that give every row something computed from its whole group."""
+    """Operations that need all rows of a group."""
 
     keys: tuple[str, ...]
 
+    def split_by(self, *keys: str) -> WithinGroups:
+        """The same operations for the finer grouping with ``keys`` added."""
+        return replace(self, keys=(*self.keys, *keys))
+
+    @abstractmethod
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring each group together if a task can hold it, so that all later steps within it share that shuffle."""
+
     @abstractmethod
     def with_totals(self, rows: DataFrame, **totals: Column) -> DataFrame:
         """Add the named aggregates of each row's group."""
@@ -108,6 +104,9 @@ def median_of_placed(value: Column) -> Column:
 class _InWindows(WithinGroups):
     """For ordinary groups. Any number of these operations share one shuffle."""
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(*self.keys)
+
     def with_totals(self, rows: DataFrame, **totals: Column) -> DataFrame:
         group = Window.partitionBy(*self.keys)
         return rows.withColumns({name: total.over(group) for name, total in totals.items()})
@@ -125,6 +124,9 @@ class _InWindows(WithinGroups):
 class _AcrossTasks(WithinGroups):
     """For hot groups, of which no task ever holds a whole one."""
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def with_totals(self, rows: DataFrame, **totals: Column) -> DataFrame:
         return _join_totals(rows, rows, self.keys, totals)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,16 +37,19 @@ def unpivot_years(panel: DataFrame) -> DataFrame:
     return panel.select(*kept, F.inline(yearly_values(panel)))
 
 
-def largest_values(panel: DataFrame, is_usable: Callable[[str], Column] = is_finite) -> DataFrame:
+def largest_values(
+    panel: DataFrame, is_usable: Callable[[str], Column] = is_finite, keep: Sequence[str] = ()
+) -> DataFrame:
     """One row per country and label, with the largest usable value of each year, else null.
 
     This is how analyses settle repeated and conflicting reports. Rows that lack a name, and
-    series without any usable value, are left out.
+    series without any usable value, are left out. Columns that describe the country or the label
+    stay if they are named in ``keep``.
     """
     values = year_columns(panel)
     return (
         panel.where(none_null(SERIES) & any_of(map(is_usable, values)))
-        .groupBy(*SERIES)
+        .groupBy(*SERIES, *keep)
         .agg(*(F.max(F.when(is_usable(name), F.col(name))).alias(name) for name in values))
     )
 
@@ -70,6 +73,7 @@ def subgroup_values(panel: DataFrame) -> DataFrame:
     return (
         panel.where(none_null(SERIES) & any_of(map(is_finite, year_columns(panel))))
         .select("*", F.inline(subgroup_sides()))
+        .dropna(subset="side")
         .groupBy("country_name", "base_label", "attribute_name")
         .agg(*sides)
     )

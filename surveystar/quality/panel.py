@@ -19,34 +19,45 @@ OUTLIER_SCORE = 3.5
 def coverage(panel: DataFrame) -> DataFrame:
     """Per label: its rows, its empty rows, and the countries that list it or report it in each year."""
     reported = {year: is_finite(year_column(year)) for year in years_of(panel)}
-    series = panel.groupBy(*SERIES).agg(
-        F.count("*").alias("row_count"),
-        F.count_if(~any_of(reported.values())).alias("empty_rows"),
-        *(F.bool_or(in_row).alias(f"has_{year}") for year, in_row in reported.items()),
-    )
     counted = {"listed": F.lit(True), **{year: F.col(f"has_{year}") for year in reported}}
     counted["both"] = all_of(counted.values())
-    named = F.col("country_name").isNotNull()
-    return series.groupBy("series_name").agg(
-        F.sum("row_count").alias("row_count"),
-        F.sum("empty_rows").alias("empty_rows"),
-        *(F.count_if(named & applies).alias(f"countries_{name}") for name, applies in counted.items()),
-    )
+    named = F.isnotnull("country_name")
+
+    def count(rows: DataFrame, labels: WithinGroups) -> DataFrame:
+        return (
+            labels.gather(rows)
+            .groupBy(*SERIES)
+            .agg(
+                F.count("*").alias("row_count"),
+                F.count_if(~any_of(reported.values())).alias("empty_rows"),
+                *(F.bool_or(in_row).alias(f"has_{year}") for year, in_row in reported.items()),
+            )
+            .groupBy("series_name")
+            .agg(
+                F.sum("row_count").alias("row_count"),
+                F.sum("empty_rows").alias("empty_rows"),
+                *(F.count_if(named & applies).alias(f"countries_{name}") for name, applies in counted.items()),
+            )
+        )
+
+    return Groups.measure(panel, ["series_name"]).compute(panel, count)
 
 
 def repeated_series(panel: DataFrame) -> DataFrame:
     """The series that a country reports more than once. One version means harmless repeats."""
     values = [F.nanvl(name, F.lit(None)).alias(name) for name in year_columns(panel)]
-    versions = panel.where(none_null(SERIES)).groupBy(*SERIES, *values).count()
     spreads = [
         (F.max(finite(year_column(year))) - F.min(finite(year_column(year)))).alias(f"spread_{year}")
         for year in years_of(panel)
     ]
-    return (
-        versions.groupBy(*SERIES)
-        .agg(F.sum("count").alias("row_count"), F.count("*").alias("version_count"), *spreads)
-        .where(F.col("row_count") > 1)
-    )
+
+    def compare(rows: DataFrame, series: WithinGroups) -> DataFrame:
+        versions = series.gather(rows).groupBy(*SERIES, *values).count()
+        counts = F.sum("count").alias("row_count"), F.count("*").alias("version_count")
+        return versions.groupBy(*SERIES).agg(*counts, *spreads)
+
+    named = panel.where(none_null(SERIES))
+    return Groups.measure(named, SERIES).compute(named, compare).where(F.col("row_count") > 1)
 
 
 def inconsistent_totals(panel: DataFrame) -> DataFrame:
@@ -80,13 +91,13 @@ def outliers(panel: DataFrame, min_reports: int = 10) -> DataFrame:
     """
     value, offset = F.col("value"), F.col("value") - F.col("median_value")
 
-    def scored(reports: DataFrame, groups: WithinGroups) -> DataFrame:
+    def scored(rows: DataFrame, labels: WithinGroups) -> DataFrame:
+        reports = unpivot_years(labels.gather(rows)).where(is_finite(value)).distinct()
+        groups = labels.split_by("year")
         centred = groups.with_median(reports, value, "median_value").where(F.col("value_count") >= min_reports)
         scaled = groups.with_median(centred, F.abs(offset), "deviation")
         score = F.when(F.col("deviation") >= NEGLIGIBLE, _SCORE_SCALE * offset / F.col("deviation"))
         return scaled.select(*SERIES, "year", "value", "median_value", score.alias("score"))
 
     named = panel.where(none_null(SERIES))
-    distinct_reports = unpivot_years(named).where(is_finite(value)).distinct()
-    labels_and_years = Groups.measure(named, ["series_name"]).split_by("year")
-    return labels_and_years.compute(distinct_reports, scored).where(F.abs("score") > OUTLIER_SCORE)
+    return Groups.measure(named, ["series_name"]).compute(named, scored).where(F.abs("score") > OUTLIER_SCORE)

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from surveystar.operators.groups import Groups
+from surveystar.operators.groups import Groups, WithinGroups
 from surveystar.revisions.feed import REVISION_ORDER, is_delete
 from surveystar.schema import SERIES, year_columns
 
@@ -19,10 +19,12 @@ def validity_periods(revisions: DataFrame) -> DataFrame:
     This is a type 2 slowly changing dimension. A delete ends a version without starting one, and
     a version that was replaced in the same instant is left out.
     """
+
+    def follow(rows: DataFrame, series: WithinGroups) -> DataFrame:
+        return series.with_next(series.gather(rows).distinct(), REVISION_ORDER, "revised_at", "valid_to")
+
     named = revisions.dropna(subset=SERIES).drop("published_at")
-    followed = Groups.measure(named, SERIES).compute(
-        named.distinct(), lambda rows, series: series.with_next(rows, REVISION_ORDER, "revised_at", "valid_to")
-    )
+    followed = Groups.measure(named, SERIES).compute(named, follow)
     versions = followed.where(~is_delete() & ~F.col("valid_to").eqNullSafe(F.col("revised_at")))
     return versions.select(
         "revision_id",

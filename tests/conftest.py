@@ -10,7 +10,7 @@ from surveystar.session import build_session
 from surveystar.sources.jdbc import Database, JdbcWarehouse
 from surveystar.sources.warehouse import CatalogWarehouse, FileWarehouse
 from tests import awkward_tables
-from tests.helpers import AT_SCALE, settings, write_tables
+from tests.helpers import AT_SCALE, FILLED_TABLES, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -52,7 +52,7 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample", "awkward", "skewed"])
+@pytest.fixture(params=FILLED_TABLES)
 def data_dir(request):
     """The sample tables, hand-made tables full of edge cases, and those again with hot keys, as if huge."""
     if request.param == "skewed":

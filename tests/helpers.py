@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surveystar.operators.skew import MIN_HOT_ROWS_SETTING
@@ -23,6 +24,8 @@ TABLES = {
     "panel_history": "country_name string, series_name string, " + ", ".join(f"y{y} double" for y in HISTORY_YEARS),
 }
 
+FILLED_TABLES = ("sample", "awkward", "skewed")
+
 # Settings under which tiny tables take the paths of huge ones: nothing is broadcast, and hot keys are split.
 AT_SCALE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -94,10 +97,14 @@ def ask_duckdb(data_dir, sql):
         return pa.table(connection.sql(sql))
 
 
+def fetched(result):
+    """A DataFrame as an Arrow table. Anything else stays as it is."""
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def rows_of(result):
     """A DataFrame, an Arrow table or some rows, as tuples."""
-    if hasattr(result, "toArrow"):
-        result = result.toArrow()
+    result = fetched(result)
     if isinstance(result, pa.Table):
         return list(zip(*(column.to_pylist() for column in result.columns)))
     return [tuple(row) for row in result]
@@ -112,15 +119,15 @@ def assert_same_rows(actual, expected):
 
 
 def assert_matches_sql(result, data_dir, sql):
-    """The DataFrame has the columns, types and rows that DuckDB computes."""
-    actual, expected = result.toArrow(), ask_duckdb(data_dir, sql)
+    """The result has the columns, types and rows that DuckDB computes."""
+    actual, expected = fetched(result), ask_duckdb(data_dir, sql)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_same_rows(actual, expected)
 
 
 def assert_facts_match_sql(result, data_dir, sql):
     """The facts are those that DuckDB computes without ids, and their ids are consistent."""
-    actual, expected = result.toArrow(), ask_duckdb(data_dir, sql)
+    actual, expected = fetched(result), ask_duckdb(data_dir, sql)
     assert_same_rows(actual.select(expected.column_names), expected)
     if "fact_id" in actual.column_names:
         assert len(set(actual["fact_id"].to_pylist()) - {None}) == len(actual)

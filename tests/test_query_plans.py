@@ -49,8 +49,13 @@ def test_no_step_gathers_broadcasts_or_pairs_up_a_large_table(spark, skewed_dir,
         ("forecast_next_year", 1),
         ("revision_vintages", 1),
         ("mart_indicator_summary", 1),
-        ("country_rankings", 2),
-        ("robust_value_outliers", 2),
+        ("country_rankings", 1),
+        ("robust_value_outliers", 1),
+        ("series_coverage", 1),
+        ("conflicting_series_rows", 1),
+        ("regional_weighted_means", 1),
+        ("headline_correlations", 1),
+        ("revision_validity_history", 1),
     ],
 )
 def test_rows_are_shuffled_no_more_often_than_needed(spark, awkward_dir, name, count):
