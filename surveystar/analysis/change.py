@@ -31,13 +31,18 @@ def largest_moves(panel: DataFrame, count: int = 3) -> DataFrame:
     years = last_two_years(panel)
     earlier, later = map(year_column, years)
     change = F.col("point_change")
-    moves = (
-        largest_percentages(only_years(panel, *years))
-        .withColumn("point_change", F.col(later) - F.col(earlier))
-        .where(change != 0)
-        .withColumn("direction", F.when(change > 0, "rise").otherwise("fall"))
-    )
-    top = first_rows(moves, ["country_name", "direction"], [F.abs(change).desc(), "series_name"], count, "place")
+
+    def pick(rows: DataFrame, countries: WithinGroups) -> DataFrame:
+        moves = (
+            largest_percentages(countries.gather(rows))
+            .withColumn("point_change", F.col(later) - F.col(earlier))
+            .where(change != 0)
+            .withColumn("direction", F.when(change > 0, "rise").otherwise("fall"))
+        )
+        return first_rows(moves, ["country_name", "direction"], [F.abs(change).desc(), "series_name"], count, "place")
+
+    named = only_years(panel, *years).dropna(subset="country_name")
+    top = Groups.measure(named, ["country_name"]).compute(named, pick)
     return top.select("country_name", "direction", "place", "series_name", earlier, later, "point_change")
 
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surveystar.functions.text import text_array
@@ -17,44 +18,51 @@ from surveystar.schema import SERIES, year_columns
 
 HEADLINE_COUNT = 8
 
-# How many times as many labels as are wanted have their countries counted at the first try.
-_SHORTLIST_FACTOR = 3
+# How many more labels than are wanted have their countries counted at the first try.
+_SPARE_LABELS = 16
 
 
-def most_reported_labels(
-    panel: DataFrame, count: int = HEADLINE_COUNT, is_usable: Callable[[str], Column] = is_percentage
-) -> list[str]:
-    """The ``count`` labels with a usable latest value for the most countries, ties by name.
+@dataclass(frozen=True)
+class Headlines:
+    """The most widely reported ``labels``, and their ``values`` as a panel with a row per country and label."""
 
-    Counting distinct countries for all labels shuffles the whole panel. But a label has no more
-    countries than rows, and rows are cheap to count, so the labels with the most rows are tried
-    first. Only if a label outside that shortlist could still win are all of them counted.
-    """
-    usable = panel.where(none_null(SERIES) & is_usable(year_columns(panel)[-1])).select(*SERIES)
+    labels: list[str]
+    values: DataFrame
+
+    @classmethod
+    def of(
+        cls, panel: DataFrame, count: int = HEADLINE_COUNT, is_usable: Callable[[str], Column] = is_percentage
+    ) -> Headlines:
+        """Find the ``count`` labels with a usable latest value for the most countries, ties by name.
 
-    def largest(rows: DataFrame, wanted: int) -> list[Row]:
-        return rows.groupBy("series_name").count().orderBy(F.desc("count"), "series_name").take(wanted)
+        Counting distinct countries for all labels shuffles the whole panel. But a label has no more
+        countries than rows, and rows are cheap to count, so the labels with the most rows are tried
+        first. Only if a label outside that shortlist could still win are all of them counted.
+        """
+        label, is_counted = F.col("series_name"), none_null(SERIES) & is_usable(year_columns(panel)[-1])
 
-    shortlist = largest(usable, _SHORTLIST_FACTOR * count)
-    is_shortlisted = F.col("series_name").isin([row["series_name"] for row in shortlist])
-    best = largest(usable.where(is_shortlisted).distinct(), count)
-    if len(shortlist) == _SHORTLIST_FACTOR * count and shortlist[-1]["count"] >= best[-1]["count"]:
-        best = largest(usable.distinct(), count)
-    return [row["series_name"] for row in best]
+        def commonest(rows: DataFrame, wanted: int) -> dict[str, int]:
+            return dict(rows.where(is_counted).groupBy(label).count().orderBy(F.desc("count"), label).take(wanted))
 
+        shortlist = commonest(panel, count + _SPARE_LABELS)
+        values = materialize(largest_values(panel.where(label.isin(list(shortlist))), is_usable))
+        best = commonest(values, count)
+        if len(shortlist) == count + _SPARE_LABELS and min(shortlist.values()) >= min(best.values()):
+            values = largest_values(panel, is_usable)
+            best = commonest(values, count)
+        return cls(list(best), values.where(label.isin(list(best))))
 
-def headline_values(panel: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """Each country that reports any of ``labels``, with its latest percentages in the array ``observed``."""
-    latest, label = year_columns(panel)[-1], F.col("series_name")
-    observed = F.array(*(F.max(F.when(label == name, F.col(latest))) for name in labels))
-    reports = panel.where(F.isnotnull("country_name") & label.isin(list(labels)) & is_percentage(latest))
-    return reports.groupBy("country_name").agg(observed.cast("array<double>").alias("observed"))
+    def by_country(self) -> DataFrame:
+        """Each country with a latest value for any of the labels, and those values in the array ``observed``."""
+        latest = year_columns(self.values)[-1]
+        observed = F.array(*(F.max(F.when(F.col("series_name") == name, F.col(latest))) for name in self.labels))
+        reports = self.values.dropna(subset=latest)
+        return reports.groupBy("country_name").agg(observed.cast("array<double>").alias("observed"))
 
 
 def composite_index(panel: DataFrame) -> DataFrame:
     """Each country and year scored from 0 to 100 by the mean of its min-max scaled headline values."""
-    is_headline = F.col("series_name").isin(most_reported_labels(panel))
-    values = unpivot_years(largest_values(panel.where(is_headline), is_percentage)).dropna(subset="value")
+    values = unpivot_years(Headlines.of(panel).values).dropna(subset="value")
     # One row per headline label, whatever the size of the panel.
     extremes = F.broadcast(values.groupBy("series_name").agg(F.min("value").alias("low"), F.max("value").alias("high")))
     scaled = F.coalesce(F.try_divide(F.col("value") - F.col("low"), F.col("high") - F.col("low")), F.lit(0.5))
@@ -70,14 +78,14 @@ def correlations(panel: DataFrame, min_countries: int = 10) -> DataFrame:
 
     A country's headline values travel as one array, so each of its series is joined to one row.
     """
-    labels = most_reported_labels(panel)
-    headlines = materialize(headline_values(panel, labels))
+    headlines = Headlines.of(panel)
+    countries = materialize(headlines.by_country())
     latest = year_columns(panel)[-1]
     both_vary = (F.min("headline") < F.max("headline")) & (F.min(latest) < F.max(latest))
     pearson = F.try_divide(F.covar_pop("headline", latest), F.stddev_pop("headline") * F.stddev_pop(latest))
 
     def correlate(rows: DataFrame, series: WithinGroups) -> DataFrame:
-        paired = series.gather(lookup(rows, headlines, ["country_name"], "inner"))
+        paired = series.gather(lookup(rows, countries, ["country_name"], "inner"))
         return (
             largest_values(paired, is_percentage, keep=["observed"])
             .select("series_name", latest, F.posexplode("observed").alias("index", "headline"))
@@ -91,7 +99,7 @@ def correlations(panel: DataFrame, min_countries: int = 10) -> DataFrame:
         Groups.measure(usable, ["series_name"])
         .compute(usable, correlate)
         .select(
-            F.get(text_array(labels), "index").alias("headline_label"),
+            F.get(text_array(headlines.labels), "index").alias("headline_label"),
             "series_name",
             "country_count",
             zero_if_negligible(F.col("correlation")).alias("correlation"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from surveystar.analysis.headlines import most_reported_labels
+from surveystar.analysis.headlines import Headlines
 from surveystar.functions.values import is_finite
 from surveystar.operators.groups import Groups, WithinGroups
 from surveystar.operators.hierarchy import roll_up
@@ -49,8 +49,7 @@ def weighted_means(panel: DataFrame, register: DataFrame) -> DataFrame:
 def roll_up_territories(panel: DataFrame, register: DataFrame) -> DataFrame:
     """The latest figure of the most widely reported series, for each entry with all those beneath it."""
     latest = years_of(panel)[-1]
-    lead = F.col("series_name").isin(most_reported_labels(panel, 1, is_finite))
-    figures = largest_values(only_years(panel, latest).where(lead))
+    figures = Headlines.of(only_years(panel, latest), 1, is_finite).values
 
     figure = F.col(year_column(latest))
     is_covered = figure.isNotNull() & (F.col("adults") > 0)

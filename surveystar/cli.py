@@ -15,6 +15,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from surveystar.catalog import named_queries
+from surveystar.functions.labels import DEFAULT_RULES, TIDY_RULES
 from surveystar.operators.cleaning import FOOTER_ROWS
 from surveystar.plans.incremental import replace_year
 from surveystar.plans.ingest import ingest, ingest_by_content
@@ -138,7 +139,8 @@ def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
 
 
 def _star_options(options: Namespace) -> StarOptions:
-    return StarOptions(stable_ids=options.stable_ids, drop_missing=options.drop_missing)
+    rules = TIDY_RULES if options.tidy_labels else DEFAULT_RULES
+    return StarOptions(rules, stable_ids=options.stable_ids, drop_missing=options.drop_missing)
 
 
 def _parser() -> ArgumentParser:
@@ -191,6 +193,7 @@ def _add_delivery_options(parser: ArgumentParser) -> None:
 
 def _add_star_options(parser: ArgumentParser) -> None:
     group = parser.add_argument_group("star")
+    group.add_argument("--tidy-labels", action="store_true", help="trim names and take qualifiers out of indicators")
     group.add_argument("--stable-ids", action="store_true", help="number members and facts reproducibly")
     group.add_argument("--drop-missing", action="store_true", help="leave out facts without a value")
 

@@ -49,7 +49,27 @@ class KeywordRule:
         return F.coalesce(*found, F.lit(self.otherwise).cast("string"))
 
 
-Rule = ExtractRule | KeywordRule
+@dataclass(frozen=True)
+class TidyRule:
+    """What ``rule`` reads once the label's white space is evened out, trimmed.
+
+    With ``drop_qualifiers`` it also loses the qualifier phrases that it ends with.
+    """
+
+    rule: ExtractRule
+    drop_qualifiers: bool = False
+
+    @property
+    def name(self) -> str:
+        return self.rule.name
+
+    def apply(self, label: Column | str) -> Column:
+        # A single plain space isn't matched, so most labels need no replacement at all.
+        text = F.trim(self.rule.apply(F.regexp_replace(label, r"[\s\xA0](?:[\s\xA0]++|(?<! ))", " ")))
+        return without_trailing_qualifiers(text) if self.drop_qualifiers else text
+
+
+Rule = ExtractRule | KeywordRule | TidyRule
 
 # The label grammar: the patterns of its three free-text parts, and the qualifier phrases that
 # set the six demographic attributes. Case matters and nothing is trimmed.
@@ -78,6 +98,10 @@ DEMOGRAPHIC_RULES = (
 
 DEFAULT_RULES: tuple[Rule, ...] = (INDICATOR, RESPONSE, *DEMOGRAPHIC_RULES, UNIT)
 
+# Rules under which a question has one indicator, whichever subgroups it is reported for.
+TIDY_PARTS = (TidyRule(INDICATOR, drop_qualifiers=True), TidyRule(RESPONSE), TidyRule(UNIT))
+TIDY_RULES: tuple[Rule, ...] = (*TIDY_PARTS, *DEMOGRAPHIC_RULES)
+
 QUALIFIER_PHRASES = tuple(phrase for rule in DEMOGRAPHIC_RULES for phrase in rule.phrases)
 
 
@@ -89,15 +113,8 @@ def label_attributes(
 
 
 def tidy_label_parts(label: Column | str = "series_name") -> dict[str, Column]:
-    """Indicator, response and unit with white space evened out and empty text as null.
-
-    The indicator also loses its trailing qualifiers, so that a question has one indicator
-    whichever subgroups it is reported for.
-    """
-    spaced = F.regexp_replace(label, r"[\s\xA0]+", " ")
-    parts = {rule.name: F.trim(rule.apply(spaced)) for rule in (INDICATOR, RESPONSE, UNIT)}
-    parts[INDICATOR.name] = without_trailing_qualifiers(parts[INDICATOR.name])
-    return {name: F.nullif(part, F.lit("")) for name, part in parts.items()}
+    """Indicator, response and unit as :data:`TIDY_PARTS` read them, with empty text as null."""
+    return {rule.name: F.nullif(rule.apply(label), F.lit("")) for rule in TIDY_PARTS}
 
 
 def without_trailing_qualifiers(text: Column) -> Column:

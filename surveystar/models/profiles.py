@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from surveystar.analysis.headlines import headline_values, most_reported_labels
+from surveystar.analysis.headlines import Headlines
 from surveystar.functions.vectors import literal, repeatable_sum
 from surveystar.operators.lineage import materialize
 
@@ -39,24 +39,20 @@ class Profiles:
     @classmethod
     def of(cls, panel: DataFrame) -> Profiles:
         """Profile the countries of ``panel`` by its latest year."""
-        labels = most_reported_labels(panel)
-        rows = materialize(headline_values(panel, labels))
-        value = F.col("value")
-        series = sorted(
-            rows.select(F.posexplode("observed").alias("index", "value"))
-            .groupBy("index")
-            .agg(
-                # Holding the mean within the range makes it exact for a constant series.
-                F.least(F.greatest(repeatable_sum(value) / F.count(value), F.min(value)), F.max(value)).alias("mean"),
-                (F.min(value) < F.max(value)).alias("varies"),
-                F.count("*").alias("size"),
-            )
-            .collect()
-        )
-        means = np.array([each["mean"] for each in series])
-        varies = np.array([each["varies"] for each in series], dtype=bool)
+        headlines = Headlines.of(panel)
+
+        def summary(index: int) -> Column:
+            value = F.get("observed", index)
+            return F.array(repeatable_sum(value) / F.count(value), F.min(value), F.max(value))
+
+        summaries = F.array(*map(summary, range(len(headlines.labels))))
+        rows = materialize(headlines.by_country())
+        size, series = rows.agg(F.count("*"), summaries).first()
+        means, lowest, highest = np.reshape(series, (-1, 3)).T
+        # Holding the mean within the range makes it exact for a constant series.
+        means = means.clip(lowest, highest)
         profile = F.zip_with("observed", literal(means), lambda own, mean: F.coalesce(own, mean))
-        return cls(labels, rows.withColumn("profile", profile), means, varies, series[0]["size"] if series else 0)
+        return cls(headlines.labels, rows.withColumn("profile", profile), means, lowest < highest, size)
 
     def centred(self) -> Column:
         """A row's profile less the means."""

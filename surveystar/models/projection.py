@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from surveystar.functions.values import clamp
 from surveystar.functions.vectors import from_fixed, literal, to_fixed
 from surveystar.models.profiles import FOLDS, fold_of_country
+from surveystar.operators.groups import Groups, WithinGroups
 from surveystar.operators.lineage import materialize
-from surveystar.operators.lookup import lookup
 from surveystar.operators.reshape import largest_percentages, only_years, unpivot_years
 from surveystar.schema import SERIES, last_two_years, year_column, years_of
 
@@ -39,27 +39,21 @@ def estimate_later_year(panel: DataFrame) -> DataFrame:
     """
     years = last_two_years(panel)
     earlier, later = map(year_column, years)
-    series = materialize(largest_percentages(only_years(panel, *years)).dropna(subset=earlier))
-    shift = clamp(_log_odds(later) - _log_odds(earlier), -_LARGEST_SHIFT, _LARGEST_SHIFT)
-    series = series.withColumn("shift", to_fixed(shift))
-    totals = [F.sum("shift").alias("shift_sum"), F.count(later).alias("shift_count")]
+    shift = to_fixed(clamp(_log_odds(later) - _log_odds(earlier), -_LARGEST_SHIFT, _LARGEST_SHIFT))
 
-    by_fold = np.zeros((FOLDS, 2))
-    folds = series.dropna(subset=later).groupBy(fold_of_country().alias("fold")).agg(*totals)
-    for fold, *sums in folds.withColumn("shift_sum", from_fixed(F.col("shift_sum"))).collect():
-        by_fold[fold] = sums
-    sums, counts = ((1 - np.eye(FOLDS)) @ by_fold).T
-    prior = F.get(literal(sums / np.maximum(counts, 1)), fold_of_country())
+    def with_shifts(rows: DataFrame, labels: WithinGroups) -> DataFrame:
+        shifted = largest_percentages(labels.gather(rows)).dropna(subset=earlier).withColumn("shift", shift)
+        return labels.with_totals(shifted, shift_sum=F.sum("shift"), shift_count=F.count("shift"))
+
+    named = only_years(panel, *years).dropna(subset=SERIES)
+    series = materialize(Groups.measure(named, ["series_name"]).compute(named, with_shifts))
 
     others_sum = from_fixed(F.zeroifnull("shift_sum") - F.zeroifnull("shift"))
-    others_count = F.col("shift_count") - F.isnotnull(later).cast("int")
-    expected = _log_odds(earlier) + (others_sum + _PRIOR_COUNTRIES * prior) / (others_count + _PRIOR_COUNTRIES)
+    others_count = F.col("shift_count") - F.isnotnull("shift").cast("int")
+    mean_shift = (others_sum + _PRIOR_COUNTRIES * _shift_in_other_folds(series)) / (others_count + _PRIOR_COUNTRIES)
     estimate = f"estimate_{years[1]}"
-    return (
-        lookup(series, series.groupBy("series_name").agg(*totals), ["series_name"])
-        .select(*SERIES, earlier, later, ((100 + 2 * _MARGIN) / (1 + F.exp(-expected)) - _MARGIN).alias(estimate))
-        .withColumn(estimate, clamp(F.col(estimate), 0, 100))
-    )
+    estimated = series.select(*SERIES, earlier, later, _percentage(_log_odds(earlier) + mean_shift).alias(estimate))
+    return estimated.withColumn(estimate, clamp(F.col(estimate), 0, 100))
 
 
 def forecast(panel: DataFrame, min_years: int = 3) -> DataFrame:
@@ -97,5 +91,19 @@ def forecast(panel: DataFrame, min_years: int = 3) -> DataFrame:
     )
 
 
+def _shift_in_other_folds(series: DataFrame) -> Column:
+    """For a row, the mean ``shift`` of all series over the countries that aren't in its country's fold."""
+    by_fold = np.zeros((FOLDS, 2))
+    folds = series.dropna(subset="shift").groupBy(fold_of_country()).agg(from_fixed(F.sum("shift")), F.count("*"))
+    for fold, *totals in folds.collect():
+        by_fold[fold] = totals
+    sums, counts = ((1 - np.eye(FOLDS)) @ by_fold).T
+    return F.get(literal(sums / np.maximum(counts, 1)), fold_of_country())
+
+
 def _log_odds(percentage: str) -> Column:
     return F.log((F.col(percentage) + _MARGIN) / (100 + _MARGIN - F.col(percentage)))
+
+
+def _percentage(log_odds: Column) -> Column:
+    return (100 + 2 * _MARGIN) / (1 + F.exp(-log_odds)) - _MARGIN

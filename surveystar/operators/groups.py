@@ -31,13 +31,13 @@ class Groups:
     is_hot: Column | None
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Groups:
-        """Find the hot groups with one pass over the key columns.
+    def measure(cls, rows: DataFrame, keys: Sequence[str], weight: Column | None = None) -> Groups:
+        """Find the hot groups with one pass over the key columns; see :meth:`HotKeys.find`.
 
         The result also holds for rows derived from ``rows`` by parsing, filtering or looking up,
         so measure the cheapest table that has the keys.
         """
-        hot = HotKeys.find(rows, keys)
+        hot = HotKeys.find(rows, keys, weight)
         return cls(tuple(keys), hot.match(keys) if hot else None)
 
     def apply(self, rows: DataFrame, ordinary: Step, hot: Step) -> DataFrame:

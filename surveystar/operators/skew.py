@@ -26,20 +26,23 @@ class HotKeys:
     hashes: tuple[int, ...]
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    def find(cls, rows: DataFrame, keys: Sequence[str], weight: Column | None = None) -> HotKeys:
         """The keys that would fill half a shuffle partition or more on their own.
 
-        Only the key columns are read, and only a sample of them is counted. There can't be more
-        than two hot keys per partition, however many rows there are.
+        Only the key columns are read, and only a sample of them is counted. If each row stands for
+        many, as a file does for its lines, ``weight`` says for how many. There can't be more than two
+        hot keys per partition, however many rows there are.
         """
         spark = rows.sparkSession
         min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
-        fraction = _SAMPLED_ROWS / max(min_rows, _SAMPLED_ROWS)
-        most = 2 * shuffle_partitions(spark)
+        if weight is None:
+            fraction = _SAMPLED_ROWS / max(min_rows, _SAMPLED_ROWS)
+            rows, weight = rows.sample(fraction, seed=0), F.lit(1 / fraction)
 
-        hashes = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("hash"))
-        sizes = hashes.rollup("hash").count().where(F.col("count") > min_rows * fraction)
-        largest = dict(sizes.orderBy(F.desc("count")).take(most + 1))
+        most = 2 * shuffle_partitions(spark)
+        hashes = rows.select(F.xxhash64(*keys).alias("hash"), weight.alias("size"))
+        sizes = hashes.rollup("hash").agg(F.sum("size").alias("size")).where(F.col("size") > min_rows)
+        largest = dict(sizes.orderBy(F.desc("size")).take(most + 1))
         total = largest.pop(None, 0)
         return cls(tuple(key for key, size in largest.items() if size * most > total))
 

@@ -11,6 +11,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from surveystar.functions.labels import TIDY_RULES
 from surveystar.operators.dimensions import next_free_id
 from surveystar.operators.star import ParsedPanel, build_facts, parse_distinct_labels
 from surveystar.plans.incremental import extend_dimension, replace_year, resolve_against
@@ -73,6 +74,13 @@ def multi_country_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_star(warehouse).flatten().drop("year")
 
 
+def build_tidy_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The star with tidy names, in which all subgroups of a question share one indicator."""
+    warehouse = FileWarehouse.in_scratch(spark)
+    transform(warehouse, read_table(spark, data_dir, "staged_rows"), StarOptions(TIDY_RULES))
+    return read_star(warehouse).flatten().drop("year")
+
+
 def build_facts_stable_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table with gapless ids that depend on nothing but the staged rows."""
     panel = ParsedPanel.of(read_table(spark, data_dir, "staged_rows").dropna(subset="series_name"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from surveystar.quality import exports, labels, panel, profile, spelling, star
+from surveystar.quality import countries, exports, labels, panel, profile, spelling, star
 from surveystar.sources.dataset import read_published_star, read_table
 from surveystar.sources.lines import parse_lines
 from surveystar.sources.warehouse import FileWarehouse
@@ -63,6 +63,12 @@ def question_spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return spelling.spelling_clusters(read_table(spark, data_dir, "panel_rows"))
 
 
+def unlisted_country_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reporting countries that the register lacks, with the entry that each is a miswriting of."""
+    register = read_table(spark, data_dir, "countries")
+    return countries.unlisted_names(read_table(spark, data_dir, "panel_rows"), register)
+
+
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many countries report each series, in which years, and how often its rows are empty."""
     return panel.coverage(read_table(spark, data_dir, "panel_rows"))

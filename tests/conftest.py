@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with daylight saving time shows up any step that treats local times as instants.
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }

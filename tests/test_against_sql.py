@@ -19,6 +19,7 @@ STATEMENTS = {
 # These loads choose their own ids, so SQL can state everything but those.
 FACT_STATEMENTS = {
     "transform_staging_to_star": "plans/facts_of_staged_rows",
+    "build_tidy_star": "plans/tidy_facts_of_staged_rows",
     "exports_to_mart": "plans/facts_of_csv_exports",
     "resume_stopped_run": "plans/facts_of_parquet_panel",
     "multi_country_star": "plans/facts_of_many_countries",

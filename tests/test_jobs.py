@@ -134,7 +134,7 @@ def test_rerun_tasks_change_neither_tables_nor_reports(delivery, warehouse):
         if TaskContext.get().attemptNumber() == 0:
             raise OSError("the task is lost after its last row")
 
-    flaky = Delivery(delivery.rows.mapInArrow(fail_once, delivery.rows.schema), delivery.origins)
+    flaky = Delivery(delivery.rows.mapInArrow(fail_once, delivery.rows.schema))
     reports = run_all(flaky, warehouse, footer_rows=0)
     assert (reports[INGEST]["rows_loaded"], reports[INGEST]["rows_staged"]) == (11, 4)
     assert_mart_is_complete(warehouse)
@@ -157,6 +157,20 @@ def test_dropping_missing_values_leaves_no_unused_member(spark, warehouse):
     assert [members.count() for members in read_star(warehouse).members.values()] == [1] * 5
 
 
+def test_each_file_loses_its_own_footer_however_large_it_is(spark, at_scale, tmp_path, warehouse):
+    def export(size):
+        return [HEADER, *(f"Land,Series {n:03d} (% of adults),{n},.." for n in range(size)), *FOOTER[2:]]
+
+    sizes = {"huge one.csv": 200, "small.csv": 4, "tiny.csv": 2}
+    delivery = Delivery.from_path(spark, write_files(tmp_path / "in", {name: export(n) for name, n in sizes.items()}))
+    hot_rows = delivery.rows.where(delivery.measure_exports().is_hot)
+    assert rows_of(hot_rows.select("file_name").distinct()) == [("huge one.csv",)]
+
+    ingest(delivery, warehouse, keep=["file_name"])
+    expected = [(name, float(n)) for name, size in sizes.items() for n in range(2 if size > 2 else 0, size)]
+    assert_same_rows(warehouse.read(STAGING).select("file_name", "y2017"), expected)
+
+
 def test_a_mixed_delivery_lists_the_files_that_it_refused(spark, tmp_path, warehouse):
     files = {"a.csv": EXPORT[:2], "b.json": ['{"Series Name": "Owes (x)", "2022": 3}'], "c.XLSX": ["binary"]}
     report = ingest(Delivery.from_path(spark, write_files(tmp_path / "in", files)), warehouse, keep=["file_format"])

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from surveystar.analysis.headlines import most_reported_labels
+from surveystar.analysis.headlines import Headlines
 from surveystar.models import clustering, effects, linear, peers, projection, queries, themes
 from surveystar.sources.dataset import read_table
 from surveystar.statements import statement
@@ -45,9 +45,9 @@ def with_2022_changed(panel, condition):
 
 
 def test_labels_repeated_by_few_countries_are_not_headlines(spark):
-    repeated = [("Land 0", f"Repeated {n}", None, 1.0) for n in range(5) for _ in range(9)]
+    repeated = [("Land 0", f"Repeated {n}", None, 1.0) for n in range(30) for _ in range(9)]
     common = [(f"Land {n}", "Common", None, 1.0) for n in range(3)]
-    assert most_reported_labels(frame(spark, "panel_rows", repeated + common), count=1) == ["Common"]
+    assert Headlines.of(frame(spark, "panel_rows", repeated + common), count=1).labels == ["Common"]
 
 
 def test_the_principal_index_matches_a_singular_value_decomposition(spark, data_dir):

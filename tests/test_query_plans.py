@@ -52,6 +52,7 @@ def test_no_step_gathers_broadcasts_or_pairs_up_a_large_table(spark, skewed_dir,
         ("country_rankings", 1),
         ("robust_value_outliers", 1),
         ("series_coverage", 1),
+        ("top_movers", 1),
         ("conflicting_series_rows", 1),
         ("regional_weighted_means", 1),
         ("headline_correlations", 1),
@@ -79,7 +80,7 @@ def test_value_filters_reach_the_scan(spark, awkward_dir):
 
 
 def test_a_top_list_is_cut_before_its_shuffle(spark, awkward_dir):
-    assert re.search(r"WindowGroupLimit .*Partial", executed_plan(QUERIES["top_movers"](spark, awkward_dir)))
+    assert re.search(r"WindowGroupLimit .*Partial", executed_plan(QUERIES["mart_top_indicators"](spark, awkward_dir)))
 
 
 def test_filtering_parsed_lines_does_not_parse_them_again(spark, awkward_dir):
