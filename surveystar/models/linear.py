@@ -92,8 +92,10 @@ def predict_income_groups(panel: DataFrame, register: DataFrame) -> DataFrame:
         parts = (part for (fold, group), part in cells.items() if fold != held_out and group == wanted)
         return Moments.pooled(parts, width)
 
-    models = [_discriminants([training(fold, group) for group in groups], width) for fold in range(FOLDS)]
-    costs = F.transform(_of_own_fold(models), lambda weights: -dot("features", weights))
+    # The last model holds no fold out. It serves the countries that have no group to hide.
+    models = [_discriminants([training(fold, group) for group in groups], width) for fold in range(FOLDS + 1)]
+    model = F.when(F.isnull("income_group"), literal(models[-1])).otherwise(_of_own_fold(models))
+    costs = F.transform(model, lambda weights: -dot("features", weights))
     best = F.when(F.array_min("costs") < np.inf, F.get(text_array(groups), index_of_smallest(F.col("costs"))))
     return countries.withColumn("costs", costs).select("country_name", "income_group", best.alias("predicted_group"))
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surveystar.operators.lineage import materialize
 from surveystar.operators.numbering import number_rows
 from surveystar.schema import TIME, Dimension
 
@@ -27,18 +26,17 @@ def build_dimension(rows: DataFrame, dimension: Dimension, *, stable_ids: bool =
     return members.select(dimension.id_column, *dimension.attributes)
 
 
-def unseen_members(rows: DataFrame, dimension: Dimension, existing: DataFrame, taken: DataFrame) -> DataFrame:
-    """The members that ``rows`` name and ``existing`` lacks, numbered in order after the ``taken`` ids.
+def unseen_members(rows: DataFrame, dimension: Dimension, existing: DataFrame) -> DataFrame:
+    """The attributes of the members that ``rows`` name and ``existing`` lacks, nulls counting as equal."""
+    return rows.select(*dimension.attributes).distinct().subtract(existing.select(*dimension.attributes))
 
-    Years are their own ids, unless one of those is taken.
-    """
-    unseen = rows.select(*dimension.attributes).distinct().subtract(existing.select(*dimension.attributes))
-    if dimension == TIME:
-        years = materialize(build_dimension(unseen, TIME))
-        if years.isEmpty() or years.select(TIME.id_column).intersect(taken.distinct()).isEmpty():
-            return years
+
+def with_free_ids(members: DataFrame, dimension: Dimension, taken: DataFrame) -> DataFrame:
+    """New ``members`` numbered in order after the ``taken`` ids. Years are their own ids, unless one is taken."""
+    if dimension == TIME and members.intersect(taken.distinct()).isEmpty():
+        return build_dimension(members, TIME)
     first_id = next_free_id(taken, dimension.id_column)
-    numbered = number_rows(unseen, dimension.attributes, dimension.id_column, first_id)
+    numbered = number_rows(members, dimension.attributes, dimension.id_column, first_id)
     return numbered.select(dimension.id_column, *dimension.attributes)
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from surveystar.operators.cleaning import split_incomplete
 from surveystar.operators.concurrency import for_each, together
-from surveystar.operators.dimensions import build_dimension, next_free_id, unambiguous, unseen_members
+from surveystar.operators.dimensions import build_dimension, next_free_id, unambiguous, unseen_members, with_free_ids
+from surveystar.operators.lineage import materialize_with_totals
 from surveystar.operators.star import Members, ParsedPanel, build_facts, dimensions_named_by, in_join_order
 from surveystar.plans.lifecycle import TRANSFORM, Report, running
 from surveystar.plans.transform import require_ids
@@ -32,10 +33,13 @@ def extend_dimension(
     doesn't come to name a new member.
     """
     existing = warehouse.snapshot(dimension.table)
+    unseen, totals = materialize_with_totals(unseen_members(rows, dimension, existing), members=F.count("*"))
+    if not totals["members"]:
+        return
     taken = existing.select(dimension.id_column)
     if facts is not None:
         taken = taken.union(facts.select(dimension.id_column))
-    warehouse.append(dimension.table, unseen_members(rows, dimension, existing, taken))
+    warehouse.append(dimension.table, with_free_ids(unseen, dimension, taken))
 
 
 def grow_dimensions(warehouse: Warehouse, panel: ParsedPanel, facts: DataFrame | None = None) -> Members:

@@ -11,7 +11,8 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 DEFAULT_YEARS = (2017, 2022)
@@ -53,6 +54,11 @@ def panel_schema(years: Sequence[int] = DEFAULT_YEARS) -> StructType:
     return StructType(names + values)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame with the columns of ``schema``."""
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+
+
 def heading_of(column: str) -> str:
     """How exports spell a panel column. Other columns keep their name."""
     return column[1:] if _YEAR_COLUMN.fullmatch(column) else _NAME_HEADINGS.get(column, column)

@@ -13,9 +13,17 @@ from surveystar.schema import SERIES, heading_of, panel_schema
 
 TEXT_FORMATS = ("csv", "json")
 
+# Holds the text of a JSON line that is broken or has a value of the wrong type.
+FAULTY_LINE = "_faulty_line"
+
 PARSER_OPTIONS = {
     "csv": {"mode": "PERMISSIVE", "escape": '"'},
-    "json": {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
+    "json": {
+        "mode": "PERMISSIVE",
+        "allowSingleQuotes": "false",
+        "allowNonNumericNumbers": "false",
+        "columnNameOfCorruptRecord": FAULTY_LINE,
+    },
 }
 
 
@@ -29,19 +37,17 @@ def record_schema(file_format: str, years: Sequence[int]) -> StructType:
     CSV year cells stay text until :func:`panel_row`. Gap marks are common, and the parser would
     raise and catch an exception for each one.
     """
-    return StructType(
-        [
-            StructField(heading_of(field.name), StringType() if file_format == "csv" else field.dataType)
-            for field in panel_schema(years)
-        ]
-    )
+    if file_format == "csv":
+        return StructType([StructField(heading_of(name), StringType()) for name in panel_schema(years).names])
+    declared = [StructField(heading_of(field.name), field.dataType) for field in panel_schema(years)]
+    return StructType([*declared, StructField(FAULTY_LINE, StringType())])
 
 
 def panel_row(record: Column, file_format: str, years: Sequence[int]) -> Column:
-    """A struct of :func:`record_schema` as a struct of the panel's columns and types."""
-
-    def typed(name: str) -> Column:
-        cell = record[heading_of(name)]
-        return number(cell) if file_format == "csv" and name not in SERIES else cell
-
-    return F.struct(*(typed(name).alias(name) for name in panel_schema(years).names))
+    """A struct of :func:`record_schema` as a struct of the panel's columns and types, or null if it is broken."""
+    cells = {name: record[heading_of(name)] for name in panel_schema(years).names}
+    if file_format == "csv":
+        return F.struct(*((cell if name in SERIES else number(cell)).alias(name) for name, cell in cells.items()))
+    # The parser salvages what it can from any faulty line, but only one that is valid JSON deserves that.
+    is_valid = record[FAULTY_LINE].isNull() | F.try_parse_json(record[FAULTY_LINE]).isNotNull()
+    return F.when(is_valid, F.struct(*(cell.alias(name) for name, cell in cells.items())))

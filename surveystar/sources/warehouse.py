@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from surveystar.operators.lineage import RowCounter, materialize
-from surveystar.schema import Table
+from surveystar.schema import Table, no_rows
 from surveystar.sources.markers import Markers
 from surveystar.storage import is_file, read_text, scratch_path, scratch_scope, write_text
 
@@ -60,6 +60,10 @@ class Warehouse(ABC):
         """The rows of ``table``, for a job that joins them or makes several passes over them."""
         return self.read(table)
 
+    def schema(self, table: Table) -> StructType:
+        """The columns of ``table``."""
+        return self.read(table).schema
+
     def count(self, table: Table) -> int:
         """The number of rows in ``table``."""
         return self.read(table).count()
@@ -69,12 +73,17 @@ class Warehouse(ABC):
         if not self.exists(table):
             self.overwrite(table, like.limit(0))
 
+    def clear(self, table: Table) -> None:
+        """Leave ``table`` without rows, if it exists."""
+        if self.exists(table):
+            self.overwrite(table, no_rows(self.spark, self.schema(table)))
+
     def _stored_as(self, table: Table) -> Table:
         return table.renamed(self._names.get(str(table), str(table)))
 
     def _conformed(self, table: Table, rows: DataFrame) -> DataFrame:
         """``rows`` in the column order and types of the existing ``table``."""
-        return rows.select(*(rows[field.name].cast(field.dataType) for field in self.read(table).schema))
+        return rows.select(*(rows[field.name].cast(field.dataType) for field in self.schema(table)))
 
 
 class FileWarehouse(Warehouse):
@@ -97,11 +106,14 @@ class FileWarehouse(Warehouse):
     def exists(self, table: Table) -> bool:
         return is_file(self.spark, self._schema_path(table))
 
-    def read(self, table: Table) -> DataFrame:
+    def schema(self, table: Table) -> StructType:
         stored = read_text(self.spark, self._schema_path(table))
         if stored is None:
             raise FileNotFoundError(f"table {table} is missing or half written: {self.path(table)}")
-        schema = StructType.fromJson(json.loads(stored))
+        return StructType.fromJson(json.loads(stored))
+
+    def read(self, table: Table) -> DataFrame:
+        schema = self.schema(table)
         return self.spark.read.schema(schema).parquet(self.path(table)).select(*schema.names)
 
     def overwrite(self, table: Table, rows: DataFrame) -> int:
@@ -118,7 +130,7 @@ class FileWarehouse(Warehouse):
         writer.save(self.path(table), partitionOverwriteMode="dynamic")
 
     def clear_partition(self, table: Table, value: int) -> None:
-        nothing = self.read(table).drop(table.partitioned_by).limit(0)
+        nothing = no_rows(self.spark, self.schema(table)).drop(table.partitioned_by)
         nothing.write.mode("overwrite").parquet(f"{self.path(table)}/{table.partitioned_by}={value:d}")
 
     def _schema_path(self, table: Table) -> str:

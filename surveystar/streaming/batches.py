@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from surveystar.operators.lineage import materialize
-from surveystar.schema import Table
+from surveystar.schema import Table, no_rows
 from surveystar.sources.warehouse import Warehouse
 from surveystar.storage import is_file, scratch_scope
 
@@ -62,8 +62,7 @@ def start_processing(
 
 def no_rows_like(stream: DataFrame) -> DataFrame:
     """An empty batch of ``stream``, from which its tables can be created before any row arrives."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in stream.schema]
-    return stream.sparkSession.range(0).select(*columns)
+    return no_rows(stream.sparkSession, stream.schema)
 
 
 def append_batch(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: int) -> None:

@@ -13,12 +13,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from surveystar.operators.concurrency import together
 from surveystar.operators.lineage import materialize
+from surveystar.operators.lookup import lookup
 from surveystar.revisions.feed import month_of
 from surveystar.schema import Table
-from surveystar.sources.partitions import clustered, partitions_of, read_partitions
+from surveystar.sources.partitions import clustered, partitions_of, read_partitions, rewrite_once
 from surveystar.sources.warehouse import Warehouse
 from surveystar.streaming.batches import BATCH_ID, BatchHandler, start_processing
 
+# Every batch adds small files of ids. After this many batches, those of the months in use are merged.
+COMPACT_EVERY = 100
+
 
 def start_without_resends(
     revisions: DataFrame, warehouse: Warehouse, table: Table, every: str | None, handle: BatchHandler
@@ -30,17 +34,25 @@ def start_without_resends(
     seen = Table(table.namespace, f"{table.name}_seen", partitioned_by="month")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        store = warehouse.overwrite
-        if warehouse.exists(seen):
-            store = warehouse.append
-            listed = read_partitions(warehouse, seen, partitions_of(seen, _ids(batch, batch_id)))
-            batch = materialize(batch.join(listed.where(F.col(BATCH_ID) < batch_id), "revision_id", "left_anti"))
-        new_ids = clustered(seen, _ids(batch, batch_id))
-        together(warehouse.spark, lambda: store(seen, new_ids), lambda: handle(batch, batch_id))
+        is_first = not warehouse.exists(seen)
+        new = batch if is_first else _not_yet_seen(warehouse, seen, batch, batch_id)
+        ids = clustered(seen, _ids(new, batch_id))
+        store = warehouse.overwrite if is_first else warehouse.append
+        together(warehouse.spark, lambda: store(seen, ids), lambda: handle(new, batch_id))
 
     return start_processing(revisions, warehouse, table, every, process, distinct=True)
 
 
+def _not_yet_seen(warehouse: Warehouse, seen: Table, batch: DataFrame, batch_id: int) -> DataFrame:
+    months = partitions_of(seen, _ids(batch, batch_id))
+    if batch_id % COMPACT_EVERY == 0:
+        rewrite_once(warehouse, seen, batch_id, lambda: (months, read_partitions(warehouse, seen, months)))
+    earlier = read_partitions(warehouse, seen, months).where(F.col(BATCH_ID) < batch_id)
+    # Narrowing the many listed ids to the batch's own first spares them a shuffle while the batch is small.
+    resent = lookup(earlier, batch.select("revision_id"), ["revision_id"], "left_semi")
+    return materialize(batch.join(resent, "revision_id", "left_anti"))
+
+
 def _ids(revisions: DataFrame, batch_id: int) -> DataFrame:
     month = month_of("published_at").alias("month")
     return revisions.select("revision_id", F.lit(batch_id).cast("long").alias(BATCH_ID), month)

@@ -77,6 +77,7 @@ JSON_LINES = [
     '{"Country Name": "Land 01", "Series Name": "Flags (x)", "2017": true, "2022": null}',
     '{"Country Name": "Land 01", "Series Name": "Cut off (x)", "2017": "..", "2022": 1',
     "{'Series Name': 'Single quotes (x)', '2017': 1}",
+    '{"2017": 1, "Series Name": "Bad escape \\u00e", "2022": 2}',
     "not json",
     "{}",
     " ",

@@ -15,7 +15,17 @@ from surveystar.plans.mart import publish_mart
 from surveystar.plans.run import run_all
 from surveystar.plans.transform import StarOptions, read_star, transform
 from surveystar.quality.exports import ACCEPTED_LINES, QUARANTINED_LINES, quarantine
-from surveystar.schema import FACT_REJECTS, FACTS, INDICATORS, MART, REFUSED_FILES, STAGING, STAGING_REJECTS, TIME
+from surveystar.schema import (
+    COUNTRIES,
+    FACT_REJECTS,
+    FACTS,
+    INDICATORS,
+    MART,
+    REFUSED_FILES,
+    STAGING,
+    STAGING_REJECTS,
+    TIME,
+)
 from surveystar.sources.delivery import Delivery
 from surveystar.sources.markers import IncompleteJobError
 from tests.awkward_tables import FOOTER, HEADER
@@ -78,10 +88,11 @@ def test_a_run_leads_from_files_to_the_mart_in_any_warehouse(delivery, any_wareh
 
 def test_a_new_run_leaves_nothing_of_the_old_one(spark, delivery, warehouse):
     earlier = frame(spark, "country_name string, series_name string, y2011 double", [("Land", "Gone (%)", 1.0)])
-    run_all(Delivery(earlier), warehouse)
+    run_all(Delivery(earlier), warehouse, keep=["country_name"])
     run_all(delivery, warehouse)
     assert_mart_is_complete(warehouse)
     assert_same_rows(warehouse.read(INDICATORS.table).select("indicator_name"), [("Saves",), ("Owes ",)])
+    assert warehouse.count(COUNTRIES.table) == 0
 
 
 def test_a_stopped_run_resumes_without_redoing_finished_jobs(delivery, warehouse):

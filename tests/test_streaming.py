@@ -13,7 +13,7 @@ from surveystar.schema import INDICATORS
 from surveystar.sources.dataset import SCHEMAS, read_table
 from surveystar.sources.warehouse import FileWarehouse
 from surveystar.statements import statement
-from surveystar.streaming import monitoring, staging, star
+from surveystar.streaming import monitoring, resends, staging, star
 from surveystar.streaming.batches import read_parquet_stream
 from tests.helpers import arrow_table, assert_facts_match_sql, assert_same_rows, revision, rows_of, table_rows
 
@@ -59,7 +59,8 @@ def outcome(warehouse, table):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_survives_disorder_resends_and_a_stop(spark, awkward_dir, tmp_path, name):
+def test_job_survives_disorder_resends_and_a_stop(spark, awkward_dir, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(resends, "COMPACT_EVERY", 2)
     start, kept, looked_up = JOBS[name]
     streamed = "export_lines" if kept == staging.STAGED_LINES else "panel_revisions"
     inbox, warehouse = Inbox(spark, tmp_path, streamed), StoppingWarehouse(spark, str(tmp_path / "warehouse"))
