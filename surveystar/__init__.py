@@ -1,3 +1,29 @@
 """Spark jobs that turn wide household-survey exports into a star schema and a reporting mart."""
 
+from surveystar.plans.incremental import replace_year
+from surveystar.plans.ingest import ingest, ingest_by_content
+from surveystar.plans.mart import publish_mart
+from surveystar.plans.run import run_all
+from surveystar.plans.transform import StarOptions, read_star, transform
+from surveystar.sources.delivery import Delivery
+from surveystar.sources.jdbc import Database, JdbcWarehouse
+from surveystar.sources.warehouse import CatalogWarehouse, FileWarehouse, Warehouse
+
 __version__ = "0.1.0"
+
+__all__ = [
+    "CatalogWarehouse",
+    "Database",
+    "Delivery",
+    "FileWarehouse",
+    "JdbcWarehouse",
+    "StarOptions",
+    "Warehouse",
+    "ingest",
+    "ingest_by_content",
+    "publish_mart",
+    "read_star",
+    "replace_year",
+    "run_all",
+    "transform",
+]

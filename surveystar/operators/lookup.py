@@ -39,7 +39,7 @@ def lookup(
 
     salts = shuffle_partitions(rows.sparkSession)
     member_is_hot = hot.match([F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
-    salted = rows.withColumn(_SALT, F.when(hot.match(keys), salt() % salts).otherwise(0))
+    salted = rows.withColumn(_SALT, F.when(hot.match(keys), F.pmod(salt(rows), salts)).otherwise(0))
     copied = members.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(member_is_hot, salts - 1).otherwise(0))))
     return _join(salted, copied, [*keys, _SALT], how, nulls_match).drop(_SALT)
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 # The session setting for the number of rows up to which a key is never worth splitting.
 MIN_HOT_ROWS_SETTING = "spark.surveystar.minHotKeyRows"
@@ -54,13 +55,15 @@ class HotKeys:
         return bool(self.hashes)
 
 
-def salt() -> Column:
-    """A number that spreads the rows of a hot key, even identical ones: that of the task they are in.
+def salt(rows: DataFrame) -> Column:
+    """A number that spreads the rows of a hot key: by their content, and identical ones by the task they are in.
 
-    A random salt or a row counter would change when a lost task is rerun, and the tasks that had
-    already fetched its first output would then miss some rows and get others twice.
+    It must come out the same when a lost task is rerun, or the tasks that had fetched its first
+    output would miss some rows and get others twice. That rules out random numbers and row counters,
+    and also doubles, whose last digits may depend on the order in which they were summed.
     """
-    return F.spark_partition_id()
+    exact = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType | StringType)]
+    return F.spark_partition_id() + (F.hash(*exact).cast("long") if exact else 0)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

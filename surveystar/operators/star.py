@@ -13,7 +13,7 @@ from surveystar.functions.values import is_reported
 from surveystar.operators.cleaning import drop_empty_rows
 from surveystar.operators.lineage import materialize
 from surveystar.operators.lookup import lookup
-from surveystar.operators.numbering import number_rows
+from surveystar.operators.numbering import number_rows, with_order_key
 from surveystar.operators.reshape import unpivot_years
 from surveystar.schema import COUNTRIES, DIMENSIONS, LABEL_DIMENSIONS, TIME, Dimension
 
@@ -80,19 +80,37 @@ class ParsedPanel:
     def resolve(self, members: Members) -> DataFrame:
         """One row per panel row and year, with its unit and its id in every dimension of ``members``.
 
-        An id is null where the dimension has no such member. Labels and countries are looked up
-        while the rows are still wide, so that this work doesn't grow with the number of years.
+        An id is null where the dimension has no such member.
         """
-        rows = lookup(self.rows, self._label_ids(members), ["series_name"], nulls_match=True)
-        if COUNTRIES in members:
-            rows = lookup(rows, members[COUNTRIES], COUNTRIES.attributes, keys_from=self.rows)
-        return lookup(self._by_year(rows), members[TIME], TIME.attributes, keys_from=self.members_named(TIME))
+        return self._join(self._label_ids(members), members)
+
+    def facts(self, members: Members, *, stable_ids: bool = False, first_id: int = 1) -> DataFrame:
+        """The rows of :meth:`resolve` as facts, with unique ids from ``first_id`` upwards.
+
+        Stable ids have no gaps and follow the order of label, time and value, which costs a sort.
+        """
+        columns = [*(dimension.id_column for dimension in in_join_order(members)), *MEASURES]
+        if not stable_ids:
+            return self.resolve(members).select((F.monotonically_increasing_id() + first_id).alias("fact_id"), *columns)
+
+        # The labels are put in order first, so that the many facts sort by a number instead of a long text.
+        labels = with_order_key(self._label_ids(members), ["series_name"], "label_order")
+        rows = self._join(labels, members).select("label_order", *columns)
+        order = [name for name in ("label_order", TIME.id_column, "value", COUNTRIES.id_column) if name in rows.columns]
+        return number_rows(rows, order, "fact_id", first_id).select("fact_id", *columns)
 
     def _label_ids(self, members: Members) -> DataFrame:
         labels = self.labels
         for dimension in LABEL_DIMENSIONS:
             labels = lookup(labels, members[dimension], dimension.attributes, nulls_match=True, keys_from=self.labels)
-        return materialize(labels.select("series_name", *(each.id_column for each in LABEL_DIMENSIONS), UNIT.name))
+        return labels.select("series_name", *(each.id_column for each in LABEL_DIMENSIONS), UNIT.name)
+
+    def _join(self, label_ids: DataFrame, members: Members) -> DataFrame:
+        """Look labels and countries up while the rows are still wide, so that this doesn't grow with the years."""
+        rows = lookup(self.rows, materialize(label_ids), ["series_name"], nulls_match=True)
+        if COUNTRIES in members:
+            rows = lookup(rows, members[COUNTRIES], COUNTRIES.attributes, keys_from=self.rows)
+        return lookup(self._by_year(rows), members[TIME], TIME.attributes, keys_from=self.members_named(TIME))
 
     def _by_year(self, rows: DataFrame) -> DataFrame:
         yearly = unpivot_years(rows)
@@ -104,20 +122,6 @@ def parse_distinct_labels(rows: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES
     return rows.select("series_name").distinct().withColumns(label_attributes(rules=rules))
 
 
-def build_facts(resolved: DataFrame, *, stable_ids: bool = False, first_id: int = 1) -> DataFrame:
-    """Turn rows from :meth:`ParsedPanel.resolve` into facts, with unique ids from ``first_id`` upwards.
-
-    Stable ids have no gaps and follow the order of label, time and value, which costs a sort.
-    """
-    ids = [dimension.id_column for dimension in dimensions_named_by(resolved)]
-    if stable_ids:
-        order = ["series_name", TIME.id_column, "value", COUNTRIES.id_column]
-        facts = number_rows(resolved, [name for name in order if name in resolved.columns], "fact_id", first_id)
-    else:
-        facts = resolved.withColumn("fact_id", F.monotonically_increasing_id() + first_id)
-    return facts.select("fact_id", *ids, *MEASURES)
-
-
 def in_join_order(members: Members) -> list[Dimension]:
     """The dimensions of ``members``, in the order in which facts list and join them."""
     return [dimension for dimension in DIMENSIONS if dimension in members]

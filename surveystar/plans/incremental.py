@@ -9,7 +9,7 @@ from surveystar.operators.cleaning import split_incomplete
 from surveystar.operators.concurrency import for_each, together
 from surveystar.operators.dimensions import build_dimension, next_free_id, unambiguous, unseen_members, with_free_ids
 from surveystar.operators.lineage import materialize_with_totals
-from surveystar.operators.star import Members, ParsedPanel, build_facts, dimensions_named_by, in_join_order
+from surveystar.operators.star import Members, ParsedPanel, dimensions_named_by, in_join_order
 from surveystar.plans.lifecycle import TRANSFORM, Report, running
 from surveystar.plans.transform import require_ids
 from surveystar.schema import COUNTRIES, FACT_REJECTS, FACTS, SERIES, TIME, Dimension, year_column
@@ -81,7 +81,7 @@ def replace_year(warehouse: Warehouse, staged: DataFrame, year: int) -> Report:
             lambda: warehouse.overwrite(FACT_REJECTS, rejected),
         )
         members = grow_dimensions(warehouse, panel, facts)
-        warehouse.replace_partitions(FACTS, require_ids(build_facts(panel.resolve(members), first_id=first_id)))
+        warehouse.replace_partitions(FACTS, require_ids(panel.facts(members, first_id=first_id)))
 
         # New facts replace those of the year's smallest id. A dimension from elsewhere may give it more.
         time_ids = sorted(partitions_of(FACTS, warehouse.read(TIME.table).where(F.col("year") == year)))

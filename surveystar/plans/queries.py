@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from surveystar.functions.labels import TIDY_RULES
 from surveystar.operators.dimensions import next_free_id
-from surveystar.operators.star import ParsedPanel, build_facts, parse_distinct_labels
+from surveystar.operators.star import ParsedPanel, parse_distinct_labels
 from surveystar.plans.incremental import extend_dimension, replace_year, resolve_against
 from surveystar.plans.ingest import ingest, ingest_by_content
 from surveystar.plans.mart import publish_mart
@@ -84,7 +84,7 @@ def build_tidy_star(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_facts_stable_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table with gapless ids that depend on nothing but the staged rows."""
     panel = ParsedPanel.of(read_table(spark, data_dir, "staged_rows").dropna(subset="series_name"))
-    return build_facts(panel.resolve(dimensions_of(panel, stable_ids=True)), stable_ids=True)
+    return panel.facts(dimensions_of(panel, stable_ids=True), stable_ids=True)
 
 
 def publish_denormalized_mart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def dimension_sizes(panel: DataFrame, register: DataFrame) -> DataFrame:
     }
     sketches = [F.hll_sketch_agg(key, _DISTINCT_SKETCH_BITS).alias(name) for name, key in counted.items()]
     regions = (
-        with_region(panel.where(none_null(SERIES)), register)
+        with_region(panel.where(none_null(SERIES)).select(*SERIES), register)
         .groupBy("region_name")
         .agg(F.count("*").alias("row_count"), *sketches)
     )

@@ -52,6 +52,11 @@ def test_a_lookup_spreads_even_identical_rows(spark, at_scale):
         assert largest_task_share(lookup(copies, frame(spark, "key int", [(7,)]), ["key"])) < 0.5
 
 
+def test_a_lookup_spreads_a_hot_key_that_arrives_in_one_task(spark, at_scale):
+    rows = materialize(spark.range(0, 8000, numPartitions=1).withColumn("key", F.lit(7)))
+    assert largest_task_share(lookup(rows, frame(spark, "key int", [(7,)]), ["key"])) < 0.5
+
+
 def test_members_are_broadcast_only_while_they_are_small(spark, skewed):
     members = materialize(spark.range(20_000).select(F.col("id").cast("int").alias("key")))
     assert "BroadcastExchange" in executed_plan(lookup(skewed, members, ["key"]))
