@@ -92,7 +92,7 @@ def _replace_year(spark: SparkSession, options: Namespace) -> Report:
     """Load one year of the staging table into the star, leaving the other years as they are."""
     warehouse = _warehouse(spark, options)
     warehouse.markers.require(INGEST)
-    return replace_year(warehouse, warehouse.read(STAGING), options.year)
+    return replace_year(warehouse, warehouse.snapshot(STAGING), options.year, _star_options(options))
 
 
 def _merge(spark: SparkSession, options: Namespace) -> None:
@@ -164,7 +164,7 @@ def _parser() -> ArgumentParser:
     run_command = command("run", _run, _add_delivery_options, _add_star_options, _add_warehouse_options)
     run_command.add_argument("--resume", action="store_true", help="skip the jobs that have completed")
 
-    year_command = command("replace-year", _replace_year, _add_warehouse_options)
+    year_command = command("replace-year", _replace_year, _add_star_options, _add_warehouse_options)
     year_command.add_argument("year", type=int)
     command("merge", _merge, _add_data_option, _add_warehouse_options)
 

@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from surveystar.functions.labels import DEFAULT_RULES, Rule
 from surveystar.operators.cleaning import split_incomplete
 from surveystar.operators.concurrency import for_each, together
 from surveystar.operators.dimensions import build_dimension, next_free_id, unambiguous, unseen_members, with_free_ids
 from surveystar.operators.lineage import materialize_with_totals
 from surveystar.operators.star import Members, ParsedPanel, dimensions_named_by, in_join_order
-from surveystar.plans.lifecycle import TRANSFORM, Report, running
-from surveystar.plans.transform import require_ids
+from surveystar.plans.lifecycle import IDS_AGREE, TRANSFORM, Report, running
+from surveystar.plans.transform import StarOptions, require_ids
 from surveystar.schema import COUNTRIES, FACT_REJECTS, FACTS, SERIES, TIME, Dimension, year_column
 from surveystar.sources.partitions import partitions_of
 from surveystar.sources.warehouse import Warehouse
 
 
-def resolve_against(staged: DataFrame, published: Members) -> DataFrame:
+def resolve_against(staged: DataFrame, published: Members, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
     """Each staged value with its ids in the ``published`` dimensions, null where they lack a member."""
     members = {dimension: unambiguous(rows, dimension) for dimension, rows in published.items()}
     ids = [dimension.id_column for dimension in in_join_order(members)]
-    return ParsedPanel.of(staged).resolve(members).select("series_name", "year", "value", *ids)
+    return ParsedPanel.of(staged, rules).resolve(members).select("series_name", "year", "value", *ids)
 
 
 def extend_dimension(
@@ -61,27 +64,30 @@ def grow_dimensions(warehouse: Warehouse, panel: ParsedPanel, facts: DataFrame |
     return for_each(warehouse.spark, panel.dimensions, grow)
 
 
-def replace_year(warehouse: Warehouse, staged: DataFrame, year: int) -> Report:
+def replace_year(warehouse: Warehouse, staged: DataFrame, year: int, options: StarOptions = StarOptions()) -> Report:
     """Load the ``year`` column of ``staged`` into the stored star, in place of that year's facts.
 
     The dimensions gain the members they lack before any fact names them, and only that year's
     partition of the fact table is rewritten. The new facts' ids lie above all old ones, from the
     reported ``first_fact_id``. The mart is out of date afterwards and loses its marker.
-    """
-    facts = warehouse.read(FACTS)
-    names = SERIES if COUNTRIES in dimensions_named_by(facts) else ["series_name"]
-    accepted, rejected = split_incomplete(staged, names)
-    accepted = accepted.select(*names, year_column(year))
 
-    with running(TRANSFORM, warehouse) as report:
+    ``options`` should be those that the star was built with. A load that was stopped can simply be
+    repeated, but none can build on a transform that was stopped.
+    """
+    with running(TRANSFORM, warehouse, after=IDS_AGREE) as report:
+        facts = warehouse.read(FACTS)
+        names = SERIES if COUNTRIES in dimensions_named_by(facts) else ["series_name"]
+        accepted, rejected = split_incomplete(staged, names)
+        one_year = accepted.select(*names, year_column(year))
         panel, first_id, rows_rejected = together(
             warehouse.spark,
-            lambda: ParsedPanel.of(accepted),
+            lambda: ParsedPanel.of(one_year, options.rules, drop_missing=options.drop_missing),
             lambda: next_free_id(facts, "fact_id"),
             lambda: warehouse.overwrite(FACT_REJECTS, rejected),
         )
         members = grow_dimensions(warehouse, panel, facts)
-        warehouse.replace_partitions(FACTS, require_ids(panel.facts(members, first_id=first_id)))
+        new_facts = panel.facts(members, stable_ids=options.stable_ids, first_id=first_id)
+        warehouse.replace_partitions(FACTS, require_ids(new_facts))
 
         # New facts replace those of the year's smallest id. A dimension from elsewhere may give it more.
         time_ids = sorted(partitions_of(FACTS, warehouse.read(TIME.table).where(F.col("year") == year)))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surveystar.operators.cleaning import drop_empty_rows
+from surveystar.operators.lineage import materialize
 from surveystar.operators.lookup import lookup
 
 
@@ -21,7 +22,8 @@ def unlisted_names(panel: DataFrame, register: DataFrame) -> DataFrame:
     entries = register.groupBy(_plain_name().alias("plain")).agg(
         F.when(F.count("*") == 1, F.min("country_name")).alias("listed_name")
     )
-    return lookup(names, entries, ["plain"]).join(register, "country_name", "left_anti").drop("plain")
+    unlisted = materialize(names.join(register, "country_name", "left_anti"))
+    return lookup(unlisted, entries, ["plain"]).drop("plain")
 
 
 def _plain_name() -> Column:

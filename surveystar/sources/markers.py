@@ -48,7 +48,7 @@ class Markers:
         """What ``job`` reported. It is an error if it isn't complete."""
         report = self.report(job)
         if report is None:
-            raise IncompleteJobError(f"{job} has not completed: no marker in {self._folder}")
+            raise IncompleteJobError(f"an earlier job has not completed: no {job!r} marker in {self._folder}")
         return report
 
     def _path(self, job: str) -> str:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from surveystar.functions.labels import DEFAULT_RULES, Rule
 from surveystar.operators.cleaning import split_incomplete
 from surveystar.operators.concurrency import together
 from surveystar.operators.star import MEASURES, ParsedPanel
@@ -20,7 +23,9 @@ REVISION_FACTS = Table("fact", "revision_values", partitioned_by=BATCH_ID)
 REVISION_REJECTS = Table("fact", "revision_rejects", partitioned_by=BATCH_ID)
 
 
-def load_star(revisions: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def load_star(
+    revisions: DataFrame, warehouse: Warehouse, every: str | None = None, rules: Sequence[Rule] = DEFAULT_RULES
+) -> StreamingQuery:
     """Append a fact per upsert and year to :data:`REVISION_FACTS`, growing the dimensions first.
 
     The first batch creates the tables. Members are only ever added, so an id keeps its meaning,
@@ -34,7 +39,7 @@ def load_star(revisions: DataFrame, warehouse: Warehouse, every: str | None = No
         accepted, rejected = split_incomplete(batch, ["series_name"])
         panel, _ = together(
             warehouse.spark,
-            lambda: ParsedPanel.of(accepted.drop("country_name")),
+            lambda: ParsedPanel.of(accepted.drop("country_name"), rules),
             lambda: append_batch(warehouse, REVISION_REJECTS, rejected, batch_id),
         )
         facts = panel.resolve(grow_dimensions(warehouse, panel)).select("revision_id", *ids, *MEASURES)

@@ -88,6 +88,11 @@ def as_lines(files):
     return [(name, number, text) for name, lines in files.items() for number, text in enumerate(lines, 1)]
 
 
+def interrupt(*_):
+    """Stands in for a step at which the process is stopped."""
+    raise InterruptedError
+
+
 def ask_duckdb(data_dir, sql):
     """The result of ``sql`` over the input tables, as an Arrow table."""
     with duckdb.connect() as connection:

@@ -4,14 +4,16 @@ from datetime import datetime
 
 import pytest
 
+from surveystar.functions.labels import TIDY_RULES
 from surveystar.plans.incremental import extend_dimension, replace_year
 from surveystar.plans.lifecycle import PUBLISH_MART
-from surveystar.plans.transform import adopt_star, read_star, transform
+from surveystar.plans.transform import StarOptions, adopt_star, read_star, transform
 from surveystar.revisions.merge import REVISED_PANEL, RevisedPanel
 from surveystar.schema import FACT_REJECTS, FACTS, INDICATORS, TIME
 from surveystar.sources.dataset import read_published_star, read_table
+from surveystar.sources.markers import IncompleteJobError
 from surveystar.statements import statement
-from tests.helpers import assert_facts_match_sql, assert_matches_sql, assert_same_rows, frame, rows_of
+from tests.helpers import assert_facts_match_sql, assert_matches_sql, assert_same_rows, frame, interrupt, rows_of
 
 
 def test_extending_a_dimension_twice_adds_each_member_once(spark, any_warehouse):
@@ -61,6 +63,25 @@ def test_a_year_can_be_added_and_emptied(spark, warehouse):
     assert_same_rows(facts, [("Land", 2022, 2.0), ("Isle", 2025, 3.0)])
 
 
+def test_a_stopped_year_load_can_be_repeated_under_the_stars_own_rules(spark, warehouse, monkeypatch):
+    staged, options = frame(spark, "staged_rows", [("Saves, male (%)", 1.0, 2.0)]), StarOptions(TIDY_RULES)
+    transform(warehouse, staged, options)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(warehouse, "replace_partitions", interrupt)
+        replace_year(warehouse, staged, 2022, options)
+    replace_year(warehouse, staged, 2022, options)
+    assert_same_rows(read_star(warehouse).flatten().select("indicator_name", "value"), [("Saves", 1.0), ("Saves", 2.0)])
+
+
+def test_a_year_is_not_loaded_into_a_half_replaced_star(spark, warehouse):
+    staged = frame(spark, "staged_rows", [("Saves (%)", 1.0, 2.0)])
+    transform(warehouse, staged)
+    with pytest.raises(InterruptedError):
+        transform(warehouse, staged, before_facts=interrupt)
+    with pytest.raises(IncompleteJobError):
+        replace_year(warehouse, staged, 2022)
+
+
 def test_revisions_merge_alike_in_any_order_and_any_number_of_times(spark, awkward_dir, warehouse):
     panel, feed = RevisedPanel(warehouse), read_table(spark, awkward_dir, "panel_revisions")
     panel.create(read_table(spark, awkward_dir, "panel_rows"), buckets=3)

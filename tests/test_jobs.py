@@ -29,7 +29,16 @@ from surveystar.schema import (
 from surveystar.sources.delivery import Delivery
 from surveystar.sources.markers import IncompleteJobError
 from tests.awkward_tables import FOOTER, HEADER
-from tests.helpers import NAN, as_lines, assert_ids_match_members, assert_same_rows, frame, rows_of, write_files
+from tests.helpers import (
+    NAN,
+    as_lines,
+    assert_ids_match_members,
+    assert_same_rows,
+    frame,
+    interrupt,
+    rows_of,
+    write_files,
+)
 
 EXPORT = [
     HEADER,
@@ -96,11 +105,8 @@ def test_a_new_run_leaves_nothing_of_the_old_one(spark, delivery, warehouse):
 
 
 def test_a_stopped_run_resumes_without_redoing_finished_jobs(delivery, warehouse):
-    def stop():
-        raise InterruptedError
-
     with pytest.raises(InterruptedError):
-        run_all(delivery, warehouse, before_facts=stop)
+        run_all(delivery, warehouse, before_facts=interrupt)
     assert completed(warehouse) == [INGEST]
     assert warehouse.exists(INDICATORS.table) and not warehouse.exists(FACTS)
     with pytest.raises(IncompleteJobError):
