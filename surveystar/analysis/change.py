@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from surveystar.functions.values import NEGLIGIBLE
 from surveystar.operators.groups import Groups, WithinGroups
-from surveystar.operators.numbering import first_rows
 from surveystar.operators.reshape import largest_percentages, largest_values, only_years, subgroup_values
+from surveystar.operators.top import first_rows
 from surveystar.schema import last_two_years, year_column
 
 

@@ -14,6 +14,7 @@ from surveystar.operators.groups import Groups, WithinGroups
 from surveystar.operators.lineage import materialize
 from surveystar.operators.lookup import lookup
 from surveystar.operators.reshape import largest_values, unpivot_years
+from surveystar.operators.top import fetch_first
 from surveystar.schema import SERIES, year_columns
 
 HEADLINE_COUNT = 8
@@ -42,7 +43,7 @@ class Headlines:
         label, is_counted = F.col("series_name"), none_null(SERIES) & is_usable(year_columns(panel)[-1])
 
         def commonest(rows: DataFrame, wanted: int) -> dict[str, int]:
-            return dict(rows.where(is_counted).groupBy(label).count().orderBy(F.desc("count"), label).take(wanted))
+            return dict(fetch_first(rows.where(is_counted).groupBy(label).count(), [F.desc("count"), label], wanted))
 
         shortlist = commonest(panel, count + _SPARE_LABELS)
         values = materialize(largest_values(panel.where(label.isin(list(shortlist))), is_usable))

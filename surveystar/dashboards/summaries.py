@@ -11,8 +11,8 @@ from surveystar.functions.labels import RESPONSE, is_percentage_unit
 from surveystar.functions.values import NEGLIGIBLE, finite, is_percentage
 from surveystar.operators.groups import Groups, WithinGroups, median_of_placed
 from surveystar.operators.lineage import materialize
-from surveystar.operators.numbering import first_rows
 from surveystar.operators.star import Star
+from surveystar.operators.top import first_rows
 from surveystar.schema import INDICATORS, LABEL_DIMENSIONS, RESPONSE_TYPES, TIME, year_column
 
 

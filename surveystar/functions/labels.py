@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from os.path import commonprefix
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -135,6 +136,11 @@ def is_percentage_unit(unit: Column | str = UNIT.name) -> Column:
     return as_column(unit).startswith("%")
 
 
+def may_have_qualifier(label: Column | str = "series_name") -> Column:
+    """A quick test that spares most labels without a qualifier the search for each phrase."""
+    return as_column(label).contains(commonprefix(QUALIFIER_PHRASES))
+
+
 def subgroup_sides(label: Column | str = "series_name") -> Column:
     """The splits that a label takes part in, as an array with a struct or null per demographic attribute.
 

@@ -25,8 +25,8 @@ from surveystar.models.profiles import Profiles
 from surveystar.operators.concurrency import together
 from surveystar.operators.lineage import materialize
 from surveystar.operators.lookup import lookup
-from surveystar.operators.numbering import first_rows
 from surveystar.operators.skew import shuffle_partitions
+from surveystar.operators.top import fetch_first, first_rows
 
 log = logging.getLogger(__name__)
 
@@ -87,7 +87,7 @@ def _nearest(candidates: DataFrame, count: int) -> DataFrame:
 
 def _probes(points: DataFrame, count: int) -> DataFrame:
     """Some countries, drawn evenly, with the squared distance to their true last peer as ``squared_reach``."""
-    names, vectors = zip(*points.orderBy(F.xxhash64("country_name")).take(_PROBES))
+    names, vectors = zip(*fetch_first(points, [F.xxhash64("country_name")], _PROBES))
     closest = points.mapInArrow(_exact_search(names, np.array(vectors), count), "country_name string, square double")
     # A probe finds itself too, hence one more.
     nearest = first_rows(closest, ["country_name"], ["square"], count + 1, "place")

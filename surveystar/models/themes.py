@@ -13,6 +13,7 @@ from surveystar.functions.labels import without_trailing_qualifiers
 from surveystar.functions.text import text_array
 from surveystar.operators.lineage import materialize, materialize_with_totals
 from surveystar.operators.lookup import lookup
+from surveystar.operators.top import fetch_first
 
 _WORDS_PER_NAME = 3
 
@@ -38,7 +39,7 @@ def indicator_themes(indicators: DataFrame, themes: int = 24, vocabulary_size: i
     questions, totals = materialize_with_totals(worded.select("words").distinct(), count=F.count("*"))
     frequencies = questions.select(F.explode("words").alias("word")).groupBy("word").count()
     telling = frequencies.where(F.col("count").between(2, totals["count"] - 1))
-    counts = dict(telling.orderBy(F.desc("count"), "word").take(vocabulary_size))
+    counts = dict(fetch_first(telling, [F.desc("count"), "word"], vocabulary_size))
     if not counts:
         return indicators.withColumns({"theme_no": F.lit(None).cast("int"), "theme_name": F.lit(None).cast("string")})
 

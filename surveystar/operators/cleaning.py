@@ -11,7 +11,7 @@ from surveystar.functions.values import any_reported, none_null
 from surveystar.operators.groups import Groups
 from surveystar.operators.lineage import ROW_FILE, ROW_ID, materialize, with_row_ids, without_row_ids
 from surveystar.operators.lookup import lookup
-from surveystar.operators.numbering import first_rows
+from surveystar.operators.top import first_rows
 from surveystar.schema import year_columns
 
 # How many rows the standard footer of an export has.

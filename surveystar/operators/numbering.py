@@ -1,11 +1,11 @@
-"""Numbering rows in a total order, and picking the first few of each group."""
+"""Numbering rows in a total order, without a task that sees them all."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surveystar.operators.lineage import materialize
@@ -42,15 +42,3 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
         start += size
     position = F.col("_counter") + F.get(F.lit(shifts), "_range")
     return ranged.withColumn(name, position).drop("_range", "_counter")
-
-
-def first_rows(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int, name: str
-) -> DataFrame:
-    """The first ``count`` rows of each group, with their place from 1 in the int column ``name``.
-
-    Spark applies a small limit on a rank before the shuffle too, so each task passes on at most
-    ``count`` rows of a group, however large the group is.
-    """
-    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn(name, place).where(F.col(name) <= count)

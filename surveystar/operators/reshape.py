@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from surveystar.functions.labels import is_percentage_label, subgroup_sides
+from surveystar.functions.labels import is_percentage_label, may_have_qualifier, subgroup_sides
 from surveystar.functions.values import any_of, finite, is_finite, is_percentage, none_null
 from surveystar.schema import SERIES, year_column, year_columns, years_of
 
@@ -71,7 +71,7 @@ def subgroup_values(panel: DataFrame) -> DataFrame:
         for side, name in ((1, "first"), (2, "second"))
     ]
     return (
-        panel.where(none_null(SERIES) & any_of(map(is_finite, year_columns(panel))))
+        panel.where(none_null(SERIES) & may_have_qualifier() & any_of(map(is_finite, year_columns(panel))))
         .select("*", F.inline(subgroup_sides()))
         .dropna(subset="side")
         .groupBy("country_name", "base_label", "attribute_name")

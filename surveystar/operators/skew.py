@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
+from surveystar.operators.top import fetch_first
+
 # The session setting for the number of rows up to which a key is never worth splitting.
 MIN_HOT_ROWS_SETTING = "spark.surveystar.minHotKeyRows"
 DEFAULT_MIN_HOT_ROWS = 25_000
@@ -43,7 +45,7 @@ class HotKeys:
         most = 2 * shuffle_partitions(spark)
         hashes = rows.select(F.xxhash64(*keys).alias("hash"), weight.alias("size"))
         sizes = hashes.rollup("hash").agg(F.sum("size").alias("size")).where(F.col("size") > min_rows)
-        largest = dict(sizes.orderBy(F.desc("size")).take(most + 1))
+        largest = dict(fetch_first(sizes, [F.desc("size")], most + 1))
         total = largest.pop(None, 0)
         return cls(tuple(key for key, size in largest.items() if size * most > total))
 

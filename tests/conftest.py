@@ -1,11 +1,13 @@
 """Fixtures. The sample tables are found under the folder that TEST_DATA_DIR names."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from uuid import uuid4
 
 import pytest
 
+from surveystar.catalog import named_queries, queries_of
 from surveystar.session import build_session
 from surveystar.sources.jdbc import Database, JdbcWarehouse
 from surveystar.sources.warehouse import CatalogWarehouse, FileWarehouse
@@ -68,6 +70,37 @@ def at_scale(spark):
         yield
 
 
+@pytest.fixture(scope="module")
+def started_queries(request, spark):
+    """The selected ``for_queries`` cases of a module. Tiny queries mostly wait for the planner, so they overlap."""
+    as_given, as_if_huge = spark.newSession(), spark.newSession()
+    for key, value in AT_SCALE.items():
+        as_if_huge.conf.set(key, value)
+    # PySpark can't start its first two streams at the same time, so streams have a thread of their own.
+    batch_pool, stream_pool = ThreadPoolExecutor(4), ThreadPoolExecutor(1)
+
+    def start(name, tables):
+        session, folder = as_if_huge if tables == "skewed" else as_given, request.getfixturevalue(f"{tables}_dir")
+        pool = stream_pool if name in queries_of("streaming") else batch_pool
+        return pool.submit(lambda: named_queries()[name](session, folder).toArrow())
+
+    own_tests = [test for test in request.session.items if test.module is request.module]
+    cases = [test.callspec.params for test in own_tests if "result" in test.fixturenames]
+    yield {(case["name"], case["tables"]): start(**case) for case in cases}
+    for pool in (batch_pool, stream_pool):
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(started_queries, name, tables):
+    return started_queries[name, tables].result()
+
+
+@pytest.fixture
+def folder(request, tables):
+    return request.getfixturevalue(f"{tables}_dir")
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return FileWarehouse(spark, str(tmp_path / "warehouse"))

@@ -4,11 +4,13 @@ import math
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import product
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +44,11 @@ _ARROW_TYPES = {
 }
 
 
+def for_queries(*names, tables=FILLED_TABLES):
+    """Repeat a test for the ``result`` of each named query on each set of tables, whose ``folder`` it can ask for."""
+    return pytest.mark.parametrize(("name", "tables"), list(product(names, tables)))
+
+
 def arrow_table(schema, rows):
     """``rows`` under a flat DDL schema, or under that of the input table of this name."""
     fields = [field.split() for field in TABLES.get(schema, schema).split(",")]

@@ -1,14 +1,9 @@
 """Every query that plain SQL can state returns what DuckDB computes from that statement."""
 
-from concurrent.futures import ThreadPoolExecutor
-
-import pytest
-
 from surveystar.catalog import PACKAGES, named_queries, queries_of
 from surveystar.statements import has_statement, statement
-from tests.helpers import AT_SCALE, FILLED_TABLES, assert_facts_match_sql, assert_matches_sql, rows_of
+from tests.helpers import FILLED_TABLES, assert_facts_match_sql, assert_matches_sql, for_queries, rows_of
 
-QUERIES = named_queries()
 STATEMENTS = {
     name: statement(f"{package}/{name}")
     for package in PACKAGES
@@ -28,45 +23,16 @@ FACT_STATEMENTS = {
 }
 
 
-@pytest.fixture(scope="module")
-def folders(request):
-    return {tables: request.getfixturevalue(f"{tables}_dir") for tables in (*FILLED_TABLES, "empty")}
-
-
-@pytest.fixture(scope="module")
-def results(request, spark, folders):
-    """A future result for each selected case. Tiny queries mostly wait for the planner, so several run at once."""
-    at_scale = spark.newSession()
-    for key, value in AT_SCALE.items():
-        at_scale.conf.set(key, value)
-
-    def run(name, tables):
-        return QUERIES[name](at_scale if tables == "skewed" else spark, folders[tables]).toArrow()
-
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    cases = [(case["name"], case["tables"]) for case in selected]
-    # PySpark can't start its first two streams at the same time, so streams have a thread of their own.
-    batch_pool, stream_pool = ThreadPoolExecutor(4), ThreadPoolExecutor(1)
-    streams = queries_of("streaming")
-    yield {case: (stream_pool if case[0] in streams else batch_pool).submit(run, *case) for case in cases}
-    for pool in (batch_pool, stream_pool):
-        pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("tables", [*FILLED_TABLES, "empty"])
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(results, folders, name, tables):
-    assert_matches_sql(results[name, tables].result(), folders[tables], STATEMENTS[name])
+@for_queries(*STATEMENTS, tables=[*FILLED_TABLES, "empty"])
+def test_query_matches_its_statement(result, folder, name):
+    assert_matches_sql(result, folder, STATEMENTS[name])
 
 
-@pytest.mark.parametrize("tables", [*FILLED_TABLES, "empty"])
-@pytest.mark.parametrize("name", FACT_STATEMENTS)
-def test_load_gives_the_stated_facts_with_consistent_ids(results, folders, name, tables):
-    assert_facts_match_sql(results[name, tables].result(), folders[tables], statement(FACT_STATEMENTS[name]))
+@for_queries(*FACT_STATEMENTS, tables=[*FILLED_TABLES, "empty"])
+def test_load_gives_the_stated_facts_with_consistent_ids(result, folder, name):
+    assert_facts_match_sql(result, folder, statement(FACT_STATEMENTS[name]))
 
 
-@pytest.mark.parametrize("tables", ["empty"])
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS | FACT_STATEMENTS])
-def test_query_without_a_statement_accepts_empty_tables(results, name, tables):
-    expected = [(None, 0, 0, 0, 0)] if name == "approx_dimension_sizes" else []
-    assert rows_of(results[name, tables].result()) == expected
+@for_queries(*(name for name in named_queries() if name not in STATEMENTS | FACT_STATEMENTS), tables=["empty"])
+def test_query_without_a_statement_accepts_empty_tables(result, name):
+    assert rows_of(result) == ([(None, 0, 0, 0, 0)] if name == "approx_dimension_sizes" else [])

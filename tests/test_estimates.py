@@ -9,22 +9,22 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from surveystar.dashboards.queries import stratified_fact_sample
 from surveystar.dashboards.sampling import stratified_sample
 from surveystar.functions.labels import INDICATOR
-from surveystar.quality import profile, queries
-from tests.helpers import assert_same_rows, frame, rows_of, table_rows
+from surveystar.quality import profile
+from tests.helpers import assert_same_rows, for_queries, frame, rows_of, table_rows
 
 
-def test_distinct_counts_are_within_five_percent(spark, data_dir):
-    regions = {name: region for name, _, region, _, _ in table_rows(data_dir, "countries")}
+@for_queries("approx_dimension_sizes")
+def test_distinct_counts_are_within_five_percent(result, folder):
+    regions = {name: region for name, _, region, _, _ in table_rows(folder, "countries")}
     reports = defaultdict(list)
-    for country, label, _, _ in table_rows(data_dir, "panel_rows"):
+    for country, label, _, _ in table_rows(folder, "panel_rows"):
         if None not in (country, label):
             for region in (regions.get(country) or "unknown", None):
                 reports[region].append((country, label))
 
-    estimates = rows_of(queries.approx_dimension_sizes(spark, data_dir))
+    estimates = rows_of(result)
     assert_same_rows([row[:2] for row in estimates], [(region, len(rows)) for region, rows in reports.items()])
     for region, _, *estimated in estimates:
         labels = {label for _, label in reports[region]}
@@ -49,8 +49,9 @@ def assert_quantiles_hold(result, panel_rows):
             assert min(abs(place - share * count) for place in places) <= 0.01 * count + 1
 
 
-def test_quantiles_are_values_near_their_rank(spark, data_dir):
-    assert_quantiles_hold(queries.approx_value_quantiles(spark, data_dir), table_rows(data_dir, "panel_rows"))
+@for_queries("approx_value_quantiles")
+def test_quantiles_are_values_near_their_rank(result, folder):
+    assert_quantiles_hold(result, table_rows(folder, "panel_rows"))
 
 
 def test_quantiles_hold_for_a_group_larger_than_its_sketch(spark):
@@ -69,8 +70,9 @@ def assert_heavy_keys_hold(result, panel_rows):
             assert counts[key] >= 0.004 * total and abs(estimate - counts[key]) <= 0.001 * total
 
 
-def test_heavy_keys_are_all_found(spark, data_dir):
-    assert_heavy_keys_hold(queries.approx_heavy_keys(spark, data_dir), table_rows(data_dir, "panel_rows"))
+@for_queries("approx_heavy_keys")
+def test_heavy_keys_are_all_found(result, folder):
+    assert_heavy_keys_hold(result, table_rows(folder, "panel_rows"))
 
 
 def test_heavy_keys_stand_out_of_more_keys_than_the_sketch_tracks(spark):
@@ -83,12 +85,13 @@ def test_heavy_keys_stand_out_of_more_keys_than_the_sketch_tracks(spark):
     assert_heavy_keys_hold(profile.heavy_keys(panel), rows_of(panel))
 
 
-def test_the_sample_has_its_share_of_every_stratum(spark, data_dir):
-    facts = {row[0]: row for row in table_rows(data_dir, "wh_facts")}
+@for_queries("stratified_fact_sample")
+def test_the_sample_has_its_share_of_every_stratum(result, folder):
+    facts = {row[0]: row for row in table_rows(folder, "wh_facts")}
     sizes = Counter(row[3:5] for row in facts.values())
     quotas = {stratum: math.ceil(size / 100) for stratum, size in sizes.items()}
 
-    sample = rows_of(stratified_fact_sample(spark, data_dir))
+    sample = rows_of(result)
     drawn = [facts[fact_id] for fact_id in {row[0] for row in sample}]
     assert Counter(row[3:5] for row in drawn) == quotas
     assert_same_rows(sample, [(*row, sizes[row[3:5]] / quotas[row[3:5]]) for row in drawn])

@@ -9,9 +9,8 @@ import pytest
 
 from surveystar.operators import hierarchy
 from surveystar.operators.components import connected_components
-from surveystar.quality.queries import question_spelling_clusters
 from surveystar.quality.spelling import spelling_clusters
-from tests.helpers import assert_same_rows, frame, rows_of, table_rows
+from tests.helpers import assert_same_rows, for_queries, frame, rows_of, table_rows
 
 
 def united(nodes, links):
@@ -83,9 +82,10 @@ def clusters_by_comparing_all(labels):
     ]
 
 
-def test_spelling_clusters_match_comparing_all_wordings(spark, data_dir):
-    labels = [label for _, label, _, _ in table_rows(data_dir, "panel_rows")]
-    assert_same_rows(question_spelling_clusters(spark, data_dir), clusters_by_comparing_all(labels))
+@for_queries("question_spelling_clusters")
+def test_spelling_clusters_match_comparing_all_wordings(result, folder):
+    labels = [label for _, label, _, _ in table_rows(folder, "panel_rows")]
+    assert_same_rows(result, clusters_by_comparing_all(labels))
 
 
 def test_typos_are_found_at_any_place_and_along_chains(spark):

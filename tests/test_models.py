@@ -10,7 +10,7 @@ from surveystar.analysis.headlines import Headlines
 from surveystar.models import clustering, effects, linear, peers, projection, queries, themes
 from surveystar.sources.dataset import read_table
 from surveystar.statements import statement
-from tests.helpers import HISTORY_YEARS, ask_duckdb, assert_same_rows, frame, rows_of, table_rows
+from tests.helpers import HISTORY_YEARS, ask_duckdb, assert_same_rows, for_queries, frame, rows_of, table_rows
 
 
 def ask(data_dir, name):
@@ -50,14 +50,15 @@ def test_labels_repeated_by_few_countries_are_not_headlines(spark):
     assert Headlines.of(frame(spark, "panel_rows", repeated + common), count=1).labels == ["Common"]
 
 
-def test_the_principal_index_matches_a_singular_value_decomposition(spark, data_dir):
-    countries, _, observed = observed_headlines(data_dir)
+@for_queries("principal_country_index")
+def test_the_principal_index_matches_a_singular_value_decomposition(result, folder):
+    countries, _, observed = observed_headlines(folder)
     varying = filled(observed)[:, np.nanmin(observed, axis=0) < np.nanmax(observed, axis=0)]
     standard = (varying - varying.mean(axis=0)) / varying.std(axis=0)
     weights = np.linalg.svd(standard, full_matrices=False).Vh[0]
     scores = standard @ weights * np.sign(weights.sum())
     expected = zip(countries, np.isfinite(observed).sum(axis=1).tolist(), (50 + 10 * scores / scores.std()).tolist())
-    assert_same_rows(queries.principal_country_index(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
 def test_the_principal_index_is_fifty_if_nothing_varies(spark):
@@ -94,10 +95,11 @@ def assert_clusters_are_consistent(result, countries, profiles):
     return clusters, to_all
 
 
-def test_clusters_are_settled_and_tighter_than_bands_of_equal_size(spark, data_dir):
-    countries, _, observed = observed_headlines(data_dir)
+@for_queries("cluster_countries")
+def test_clusters_are_settled_and_tighter_than_bands_of_equal_size(result, folder):
+    countries, _, observed = observed_headlines(folder)
     profiles = filled(observed)
-    clusters, to_all = assert_clusters_are_consistent(queries.cluster_countries(spark, data_dir), countries, profiles)
+    clusters, to_all = assert_clusters_are_consistent(result, countries, profiles)
 
     bands = np.array_split(profiles[np.argsort(profiles.mean(axis=1))], 5)
     assert np.mean(to_all.argmin(axis=1) == clusters) >= 0.95
@@ -127,9 +129,10 @@ def share_of_true_peers(result, countries, profiles, count=5):
     return np.mean(hits)
 
 
-def test_peers_are_the_true_nearest(spark, data_dir):
-    countries, _, observed = observed_headlines(data_dir)
-    assert share_of_true_peers(queries.approx_peer_countries(spark, data_dir), countries, filled(observed)) >= 0.9
+@for_queries("approx_peer_countries")
+def test_peers_are_the_true_nearest(result, folder):
+    countries, _, observed = observed_headlines(folder)
+    assert share_of_true_peers(result, countries, filled(observed)) >= 0.9
 
 
 def test_peers_are_found_among_far_more_countries_than_a_window_holds(spark):
@@ -146,9 +149,10 @@ def test_with_few_countries_all_others_are_peers(spark):
     assert peers.nearest_peers(panel_of(spark, profiles[:1])[0]).isEmpty()
 
 
-def test_every_headline_of_every_country_is_estimated(spark, data_dir):
-    countries, labels, observed = observed_headlines(data_dir)
-    rows = rows_of(queries.complete_headline_series(spark, data_dir))
+@for_queries("complete_headline_series")
+def test_every_headline_of_every_country_is_estimated(result, folder):
+    countries, labels, observed = observed_headlines(folder)
+    rows = rows_of(result)
     cells = [(name, *cell) for name, values in zip(countries, observed.tolist()) for cell in zip(labels, values)]
     assert_same_rows([row[:3] for row in rows], [(*key, None if np.isnan(value) else value) for *key, value in cells])
     assert all(0 <= row[3] <= 100 for row in rows)
@@ -167,9 +171,10 @@ def test_completed_headlines_beat_the_mean_without_seeing_their_own_value(spark,
     assert linear.complete_headlines(with_2022_changed(panel, own)).where(own).first()["estimate"] == estimate
 
 
-def test_every_earlier_percentage_gets_a_later_estimate(spark, data_dir):
-    rows = rows_of(queries.impute_missing_wave(spark, data_dir))
-    expected = [row for row in ask(data_dir, "operators/largest_percentages") if row[2] is not None]
+@for_queries("impute_missing_wave")
+def test_every_earlier_percentage_gets_a_later_estimate(result, folder):
+    rows = rows_of(result)
+    expected = [row for row in ask(folder, "operators/largest_percentages") if row[2] is not None]
     assert_same_rows([row[:4] for row in rows], expected)
     assert all(0 <= row[4] <= 100 for row in rows)
 
@@ -196,9 +201,10 @@ def observed_years(data_dir):
     return {key: years for key, years in series.items() if len(years.keys() - {2022}) >= 3}
 
 
-def test_every_series_with_three_surveys_is_forecast(spark, data_dir):
-    rows = rows_of(queries.forecast_next_year(spark, data_dir))
-    expected = [(*key, years.get(2022)) for key, years in observed_years(data_dir).items()]
+@for_queries("forecast_next_year")
+def test_every_series_with_three_surveys_is_forecast(result, folder):
+    rows = rows_of(result)
+    expected = [(*key, years.get(2022)) for key, years in observed_years(folder).items()]
     assert_same_rows([row[:3] for row in rows], expected)
     assert all(0 <= figure <= 100 for row in rows for figure in row[3:])
 
@@ -213,10 +219,11 @@ def test_the_backtest_beats_repeating_without_seeing_the_last_year(spark, sample
     assert set(rows_of(changed.drop("actual_2022", "forecast_2023"))) == {(*row[:2], row[3]) for row in rows}
 
 
-def test_every_reporting_entry_gets_a_known_income_group(spark, data_dir):
-    register = {row[0]: row[3] for row in table_rows(data_dir, "countries")}
-    reporting = {row[0] for row in ask(data_dir, "operators/long_panel")} & set(register)
-    rows = rows_of(queries.classify_income_group(spark, data_dir))
+@for_queries("classify_income_group")
+def test_every_reporting_entry_gets_a_known_income_group(result, folder):
+    register = {row[0]: row[3] for row in table_rows(folder, "countries")}
+    reporting = {row[0] for row in ask(folder, "operators/long_panel")} & set(register)
+    rows = rows_of(result)
     assert_same_rows([row[:2] for row in rows], [(name, register[name]) for name in reporting])
     assert {row[2] for row in rows} <= set(register.values()) - {None}
 
@@ -258,6 +265,7 @@ def test_themes_gather_the_questions_about_one_topic(spark):
     assert themed[-1] == themed[-2] == (None, None)
 
 
-def test_every_indicator_is_listed_once_with_its_theme(spark, data_dir):
-    rows = rows_of(queries.group_indicators_by_theme(spark, data_dir))
-    assert_same_rows([row[:2] for row in rows], table_rows(data_dir, "wh_indicators"))
+@for_queries("group_indicators_by_theme")
+def test_every_indicator_is_listed_once_with_its_theme(result, folder):
+    rows = rows_of(result)
+    assert_same_rows([row[:2] for row in rows], table_rows(folder, "wh_indicators"))

@@ -1,6 +1,7 @@
 """The streaming jobs end with the right tables however their input is cut up and wherever they are stopped."""
 
 import random
+from contextlib import nullcontext
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -52,37 +53,44 @@ JOBS = {
 }
 
 
-def outcome(warehouse, table):
-    if table == star.REVISION_FACTS:
-        return read_star(warehouse, table).flatten()
-    return RevisedPanel(warehouse).read() if table == REVISED_PANEL else warehouse.read(table)
+class Trial:
+    """One of the JOBS in a warehouse of its own, with its input shuffled and cut in three."""
+
+    def __init__(self, spark, data_dir, folder, name):
+        self._start, self._kept, looked_up = JOBS[name]
+        streamed = "export_lines" if self._kept == staging.STAGED_LINES else "panel_revisions"
+        self._inbox, self._warehouse = Inbox(spark, folder, streamed), StoppingWarehouse(spark, f"{folder}/warehouse")
+        self._tables = [read_table(spark, data_dir, table) for table in looked_up]
+        self._rows = table_rows(data_dir, streamed)
+        random.Random(2).shuffle(self._rows)
+
+    def start_with(self, third, stops=False):
+        self._inbox.deliver(self._rows[third::3])
+        self._warehouse.stops = stops
+        return self._start(self._inbox.stream, *self._tables, self._warehouse)
+
+    def outcome(self):
+        if self._kept == star.REVISION_FACTS:
+            return read_star(self._warehouse, self._kept).flatten()
+        return RevisedPanel(self._warehouse).read() if self._kept == REVISED_PANEL else self._warehouse.read(self._kept)
+
+
+@pytest.fixture(scope="module")
+def trials(spark, awkward_dir, tmp_path_factory):
+    """All jobs side by side: one batch, a stop in the second, and a restart that repeats it and takes the third."""
+    trials = {name: Trial(spark, awkward_dir, tmp_path_factory.mktemp(name), name) for name in JOBS}
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(resends, "COMPACT_EVERY", 2)
+        for third, stops in enumerate([False, True, False]):
+            for job in [trial.start_with(third, stops) for trial in trials.values()]:
+                with pytest.raises(StreamingQueryException, match="stopped after a write") if stops else nullcontext():
+                    job.awaitTermination()
+    return trials
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_survives_disorder_resends_and_a_stop(spark, awkward_dir, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(resends, "COMPACT_EVERY", 2)
-    start, kept, looked_up = JOBS[name]
-    streamed = "export_lines" if kept == staging.STAGED_LINES else "panel_revisions"
-    inbox, warehouse = Inbox(spark, tmp_path, streamed), StoppingWarehouse(spark, str(tmp_path / "warehouse"))
-    tables = [read_table(spark, awkward_dir, table) for table in looked_up]
-    rows = table_rows(awkward_dir, streamed)
-    random.Random(2).shuffle(rows)
-
-    def catch_up():
-        start(inbox.stream, *tables, warehouse).awaitTermination()
-
-    inbox.deliver(rows[0::3])
-    catch_up()
-
-    inbox.deliver(rows[1::3])
-    warehouse.stops = True
-    with pytest.raises(StreamingQueryException, match="stopped after a write"):
-        catch_up()
-
-    inbox.deliver(rows[2::3])
-    warehouse.stops = False
-    catch_up()
-    assert_facts_match_sql(outcome(warehouse, kept), awkward_dir, statement(f"streaming/{name}"))
+def test_job_survives_disorder_resends_and_a_stop(trials, awkward_dir, name):
+    assert_facts_match_sql(trials[name].outcome(), awkward_dir, statement(f"streaming/{name}"))
 
 
 def test_a_late_revision_joins_two_sittings_across_the_end_of_a_month(spark, tmp_path, warehouse):
