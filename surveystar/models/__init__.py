@@ -1,5 +1,5 @@
 """Models of the survey figures.
 
-Spark reduces the data to sufficient statistics and applies the fitted model. NumPy only solves
-systems whose size is set by the number of headline series, not by the data.
+Spark reduces the data to sufficient statistics and applies the fitted model. Outside tasks, NumPy
+only sees arrays whose size is set by a parameter, such as the number of headline series.
 """

@@ -8,8 +8,6 @@ from pyspark.sql import SparkSession
 
 _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
-    # Members too large to broadcast are hashed rather than sorted if every partition of them is this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A task writes the partitions of all years at once instead of sorting its facts by year first.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # The jobs of a run, and the batches of a stream, compile the same code again if it was evicted.
