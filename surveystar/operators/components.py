@@ -2,36 +2,75 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surveystar.operators.lineage import materialize, materialize_with_totals
+from surveystar.operators.lineage import materialize, materialize_with_totals, release
 from surveystar.operators.lookup import lookup
+from surveystar.workers import ship_package
+
+# So many links take 4 MB, and one task settles them sooner than the cluster could start another pass.
+LAST_PASS_LINKS = 250_000
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """For undirected ``(node, other)`` links, each linked ``node`` with a ``component`` label.
+def connected_components(links: DataFrame, last_pass_links: int = LAST_PASS_LINKS) -> DataFrame:
+    """For undirected bigint links ``(node, other)``, each linked ``node`` and its ``component``, the smallest in reach.
 
     In every pass each node merges into the neighbour with the smallest hash. That shrinks the
     graph by a constant share whatever its shape, so even long chains take logarithmically many
     passes, each cheaper than the one before. A hub's neighbours are only ever aggregated.
+    Once the graph is counted to be down to ``last_pass_links``, a last pass settles it in memory.
     """
     merges = []
     links, remaining = _stored_links(links)
-    while remaining:
+    while remaining > last_pass_links:
         leaders = _leaders(links, seed=len(merges))
         merges.append(leaders)
-        merged = links
+        merged = previous = links
         for end in ("node", "other"):
             merged = lookup(merged, leaders.withColumnRenamed("node", end), [end], keys_from=links)
             merged = merged.drop(end).withColumnRenamed("leader", end)
         links, remaining = _stored_links(merged)
+        release(previous)
+
+    ship_package(links.sparkSession)
+    components = materialize(links.coalesce(1).mapInArrow(_settle, "node bigint, component bigint"))
+    release(links)
+    return _unmerged(components, merges) if merges else components
+
+
+def smallest_in_reach(one_end: np.ndarray, other_end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of links that are in memory, and for each the smallest node that it is connected to."""
+    nodes, ends = np.unique(np.stack([one_end, other_end]), return_inverse=True)
+    parents = np.arange(len(nodes))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(parents, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(grandparents := parents[parents], parents):
+            parents = grandparents
+        ends = parents[ends]
+    return nodes, nodes[parents]
+
+
+def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if links := list(batches):
+        ends = (column.to_numpy() for column in pa.Table.from_batches(links).columns)
+        yield pa.record_batch(list(smallest_in_reach(*ends)), ["node", "component"])
+
 
-    components = links.select("node", F.col("node").alias("component")).limit(0)
+def _unmerged(settled: DataFrame, merges: list[DataFrame]) -> DataFrame:
+    """The components of the original nodes, from those of the contracted graph."""
+    labelled = settled
     for leaders in reversed(merges):
-        followed = lookup(leaders, components.withColumnRenamed("node", "leader"), ["leader"])
-        components = followed.select("node", F.coalesce("component", "leader").alias("component"))
-    return components
+        followed = lookup(leaders, labelled.withColumnRenamed("node", "leader"), ["leader"])
+        labelled = followed.select("node", F.coalesce("component", "leader").alias("component"))
+    labelled = materialize(labelled)
+    release(settled, *merges)
+    smallest = labelled.groupBy("component").agg(F.min("node").alias("smallest"))
+    return lookup(labelled, smallest, ["component"]).select("node", F.col("smallest").alias("component"))
 
 
 def _stored_links(links: DataFrame) -> tuple[DataFrame, int]:

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from surveystar.storage import scratch_path
+from surveystar.storage import ScratchFolder
 
 # A row's id is unique on its own, or else within its file.
 ROW_ID, ROW_FILE = "_row_id", "_row_file"
 
+_folders: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
+
 
 def materialize(rows: DataFrame, into: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, into Parquet under ``spark.checkpoint.dir``, and read them back.
@@ -20,9 +23,21 @@ def materialize(rows: DataFrame, into: SparkSession | None = None) -> DataFrame:
     lookup can tell whether it is small enough to broadcast. ``into`` reads it in another session.
     """
     spark = into or rows.sparkSession
-    path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = ScratchFolder(spark, "rows")
+    rows.write.parquet(folder.path)
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _folders[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the files of tables that :func:`materialize` returned and that nothing will read again.
+
+    A loop calls this on the state of its previous pass. Any other DataFrame is left alone.
+    """
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            folder.free()
 
 
 def materialize_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -47,10 +47,21 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, creating its folder if needed."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file, creating its folder if needed."""
     files, location = _locate(spark, path)
     with closing(files.create(location, True)) as stream:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host of the file system that Spark takes it to be on."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toUri().toString()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -62,17 +73,39 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_scope_folder.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def application_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path under ``spark.checkpoint.dir`` that outlasts every :func:`scratch_scope`."""
+    return f"{_application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+class ScratchFolder:
+    """A new :func:`scratch_path` that its maker can free early."""
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._spark = spark
+        self._path = scratch_path(spark, purpose)
+
+    @property
+    def path(self) -> str:
+        """Where to write."""
+        return self._path
+
+    def free(self) -> None:
+        """Remove what was written."""
+        files, own_folder = _locate(self._spark, self._path)
+        files.delete(own_folder, True)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch data of a block when it ends, so that long-lived jobs don't pile it up."""
-    folder = scratch_path(spark, "scope")
-    token = _scope_folder.set(folder)
+    folder = ScratchFolder(spark, "scope")
+    token = _scope_folder.set(folder.path)
     try:
         yield
     finally:
         _scope_folder.reset(token)
-        files, own_folder = _locate(spark, folder)
-        files.delete(own_folder, True)
+        folder.free()
 
 
 def _application_folder(spark: SparkSession) -> str:

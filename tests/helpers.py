@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from datetime import datetime
 from itertools import product
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from surveystar.operators.skew import MIN_HOT_ROWS_SETTING
 from surveystar.schema import DIMENSIONS
 from surveystar.sources.dataset import SCHEMAS
+from surveystar.storage import scratch_path, scratch_scope
 
 NAN, INF = math.nan, math.inf
 
@@ -166,6 +168,14 @@ def executed_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def scratch_tables(spark):
+    """A scratch scope, and a function that counts the tables now in it."""
+    with scratch_scope(spark):
+        folder = Path(urlparse(scratch_path(spark, "probe")).path).parent
+        yield lambda: len(list(folder.rglob("_SUCCESS")))
+
+
 @contextmanager
 def settings(spark, values):
     before = {key: spark.conf.get(key, None) for key in values}

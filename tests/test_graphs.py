@@ -10,7 +10,7 @@ import pytest
 from surveystar.operators import hierarchy
 from surveystar.operators.components import connected_components
 from surveystar.quality.spelling import spelling_clusters
-from tests.helpers import assert_same_rows, for_queries, frame, rows_of, table_rows
+from tests.helpers import assert_same_rows, for_queries, frame, rows_of, scratch_tables, table_rows
 
 
 def united(nodes, links):
@@ -22,17 +22,19 @@ def united(nodes, links):
     return sets
 
 
-def test_components_of_chains_stars_and_rings(spark):
-    chain = [(n, n + 1) for n in range(300)]
-    star = [(1000, 1001 + n) for n in range(200)]
+@pytest.mark.parametrize("last_pass_links", [0, 40, 1000])
+def test_components_of_chains_stars_and_rings(spark, last_pass_links):
+    order = random.Random(0).sample(range(301), 301)
+    chain = list(zip(order, order[1:]))
+    star = [(1300, 1001 + n) for n in range(200)]
     ring = [(2000 + n, 2000 + (n + 1) % 9) for n in range(9)]
     links = chain + star + ring + [(5, 4), (3000, 3001), (3001, 3001)]
 
-    found = {}
-    for node, component in rows_of(connected_components(frame(spark, "node bigint, other bigint", links))):
-        found.setdefault(component, []).append(node)
-    expected = set(united({node for link in links for node in link}, links).values())
-    assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
+    with scratch_tables(spark) as tables_left:
+        components = connected_components(frame(spark, "node bigint, other bigint", links), last_pass_links)
+        expected = united({node for link in links for node in link}, links)
+        assert_same_rows(components, [(node, min(reached)) for node, reached in expected.items()])
+        assert tables_left() == 1
 
 
 def walked_up(parents):
