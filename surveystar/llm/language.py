@@ -42,7 +42,7 @@ class LanguageProfiles:
     prototypes: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, dimensions: int = 2048) -> LanguageProfiles:
+    def fit(cls, docs: DataFrame, dimensions: int = 1024) -> LanguageProfiles:
         """Bundle all texts of each non-null ``lang``. A task passes on one sum per language, however large it is."""
         examples = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
         if examples.select("lang").distinct().count() > MAX_LANGUAGES:
