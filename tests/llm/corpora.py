@@ -34,8 +34,8 @@ ODD_TEXTS = [
     "a a a a",
     "12 345 6.7 ###",
     "same line\n\nsame line\n \n \nsame line \r\nsame line",
-    "nul\x00byte no break wide line\x85next  　 end\x1fmark ",
-    "😀 İstanbul ΣΑΣ straße ǅ é ́x 日本語のテキスト ﻿ 😀",
+    "nul\x00byte no\u00a0break\u2003wide\u2028line\x85next  \u3000 end\x1fmark ",
+    "😀 İstanbul ΣΑΣ straße ǅ e\u0301 \u0301x 日本語のテキスト \ufeff 😀",
     " it's  <|endoftext|> isn't,it?\n\n  Yes... $5 & <b>|</b> ",
     "z" * 3_000,
     prose(60, seed=1),

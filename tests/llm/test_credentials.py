@@ -71,7 +71,7 @@ def test_weak_parts_are_reported_only_with_a_complement_in_scope_and_in_reach(sp
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
-        (f'﻿😀 token = "{DIGEST}" and﻿ {DIGEST}﻿!', '﻿😀 token = "#" and﻿ #﻿!'),
+        (f'\ufeff😀 token = "{DIGEST}" and\ufeff {DIGEST}\ufeff!', '\ufeff😀 token = "#" and\ufeff #\ufeff!'),
         (f"{ACCESS_ID} {SECRET_KEY}", "# #"),
     ],
 )
