@@ -17,6 +17,8 @@ from surveystar.workers import ship_package
 # The arrays derived from a chunk of text are up to thirty times its size.
 CHUNK_BYTES = 4 << 20
 
+_HASH_FACTORS = np.random.PCG64(0).random_raw(256)
+
 Helper = TypeVar("Helper")
 
 
@@ -83,29 +85,58 @@ class PieceMemo:
     time and never changes a result.
     """
 
-    def __init__(self, rewrite: Callable[[list[str]], pa.Array], max_bytes: int = 40 << 20) -> None:
+    def __init__(self, rewrite: Callable[[list[str]], pa.Array], max_bytes: int = 48 << 20) -> None:
         self._rewrite = rewrite
         self._max_bytes = max_bytes
-        self._pieces = self._results = pa.array([], pa.large_binary())
+        self._pieces = self._results = pa.array([], pa.binary())
+        # The hashes of the pieces in ascending order, and where each one's piece lies.
+        self._hashes, self._places = np.empty(0, np.uint64), np.empty(0, np.int32)
 
     def apply(self, texts: pa.Array, find_cuts: Callable[[np.ndarray], np.ndarray]) -> pa.Array:
         """The rewritten pieces of each text, joined. ``find_cuts`` marks the bytes at which a piece starts."""
         data, offsets = unpacked(texts)
         is_cut = np.append(find_cuts(data), True)
+        # What follows the last byte of a text belongs to another, and is no reason for a cut.
+        is_cut[offsets[1:] - 1] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        rewritten, bounds = unpacked(self._look_up(packed(data, cuts)))
+        coded = pc.dictionary_encode(packed(data, cuts))
+        rewritten, bounds = unpacked(self._look_up(coded.dictionary.cast(pa.binary())).take(coded.indices))
         return packed(rewritten, bounds[np.searchsorted(cuts, offsets)])
 
-    def _look_up(self, pieces: pa.Array) -> pa.Array:
-        known = len(self._pieces)
-        coded = pc.dictionary_encode(pa.concat_arrays([self._pieces, pieces]))
-        unknown = chunks(coded.dictionary[known:].cast(pa.large_string()), 64 << 10)
-        learnt = (self._rewrite(chunk.to_numpy(zero_copy_only=False).tolist()) for chunk in unknown)
-        self._pieces, self._results = coded.dictionary, pa.concat_arrays([self._results, *learnt])
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        hashes = _hashes(distinct)
+        order = np.argsort(hashes)
+        pieces, hashes = distinct.take(order), hashes[order]
+        slots = np.searchsorted(self._hashes, hashes)
+
+        places, is_new = np.zeros(len(pieces), np.int32), np.ones(len(pieces), bool)
+        if len(self._pieces):
+            places = self._places.take(slots, mode="clip")
+            is_new = pc.not_equal(self._pieces.take(places), pieces).to_numpy(zero_copy_only=False)
+        places[is_new] = len(self._pieces) + np.arange(is_new.sum())
+
+        new = pieces.filter(is_new)
+        in_turns = (some.to_numpy(zero_copy_only=False).tolist() for some in chunks(new.cast(pa.string()), 8 << 10))
+        self._results = pa.concat_arrays([self._results, *(self._rewrite(some).cast(pa.binary()) for some in in_turns)])
+        self._pieces = pa.concat_arrays([self._pieces, new])
+        self._hashes = np.insert(self._hashes, slots[is_new], hashes[is_new])
+        self._places = np.insert(self._places, slots[is_new], places[is_new])
+
+        places[order] = places.copy()
+        found = self._results.take(places)
+        self._forget_excess()
+        return found
 
-        found = self._results.take(coded.indices[known:])
+    def _forget_excess(self) -> None:
         while len(self._pieces) and self._pieces.nbytes + self._results.nbytes > self._max_bytes:
-            kept = len(self._pieces) // 2
+            kept = len(self._pieces) * 3 // 4
             self._pieces, self._results = self._pieces[:kept], self._results[:kept]
-        return found
+            self._hashes, self._places = self._hashes[self._places < kept], self._places[self._places < kept]
+
+
+def _hashes(pieces: pa.Array) -> np.ndarray:
+    """A multilinear hash of each of some non-empty pieces."""
+    data, offsets = unpacked(pieces)
+    within_piece = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
+    return np.add.reduceat(_HASH_FACTORS[within_piece & 255] * data, offsets[:-1])

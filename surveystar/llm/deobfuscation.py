@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import re
+import string
 import unicodedata
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
@@ -46,7 +47,8 @@ _START, _END = "^", " "
 _PRIOR_COUNT, _UNSEEN_CHANCE = 10, 1 / 100
 _SPARK_HASH_SEED = 42
 
-_REPEAT = re.compile(r"(.)\1")
+_AROUND_PAIR = re.compile(r"(?=(.(.)\2.))")
+_MERE_BREAKS = string.whitespace + "".join(mark for mark in string.punctuation if mark not in LOOKALIKES)
 _UTF8_WIDTH = np.searchsorted([0xC0, 0xE0, 0xF0], np.arange(256), "right") + 1
 
 Readings = tuple[tuple[str, float], ...]
@@ -95,6 +97,10 @@ class CharacterModel:
             context = _START if character == _END else (context + character)[1 - _ORDER :]
         return cost, context
 
+    def is_usual_pair(self, around: str) -> bool:
+        """Whether the double letter amid four characters is too common there to be one letter typed twice."""
+        return self._count(around) > max(self._count(around[0] + around[2:]) * math.exp(-_DOUBLED), _PRIOR_COUNT)
+
     def _chance(self, context: str, character: str) -> float:
         """Each longer context refines the estimate of the shorter one, as far as its count allows."""
         chance = _UNSEEN_CHANCE
@@ -123,16 +129,22 @@ class Restorer:
 
     @cached_property
     def _memo(self) -> PieceMemo:
-        return PieceMemo(lambda pieces: pa.array([self._restore(piece) for piece in pieces], pa.large_binary()))
+        return PieceMemo(lambda pieces: pa.array([self._restore(piece) for piece in pieces], pa.binary()))
 
     @cached_property
     def _advance(self) -> Callable[[str, str], tuple[float, str]]:
-        return lru_cache(maxsize=2**17)(self._model.advance)
+        return lru_cache(maxsize=2**16)(self._model.advance)
+
+    @cached_property
+    def _is_usual_pair(self) -> Callable[[str], bool]:
+        return lru_cache(maxsize=2**16)(self._model.is_usual_pair)
 
     def _restore(self, piece: str) -> str:
-        typed = unicodedata.normalize("NFKC", piece).lower().strip()
-        if typed.isalpha() and LOOKALIKES.keys().isdisjoint(typed) and not _REPEAT.search(typed):
-            return f" {typed}"
+        typed = unicodedata.normalize("NFKC", piece).lower().strip(_MERE_BREAKS)
+        if typed.isalpha() and LOOKALIKES.keys().isdisjoint(typed):
+            # Unless one of its pairs of letters is suspect, the lattice of such a word has a single path.
+            if all(self._is_usual_pair(around) for around, _ in _AROUND_PAIR.findall(f"{_START}{typed}{_END}")):
+                return f" {typed}"
         if not any(map(str.isalpha, typed)):
             return ""
         lattice = (_readings(character, min(len(list(run)), 3)) for character, run in groupby(typed))
