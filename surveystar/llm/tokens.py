@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cached_property
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +21,11 @@ ID = np.dtype("<u4")
 
 # The bytes that no white space character starts with in UTF-8.
 _NEVER_BLANK = bytes(sorted(set(range(0x21, 0x100)) - {0xC2, 0xE1, 0xE2, 0xE3}))
-_PROBE = "It's  one of the best, isn't it? Yes:\n 12 x;y...\t  é z!\n\nΣΑΣ end. "
+# ASCII punctuation, without the brackets and joiners that special tokens are written with.
+_PUNCTUATION = b'!"#$%&()*+,-./:;=?@'
+# Latin, Greek, Cyrillic and Armenian, whose letters no Unicode normal form merges with a neighbouring letter.
+_UNJOINED_ALPHABETS = range(0x590)
+_PROBE = "It's  one of the best, isn't it? Yes:\n 12 y...\t\xa0 é z!\n\nΣΑΣ end. x" + "x".join(_PUNCTUATION.decode())
 
 
 class Encoder:
@@ -38,7 +42,10 @@ class Encoder:
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         """The ids of some non-null texts, as one binary value of :data:`ID` each."""
-        ids = self._memo.apply(texts, _word_starts) if self._cuts_at_words else self._encode(texts.to_pylist())
+        if self._cuts_at_words:
+            ids = self._memo.apply(texts, _word_starts)
+        else:
+            ids = _as_binary(map(self._ids, texts.to_pylist()))
         end, nothing = pa.array([np.array(self.end_id, ID).tobytes(), b""], ids.type)
         return pc.binary_join_element_wise(ids, end, nothing)
 
@@ -66,24 +73,43 @@ class Encoder:
 
     @cached_property
     def _memo(self) -> PieceMemo:
-        return PieceMemo(self._encode)
+        return PieceMemo(self._encode_pieces)
 
     @cached_property
     def _cuts_at_words(self) -> bool:
-        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         added = self._tokenizer.get_added_tokens_decoder().values()
-        if splitter is None or any(map(_may_span_cut, added)):
+        if self._tokenizer.pre_tokenizer is None or any(map(_blurs_words, added)):
             return False
+        return self._pre_tokens(_PROBE) == [word for piece in _cut(_PROBE) for word in self._pre_tokens(piece)]
 
-        def words(text: str) -> list[str]:
-            normal = text if normalizer is None else normalizer.normalize_str(text)
-            return [word for word, _ in splitter.pre_tokenize_str(normal)]
-
-        return words(_PROBE) == [word for piece in _cut(_PROBE) for word in words(piece)]
-
-    def _encode(self, texts: list[str]) -> pa.Array:
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return packed(np.fromiter(chain.from_iterable(ids), ID), ID.itemsize * np.cumsum([0, *map(len, ids)]))
+    @cached_property
+    def _plain_words(self) -> tuple[re.Pattern[str], dict[int, str]]:
+        """A pattern for pieces that reach the tokenizer's model in one, and how it gets each of their characters."""
+        spelling = {}
+        for letter in filter(str.isalpha, map(chr, _UNJOINED_ALPHABETS)):
+            alone = self._pre_tokens(letter)
+            if len(alone) == 1 and self._pre_tokens(f"a{letter}a") == [f"a{alone[0]}a"]:
+                spelling[letter] = alone[0]
+        first, *others = self._pre_tokens(" a")
+        if others or not spelling:
+            return re.compile("(?!)"), {}
+        return re.compile(f" ?[{''.join(spelling)}]+"), str.maketrans(spelling | {" ": first.removesuffix("a")})
+
+    def _pre_tokens(self, text: str) -> list[str]:
+        normalizer = self._tokenizer.normalizer
+        normal = text if normalizer is None else normalizer.normalize_str(text)
+        return [word for word, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    def _encode_pieces(self, pieces: list[str]) -> pa.Array:
+        """Plain words go straight to the model, since the tokenizer's other steps would take twice as long as it."""
+        (plain, spelling), tokenize = self._plain_words, self._tokenizer.model.tokenize
+        return _as_binary(
+            [token.id for token in tokenize(piece.translate(spelling))] if plain.fullmatch(piece) else self._ids(piece)
+            for piece in pieces
+        )
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def word_encoder(tokenizer_dir: str | None = None) -> Encoder:
@@ -97,10 +123,12 @@ def byte_encoder(tokenizer_dir: str | None = None) -> Encoder:
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Marks each space before a word, and each stop or line break after a letter."""
-    is_cut = np.zeros(len(data), bool)
-    is_cut[:-1] = (data[:-1] == ord(" ")) & is_among(data[1:], _NEVER_BLANK)
-    is_cut[1:] |= is_among(data[:-1], string.ascii_letters.encode()) & is_among(data[1:], b".,;:!?\n")
+    """Marks a space or line break before a word, a word after a line break, and punctuation after a letter."""
+    is_cut, before, after = np.zeros(len(data), bool), data[:-1], data[1:]
+    precedes_word = is_among(after, _NEVER_BLANK)
+    is_cut[:-1] = ((before == ord(" ")) | (before == ord("\n"))) & precedes_word
+    is_cut[1:] |= (before == ord("\n")) & precedes_word
+    is_cut[1:] |= is_among(before, string.ascii_letters.encode()) & is_among(after, _PUNCTUATION)
     return is_cut
 
 
@@ -109,5 +137,14 @@ def _cut(text: str) -> list[str]:
     return [piece.tobytes().decode() for piece in np.split(data, np.flatnonzero(_word_starts(data)))]
 
 
-def _may_span_cut(token: AddedToken) -> bool:
-    return token.lstrip or token.rstrip or len(_cut(f"{token.content}x")) > 1
+def _blurs_words(token: AddedToken) -> bool:
+    """Whether an added token could span a cut or hide within a plain word."""
+    return token.lstrip or token.rstrip or token.content.isalpha() or len(_cut(f"{token.content}x")) > 1
+
+
+def _as_binary(encoded: Iterable[list[int]]) -> pa.Array:
+    ids, bounds = [], [0]
+    for own in encoded:
+        ids += own
+        bounds.append(len(ids))
+    return packed(np.array(ids, ID), ID.itemsize * np.array(bounds))

@@ -48,6 +48,7 @@ def test_encoding_by_pieces_gives_the_ids_of_whole_texts(tokenizer_dir, name):
     draw = random.Random(0)
     bits = [*"aZé1日😀.,;:!?#-('\n\t\r\x1c\x85\u00a0\u2003\u3000\u1680\u0301", *" " * 8, "'s", "'re", "<|endoftext|>"]
     texts = [*ODD_TEXTS[1:], *("".join(draw.choices(bits, k=draw.randint(0, 30))) for _ in range(5_000))]
+    texts += [" " + "".join(map(chr, draw.choices(range(0x41, 0x590), k=3))) for _ in range(5_000)]
     encoder = Encoder(tokenizer_dir / name, END)
     found = [as_ids(ids) for chunk in chunks(pa.array(texts), 20_000) for ids in encoder(chunk).to_pylist()]
     assert encoder._cuts_at_words and found == encoded(tokenizer_dir / name, texts)
