@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from surveystar.llm.batches import packed, ranges, text_function, unpacked
+from surveystar.llm.batches import packed, text_function, unpacked
 from surveystar.llm.corpus import whole_text
 from surveystar.llm.expressions import merged_spans
 from surveystar.llm.wu_manber import PatternSet

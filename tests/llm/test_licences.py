@@ -48,7 +48,8 @@ def test_the_bounds_lose_no_match(spark, min_dice):
 
 def test_statements_are_found_whatever_their_layout(spark):
     grant = max((text for licence, text in COMMON_TEMPLATES if licence == "MIT"), key=len)
-    header = textwrap.indent(f"Copyright 2020 Somebody\n\n{textwrap.fill(grant, 60)}\n\nMore terms", " * ", lambda _: True)
+    terms = f"Copyright 2020 Somebody\n\n{textwrap.fill(grant, 60)}\n\nMore terms"
+    header = textwrap.indent(terms, " * ", lambda _: True)
     texts = [
         f"/*\n{header}\n */\n{prose(300)}",
         f"{prose(40)}. RELEASED under the M.I.T.? No: sorry. Released under the MIT licence! {prose(40)}",

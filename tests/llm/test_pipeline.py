@@ -28,14 +28,16 @@ def test_every_query_gives_a_result_for_every_document(spark, tmp_path, tables):
         results = dict(zip(QUERIES, pool.map(lambda query: query(spark, folder).toArrow(), QUERIES.values())))
     everyone = {row[0] for row in tables.get("documents", [])}
     assert set(results.pop("pipeline")["doc_id"].to_pylist()) == everyone & {13, 14, None}
-    assert {name: set(result["doc_id"].to_pylist()) for name, result in results.items()} == dict.fromkeys(results, everyone)
+    for name, result in results.items():
+        assert set(result["doc_id"].to_pylist()) == everyone, name
 
 
 def test_each_stage_takes_effect_and_passes_on_all_columns(spark, tmp_path, tokenizer_dir):
     item = prose(30, seed=777)
     texts = {n: prose(300, n) for n in range(10)} | {n: prose(300, n).replace(" ", "### ") for n in range(10, 16)}
+    texts |= {20: "too short", 21: texts[1].upper(), 22: f"{prose(99, 22)} {item}"}
     # The password is made up for the test.
-    texts |= {20: "too short", 21: texts[1].upper(), 22: f"{prose(99, 22)} {item}", 23: f"password=hunter22 {prose(99)}"}
+    texts[23] = f"password=hunter22 {prose(99)}"
     folder = write_corpus(tmp_path, labels=[(n, int(n < 10), 0) for n in range(15)], benchmark=[(1, item)])
 
     docs, dropped = documents(spark, texts.items()), []

@@ -84,6 +84,7 @@ def test_one_class_of_labels_teaches_no_rule(spark):
 
 def test_the_sample_is_bounded_and_skips_unusable_labels(spark):
     docs = documents(spark, [*((n, f"text {n}") for n in range(200)), (0, "text 0"), (None, "no id")])
-    known = labels(spark, "quality", [(0, 1), (0, 1), (1, 0), (1, 1), (2, None), (3, None), (3, 0), (999, 1), (None, 1)])
+    given = [(0, 1), (0, 1), (1, 0), (1, 1), (2, None), (3, None), (3, 0), (999, 1), (None, 1)]
+    known = labels(spark, "quality", given)
     assert_same_rows(labelled_sample(docs, known, "quality", 10), [("text 0", True), ("text 3", False)])
     assert labelled_sample(docs, labels(spark, "quality", [(n, 1) for n in range(2_000)]), "quality", 30).count() == 30

@@ -69,12 +69,11 @@ def test_links_connect_what_all_pairs_do_even_in_split_buckets(spark, max_distan
     draw = random.Random(max_distance)
     centres = [0, 2**64 - 1, *(draw.getrandbits(64) for _ in range(2))]
     halves = [range(64), range(32), range(32, 64)]
-    distinct = {
-        signed(centre ^ sum(1 << bit for bit in draw.sample(draw.choice(halves), draw.randint(1, 2 * max_distance + 1))))
-        for centre in centres
-        for _ in range(300)
-    }
-    prints = dict(enumerate(distinct))
+
+    def noise():
+        return sum(1 << bit for bit in draw.sample(draw.choice(halves), draw.randint(1, 2 * max_distance + 1)))
+
+    prints = dict(enumerate({signed(centre ^ noise()) for centre in centres for _ in range(300)}))
     stored = materialize(frame(spark, "node bigint, fingerprint bigint", prints.items()))
     links = rows_of(hamming_links(stored, max_distance, bucket_bits))
     assert smallest_reached(prints, links) == smallest_reached(prints, all_close_pairs(prints, max_distance))

@@ -49,6 +49,7 @@ def test_odd_rows_without_labels_all_score_one_half(spark):
 
 
 def test_held_out_labels_are_predicted(spark, sample_dir):
-    held_out = quality_scores(spark, sample_dir).where("held_out").join(read_corpus(spark, sample_dir, "labels"), "doc_id")
+    known = read_corpus(spark, sample_dir, "labels")
+    held_out = quality_scores(spark, sample_dir).where("held_out").join(known, "doc_id")
     kept_share = dict(held_out.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept_share[1] > 0.97 and kept_share[0] < 0.1
