@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surveystar.operators.concurrency import for_each
-from surveystar.operators.lineage import materialize, materialize_with_totals
+from surveystar.operators.lineage import materialize, materialize_bucketed, materialize_with_totals, release
 from surveystar.operators.lookup import lookup
 from surveystar.operators.reshape import largest_percentages, only_years
+from surveystar.operators.skew import shuffle_partitions
 from surveystar.schema import year_column, years_of
 
 # A country's labels, and a label's countries, are stored in lists of about this many at most.
 LIST_LENGTH = 10_000
+_MIN_LINKS_PER_BUCKET = 50_000
 
 _NAME_OF = {"country": "country_name", "label": "series_name"}
 _OTHER = {"country": "label", "label": "country"}
@@ -56,22 +58,27 @@ class _ReportGraph:
     """Which country reports which label, stored once from each side as lists of integer ids.
 
     A pass then joins one row per list instead of one per observation. The lists of a hot country
-    or label are split, so no row and no task grows with it.
+    or label are split, so no row and no task grows with it. Each side is bucketed by its id, so
+    only the vectors move in a pass.
     """
 
     def __init__(self, values: DataFrame, sides: dict[str, DataFrame], penalty: float) -> None:
         links = values
         for side, summary in sides.items():
             links = lookup(links, summary, [_NAME_OF[side]], keys_from=values)
-        links = materialize(links.select("country", "country_size", "label", "label_size"))
+        links, totals = materialize_with_totals(
+            links.select("country", "country_size", "label", "label_size"), links=F.count("*")
+        )
+        buckets = min(totals["links"] // _MIN_LINKS_PER_BUCKET + 1, shuffle_partitions(values.sparkSession))
 
         def lists(side: str) -> DataFrame:
             part = F.pmod(F.xxhash64(_OTHER[side]), F.ceil(F.col(f"{side}_size") / LIST_LENGTH)).alias("part")
             grouped = links.groupBy(side, f"{side}_size", part).agg(F.collect_list(_OTHER[side]).alias("others"))
-            return materialize(grouped.drop("part"))
+            return materialize_bucketed(grouped.drop("part"), side, buckets)
 
         self._lists = for_each(values.sparkSession, sides, lists)
         self._penalty = penalty
+        release(links)
 
     def from_countries(self, amounts: DataFrame) -> DataFrame:
         """Per label, the sum of the ``amount`` of the countries that report it."""
@@ -97,6 +104,7 @@ def _conjugate_gradients(countries: DataFrame, graph: _ReportGraph, tolerance: f
     state = countries.withColumns(dict.fromkeys(("effect", "direction", "direction_image"), F.lit(0.0)))
     correction = F.col("residual") / F.col("diagonal")
     last_energy = last_step = None
+    stored = state
     for _ in range(max_passes):
         coupling = graph.from_labels(graph.from_countries(state.select("country", correction.alias("amount"))))
         state, totals = materialize_with_totals(
@@ -105,7 +113,8 @@ def _conjugate_gradients(countries: DataFrame, graph: _ReportGraph, tolerance: f
             curvature=F.sum(correction * F.col("image")),
             largest=F.max(F.abs(correction)),
         )
-        energy = totals["energy"]
+        release(stored)
+        stored, energy = state, totals["energy"]
         if not energy:
             return state.select("country", "effect")
         momentum = energy / last_energy if last_energy else 0.0

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from surveystar.functions.values import NEGLIGIBLE
 from surveystar.models.profiles import Profiles
 from surveystar.operators.concurrency import together
-from surveystar.operators.lineage import materialize
+from surveystar.operators.lineage import materialize, release
 from surveystar.operators.lookup import lookup
 from surveystar.operators.skew import shuffle_partitions
 from surveystar.operators.top import fetch_first, first_rows
@@ -74,7 +74,8 @@ def nearest_peers(panel: DataFrame, count: int = 5, recall: float = 0.96, window
         log.info("%d curves find %.1f%% of the true peers", passes * _CURVES_PER_PASS, 100 * reached)
         if reached >= recall:
             return peers
-        peers = materialize(_nearest(candidates(passes).unionByName(peers.drop("place")), count))
+        spent, peers = peers, materialize(_nearest(candidates(passes).unionByName(peers.drop("place")), count))
+        release(spent)
     raise RuntimeError(f"only {reached:.1%} of the true peers were found; search with a larger window")
 
 

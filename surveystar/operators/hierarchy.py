@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from surveystar.operators.lineage import materialize, materialize_with_totals
+from surveystar.operators.lineage import materialize, materialize_with_totals, release
 from surveystar.operators.lookup import lookup
 
 # A loop is scanned in stretches of this many nodes, so that no task gets the whole of a long one.
@@ -30,11 +30,13 @@ def roll_up(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
 
     span, reached_before = 1, None
     while True:
+        spent = state
         state, totals = materialize_with_totals(
             _double_span(state, span, measures),
             reached=F.count_if("is_reached"),
             unsettled=F.count_if(F.col("is_reached") & ~F.col("is_settled")),
         )
+        release(spent)
         if totals["reached"] == 0:
             return state.select("node", *measures, "levels_below")
         # Nodes outside loops drop out as the span outgrows their depth; those in loops never do.

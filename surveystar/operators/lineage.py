@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from typing import Any
+from uuid import uuid4
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -30,6 +31,18 @@ def materialize(rows: DataFrame, into: SparkSession | None = None) -> DataFrame:
     return stored
 
 
+def materialize_bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """:func:`materialize` in ``buckets`` by ``key``, so that no later join on that key shuffles these rows."""
+    spark, name = rows.sparkSession, f"bucketed_{uuid4().hex}"
+    folder = ScratchFolder(spark, "rows")
+    rows.repartition(buckets, key).write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=folder.path)
+    # Only the catalog can describe buckets. The DataFrame keeps that description, and the files stay.
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    _folders[stored] = folder
+    return stored
+
+
 def release(*tables: DataFrame) -> None:
     """Free the files of tables that :func:`materialize` returned and that nothing will read again.
 

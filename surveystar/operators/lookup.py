@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from surveystar.operators.skew import HotKeys, salt, shuffle_partitions
 
@@ -31,9 +32,12 @@ def lookup(
     """
     if fits_broadcast(members):
         return _join(rows, F.broadcast(members), keys, how, nulls_match)
+    if _looks_small(members):
+        # Spark goes by the compressed size, and would broadcast them of its own accord.
+        members = members.hint("merge")
 
     source = rows if keys_from is None else keys_from
-    hot = None if fits_broadcast(source) else HotKeys.find(source, keys)
+    hot = None if _looks_small(source) else HotKeys.find(source, keys)
     if not hot:
         return _join(rows, members, keys, how, nulls_match)
 
@@ -47,11 +51,25 @@ def lookup(
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether ``table`` is no larger than the session's ``spark.sql.autoBroadcastJoinThreshold``.
 
-    The size is that of the files behind it, which filters and aggregates can only reduce. So
-    write a table down before it is looked up in if its rows were multiplied.
+    Its files must be that small, and so must its text once it is unpacked, which one task measures.
+    Write a table down before it is looked up in if its rows were multiplied or are costly to compute.
     """
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if not _looks_small(table):
+        return False
+    texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
+    if not texts:
+        return True
+    ((text_bytes,),) = table.select(F.octet_length(F.concat_ws("", *texts))).coalesce(1).groupBy().sum().collect()
+    return (text_bytes or 0) <= _broadcast_limit(table)
+
+
+def _looks_small(table: DataFrame) -> bool:
+    """Whether the planner's estimate, which is the size of the files behind ``table``, is within the limit."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_limit(table)
+
+
+def _broadcast_limit(table: DataFrame) -> int:
+    return table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _join(rows: DataFrame, members: DataFrame, keys: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
