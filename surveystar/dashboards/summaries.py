@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 from surveystar.functions.labels import RESPONSE, is_percentage_unit
 from surveystar.functions.values import NEGLIGIBLE, finite, is_percentage
 from surveystar.operators.groups import Groups, WithinGroups, median_of_placed
-from surveystar.operators.lineage import materialize
+from surveystar.operators.lookup import lookup
 from surveystar.operators.star import Star
 from surveystar.operators.top import first_rows
-from surveystar.schema import INDICATORS, LABEL_DIMENSIONS, RESPONSE_TYPES, TIME, year_column
+from surveystar.schema import INDICATORS, LABEL_DIMENSIONS, RESPONSE_TYPES, TIME, Dimension, year_column
 
 
 def indicator_summary(star: Star) -> DataFrame:
     """Count, mean, exact median and range of the finite values per indicator, response and year."""
-    keys = ["indicator_name", "response_type_name", "year"]
+    dimensions = INDICATORS, RESPONSE_TYPES, TIME
+    keys = [dimension.id_column for dimension in dimensions]
     value = F.col("value")
 
     def summarise(rows: DataFrame, groups: WithinGroups) -> DataFrame:
@@ -32,13 +33,13 @@ def indicator_summary(star: Star) -> DataFrame:
             F.max(value).alias("max_value"),
         )
 
-    facts = materialize(star.facts_with(INDICATORS, RESPONSE_TYPES, TIME).select(*keys, finite(value).alias("value")))
-    return Groups.measure(facts, keys).compute(facts, summarise)
+    facts = star.facts_by_name(*dimensions).select(*keys, finite(value).alias("value"))
+    return _named(Groups.measure(facts, keys).compute(facts, summarise), star, dimensions)
 
 
 def top_indicators(star: Star, count: int = 10) -> DataFrame:
     """Per year and demographic group, the indicators with the highest lower median percentage."""
-    keys = ["year", "demographic_id", "indicator_name"]
+    keys = ["time_id", "demographic_id", "indicator_id"]
 
     def lower_medians(rows: DataFrame, groups: WithinGroups) -> DataFrame:
         placed = groups.with_places(rows, F.col("value"))
@@ -46,8 +47,8 @@ def top_indicators(star: Star, count: int = 10) -> DataFrame:
         return middle.select(*keys, F.col("value").alias("median_value"), "value_count")
 
     percentages = star.where(is_percentage_unit() & is_percentage("value"))
-    facts = materialize(percentages.facts_with(INDICATORS, TIME, how="inner").select(*keys, "value"))
-    medians = Groups.measure(facts, keys).compute(facts, lower_medians)
+    facts = percentages.facts_by_name(INDICATORS, TIME, how="inner").select(*keys, "value")
+    medians = _named(Groups.measure(facts, keys).compute(facts, lower_medians), star, [INDICATORS, TIME])
     order = [F.desc("median_value"), "indicator_name"]
     top = first_rows(medians, ["year", "demographic_id"], order, count, "place")
     return top.select("year", "demographic_id", "place", "indicator_name", "median_value", "value_count")
@@ -76,3 +77,11 @@ def response_shares(star: Star) -> DataFrame:
     # A question has one row per response by now, however many facts it had.
     total = F.sum("mean_value").over(Window.partitionBy(*question))
     return means.withColumn("share", F.try_divide("mean_value", total))
+
+
+def _named(groups: DataFrame, star: Star, dimensions: Sequence[Dimension]) -> DataFrame:
+    """Groups of facts with the attributes of ``dimensions`` in front, in place of their ids."""
+    figures = groups.drop(*(dimension.id_column for dimension in dimensions)).columns
+    for dimension in dimensions:
+        groups = lookup(groups, star.members[dimension], [dimension.id_column], keys_from=star.facts)
+    return groups.select(*(name for dimension in dimensions for name in dimension.attributes), *figures)

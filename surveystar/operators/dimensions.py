@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from surveystar.operators.lineage import materialize
+from surveystar.operators.lookup import fits_broadcast, lookup
 from surveystar.operators.numbering import number_rows
 from surveystar.schema import TIME, Dimension
 
@@ -28,7 +30,17 @@ def build_dimension(rows: DataFrame, dimension: Dimension, *, stable_ids: bool =
 
 def unseen_members(rows: DataFrame, dimension: Dimension, existing: DataFrame) -> DataFrame:
     """The attributes of the members that ``rows`` name and ``existing`` lacks, nulls counting as equal."""
-    return rows.select(*dimension.attributes).distinct().subtract(existing.select(*dimension.attributes))
+    known = narrowed_to(rows, dimension, existing)
+    return rows.select(*dimension.attributes).distinct().subtract(known.select(*dimension.attributes))
+
+
+def narrowed_to(rows: DataFrame, dimension: Dimension, members: DataFrame) -> DataFrame:
+    """At least those ``members`` that ``rows`` name. For a small batch no others, so that they are never shuffled."""
+    names = rows.select(*dimension.attributes)
+    if dimension == TIME or not fits_broadcast(names):
+        return members
+    same = [F.col(f"member.{name}").eqNullSafe(F.col(f"named.{name}")) for name in dimension.attributes]
+    return members.alias("member").join(F.broadcast(names.alias("named")), same, "left_semi")
 
 
 def with_free_ids(members: DataFrame, dimension: Dimension, taken: DataFrame) -> DataFrame:
@@ -54,3 +66,10 @@ def unambiguous(members: DataFrame, dimension: Dimension) -> DataFrame:
     """
     smallest = F.min(dimension.id_column).alias(dimension.id_column)
     return members.groupBy(*dimension.attributes).agg(smallest)
+
+
+def canonical_ids(members: DataFrame, dimension: Dimension) -> DataFrame:
+    """Each member's id with, as ``canonical_id``, the smallest id of the members that have the same attributes."""
+    smallest = unambiguous(members, dimension).withColumnRenamed(dimension.id_column, "canonical_id")
+    matched = lookup(members, smallest, dimension.attributes, nulls_match=True)
+    return materialize(matched.select(dimension.id_column, "canonical_id"))

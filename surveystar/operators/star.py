@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from surveystar.functions.labels import DEFAULT_RULES, UNIT, Rule, label_attributes
 from surveystar.functions.values import is_reported
 from surveystar.operators.cleaning import drop_empty_rows
+from surveystar.operators.concurrency import for_each
+from surveystar.operators.dimensions import canonical_ids
 from surveystar.operators.lineage import materialize
 from surveystar.operators.lookup import lookup
 from surveystar.operators.numbering import number_rows, with_order_key
@@ -43,6 +45,25 @@ class Star:
             rows = lookup(rows, self.members[dimension], [dimension.id_column], how, keys_from=self.facts)
         return rows
 
+    def facts_by_name(self, *dimensions: Dimension, how: str = "left") -> DataFrame:
+        """The facts with one id for all members of equal attributes in ``dimensions``, and null for a missing member.
+
+        Grouping by these ids is grouping by the attributes, without carrying their text on every fact.
+        So unless ``how="inner"`` leaves the orphans out, a member without any attribute counts as missing.
+        """
+
+        def ids_of(dimension: Dimension) -> DataFrame:
+            members = self.members[dimension]
+            named = members if how == "inner" else members.dropna("all", subset=dimension.attributes)
+            return canonical_ids(named, dimension)
+
+        ids = for_each(self.facts.sparkSession, dimensions, ids_of)
+        rows = self.facts
+        for dimension in dimensions:
+            rows = lookup(rows, ids[dimension], [dimension.id_column], how, keys_from=self.facts)
+            rows = rows.withColumn(dimension.id_column, F.col("canonical_id")).drop("canonical_id")
+        return rows
+
     def flatten(self) -> DataFrame:
         """The facts with the attributes of all dimensions."""
         return self.facts_with(*in_join_order(self.members))
