@@ -3,7 +3,8 @@
 from surveystar.plans.incremental import replace_year
 from surveystar.plans.ingest import ingest, ingest_by_content
 from surveystar.plans.mart import publish_mart
-from surveystar.plans.run import run_all
+from surveystar.plans.repair import repair
+from surveystar.plans.run import roll_back, run_all
 from surveystar.plans.transform import StarOptions, read_star, transform
 from surveystar.sources.delivery import Delivery
 from surveystar.sources.jdbc import Database, JdbcWarehouse
@@ -23,7 +24,9 @@ __all__ = [
     "ingest_by_content",
     "publish_mart",
     "read_star",
+    "repair",
     "replace_year",
+    "roll_back",
     "run_all",
     "transform",
 ]

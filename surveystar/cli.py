@@ -10,6 +10,7 @@ import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,8 @@ from surveystar.plans.incremental import replace_year
 from surveystar.plans.ingest import ingest, ingest_by_content
 from surveystar.plans.lifecycle import INGEST, Report
 from surveystar.plans.mart import publish_mart
-from surveystar.plans.run import run_all
+from surveystar.plans.repair import repair
+from surveystar.plans.run import roll_back, run_all
 from surveystar.plans.transform import StarOptions, transform
 from surveystar.revisions.merge import RevisedPanel
 from surveystar.schema import DEFAULT_YEARS, STAGING
@@ -63,7 +65,7 @@ def _ingest(spark: SparkSession, options: Namespace) -> Report:
     delivery, warehouse = _delivery(spark, options), _warehouse(spark, options)
     if options.by_content:
         return ingest_by_content(delivery, warehouse)
-    return ingest(delivery, warehouse, keep=options.keep, footer_rows=options.footer_rows)
+    return ingest(delivery, warehouse, keep=options.keep, footer_rows=options.footer_rows, sort=options.sort)
 
 
 def _transform(spark: SparkSession, options: Namespace) -> Report:
@@ -95,6 +97,16 @@ def _replace_year(spark: SparkSession, options: Namespace) -> Report:
     return replace_year(warehouse, warehouse.snapshot(STAGING), options.year, _star_options(options))
 
 
+def _roll_back(spark: SparkSession, options: Namespace) -> None:
+    """Undo the last run or repair by restoring the star and mart before it."""
+    roll_back(_warehouse(spark, options))
+
+
+def _repair(spark: SparkSession, options: Namespace) -> Report:
+    """Merge split members, set orphaned facts aside, drop unused members and republish the mart."""
+    return repair(_warehouse(spark, options))
+
+
 def _merge(spark: SparkSession, options: Namespace) -> None:
     """Merge the feed of corrections into the stored panel, which is copied in on first use."""
     panel = RevisedPanel(_warehouse(spark, options))
@@ -129,9 +141,14 @@ def _delivery(spark: SparkSession, options: Namespace) -> Delivery:
 
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     names = dict(options.store_as)
-    if options.jdbc_url:
+    if options.jdbc_url or options.postgres:
         credentials = os.environ.get(USER_VARIABLE), os.environ.get(PASSWORD_VARIABLE)
-        database = Database(options.jdbc_url, options.jdbc_class, *credentials, options.jdbc_connections)
+        if options.postgres:
+            host, port, name = options.postgres
+            database = Database.postgres(host, int(port), name, *credentials)
+        else:
+            database = Database(options.jdbc_url, options.jdbc_class, *credentials)
+        database = replace(database, max_connections=options.jdbc_connections)
         return JdbcWarehouse(spark, database, options.warehouse, names)
     if options.catalog_prefix is not None:
         return CatalogWarehouse(spark, options.warehouse, options.catalog_prefix, names)
@@ -158,6 +175,7 @@ def _parser() -> ArgumentParser:
     ingest_command.add_argument(
         "--by-content", action="store_true", help="trim nothing, keep the country and reject rows without a name"
     )
+    ingest_command.add_argument("--sort", action="store_true", help="write the trimmed rows in label order")
     command("transform", _transform, _add_star_options, _add_warehouse_options)
     command("mart", _mart, _add_warehouse_options)
 
@@ -166,6 +184,8 @@ def _parser() -> ArgumentParser:
 
     year_command = command("replace-year", _replace_year, _add_star_options, _add_warehouse_options)
     year_command.add_argument("year", type=int)
+    command("roll-back", _roll_back, _add_warehouse_options)
+    command("repair", _repair, _add_warehouse_options)
     command("merge", _merge, _add_data_option, _add_warehouse_options)
 
     stream_command = command("stream", _stream, _add_data_option, _add_warehouse_options)
@@ -211,5 +231,6 @@ def _add_warehouse_options(parser: ArgumentParser) -> None:
     place = group.add_mutually_exclusive_group()
     place.add_argument("--catalog-prefix", help="keep the tables in Spark's catalog, in namespaces with this prefix")
     place.add_argument("--jdbc-url", help=f"keep them in this database; see ${USER_VARIABLE}, ${PASSWORD_VARIABLE}")
+    place.add_argument("--postgres", nargs=3, metavar=("HOST", "PORT", "NAME"), help="the same for PostgreSQL")
     group.add_argument("--jdbc-class", help="the database's JDBC class")
     group.add_argument("--jdbc-connections", type=int, default=Database.max_connections, help="at most, per table")

@@ -10,10 +10,17 @@ from pyspark.sql import functions as F
 from surveystar.functions.labels import DEFAULT_RULES, Rule
 from surveystar.operators.cleaning import split_incomplete
 from surveystar.operators.concurrency import for_each, together
-from surveystar.operators.dimensions import build_dimension, next_free_id, unambiguous, unseen_members, with_free_ids
+from surveystar.operators.dimensions import (
+    build_dimension,
+    narrowed_to,
+    next_free_id,
+    unambiguous,
+    unseen_members,
+    with_free_ids,
+)
 from surveystar.operators.lineage import materialize_with_totals
 from surveystar.operators.star import Members, ParsedPanel, dimensions_named_by, in_join_order
-from surveystar.plans.lifecycle import IDS_AGREE, TRANSFORM, Report, running
+from surveystar.plans.lifecycle import TRANSFORM, Report, running
 from surveystar.plans.transform import StarOptions, require_ids
 from surveystar.schema import COUNTRIES, FACT_REJECTS, FACTS, SERIES, TIME, Dimension, year_column
 from surveystar.sources.partitions import partitions_of
@@ -46,7 +53,7 @@ def extend_dimension(
 
 
 def grow_dimensions(warehouse: Warehouse, panel: ParsedPanel, facts: DataFrame | None = None) -> Members:
-    """Store the members that ``panel`` names, and return the dimensions ready for lookups.
+    """Store the members that ``panel`` names, and return them ready for lookups.
 
     A dimension that doesn't exist yet is created.
     """
@@ -59,7 +66,7 @@ def grow_dimensions(warehouse: Warehouse, panel: ParsedPanel, facts: DataFrame |
             warehouse.overwrite(dimension.table, build_dimension(named, dimension, stable_ids=False))
         else:
             raise FileNotFoundError(f"the stored facts name {dimension.table}, which is missing")
-        return unambiguous(warehouse.snapshot(dimension.table), dimension)
+        return unambiguous(narrowed_to(named, dimension, warehouse.snapshot(dimension.table)), dimension)
 
     return for_each(warehouse.spark, panel.dimensions, grow)
 
@@ -71,10 +78,9 @@ def replace_year(warehouse: Warehouse, staged: DataFrame, year: int, options: St
     partition of the fact table is rewritten. The new facts' ids lie above all old ones, from the
     reported ``first_fact_id``. The mart is out of date afterwards and loses its marker.
 
-    ``options`` should be those that the star was built with. A load that was stopped can simply be
-    repeated, but none can build on a transform that was stopped.
+    ``options`` should be those that the star was built with. A load that was stopped can simply be repeated.
     """
-    with running(TRANSFORM, warehouse, after=IDS_AGREE) as report:
+    with running(TRANSFORM, warehouse) as report:
         facts = warehouse.read(FACTS)
         names = SERIES if COUNTRIES in dimensions_named_by(facts) else ["series_name"]
         accepted, rejected = split_incomplete(staged, names)

@@ -14,8 +14,8 @@ log = logging.getLogger(__name__)
 
 INGEST, TRANSFORM, PUBLISH_MART = JOBS = ("ingest", "transform", "mart")
 
-# A marker that is withdrawn while the stored facts may carry the ids of other dimensions than the stored ones.
-IDS_AGREE = "ids_agree"
+# The name under which the star and its mart are released.
+STAR_RELEASE = "star"
 
 Report = dict[str, Any]
 

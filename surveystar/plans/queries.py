@@ -7,17 +7,20 @@ Each takes a session and the folder of the input tables, and works in a new ware
 from __future__ import annotations
 
 from contextlib import suppress
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveystar.functions.labels import TIDY_RULES
 from surveystar.operators.dimensions import next_free_id
+from surveystar.operators.lineage import materialize
 from surveystar.operators.star import ParsedPanel, parse_distinct_labels
 from surveystar.plans.incremental import extend_dimension, replace_year, resolve_against
 from surveystar.plans.ingest import ingest, ingest_by_content
-from surveystar.plans.mart import publish_mart
-from surveystar.plans.run import refresh, run_all
+from surveystar.plans.mart import publish_mart, release_figures
+from surveystar.plans.repair import repair
+from surveystar.plans.run import refresh, roll_back, run_all, with_mart
 from surveystar.plans.transform import StarOptions, adopt_star, dimensions_of, read_star, transform
 from surveystar.schema import INDICATORS, MART, STAGING
 from surveystar.sources.dataset import read_published_star, read_table, table_path
@@ -103,23 +106,42 @@ def exports_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: the mart of a run that stops between dimensions and facts and is resumed."""
-
-    def stop() -> None:
-        raise _PlannedStop
-
     delivery, warehouse = _parquet_panel(spark, data_dir), FileWarehouse.in_scratch(spark)
     with suppress(_PlannedStop):
-        run_all(delivery, warehouse, before_facts=stop)
+        run_all(delivery, warehouse, before_facts=_stop)
     run_all(delivery, warehouse, resume=True)
     return warehouse.read(MART)
 
 
 def refresh_published_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table sizes before and after the staged rows replace a copy of the published star and mart."""
+    return refresh(_published_copy(spark, data_dir), read_table(spark, data_dir, "staged_rows"))
+
+
+def roll_back_star_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A recovery drill: what readers see at first, after a failed load, after a good one, and once that is undone."""
+    warehouse, staged = _published_copy(spark, data_dir), read_table(spark, data_dir, "staged_rows")
+
+    def seen(moment: str) -> DataFrame:
+        return materialize(release_figures(warehouse).select(F.lit(moment).alias("moment"), "*"))
+
+    moments = [seen("initial")]
+    with suppress(_PlannedStop), with_mart(warehouse) as draft:
+        transform(draft, staged, before_facts=_stop)
+    moments.append(seen("failed"))
+    with with_mart(warehouse) as draft:
+        transform(draft, staged)
+    moments.append(seen("released"))
+    roll_back(warehouse)
+    return reduce(DataFrame.union, [*moments, seen("restored")])
+
+
+def repair_published_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart of a copy of the published star, after split members were merged and orphaned facts set aside."""
     warehouse = FileWarehouse.in_scratch(spark)
     adopt_star(warehouse, read_published_star(spark, data_dir))
-    publish_mart(warehouse)
-    return refresh(warehouse, read_table(spark, data_dir, "staged_rows"))
+    repair(warehouse)
+    return warehouse.read(MART)
 
 
 def lookup_published_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,6 +192,17 @@ def database_exports_to_mart(spark: SparkSession, data_dir: str, database: Datab
     return warehouse.read(MART)
 
 
+def _stop() -> None:
+    raise _PlannedStop
+
+
+def _published_copy(spark: SparkSession, data_dir: str) -> FileWarehouse:
+    warehouse = FileWarehouse.in_scratch(spark)
+    with with_mart(warehouse) as draft:
+        adopt_star(draft, read_published_star(spark, data_dir))
+    return warehouse
+
+
 def _csv_exports(spark: SparkSession, data_dir: str) -> Delivery:
     return Delivery.from_lines(read_table(spark, data_dir, "export_lines"), "csv")
 

@@ -130,4 +130,5 @@ STAGING_REJECTS = Table("stg", "panel_rejects")
 REFUSED_FILES = Table("stg", "refused_files")
 FACTS = Table("fact", "indicator_values", partitioned_by="time_id")
 FACT_REJECTS = Table("fact", "rejects")
+ORPHANED_FACTS = Table("fact", "orphans")
 MART = Table(None, "indicator_mart")

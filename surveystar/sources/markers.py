@@ -53,3 +53,27 @@ class Markers:
 
     def _path(self, job: str) -> str:
         return f"{self._folder}/{job}.json"
+
+
+class PendingMarkers(Markers):
+    """The markers as a release in the making sees them. Nobody else learns of its changes before :meth:`flush`."""
+
+    def __init__(self, stored: Markers) -> None:
+        super().__init__(stored._spark, stored._folder)
+        self._reports: dict[str, dict[str, Any] | None] = {}
+
+    def complete(self, job: str, report: Mapping[str, Any]) -> None:
+        self._reports[job] = dict(report)
+
+    def clear(self, *jobs: str) -> None:
+        self._reports.update(dict.fromkeys(jobs))
+
+    def report(self, job: str) -> dict[str, Any] | None:
+        return self._reports[job] if job in self._reports else super().report(job)
+
+    def flush(self) -> None:
+        """Store the changes."""
+        super().clear(*self._reports)
+        for job, report in self._reports.items():
+            if report is not None:
+                super().complete(job, report)

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from copy import copy
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from surveystar.operators.lineage import RowCounter, materialize
 from surveystar.schema import Table, no_rows
-from surveystar.sources.markers import Markers
+from surveystar.sources.markers import Markers, PendingMarkers
 from surveystar.storage import is_file, read_text, scratch_path, scratch_scope, write_text
 
 
@@ -28,6 +31,8 @@ class Warehouse(ABC):
         self.state_folder = state_folder.rstrip("/")
         self.markers = Markers(spark, f"{self.state_folder}/markers")
         self._names = dict(names or {})
+        # In a release in the making, the tables that it has written so far and where they lie.
+        self._drafts: dict[Table, Table] | None = None
 
     @abstractmethod
     def exists(self, table: Table) -> bool:
@@ -37,9 +42,14 @@ class Warehouse(ABC):
     def read(self, table: Table) -> DataFrame:
         """The rows of ``table``."""
 
-    @abstractmethod
     def overwrite(self, table: Table, rows: DataFrame) -> int:
-        """Replace ``table`` by ``rows``, creating it and its namespace if absent. Returns their number."""
+        """Replace ``table`` by ``rows``, creating it and its namespace if absent. Returns their number.
+
+        A failure leaves the table missing, unless this is part of a :meth:`release`.
+        """
+        if self._drafts is not None:
+            self._drafts[table] = self._spare(table)
+        return self._overwrite(table, rows)
 
     @abstractmethod
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -78,20 +88,101 @@ class Warehouse(ABC):
         if self.exists(table):
             self.overwrite(table, no_rows(self.spark, self.schema(table)))
 
+    @contextmanager
+    def release(self, name: str) -> Iterator[Self]:
+        """Replace several tables together or not at all.
+
+        The block gets a draft of the warehouse. What it overwrites there, and the markers that it
+        sets, only it can see until it succeeds. The replaced tables are kept for :meth:`roll_back`.
+        A release within a release is part of the outer one.
+        """
+        if self._drafts is not None:
+            yield self
+            return
+        draft = copy(self.pinned())
+        draft._drafts, draft.markers = {}, PendingMarkers(self.markers)
+        yield draft
+        self.markers.clear(f"release_{name}")
+        replaced = [str(table) for table in draft._drafts if self.exists(table)]
+        self._promote(draft._drafts)
+        self.markers.complete(f"release_{name}", {"replaced": replaced})
+        draft.markers.flush()
+
+    def roll_back(self, name: str, needed: Collection[Table] = ()) -> None:
+        """Bring back the tables that the last release of this ``name`` replaced, if all ``needed`` are among them."""
+        replaced = (self.markers.report(f"release_{name}") or {}).get("replaced", [])
+        if not replaced or not set(map(str, needed)) <= set(replaced):
+            raise LookupError(f"there is no whole earlier release of {name} to go back to")
+        self.markers.clear(f"release_{name}")
+        self._restore([Table(None, "any").renamed(full_name) for full_name in replaced])
+
+    def pinned(self) -> Self:
+        """The warehouse for a reader of several tables. Where it can, it stays at the release that is current now."""
+        return self
+
+    @abstractmethod
+    def _overwrite(self, table: Table, rows: DataFrame) -> int:
+        """Replace what :meth:`_stored_as` names."""
+
+    @abstractmethod
+    def _spare(self, table: Table) -> Table:
+        """Where a release can write ``table`` without touching its current or its previous content."""
+
+    @abstractmethod
+    def _promote(self, drafts: Mapping[Table, Table]) -> None:
+        """Make the drafts current, and what is current previous."""
+
+    @abstractmethod
+    def _restore(self, tables: Sequence[Table]) -> None:
+        """Make what is previous current again."""
+
+    def _named(self, table: Table, suffix: str = "") -> Table:
+        return table.renamed(self._names.get(str(table), str(table)) + suffix)
+
+    def _current(self, table: Table) -> Table:
+        return self._named(table)
+
     def _stored_as(self, table: Table) -> Table:
-        return table.renamed(self._names.get(str(table), str(table)))
+        return (self._drafts or {}).get(table) or self._current(table)
 
     def _conformed(self, table: Table, rows: DataFrame) -> DataFrame:
         """``rows`` in the column order and types of the existing ``table``."""
         return rows.select(*(rows[field.name].cast(field.dataType) for field in self.schema(table)))
 
 
+class RenamingWarehouse(Warehouse):
+    """A warehouse whose readers know the tables by name, so that a release gives its drafts those names."""
+
+    @abstractmethod
+    def _rename(self, dropped: Sequence[Table], renamed: Sequence[tuple[Table, Table]]) -> None:
+        """Drop some stored tables, and then rename others in order."""
+
+    def _spare(self, table: Table) -> Table:
+        return self._named(table, "_draft")
+
+    def _promote(self, drafts: Mapping[Table, Table]) -> None:
+        self._exchange(list(drafts), incoming="_draft", outgoing="_previous")
+
+    def _restore(self, tables: Sequence[Table]) -> None:
+        self._exchange(tables, incoming="_previous", outgoing="_draft")
+
+    def _exchange(self, tables: Sequence[Table], incoming: str, outgoing: str) -> None:
+        leaving = [(self._named(table), self._named(table, outgoing)) for table in tables if self.exists(table)]
+        arriving = [(self._named(table, incoming), self._named(table)) for table in tables]
+        self._rename([target for _, target in leaving if self.exists(target)], leaving + arriving)
+
+
 class FileWarehouse(Warehouse):
-    """Tables as Parquet folders ``root/namespace/name`` on any file system that Spark can reach."""
+    """Tables as Parquet folders ``root/namespace/name`` on any file system that Spark can reach.
+
+    Folders can't be renamed together, so a released table takes turns among ``name_a``, ``name_b``
+    and ``name_c``, and one small pointer file tells which are current. :meth:`path` follows it.
+    """
 
     def __init__(self, spark: SparkSession, root: str, names: Mapping[str, str] | None = None) -> None:
         self.root = root.rstrip("/")
         super().__init__(spark, f"{self.root}/_state", names)
+        self._pinned_pointer: dict[str, Any] | None = None
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> FileWarehouse:
@@ -116,7 +207,7 @@ class FileWarehouse(Warehouse):
         schema = self.schema(table)
         return self.spark.read.schema(schema).parquet(self.path(table)).select(*schema.names)
 
-    def overwrite(self, table: Table, rows: DataFrame) -> int:
+    def _overwrite(self, table: Table, rows: DataFrame) -> int:
         written = RowCounter()
         _writer(table, written.watch(rows), "overwrite").save(self.path(table), partitionOverwriteMode="static")
         write_text(self.spark, self._schema_path(table), rows.schema.json())
@@ -133,15 +224,50 @@ class FileWarehouse(Warehouse):
         nothing = no_rows(self.spark, self.schema(table)).drop(table.partitioned_by)
         nothing.write.mode("overwrite").parquet(f"{self.path(table)}/{table.partitioned_by}={value:d}")
 
+    def pinned(self) -> Self:
+        pinned = copy(self)
+        pinned._pinned_pointer = self._pointer()
+        return pinned
+
+    def _current(self, table: Table) -> Table:
+        return self._named(table, self._pointer()["current"].get(str(self._named(table)), ""))
+
+    def _spare(self, table: Table) -> Table:
+        pointer = self._pointer()
+        taken = {pointer[role].get(str(self._named(table))) for role in ("current", "previous")}
+        return self._named(table, min({"_a", "_b", "_c"} - taken))
+
+    def _promote(self, drafts: Mapping[Table, Table]) -> None:
+        self._point_to({str(self._named(table)): draft.name[-2:] for table, draft in drafts.items()})
+
+    def _restore(self, tables: Sequence[Table]) -> None:
+        previous = self._pointer()["previous"]
+        self._point_to({name: previous[name] for name in map(str, map(self._named, tables))})
+
+    def _pointer(self) -> dict[str, Any]:
+        """The later of two files that are written in turns, so that a write that is cut off changes nothing."""
+        if self._pinned_pointer:
+            return self._pinned_pointer
+        whole = filter(None, map(self.markers.report, ("pointer_0", "pointer_1")))
+        return max(whole, key=lambda pointer: pointer["number"], default={"number": 0, "current": {}, "previous": {}})
+
+    def _point_to(self, suffixes: Mapping[str, str]) -> None:
+        pointer = self._pointer()
+        pointer["previous"] |= {name: pointer["current"].get(name, "") for name in suffixes}
+        pointer["current"] |= suffixes
+        pointer["number"] += 1
+        self.markers.complete(f"pointer_{pointer['number'] % 2}", pointer)
+
     def _schema_path(self, table: Table) -> str:
         # Folders alone lose the type and place of a partition column, and an empty table's columns.
         return f"{self.path(table)}/_schema.json"
 
 
-class CatalogWarehouse(Warehouse):
+class CatalogWarehouse(RenamingWarehouse):
     """Tables in the session's catalog, where SQL users and dashboards find them by name.
 
-    ``prefix`` goes before every namespace, so that several warehouses can share a catalog.
+    ``prefix`` goes before every namespace, so that several warehouses can share a catalog. The
+    catalog has no transactions, so the renames that end a release follow one another.
     """
 
     def __init__(
@@ -156,7 +282,7 @@ class CatalogWarehouse(Warehouse):
     def read(self, table: Table) -> DataFrame:
         return self.spark.table(str(self._qualified(table)))
 
-    def overwrite(self, table: Table, rows: DataFrame) -> int:
+    def _overwrite(self, table: Table, rows: DataFrame) -> int:
         qualified, written = self._qualified(table), RowCounter()
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {qualified.namespace}")
         _writer(table, written.watch(rows), "overwrite").saveAsTable(str(qualified), partitionOverwriteMode="dynamic")
@@ -177,8 +303,19 @@ class CatalogWarehouse(Warehouse):
     def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
         self._conformed(table, rows).write.insertInto(str(self._qualified(table)), overwrite)
 
+    def _rename(self, dropped: Sequence[Table], renamed: Sequence[tuple[Table, Table]]) -> None:
+        for stored in dropped:
+            self.spark.sql(f"DROP TABLE {self._prefixed(stored)}")
+        for old, new in renamed:
+            self.spark.sql(f"ALTER TABLE {self._prefixed(old)} RENAME TO {self._prefixed(new)}")
+            # Not every catalog notes that the partitions have moved with their table.
+            if any(column.isPartition for column in self.spark.catalog.listColumns(str(self._prefixed(new)))):
+                self.spark.sql(f"REPAIR TABLE {self._prefixed(new)} SYNC PARTITIONS")
+
     def _qualified(self, table: Table) -> Table:
-        stored = self._stored_as(table)
+        return self._prefixed(self._stored_as(table))
+
+    def _prefixed(self, stored: Table) -> Table:
         return Table(f"{self._prefix}{stored.namespace or 'default'}", stored.name)
 
 

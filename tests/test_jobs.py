@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark import TaskContext
@@ -12,8 +13,9 @@ from surveystar.functions.labels import DEFAULT_RULES, ExtractRule
 from surveystar.plans.ingest import ingest, ingest_by_content
 from surveystar.plans.lifecycle import INGEST, JOBS, PUBLISH_MART, TRANSFORM
 from surveystar.plans.mart import publish_mart
-from surveystar.plans.run import run_all
-from surveystar.plans.transform import StarOptions, read_star, transform
+from surveystar.plans.repair import repair
+from surveystar.plans.run import roll_back, run_all, with_mart
+from surveystar.plans.transform import StarOptions, adopt_star, read_star, transform
 from surveystar.quality.exports import ACCEPTED_LINES, QUARANTINED_LINES, quarantine
 from surveystar.schema import (
     COUNTRIES,
@@ -26,6 +28,7 @@ from surveystar.schema import (
     STAGING_REJECTS,
     TIME,
 )
+from surveystar.sources.dataset import read_published_star
 from surveystar.sources.delivery import Delivery
 from surveystar.sources.markers import IncompleteJobError
 from tests.awkward_tables import FOOTER, HEADER
@@ -108,7 +111,7 @@ def test_a_stopped_run_resumes_without_redoing_finished_jobs(delivery, warehouse
     with pytest.raises(InterruptedError):
         run_all(delivery, warehouse, before_facts=interrupt)
     assert completed(warehouse) == [INGEST]
-    assert warehouse.exists(INDICATORS.table) and not warehouse.exists(FACTS)
+    assert not warehouse.exists(INDICATORS.table) and not warehouse.exists(FACTS)
     with pytest.raises(IncompleteJobError):
         publish_mart(warehouse)
 
@@ -145,6 +148,48 @@ def test_a_rule_that_leaves_a_required_name_null_is_refused(spark, warehouse):
     assert completed(warehouse) == [] and not warehouse.exists(FACTS)
 
 
+def test_a_star_is_released_whole_or_not_at_all_and_can_be_rolled_back(spark, delivery, open_warehouse):
+    def published():
+        reader = open_warehouse()
+        return [sorted(rows_of(reader.read(table)), key=repr) for table in (INDICATORS.table, TIME.table, FACTS, MART)]
+
+    warehouse = open_warehouse()
+    run_all(delivery, warehouse)
+    first, staged = published(), frame(spark, "series_name string, y2030 double", [("Lends: never (%)", 1.0)])
+
+    refusing = StarOptions([*DEFAULT_RULES, ExtractRule("indicator_name", r"\[(.*)\]", only_with="[")])
+    with pytest.raises(JOB_FAILURES, match="null in required column"):
+        transform(warehouse, staged, refusing)
+    with pytest.raises(InterruptedError), with_mart(warehouse) as draft:
+        transform(draft, staged)
+        interrupt()
+    assert published() == first and completed(warehouse) == [INGEST]
+
+    with with_mart(warehouse) as draft:
+        transform(draft, staged)
+    assert [len(rows) for rows in published()] == [1, 1, 1, 1] and completed(warehouse) == list(JOBS)
+    roll_back(warehouse)
+    assert published() == first
+    with pytest.raises(LookupError):
+        roll_back(warehouse)
+
+
+def test_a_repair_keeps_every_fact_and_a_second_one_changes_nothing(spark, awkward_dir, warehouse):
+    star = read_published_star(spark, awkward_dir)
+    adopt_star(warehouse, star)
+    report, mart = repair(warehouse), warehouse.read(MART).toArrow()
+    assert report["orphans"] > 0 and report["facts"] + report["orphans"] == star.facts.count()
+    assert warehouse.count(INDICATORS.table) == len(mart["indicator_id"].unique())
+    assert repair(warehouse) == report
+    assert_same_rows(warehouse.read(MART), mart)
+
+
+def test_staging_can_be_written_in_label_order(delivery, warehouse):
+    assert ingest(delivery, warehouse, sort=True)["rows_loaded"] == 11
+    labels = pq.read_table(warehouse.path(STAGING))["series_name"].fill_null("").to_pylist()
+    assert len(labels) == 4 and labels == sorted(labels)
+
+
 def test_rerun_tasks_change_neither_tables_nor_reports(delivery, warehouse):
     def fail_once(batches):
         yield from batches

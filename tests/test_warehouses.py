@@ -92,8 +92,9 @@ def test_a_database_holds_staging_under_its_headings_and_without_nan(spark, tmp_
     [
         ("id bigint, value double", [((n - 200) * 2**33, 1e12) for n in range(400)] + [(None, None)]),
         ("name string, value double", [("x" * (n % 9), -n / 7) for n in range(400)] + [(None, None)]),
+        ("name string, value double", [("same", 1.0)] * 400),
     ],
-    ids=["sparse ids", "no ids"],
+    ids=["sparse ids", "no ids", "identical rows"],
 )
 def test_connections_share_a_table_evenly_and_without_overlap(spark, tmp_path, columns, rows):
     database = replace(Database.embedded(spark), max_connections=4, rows_per_connection=10)
@@ -105,6 +106,22 @@ def test_connections_share_a_table_evenly_and_without_overlap(spark, tmp_path, c
     assert len(shares) == 4 and max(shares) < 150
 
 
+def test_a_database_load_is_repeated_if_its_count_is_off_and_fails_if_it_stays_so(spark, tmp_path, monkeypatch):
+    warehouse, rows = JdbcWarehouse(spark, Database.embedded(spark), str(tmp_path)), [("a", 1.0, 1)]
+    counts = iter([2, 1, 2, 2, 2])
+    monkeypatch.setattr(warehouse, "count", lambda _: next(counts))
+    assert warehouse.overwrite(READINGS, frame(spark, COLUMNS, rows)) == 1
+    assert_same_rows(stored(warehouse), rows)
+    with pytest.raises(RuntimeError, match="could not store exactly"):
+        warehouse.overwrite(READINGS, frame(spark, COLUMNS, rows))
+
+
+def test_a_write_that_the_database_refuses_is_an_error(spark, tmp_path):
+    too_narrow = replace(Database.embedded(spark), options={"createTableColumnTypes": "name VARCHAR(2)"})
+    with pytest.raises((PySparkException, Py4JJavaError), match="truncation"):
+        JdbcWarehouse(spark, too_narrow, str(tmp_path)).overwrite(READINGS, frame(spark, COLUMNS, [("long", 1.0, 1)]))
+
+
 def test_a_database_shows_no_secrets():
     # The address and the credentials are made up.
     database = Database.postgres("db.example.org", 5432, "figures", "loader", "made-up-secret")
