@@ -5,36 +5,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surveystar.operators.lineage import materialize
+from surveystar.operators.lineage import materialize_with_totals
 from surveystar.operators.lookup import lookup
 from surveystar.revisions.feed import REVISION_ORDER, is_delete, latest_per_series
 from surveystar.schema import SERIES, Table, year_columns
-from surveystar.sources.partitions import BucketedTable, Rewrite, clustered, rewrite_once
 from surveystar.sources.warehouse import Warehouse
 from surveystar.storage import scratch_scope
 
-REVISED_PANEL = Table("stg", "revised_panel", partitioned_by="bucket")
+REVISED_PANEL = Table("stg", "revised_panel")
+
+# The changes are folded into the base once they reach this share of it, or at the least this many rows.
+FOLDED_SHARE, MIN_FOLDED_ROWS = 0.25, 100_000
+# Before that, their small files are merged after so many appends.
+MAX_APPENDS = 100
 
 
 class RevisedPanel:
     """A panel table in which the latest revision of each series has replaced that series' rows.
 
     Revised rows remember their revision and deleted series leave a hidden tombstone. So revisions
-    can be applied in any order and any number of times, with the same outcome. The table is
-    bucketed by series, and only the buckets that the revisions touch are read and rewritten.
+    can be applied in any order and any number of times, with the same outcome.
+
+    A batch only appends its own rows to a table of ``changes``, which :meth:`read` lays over the
+    ``base``. The base is rewritten once the changes amount to a fixed share of it, so on average a
+    revision costs the same however large the panel is.
     """
 
     def __init__(self, warehouse: Warehouse, table: Table = REVISED_PANEL) -> None:
         self._warehouse = warehouse
-        self._table = table
-        self._buckets = BucketedTable(warehouse, table, SERIES)
+        self.base = table
+        self.changes = table.renamed(f"{table}_changes")
 
     def exists(self) -> bool:
         """Whether :meth:`create` has completed."""
-        return self._buckets.exists()
+        return self._warehouse.exists(self.changes)
 
-    def create(self, panel: DataFrame, buckets: int | None = None) -> None:
-        """Store ``panel`` as the unrevised table, by default in a bucket per core of the cluster."""
+    def create(self, panel: DataFrame) -> None:
+        """Store ``panel`` as the unrevised table."""
         unrevised = panel.select(
             *SERIES,
             *year_columns(panel),
@@ -42,34 +49,48 @@ class RevisedPanel:
             F.lit(None).cast("long").alias("revision_id"),
             F.lit(False).alias("is_deleted"),
         )
-        self._buckets.create(unrevised, buckets)
+        self._replace_base(unrevised)
 
-    def apply(self, revisions: DataFrame, change_id: int | None = None) -> None:
+    def apply(self, revisions: DataFrame) -> None:
         """Merge ``revisions`` in as updates, inserts and deletes. Those that lack a name are ignored.
 
-        With a ``change_id`` the rewrite is journaled, so that repeating the call under the same id
-        repairs even a stop in the middle of the file system's commit.
+        A call that was stopped at any point can simply be repeated.
         """
+        named = revisions.dropna(subset=SERIES).select(
+            *SERIES, *year_columns(revisions), *REVISION_ORDER, is_delete().alias("is_deleted")
+        )
         with scratch_scope(self._warehouse.spark):
-            if change_id is None:
-                _, rows = self._merge(revisions)
-                self._warehouse.replace_partitions(self._table, clustered(self._table, rows))
-            else:
-                rewrite_once(self._warehouse, self._table, change_id, lambda: self._merge(revisions))
+            latest, added = materialize_with_totals(latest_per_series(named), changes=F.count("*"))
+            self._warehouse.append(self.changes, latest)
+            self._compact_if_due(added["changes"])
 
     def read(self) -> DataFrame:
         """The current rows, with a null ``revision_id`` and ``revised_at`` if they were never revised."""
-        rows = self._warehouse.read(self._table)
-        return rows.where(~F.col("is_deleted")).drop("is_deleted", self._table.partitioned_by)
+        return self._resolved().where(~F.col("is_deleted")).drop("is_deleted")
 
-    def _merge(self, revisions: DataFrame) -> Rewrite:
-        """The buckets that ``revisions`` touch, and their rows afterwards."""
-        named = revisions.dropna(subset=SERIES).select(
-            *SERIES, *year_columns(revisions), *REVISION_ORDER, is_delete().alias("is_deleted")
-        )
-        changes = materialize(self._buckets.with_bucket(latest_per_series(named)))
+    def _resolved(self) -> DataFrame:
+        """Base and changes as one table. While the changes are few, the base isn't shuffled."""
+        warehouse = self._warehouse.pinned()
+        base, changes = warehouse.snapshot(self.base), warehouse.snapshot(self.changes)
+        changed = changes.select(*SERIES)
+        contested = lookup(base.dropna(subset="revision_id"), changed, SERIES, "left_semi")
+        return lookup(base, changed, SERIES, "left_anti").unionByName(latest_per_series(contested.unionByName(changes)))
+
+    def _compact_if_due(self, added: int) -> None:
+        # The sizes only decide when to compact, so it does no harm if a stop loses or repeats a count.
+        sizes = self._warehouse.markers.report(str(self.base)) or {"base": 0, "changes": 0, "appends": 0}
+        sizes |= {"changes": sizes["changes"] + added, "appends": sizes["appends"] + 1}
+        if sizes["changes"] >= max(FOLDED_SHARE * sizes["base"], MIN_FOLDED_ROWS):
+            self._replace_base(self._resolved())
+            return
+        if sizes["appends"] >= MAX_APPENDS:
+            merged = latest_per_series(self._warehouse.read(self.changes))
+            with self._warehouse.release(self.base.name) as draft:
+                sizes |= {"changes": draft.overwrite(self.changes, merged), "appends": 0}
+        self._warehouse.markers.complete(str(self.base), sizes)
 
-        touched, stored = self._buckets.read_buckets_of(changes)
-        unrevised = lookup(stored.where(F.isnull("revision_id")), changes.select(*SERIES), SERIES, "left_anti")
-        revised = latest_per_series(stored.dropna(subset="revision_id").unionByName(changes))
-        return touched, unrevised.unionByName(revised)
+    def _replace_base(self, rows: DataFrame) -> None:
+        with self._warehouse.release(self.base.name) as draft:
+            size = draft.overwrite(self.base, rows)
+            draft.overwrite(self.changes, rows.limit(0))
+            draft.markers.complete(str(self.base), {"base": size, "changes": 0, "appends": 0})

@@ -12,12 +12,17 @@ from pyspark.sql.types import StructType
 
 from surveystar.operators.lineage import materialize
 from surveystar.schema import Table, no_rows
+from surveystar.sources.partitions import Rewrite, partitions_of, rewrite_once
 from surveystar.sources.warehouse import Warehouse
 from surveystar.storage import is_file, scratch_scope
 
-BATCH_ID = "batch_id"
+# The partition column of the tables that batches are appended to.
+SLOT = "slot"
+# So many batches are merged into one partition, so many of those into one again, and so on.
+MERGED_AT_ONCE = 16
 
 BatchHandler = Callable[[DataFrame, int], None]
+Merge = Callable[[DataFrame], DataFrame]
 
 
 def read_parquet_stream(
@@ -33,7 +38,7 @@ def read_parquet_stream(
 
 def start_appending(stream: DataFrame, warehouse: Warehouse, table: Table, every: str | None) -> StreamingQuery:
     """Start appending ``stream`` to ``table``. See :func:`start_processing` for ``every``."""
-    warehouse.create_if_absent(table, _with_batch_id(no_rows_like(stream), 0))
+    warehouse.create_if_absent(table, in_slot(no_rows_like(stream), 0))
     return _start(stream, warehouse, table, every, lambda rows, number: append_batch(warehouse, table, rows, number))
 
 
@@ -65,14 +70,35 @@ def no_rows_like(stream: DataFrame) -> DataFrame:
     return no_rows(stream.sparkSession, stream.schema)
 
 
-def append_batch(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: int) -> None:
-    """Store a batch's rows as a partition of their own, which a repeat of the batch replaces."""
-    store = warehouse.replace_partitions if warehouse.exists(table) else warehouse.overwrite
-    store(table, _with_batch_id(rows, batch_id))
+def append_batch(
+    warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: int, merge: Merge = lambda rows: rows
+) -> None:
+    """Store a batch's rows in a partition of their own, which a repeat of the batch replaces.
 
-
-def _with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
-    return rows.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
+    Partitions are used like the digits of a counter. When those of one level are full, their rows
+    pass through ``merge`` into one of the next. So partitions, and the times that a row is
+    rewritten, grow with the logarithm of the number of batches.
+    """
+    rows = in_slot(rows, batch_id % MERGED_AT_ONCE)
+    if not warehouse.exists(table):
+        warehouse.overwrite(table, rows)
+        return
+    if batch_id and batch_id % MERGED_AT_ONCE == 0:
+        rewrite_once(warehouse, table, batch_id, lambda: _carried_over(warehouse, table, batch_id, merge))
+    warehouse.replace_partitions(table, rows)
+
+
+def in_slot(rows: DataFrame, slot: int) -> DataFrame:
+    """``rows`` with the partition column of a table that batches are appended to."""
+    return rows.withColumn(SLOT, F.lit(slot).cast("long"))
+
+
+def _carried_over(warehouse: Warehouse, table: Table, batch_id: int, merge: Merge) -> Rewrite:
+    level, count = 0, batch_id
+    while count % MERGED_AT_ONCE == 0:
+        level, count = level + 1, count // MERGED_AT_ONCE
+    full = warehouse.read(table).where(F.col(SLOT) < level * MERGED_AT_ONCE)
+    return partitions_of(table, full), in_slot(merge(full.drop(SLOT)), level * MERGED_AT_ONCE + count % MERGED_AT_ONCE)
 
 
 def _start(

@@ -1,31 +1,39 @@
 """Watching the feed of revisions: daily counts, sittings and alerts.
 
 No revision is dropped for being late, so the totals can't be closed by a watermark. They live in
-tables partitioned by month instead of in stream state, and a batch rewrites the months it touches.
+tables instead of in stream state, and what a batch shuffles and writes is in proportion to its size.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from surveystar.functions.labels import is_percentage_label
 from surveystar.functions.values import is_finite
+from surveystar.operators.lineage import materialize
 from surveystar.operators.lookup import lookup
 from surveystar.operators.register import with_region
 from surveystar.operators.reshape import largest_values
 from surveystar.revisions.feed import is_delete, month_of
 from surveystar.schema import SERIES, Table, year_column, year_columns, years_of
-from surveystar.sources.partitions import BucketedTable, Rewrite, partitions_of, read_partitions, rewrite_once
+from surveystar.sources.partitions import Rewrite, partitions_of, read_partitions, rewrite_once
 from surveystar.sources.warehouse import Warehouse
-from surveystar.streaming.batches import BATCH_ID, append_batch, no_rows_like
+from surveystar.streaming.batches import SLOT, append_batch, in_slot, no_rows_like
 from surveystar.streaming.resends import start_without_resends
 
 DAILY_COUNTS = Table("monitor", "daily_revision_counts", partitioned_by="month")
-SITTINGS = Table("monitor", "revision_sittings", partitioned_by="month")
-JUMP_ALERTS = Table("monitor", "jump_alerts", partitioned_by=BATCH_ID)
-PUBLISHED_VALUES = Table("monitor", "published_values", partitioned_by="bucket")
+SITTINGS = Table("monitor", "revision_sittings", partitioned_by=SLOT)
+JUMP_ALERTS = Table("monitor", "jump_alerts", partitioned_by=SLOT)
+PUBLISHED_VALUES = Table("monitor", "published_values")
+
+GAP_MINUTES = 30
+
+# The keys of a batch of up to so many series are handed to the scan of the published values.
+_MAX_PUSHED_KEYS = 200
 
 # Who revised, how and when, without the labels and values that would only burden the shuffles.
 _EVENT_COLUMNS = ("revision_id", "country_name", "change_kind", "revised_at", "published_at")
@@ -57,12 +65,12 @@ def count_daily(
 
 
 def track_sittings(
-    revisions: DataFrame, warehouse: Warehouse, every: str | None = None, gap_minutes: int = 30
+    revisions: DataFrame, warehouse: Warehouse, every: str | None = None, gap_minutes: int = GAP_MINUTES
 ) -> StreamingQuery:
     """Keep :data:`SITTINGS`: each country's runs of revisions with no longer pause than ``gap_minutes``.
 
-    A late revision may extend a stored sitting or join two. Sittings are filed under the month in
-    which they end, so those that ended before a batch's earliest revision aren't read.
+    A batch appends only its own sittings. A late revision may extend an earlier one or join two,
+    which :func:`read_sittings` resolves, and so does the table whenever it merges batches.
 
     Spark's session window would send all revisions of a country to one task. So a batch is first
     reduced to one row per country and time slot, which is bounded by the calendar however busy
@@ -82,30 +90,37 @@ def track_sittings(
             .drop("window")
         )
 
-    def merged(batch: DataFrame) -> Rewrite:
-        (first_month,) = batch.agg(month_of(F.min("revised_at") - gap)).first()
-        in_reach = warehouse.read(SITTINGS).where(F.col("month") >= first_month)
-        return partitions_of(SITTINGS, in_reach), _join_spans(in_reach.drop("month").unionByName(slots(batch)), gap)
-
     def update(batch: DataFrame, batch_id: int) -> None:
-        rewrite_once(warehouse, SITTINGS, batch_id, lambda: merged(batch))
+        append_batch(warehouse, SITTINGS, _join_spans(slots(batch), gap), batch_id, partial(_join_spans, gap=gap))
 
     events = revisions.dropna(subset="country_name").select(*_EVENT_COLUMNS)
-    warehouse.create_if_absent(SITTINGS, _join_spans(slots(no_rows_like(events)), gap))
+    warehouse.create_if_absent(SITTINGS, in_slot(_join_spans(slots(no_rows_like(events)), gap), 0))
     return start_without_resends(events, warehouse, SITTINGS, every, update)
 
 
+def read_sittings(warehouse: Warehouse, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """The current sittings, for the gap that they are tracked with. A filter on the country reaches the scan."""
+    return _join_spans(warehouse.read(SITTINGS).drop(SLOT), F.make_dt_interval(mins=F.lit(gap_minutes)))
+
+
 def alert_on_jumps(
     revisions: DataFrame, panel: DataFrame, warehouse: Warehouse, every: str | None = None, points: float = 10.0
 ) -> StreamingQuery:
     """Append to :data:`JUMP_ALERTS` when an upsert moves a percentage of ``panel`` by over ``points``.
 
-    The panel is read once, at the very first start, into :data:`PUBLISHED_VALUES`. A batch then
-    reads only the buckets of the series that it revises.
+    The panel is read once, at the very first start, into :data:`PUBLISHED_VALUES`, sorted by a hash
+    of the series. A batch then reads only where its own series lie, and shuffles no others.
     """
-    published = BucketedTable(warehouse, PUBLISHED_VALUES, SERIES)
-    if not published.exists():
-        published.create(largest_values(panel.where(is_percentage_label())))
+    key = F.xxhash64(*SERIES).alias("series_key")
+    if not warehouse.markers.is_complete(str(PUBLISHED_VALUES)):
+        values = largest_values(panel.where(is_percentage_label())).select("*", key).orderBy("series_key")
+        warehouse.markers.complete(str(PUBLISHED_VALUES), {"rows": warehouse.overwrite(PUBLISHED_VALUES, values)})
+
+    def published_for(batch: DataFrame) -> DataFrame:
+        stored, keys = warehouse.read(PUBLISHED_VALUES), batch.select(key).distinct()
+        if len(listed := keys.take(_MAX_PUSHED_KEYS + 1)) <= _MAX_PUSHED_KEYS:
+            return materialize(stored.where(F.col("series_key").isin([own for (own,) in listed])))
+        return materialize(lookup(stored, keys, ["series_key"], "left_semi"))
 
     def compared(year: int) -> Column:
         before, after = F.col(f"published_{year_column(year)}"), F.col(year_column(year))
@@ -117,7 +132,7 @@ def alert_on_jumps(
         )
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        _, stored = published.read_buckets_of(batch)
+        stored = published_for(batch)
         before = stored.select(*SERIES, *(F.col(name).alias(f"published_{name}") for name in year_columns(batch)))
         jumps = (
             lookup(batch, before, SERIES, "inner")
@@ -148,6 +163,5 @@ def _join_spans(spans: DataFrame, gap: Column) -> DataFrame:
             F.max("ended_at").alias("ended_at"),
             *(F.sum(name).alias(name) for name in _revision_counts()),
         )
-        .withColumn("month", month_of("ended_at"))
         .drop("sitting")
     )

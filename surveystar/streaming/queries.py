@@ -14,14 +14,14 @@ from surveystar.schema import SERIES, year_columns
 from surveystar.sources.dataset import SCHEMAS, read_table, table_path
 from surveystar.sources.warehouse import FileWarehouse
 from surveystar.streaming import monitoring, staging, star
-from surveystar.streaming.batches import BATCH_ID, read_parquet_stream
+from surveystar.streaming.batches import SLOT, read_parquet_stream
 
 
 def stream_exports_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV and JSON export lines that hold data, each staged exactly once."""
     warehouse = FileWarehouse.in_scratch(spark)
     staging.stage_lines(_stream(spark, data_dir, "export_lines"), warehouse).awaitTermination()
-    return warehouse.read(staging.STAGED_LINES).drop(BATCH_ID)
+    return warehouse.read(staging.STAGED_LINES).drop(SLOT)
 
 
 def stream_latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that the feed's upserts add to an empty star, with their dimensions' attributes."""
     warehouse = FileWarehouse.in_scratch(spark)
     star.load_star(_stream(spark, data_dir, "panel_revisions"), warehouse).awaitTermination()
-    return read_star(warehouse, star.REVISION_FACTS).flatten().drop(BATCH_ID, "year")
+    return read_star(warehouse, star.REVISION_FACTS).flatten().drop(SLOT, "year")
 
 
 def stream_daily_revision_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def stream_revision_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's sittings: runs of revisions with no pause of more than half an hour."""
     warehouse = FileWarehouse.in_scratch(spark)
     monitoring.track_sittings(_stream(spark, data_dir, "panel_revisions"), warehouse).awaitTermination()
-    return warehouse.read(monitoring.SITTINGS).drop("month")
+    return monitoring.read_sittings(warehouse)
 
 
 def stream_revision_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def stream_revision_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame
     warehouse = FileWarehouse.in_scratch(spark)
     revisions, panel = _stream(spark, data_dir, "panel_revisions"), read_table(spark, data_dir, "panel_rows")
     monitoring.alert_on_jumps(revisions, panel, warehouse).awaitTermination()
-    return warehouse.read(monitoring.JUMP_ALERTS).drop(BATCH_ID)
+    return warehouse.read(monitoring.JUMP_ALERTS).drop(SLOT)
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -18,7 +18,9 @@ from surveystar.revisions.feed import month_of
 from surveystar.schema import Table
 from surveystar.sources.partitions import clustered, partitions_of, read_partitions, rewrite_once
 from surveystar.sources.warehouse import Warehouse
-from surveystar.streaming.batches import BATCH_ID, BatchHandler, start_processing
+from surveystar.streaming.batches import BatchHandler, start_processing
+
+BATCH_ID = "batch_id"
 
 # Every batch adds small files of ids. After this many batches, those of the months in use are merged.
 COMPACT_EVERY = 100

@@ -12,9 +12,9 @@ from surveystar.revisions.merge import REVISED_PANEL, RevisedPanel
 from surveystar.schema import DEFAULT_YEARS, Table
 from surveystar.sources.lines import parse_lines
 from surveystar.sources.warehouse import Warehouse
-from surveystar.streaming.batches import BATCH_ID, no_rows_like, start_appending, start_processing
+from surveystar.streaming.batches import SLOT, no_rows_like, start_appending, start_processing
 
-STAGED_LINES = Table("stg", "staged_lines", partitioned_by=BATCH_ID)
+STAGED_LINES = Table("stg", "staged_lines", partitioned_by=SLOT)
 
 
 def stage_lines(
@@ -37,4 +37,4 @@ def track_latest_values(revisions: DataFrame, warehouse: Warehouse, every: str |
     panel = RevisedPanel(warehouse)
     if not panel.exists():
         panel.create(no_rows_like(revisions))
-    return start_processing(revisions, warehouse, REVISED_PANEL, every, panel.apply)
+    return start_processing(revisions, warehouse, REVISED_PANEL, every, lambda batch, _: panel.apply(batch))

@@ -16,11 +16,11 @@ from surveystar.plans.transform import require_ids
 from surveystar.revisions.feed import is_delete
 from surveystar.schema import LABEL_DIMENSIONS, TIME, Table
 from surveystar.sources.warehouse import Warehouse
-from surveystar.streaming.batches import BATCH_ID, append_batch
+from surveystar.streaming.batches import SLOT, append_batch
 from surveystar.streaming.resends import start_without_resends
 
-REVISION_FACTS = Table("fact", "revision_values", partitioned_by=BATCH_ID)
-REVISION_REJECTS = Table("fact", "revision_rejects", partitioned_by=BATCH_ID)
+REVISION_FACTS = Table("fact", "revision_values", partitioned_by=SLOT)
+REVISION_REJECTS = Table("fact", "revision_rejects", partitioned_by=SLOT)
 
 
 def load_star(
@@ -29,7 +29,7 @@ def load_star(
     """Append a fact per upsert and year to :data:`REVISION_FACTS`, growing the dimensions first.
 
     The first batch creates the tables. Members are only ever added, so an id keeps its meaning,
-    and a repeated batch finds the members that its first attempt stored. Upserts without a label go
+    and a repeated batch finds the members that its first attempt stored. Revisions without a label go
     to :data:`REVISION_REJECTS`. The transform job replaces dimensions, so don't run it in the same
     warehouse.
     """
@@ -39,10 +39,11 @@ def load_star(
         accepted, rejected = split_incomplete(batch, ["series_name"])
         panel, _ = together(
             warehouse.spark,
-            lambda: ParsedPanel.of(accepted.drop("country_name"), rules),
+            lambda: ParsedPanel.of(accepted.where(~is_delete()).drop("country_name"), rules),
             lambda: append_batch(warehouse, REVISION_REJECTS, rejected, batch_id),
         )
         facts = panel.resolve(grow_dimensions(warehouse, panel)).select("revision_id", *ids, *MEASURES)
         append_batch(warehouse, REVISION_FACTS, require_ids(facts), batch_id)
 
-    return start_without_resends(revisions.where(~is_delete()), warehouse, REVISION_FACTS, every, load)
+    relevant = revisions.where(~is_delete() | revisions["series_name"].isNull())
+    return start_without_resends(relevant, warehouse, REVISION_FACTS, every, load)

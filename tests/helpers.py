@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import datetime
 from itertools import product
 from pathlib import Path
@@ -12,7 +12,8 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from surveystar.operators.skew import MIN_HOT_ROWS_SETTING
@@ -168,6 +169,42 @@ def executed_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def stages_run(spark):
+    """A list that, after the block, holds the last attempt of each stage that the block ran."""
+    context, stages = spark.sparkContext._jsc.sc(), []
+
+    def last_stage():
+        spark.range(1).collect()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().jobsList(None).head().stageIds().head()
+
+    first = last_stage() + 1
+    yield stages
+    for stage in range(first, last_stage()):
+        # A stage that was planned but never submitted has no record.
+        with suppress(Py4JJavaError):
+            stages.append(context.statusStore().lastStageAttempt(stage))
+
+
+@contextmanager
+def written_plans(monkeypatch):
+    """A list that gets the physical plan of everything that is written during the block."""
+    plans = []
+
+    def recording(write):
+        def record(writer, *arguments, **options):
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+            return write(writer, *arguments, **options)
+
+        return record
+
+    with monkeypatch.context() as patch:
+        for name in ("parquet", "save", "saveAsTable"):
+            patch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+        yield plans
+
+
 @contextmanager
 def scratch_tables(spark):
     """A scratch scope, and a function that counts the tables now in it."""

@@ -8,12 +8,20 @@ from surveystar.functions.labels import TIDY_RULES
 from surveystar.plans.incremental import extend_dimension, replace_year
 from surveystar.plans.lifecycle import PUBLISH_MART
 from surveystar.plans.transform import StarOptions, adopt_star, read_star, transform
+from surveystar.revisions import merge
 from surveystar.revisions.merge import REVISED_PANEL, RevisedPanel
 from surveystar.schema import FACT_REJECTS, FACTS, INDICATORS, TIME
 from surveystar.sources.dataset import read_published_star, read_table
-from surveystar.sources.markers import IncompleteJobError
 from surveystar.statements import statement
-from tests.helpers import assert_facts_match_sql, assert_matches_sql, assert_same_rows, frame, interrupt, rows_of
+from tests.helpers import (
+    assert_facts_match_sql,
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    interrupt,
+    rows_of,
+    stages_run,
+)
 
 
 def test_extending_a_dimension_twice_adds_each_member_once(spark, any_warehouse):
@@ -73,27 +81,37 @@ def test_a_stopped_year_load_can_be_repeated_under_the_stars_own_rules(spark, wa
     assert_same_rows(read_star(warehouse).flatten().select("indicator_name", "value"), [("Saves", 1.0), ("Saves", 2.0)])
 
 
-def test_a_year_is_not_loaded_into_a_half_replaced_star(spark, warehouse):
+def test_a_year_is_loaded_into_the_star_that_a_stopped_transform_left_whole(spark, warehouse):
     staged = frame(spark, "staged_rows", [("Saves (%)", 1.0, 2.0)])
     transform(warehouse, staged)
     with pytest.raises(InterruptedError):
-        transform(warehouse, staged, before_facts=interrupt)
-    with pytest.raises(IncompleteJobError):
-        replace_year(warehouse, staged, 2022)
+        transform(warehouse, frame(spark, "staged_rows", [("Owes (%)", 3.0, 4.0)]), before_facts=interrupt)
+    replace_year(warehouse, staged, 2022)
+    facts = read_star(warehouse).flatten().select("indicator_name", "value")
+    assert_same_rows(facts, [("Saves ", 1.0), ("Saves ", 2.0)])
 
 
-def test_revisions_merge_alike_in_any_order_and_any_number_of_times(spark, awkward_dir, warehouse):
+@pytest.mark.parametrize(
+    "limits", [{}, {"FOLDED_SHARE": 0, "MIN_FOLDED_ROWS": 0}, {"MAX_APPENDS": 2}], ids=["layered", "folded", "merged"]
+)
+def test_revisions_merge_alike_in_any_order_and_any_number_of_times(spark, awkward_dir, warehouse, monkeypatch, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(merge, name, limit)
     panel, feed = RevisedPanel(warehouse), read_table(spark, awkward_dir, "panel_revisions")
-    panel.create(read_table(spark, awkward_dir, "panel_rows"), buckets=3)
+    panel.create(read_table(spark, awkward_dir, "panel_rows"))
     for part in (feed.where("year(revised_at) > 2023"), feed.where("year(revised_at) = 2023"), feed):
         panel.apply(part)
     assert_matches_sql(panel.read().drop("revised_at"), awkward_dir, statement("revisions/merge_revisions_into_panel"))
 
 
-def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, warehouse):
+def test_a_merge_writes_only_its_own_rows(spark, warehouse):
     panel, now = RevisedPanel(warehouse), datetime(2024, 1, 1)
-    panel.create(frame(spark, "panel_rows", [("Land", f"Series {n}", 1.0, 2.0) for n in range(50)]), buckets=4)
+    columns = "'Land' AS country_name", "'Series ' || id AS series_name", "1D AS y2017", "2D AS y2022"
+    panel.create(spark.range(300_000).selectExpr(*columns))
     before = set(warehouse.read(REVISED_PANEL).inputFiles())
-    panel.apply(frame(spark, "panel_revisions", [(1, "Land", "Series 7", None, None, "delete", now, now)]))
-    assert len(before) == 4 and len(before & set(warehouse.read(REVISED_PANEL).inputFiles())) == 3
-    assert panel.read().count() == 49
+    deletes = [(n, "Land", f"Series {599 * n}", None, None, "delete", now, now) for n in range(500)]
+    with stages_run(spark) as stages:
+        panel.apply(frame(spark, "panel_revisions", deletes))
+    assert sum(stage.outputRecords() + stage.shuffleWriteRecords() + stage.inputRecords() for stage in stages) <= 2_000
+    assert set(warehouse.read(REVISED_PANEL).inputFiles()) == before
+    assert panel.read().count() == 299_500

@@ -14,13 +14,22 @@ from surveystar.schema import INDICATORS
 from surveystar.sources.dataset import SCHEMAS, read_table
 from surveystar.sources.warehouse import FileWarehouse
 from surveystar.statements import statement
-from surveystar.streaming import monitoring, resends, staging, star
+from surveystar.streaming import batches, monitoring, resends, staging, star
 from surveystar.streaming.batches import read_parquet_stream
-from tests.helpers import arrow_table, assert_facts_match_sql, assert_same_rows, revision, rows_of, table_rows
+from tests.helpers import (
+    arrow_table,
+    assert_facts_match_sql,
+    assert_same_rows,
+    frame,
+    revision,
+    rows_of,
+    stages_run,
+    table_rows,
+)
 
 
 class StoppingWarehouse(FileWarehouse):
-    """While ``stops`` is set, it fails right after replacing partitions, so before the batch is committed."""
+    """While ``stops`` is set, it fails right after storing a batch, so before the batch is committed."""
 
     stops = False
 
@@ -29,6 +38,11 @@ class StoppingWarehouse(FileWarehouse):
         if self.stops and table != star.REVISION_REJECTS:
             raise InterruptedError("stopped after a write")
 
+    def append(self, table, rows):
+        super().append(table, rows)
+        if self.stops and table == RevisedPanel(self).changes:
+            raise InterruptedError("stopped after a write")
+
 
 class Inbox:
     """A folder in which the files of an input table arrive."""
@@ -72,6 +86,8 @@ class Trial:
     def outcome(self):
         if self._kept == star.REVISION_FACTS:
             return read_star(self._warehouse, self._kept).flatten()
+        if self._kept == monitoring.SITTINGS:
+            return monitoring.read_sittings(self._warehouse)
         return RevisedPanel(self._warehouse).read() if self._kept == REVISED_PANEL else self._warehouse.read(self._kept)
 
 
@@ -81,6 +97,7 @@ def trials(spark, awkward_dir, tmp_path_factory):
     trials = {name: Trial(spark, awkward_dir, tmp_path_factory.mktemp(name), name) for name in JOBS}
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(resends, "COMPACT_EVERY", 2)
+        patch.setattr(batches, "MERGED_AT_ONCE", 2)
         for third, stops in enumerate([False, True, False]):
             for job in [trial.start_with(third, stops) for trial in trials.values()]:
                 with pytest.raises(StreamingQueryException, match="stopped after a write") if stops else nullcontext():
@@ -99,7 +116,7 @@ def test_a_late_revision_joins_two_sittings_across_the_end_of_a_month(spark, tmp
     for batch, sizes in (([first, last], [(1,), (1,)]), ([late], [(3,)]), ([late, first], [(3,)])):
         inbox.deliver(batch)
         monitoring.track_sittings(inbox.stream, warehouse).awaitTermination()
-        assert_same_rows(warehouse.read(monitoring.SITTINGS).select("revision_count"), sizes)
+        assert_same_rows(monitoring.read_sittings(warehouse).select("revision_count"), sizes)
 
 
 def test_a_late_revision_does_not_revive_a_deleted_series(spark, tmp_path, warehouse):
@@ -128,3 +145,34 @@ def test_a_member_keeps_its_id_in_later_batches(spark, tmp_path, any_warehouse):
     assert seen[0] < seen[1] and len(seen[1]) == 2
     assert any_warehouse.count(star.REVISION_FACTS) == 6
     assert rows_of(any_warehouse.read(star.REVISION_REJECTS).select("revision_id")) == [(4,)]
+
+
+def test_a_delete_without_a_label_is_rejected_too(spark, tmp_path, warehouse):
+    inbox = Inbox(spark, tmp_path, "panel_revisions")
+    inbox.deliver([revision(1, "2024-01-01", None, "delete"), revision(2, "2024-01-01", kind="delete")])
+    star.load_star(inbox.stream, warehouse).awaitTermination()
+    assert rows_of(warehouse.read(star.REVISION_REJECTS).select("revision_id")) == [(1,)]
+    assert warehouse.count(star.REVISION_FACTS) == 0
+
+
+def test_many_repeated_batches_end_up_once_in_few_partitions(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(batches, "MERGED_AT_ONCE", 2)
+    for batch_id in (0, 1, 2, 2, 3, 4, 4, 5, 6):
+        batches.append_batch(warehouse, staging.STAGED_LINES, spark.range(batch_id, batch_id + 1), batch_id)
+    assert sorted(rows_of(warehouse.read(staging.STAGED_LINES))) == list(enumerate([5, 5, 5, 5, 3, 3, 0]))
+
+
+@pytest.mark.parametrize("job", [star.load_star, monitoring.track_sittings, monitoring.alert_on_jumps])
+def test_a_small_batch_shuffles_and_writes_few_rows_however_much_is_stored(spark, tmp_path, warehouse, job):
+    def revised(number, series):
+        return (number, f"Land {series}", f"Series {series} (%)", *revision(number, "2024-01-01")[3:])
+
+    panel = frame(spark, "panel_rows", [(f"Land {n}", f"Series {n} (%)", 50.0, 50.0) for n in range(3_000)])
+    inbox, tables = Inbox(spark, tmp_path, "panel_revisions"), [panel] if job == monitoring.alert_on_jumps else []
+    inbox.deliver([revised(n, n) for n in range(3_000)])
+    job(inbox.stream, *tables, warehouse).awaitTermination()
+
+    inbox.deliver([revised(5_000, 7), revised(5_001, 5_001)])
+    with stages_run(spark) as stages:
+        job(inbox.stream, *tables, warehouse).awaitTermination()
+    assert 0 < sum(stage.outputRecords() + stage.shuffleWriteRecords() for stage in stages) < 200
