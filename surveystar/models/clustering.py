@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +11,6 @@ from surveystar.functions.vectors import dot, index_of_smallest, literal, repeat
 from surveystar.models.profiles import Profiles
 from surveystar.operators.numbering import number_rows
 
-log = logging.getLogger(__name__)
-
 
 def cluster_profiles(
     panel: DataFrame, clusters: int = 5, tolerance: float = 0.02, max_passes: int = 100
@@ -44,7 +40,7 @@ def cluster_profiles(
         if not is_complete:
             centres[sizes.argmin()] = outlier
     else:
-        log.warning("k-means still moved %d countries after %d passes", moved, max_passes)
+        raise RuntimeError(f"the clusters did not settle in {max_passes} passes")
 
     distance = F.sqrt(squared_distance("profile", F.get(literal(centres), "cluster_no")))
     return rows.withColumn("cluster_no", assigned).select("country_name", "cluster_no", distance.alias("distance"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -25,18 +26,21 @@ def principal_index(panel: DataFrame) -> DataFrame:
     The component's weights have a positive sum, and the scores have mean 50 and deviation 10.
     """
     profiles = Profiles.of(panel)
-    weights, varies = np.zeros(len(profiles.labels)), profiles.varies
+    weights, offset, varies = np.zeros(len(profiles.labels)), 0.0, profiles.ranges > 0
+    # Products are summed in fixed point, so each label is brought to one scale first, however little it varies.
+    scaled = F.zip_with(profiles.centred(), literal(np.where(varies, profiles.ranges, 1)), lambda own, unit: own / unit)
     if varies.any():
-        (moments,) = moments_by(profiles.rows, F.lit("all"), profiles.centred(), len(weights)).values()
+        (moments,) = moments_by(profiles.rows, F.lit("all"), scaled, len(weights)).values()
         covariance = moments.scatter()[np.ix_(varies, varies)] / profiles.size
         deviations = np.sqrt(covariance.diagonal())
         variances, components = np.linalg.eigh(covariance / np.outer(deviations, deviations))
         first = components[:, -1] if components[:, -1].sum() >= 0 else -components[:, -1]
         weights[varies] = first / deviations / np.sqrt(variances[-1])
+        offset = float(weights @ moments.means())
     return profiles.rows.select(
         "country_name",
         F.size(F.array_compact("observed")).alias("labels_observed"),
-        (50 + 10 * dot(profiles.centred(), literal(weights))).alias("score"),
+        (50 + 10 * (dot(scaled, literal(weights)) - offset)).alias("score"),
     )
 
 
@@ -84,8 +88,12 @@ def predict_income_groups(panel: DataFrame, register: DataFrame) -> DataFrame:
         .select("country_name", "income_group", features.alias("features"))
     )
 
-    cell = F.struct(fold_of_country().alias("fold"), "income_group")
-    cells = moments_by(countries.dropna(subset="income_group"), cell, F.col("features"), width)
+    # If all the few labelled countries fall in one fold, none could learn from another, so they are dealt again.
+    for deal in count():
+        cell = F.struct(fold_of_country(deal).alias("fold"), "income_group")
+        cells = moments_by(countries.dropna(subset="income_group"), cell, F.col("features"), width)
+        if len({fold for fold, _ in cells}) > 1 or sum(part.counts[0, 0] for part in cells.values()) < 2:
+            break
     groups = sorted({group for _, group in cells})
 
     def training(held_out: int, wanted: str) -> Moments:
@@ -94,14 +102,14 @@ def predict_income_groups(panel: DataFrame, register: DataFrame) -> DataFrame:
 
     # The last model holds no fold out. It serves the countries that have no group to hide.
     models = [_discriminants([training(fold, group) for group in groups], width) for fold in range(FOLDS + 1)]
-    model = F.when(F.isnull("income_group"), literal(models[-1])).otherwise(_of_own_fold(models))
+    model = F.when(F.isnull("income_group"), literal(models[-1])).otherwise(_of_own_fold(models, deal))
     costs = F.transform(model, lambda weights: -dot("features", weights))
     best = F.when(F.array_min("costs") < np.inf, F.get(text_array(groups), index_of_smallest(F.col("costs"))))
     return countries.withColumn("costs", costs).select("country_name", "income_group", best.alias("predicted_group"))
 
 
-def _of_own_fold(parameters: Sequence[np.ndarray]) -> Column:
-    return F.get(literal(np.array(parameters)), fold_of_country())
+def _of_own_fold(parameters: Sequence[np.ndarray], deal: int = 0) -> Column:
+    return F.get(literal(np.array(parameters)), fold_of_country(deal))
 
 
 def _regress_each_on_others(moments: Moments) -> np.ndarray:

@@ -16,15 +16,19 @@ from surveystar.operators.lineage import materialize
 
 FOLDS = 10
 
+# Moments are gathered in one place, which a column of free text instead of a few groups would overwhelm.
+MAX_GROUPS = 5_000
 
-def fold_of_country() -> Column:
-    """A country's fold. Its predictions come from a model that was fitted on the other folds."""
-    return F.pmod(F.xxhash64("country_name"), F.lit(FOLDS)).cast("int")
+
+def fold_of_country(deal: int = 0) -> Column:
+    """A country's fold in one ``deal``. Its predictions come from a model that was fitted on the other folds."""
+    lot = F.xxhash64("country_name", F.lit(deal)) if deal else F.xxhash64("country_name")
+    return F.pmod(lot, F.lit(FOLDS)).cast("int")
 
 
 @dataclass(frozen=True)
 class Profiles:
-    """The countries that report a headline series, and per series its mean and whether it varies.
+    """The countries that report a headline series, and per series its mean and the width of its range.
 
     ``rows`` has ``country_name``, the array ``observed`` with a null for each gap, and the array
     ``profile``, in which a gap has its series' mean.
@@ -33,7 +37,7 @@ class Profiles:
     labels: list[str]
     rows: DataFrame
     means: np.ndarray
-    varies: np.ndarray
+    ranges: np.ndarray
     size: int
 
     @classmethod
@@ -52,7 +56,7 @@ class Profiles:
         # Holding the mean within the range makes it exact for a constant series.
         means = means.clip(lowest, highest)
         profile = F.zip_with("observed", literal(means), lambda own, mean: F.coalesce(own, mean))
-        return cls(headlines.labels, rows.withColumn("profile", profile), means, lowest < highest, size)
+        return cls(headlines.labels, rows.withColumn("profile", profile), means, highest - lowest, size)
 
     def centred(self) -> Column:
         """A row's profile less the means."""
@@ -101,6 +105,9 @@ def moments_by(rows: DataFrame, group: Column, vector: Column, width: int) -> di
         .agg(F.count("*"), repeatable_sum(left), repeatable_sum(left * right))
     )
     tables: dict[Any, np.ndarray] = {}
-    for key, i, j, *sums in sorted(cells.collect()):
+    listed = cells.limit(MAX_GROUPS * width**2 + 1).coalesce(1).collect()
+    if len(listed) > MAX_GROUPS * width**2:
+        raise ValueError(f"there are more than {MAX_GROUPS} groups")
+    for key, i, j, *sums in sorted(listed):
         tables.setdefault(key, np.zeros((3, width, width)))[:, i, j] = sums
     return {key: Moments(*table) for key, table in tables.items()}

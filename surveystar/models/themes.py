@@ -2,102 +2,81 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surveystar.functions.labels import without_trailing_qualifiers
 from surveystar.functions.text import text_array
+from surveystar.operators.components import connected_components
 from surveystar.operators.lineage import materialize, materialize_with_totals
 from surveystar.operators.lookup import lookup
-from surveystar.operators.top import fetch_first
+from surveystar.operators.numbering import number_rows
+from surveystar.operators.top import first_rows
 
 _WORDS_PER_NAME = 3
 
-# For each theme wanted, this many of the commonest words are tried as its anchor.
-_ANCHORS_PER_THEME = 10
 
-# Word weights are held as whole millionths, so that their sums come out alike in any order.
-_WEIGHT_UNIT = 1e-6
+def indicator_themes(indicators: DataFrame) -> DataFrame:
+    """Each indicator with its ``theme_no``, from 0 for the largest theme, and a ``theme_name`` of its leading words.
 
-
-def indicator_themes(indicators: DataFrame, themes: int = 24, vocabulary_size: int = 4096) -> DataFrame:
-    """Each indicator with one of up to ``themes`` as ``theme_no``, and its leading words as ``theme_name``.
-
-    A theme is the wording that sets the questions with some anchor word apart from all questions.
-    Common words are tried as anchors, and the most telling are kept. Nothing is drawn at random,
-    so the themes depend on the names alone.
+    Words that mostly stand next to each other form a phrase, and a question's theme is the phrase
+    that says most about it. Every word counts, and there are as many themes as the wording calls
+    for. Nothing is drawn at random, so the themes depend on the names alone.
 
     Questions are taken without their demographic qualifiers, so all variants of one share a theme
-    and it weighs the same however finely it is split. A question without a word of any theme has
-    none.
+    and it weighs the same however finely it is split. Only an indicator that shares no word with
+    any other has no theme.
     """
-    worded = indicators.withColumn("words", _content_words("indicator_name"))
-    questions, totals = materialize_with_totals(worded.select("words").distinct(), count=F.count("*"))
-    frequencies = questions.select(F.explode("words").alias("word")).groupBy("word").count()
-    telling = frequencies.where(F.col("count").between(2, totals["count"] - 1))
-    counts = dict(fetch_first(telling, [F.desc("count"), "word"], vocabulary_size))
-    if not counts:
-        return indicators.withColumns({"theme_no": F.lit(None).cast("int"), "theme_name": F.lit(None).cast("string")})
+    worded = indicators.withColumn("words", _content_words("indicator_name")).withColumn("question", _id("words"))
+    questions, totals = materialize_with_totals(worded.groupBy("question", "words").count(), count=F.count("*"))
+    uses = questions.select("question", "count", F.explode("words").alias("word"))
+    counts = uses.groupBy("word").agg(F.count("*").alias("questions"), F.sum("count").alias("indicators"))
+    vocabulary = _with_phrases(materialize(counts.where(F.col("indicators") > 1).drop("indicators")), questions)
 
-    vocabulary, shares = list(counts), np.array(list(counts.values())) / totals["count"]
-    company = _word_shares_by_anchor(questions, vocabulary, _ANCHORS_PER_THEME * themes)
-    excess = np.maximum(company - shares, 0)[_best_anchors(company, shares, themes)]
-
-    themed = lookup(worded, _closest_themes(questions, vocabulary, excess * -np.log(shares)), ["words"])
-    names = text_array([_name(vocabulary, row) for row in excess])
-    return themed.drop("words").withColumn("theme_name", F.get(names, "theme_no"))
+    chosen = materialize(_best_phrases(lookup(uses, vocabulary, ["word"], "inner"), totals["count"]))
+    sizes = chosen.groupBy("phrase").count().join(_names(vocabulary), "phrase")
+    themes = number_rows(sizes, [F.desc("count"), "theme_name"], "theme_no", start=0)
+    themed = lookup(chosen, themes, ["phrase"]).select("question", F.col("theme_no").cast("int"), "theme_name")
+    return lookup(worded.drop("words"), materialize(themed), ["question"]).drop("question")
 
 
 def _content_words(name: str) -> Column:
-    """The distinct lower-cased words of a question, without English stop words, sorted."""
-    words = F.regexp_extract_all(F.lower(without_trailing_qualifiers(F.trim(name))), F.lit(r"(\p{L}{2,})"))
-    return F.sort_array(F.array_except(words, text_array(StopWordsRemover.loadDefaultStopWords("english"))))
-
-
-def _word_shares_by_anchor(questions: DataFrame, vocabulary: list[str], anchor_count: int) -> np.ndarray:
-    """A row for each of the first words: of the questions that have it, the share that has each word."""
-    anchors = vocabulary[:anchor_count]
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="present")
-    sums = dict(
-        vectors.transform(questions)
-        .select(F.explode(F.array_intersect("words", text_array(anchors))).alias("anchor"), "present")
-        .groupBy("anchor")
-        .agg(Summarizer.sum(F.col("present")))
-        .collect()
-    )
-    counts = np.array([sums[anchor].toArray() for anchor in anchors]).round()
-    return counts / counts.diagonal()[:, None]
-
-
-def _best_anchors(company: np.ndarray, shares: np.ndarray, count: int) -> list[int]:
-    """Greedily pick the anchors whose questions are many, unlike the rest, and in no theme yet."""
-    distinctness = (((company - shares) * np.log(shares)) ** 2).sum(axis=1)
-    uncovered, picked = shares[: len(company)].copy(), []
-    while len(picked) < count and uncovered.any():
-        picked.append(int((uncovered * distinctness).argmax()))
-        uncovered *= 1 - company[:, picked[-1]]
-    return picked
-
-
-def _name(vocabulary: list[str], excess: np.ndarray) -> str:
-    leading = np.argsort(-excess, kind="stable")[:_WORDS_PER_NAME]
-    return " / ".join(vocabulary[index] for index in leading if excess[index] >= excess.max() / 2)
-
-
-def _closest_themes(questions: DataFrame, vocabulary: list[str], weights: np.ndarray) -> DataFrame:
-    """Each question's ``words`` with the ``theme_no`` whose row of ``weights`` points most their way."""
-    units = np.rint(weights / np.linalg.norm(weights, axis=1, keepdims=True) / _WEIGHT_UNIT).astype(np.int64)
-    columns = {f"theme_{number}": row for number, row in enumerate(units)}
-    by_word = pa.table({"word": vocabulary, **columns}).filter(units.any(axis=0))
-    return materialize(
-        questions.withColumn("word", F.explode("words"))
-        # At most one row per word of the vocabulary, whatever the size of the catalogue.
-        .join(F.broadcast(questions.sparkSession.createDataFrame(by_word)), "word")
-        .groupBy("words")
-        .agg(F.array(*map(F.sum, columns)).alias("scores"))
-        .select("words", (F.array_position("scores", F.array_max("scores")) - 1).cast("int").alias("theme_no"))
+    """The distinct lower-cased words of a question in order, without English stop words."""
+    words = F.regexp_extract_all(F.lower(without_trailing_qualifiers(F.trim(name))), F.lit(r"(\p{L}[\p{L}\p{N}]+)"))
+    return F.array_except(words, text_array(StopWordsRemover.loadDefaultStopWords("english")))
+
+
+def _id(value: Column | str) -> Column:
+    return F.xxhash64(value)
+
+
+def _with_phrases(vocabulary: DataFrame, questions: DataFrame) -> DataFrame:
+    """Each word with its ``phrase``. Two words are in one if they are neighbours in most questions of either."""
+    pairs = F.arrays_zip(F.col("words").alias("word"), F.slice("words", 2, F.size("words")).alias("following"))
+    neighbours = materialize(questions.select(F.inline(pairs)).dropna().groupBy("word", "following").count())
+    for side in ("word", "following"):
+        counted = lookup(neighbours, vocabulary.toDF(side, "questions"), [side], "inner")
+        neighbours = counted.where(2 * F.col("count") > F.col("questions")).drop("questions")
+    components = connected_components(neighbours.select(_id("word").alias("node"), _id("following").alias("other")))
+    linked = vocabulary.withColumn("node", _id("word")).join(components, "node", "left")
+    return materialize(linked.select("word", "questions", F.coalesce("component", "node").alias("phrase")))
+
+
+def _best_phrases(uses: DataFrame, question_count: int) -> DataFrame:
+    """Each question with the phrase whose words are rarest together, if possible one that other questions have.
+
+    Half the information of a phrase's commonest word is discounted, since any lone rare word, such
+    as a proper name, would otherwise outweigh what the question is about.
+    """
+    information = F.rint(1e6 * F.log(question_count / F.col("questions"))).cast("long")
+    merits = uses.groupBy("question", "phrase").agg(
+        (F.max("questions") > 1).alias("is_shared"), (2 * F.sum(information) - F.min(information)).alias("merit")
     )
+    return merits.groupBy("question").agg(F.max(F.struct("is_shared", "merit", "phrase"))["phrase"].alias("phrase"))
+
+
+def _names(vocabulary: DataFrame) -> DataFrame:
+    leading = first_rows(vocabulary, ["phrase"], [F.desc("questions"), "word"], _WORDS_PER_NAME, "place")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return leading.groupBy("phrase").agg(F.array_join(in_order, " / ").alias("theme_name"))

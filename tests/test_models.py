@@ -8,9 +8,20 @@ from pyspark.sql import functions as F
 
 from surveystar.analysis.headlines import Headlines
 from surveystar.models import clustering, effects, linear, peers, projection, queries, themes
+from surveystar.models.profiles import fold_of_country
 from surveystar.sources.dataset import read_table
 from surveystar.statements import statement
-from tests.helpers import HISTORY_YEARS, ask_duckdb, assert_same_rows, for_queries, frame, rows_of, table_rows
+from tests.helpers import (
+    HISTORY_YEARS,
+    ask_duckdb,
+    assert_same_rows,
+    for_queries,
+    frame,
+    rows_of,
+    scratch_tables,
+    table_rows,
+    written_plans,
+)
 
 
 def ask(data_dir, name):
@@ -257,7 +268,7 @@ def test_themes_gather_the_questions_about_one_topic(spark):
         for qualifier in ("", ", female", ", young, rural")
     ]
     rows = [(number, name) for number, (_, name) in enumerate(names)] + [(-1, ""), (-2, "Unheard")]
-    themed = {row[0]: row[2:] for row in rows_of(themes.indicator_themes(frame(spark, "wh_indicators", rows), 3))}
+    themed = {row[0]: row[2:] for row in rows_of(themes.indicator_themes(frame(spark, "wh_indicators", rows)))}
 
     found = {(topic, *themed[number]) for number, (topic, _) in enumerate(names)}
     assert len(found) == len({number for _, number, _ in found}) == 3
@@ -265,6 +276,46 @@ def test_themes_gather_the_questions_about_one_topic(spark):
     assert themed[-1] == themed[-2] == (None, None)
 
 
+@pytest.mark.parametrize("topics", [100, 3_000])
+def test_a_varied_catalogue_gets_as_many_themes_as_it_has_topics(spark, topics):
+    verbs = ("Pays", "Saved", "Compared prices", "Owes")
+    rows = enumerate(f"{verb} for kind{topic} ware{topic}" for topic in range(topics) for verb in verbs)
+    catalogue = frame(spark, "wh_indicators", rows)
+    themed = rows_of(themes.indicator_themes(catalogue))
+    assert {number for _, _, number, _ in themed} == set(range(topics))
+    assert all(name == f"kind{own // 4} / ware{own // 4}" for own, _, _, name in themed)
+    assert_same_rows(themes.indicator_themes(catalogue.repartition(3)), themed)
+
+
+def test_the_principal_index_does_not_depend_on_the_scale_of_a_label(spark):
+    profiles = np.random.default_rng(0).random((30, 3)).cumsum(axis=1)
+    wide, narrow = (linear.principal_index(panel_of(spark, profiles * [scale, 1, 1])[0]) for scale in (1, 1e-6))
+    assert_same_rows(narrow, wide)
+
+
+def test_income_groups_are_learnt_although_all_countries_share_a_fold(spark):
+    names = spark.range(99).selectExpr("'Land ' || id AS country_name").where(fold_of_country() == 0).limit(3)
+    names = [name for (name,) in names.collect()]
+    panel = frame(spark, "panel_rows", [(name, "Saves (%)", None, 10.0 * n) for n, name in enumerate(names)])
+    register = frame(spark, "countries", [(name, None, None, group, 1) for name, group in zip(names, "aab")])
+    assert {row[2] for row in rows_of(linear.predict_income_groups(panel, register))} <= {"a", "b"}
+
+
+def test_clusters_that_do_not_settle_are_an_error(spark):
+    with pytest.raises(RuntimeError, match="did not settle"):
+        clustering.cluster_profiles(panel_of(spark, 100 * np.random.default_rng(0).random((40, 2)))[0], max_passes=1)
+
+
+def test_the_effects_loop_moves_no_lists_and_frees_its_passes(spark, at_scale, monkeypatch):
+    monkeypatch.setattr(effects, "_MIN_LINKS_PER_BUCKET", 1)
+    rows = [(f"Land {n % 4}", f"Series {n % 5} (%)", None, float(n)) for n in range(13)]
+    with scratch_tables(spark) as tables_left, written_plans(monkeypatch) as plans:
+        effects.adjusted_levels(frame(spark, "panel_rows", rows))
+        assert tables_left() <= 6
+    passes = [plan for plan in plans if "curvature" in plan]
+    assert len(passes) > 1 and all(plan.count("Bucketed: true") == plan.count(".bucketed_") >= 2 for plan in passes)
+
+
 @for_queries("group_indicators_by_theme")
 def test_every_indicator_is_listed_once_with_its_theme(result, folder):
     rows = rows_of(result)
