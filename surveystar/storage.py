@@ -37,6 +37,17 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.isFile(location)
 
 
+def names_like(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names of the files at any depth below ``folder`` that match the glob ``pattern``."""
+    files, _ = _locate(spark, folder)
+    names = []
+    while files.globStatus(_locate(spark, f"{folder}/*")[1]):
+        found = files.globStatus(_locate(spark, f"{folder}/{pattern}")[1]) or []
+        names += [status.getPath().getName() for status in found if status.isFile()]
+        folder += "/*"
+    return names
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small file, or ``None`` if there is no such file."""
     files, location = _locate(spark, path)
