@@ -10,7 +10,7 @@ import pytest
 from surveystar.operators import hierarchy
 from surveystar.operators.components import connected_components
 from surveystar.quality.spelling import spelling_clusters
-from tests.helpers import assert_same_rows, for_queries, frame, rows_of, scratch_tables, table_rows
+from tests.helpers import assert_same_rows, for_queries, frame, scratch_tables, table_rows
 
 
 def united(nodes, links):

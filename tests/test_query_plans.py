@@ -5,10 +5,12 @@ import re
 import pytest
 
 from surveystar.catalog import named_queries
+from surveystar.operators.lineage import materialize
+from surveystar.operators.lookup import lookup
 from surveystar.plans.mart import denormalize
 from surveystar.sources.dataset import read_published_star, read_table
 from surveystar.sources.lines import parse_lines
-from tests.helpers import executed_plan
+from tests.helpers import executed_plan, written_plans
 
 QUERIES = named_queries()
 
@@ -30,11 +32,29 @@ def shuffles(plan):
         "mart_top_indicators",
         "mart_demographic_cube",
         "headline_correlations",
+        "exports_to_mart",
+        "stream_latest_values",
+        "stream_revision_sessions",
     ],
 )
-def test_no_step_gathers_broadcasts_or_pairs_up_a_large_table(spark, skewed_dir, at_scale, name):
-    plan = executed_plan(QUERIES[name](spark, skewed_dir))
-    assert not re.search(f"{ALL_PAIRS_OR_ROW_BY_ROW}|SinglePartition|BroadcastExchange", plan)
+def test_no_step_gathers_broadcasts_or_pairs_up_a_large_table(spark, skewed_dir, at_scale, monkeypatch, name):
+    with written_plans(monkeypatch) as plans:
+        plans.append(executed_plan(QUERIES[name](spark, skewed_dir)))
+    found = re.findall(f"{ALL_PAIRS_OR_ROW_BY_ROW}|SinglePartition|BroadcastExchange", "".join(plans))
+    # Spark itself hands each batch of a stream over as an RDD.
+    assert found == (["ExistingRDD"] if name.startswith("stream_") else [])
+
+
+@pytest.mark.parametrize("name", ["mart_indicator_summary", "mart_top_indicators"])
+def test_a_dashboard_neither_copies_the_facts_nor_sorts_them_by_name(spark, awkward_dir, monkeypatch, name):
+    with written_plans(monkeypatch) as plans:
+        plan = executed_plan(QUERIES[name](spark, awkward_dir))
+    assert "value#" not in "".join(plans) and not re.search(r"hashpartitioning\([^)]*indicator_name", plan)
+
+
+def test_members_that_only_compress_well_are_not_broadcast(spark):
+    members = materialize(spark.range(70_000).selectExpr("id", "repeat('x', 2000) || id AS name"))
+    assert "BroadcastExchange" not in executed_plan(lookup(spark.range(9), members, ["id"]))
 
 
 @pytest.mark.parametrize(
