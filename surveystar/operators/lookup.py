@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from surveystar.operators.concurrency import for_each
 from surveystar.operators.skew import HotKeys, salt, shuffle_partitions
 
 _SALT = "_salt"
 
+_measured: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def lookup(
     rows: DataFrame,
@@ -54,13 +58,21 @@ def fits_broadcast(table: DataFrame) -> bool:
     Its files must be that small, and so must its text once it is unpacked, which one task measures.
     Write a table down before it is looked up in if its rows were multiplied or are costly to compute.
     """
-    if not _looks_small(table):
-        return False
+    return _looks_small(table) and _text_bytes(table) <= _broadcast_limit(table)
+
+
+def measure_ahead(*tables: DataFrame) -> None:
+    """Measure the members of several coming lookups side by side, instead of one after another."""
+    if len(tables) > 1:
+        for_each(tables[0].sparkSession, tables, fits_broadcast)
+
+
+def _text_bytes(table: DataFrame) -> int:
     texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
-    if not texts:
-        return True
-    ((text_bytes,),) = table.select(F.octet_length(F.concat_ws("", *texts))).coalesce(1).groupBy().sum().collect()
-    return (text_bytes or 0) <= _broadcast_limit(table)
+    if texts and table not in _measured:
+        ((total,),) = table.select(F.octet_length(F.concat_ws("", *texts))).coalesce(1).groupBy().sum().collect()
+        _measured[table] = total or 0
+    return _measured.get(table, 0)
 
 
 def _looks_small(table: DataFrame) -> bool:

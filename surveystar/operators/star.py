@@ -14,7 +14,7 @@ from surveystar.operators.cleaning import drop_empty_rows
 from surveystar.operators.concurrency import for_each
 from surveystar.operators.dimensions import canonical_ids
 from surveystar.operators.lineage import materialize
-from surveystar.operators.lookup import lookup
+from surveystar.operators.lookup import lookup, measure_ahead
 from surveystar.operators.numbering import number_rows, with_order_key
 from surveystar.operators.reshape import unpivot_years
 from surveystar.schema import COUNTRIES, DIMENSIONS, LABEL_DIMENSIONS, TIME, Dimension
@@ -40,6 +40,7 @@ class Star:
 
         With ``how="inner"`` such orphaned facts are left out instead.
         """
+        measure_ahead(*(self.members[dimension] for dimension in dimensions))
         rows = self.facts
         for dimension in dimensions:
             rows = lookup(rows, self.members[dimension], [dimension.id_column], how, keys_from=self.facts)
@@ -121,6 +122,7 @@ class ParsedPanel:
         return number_rows(rows, order, "fact_id", first_id).select("fact_id", *columns)
 
     def _label_ids(self, members: Members) -> DataFrame:
+        measure_ahead(*(members[dimension] for dimension in LABEL_DIMENSIONS))
         labels = self.labels
         for dimension in LABEL_DIMENSIONS:
             labels = lookup(labels, members[dimension], dimension.attributes, nulls_match=True, keys_from=self.labels)
