@@ -13,12 +13,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from surveystar.operators.lineage import materialize
 from surveystar.operators.lookup import lookup
 
 # Up to this many rules are compiled into one expression; larger rule sets are joined.
 MAX_COMPILED_RULES = 500
 
-# How many leading characters of a needle the join matches on before it checks the whole needle.
+# How many characters of a needle the join matches on before it checks the whole needle.
 _ANCHOR_LENGTH = 8
 
 
@@ -44,14 +45,19 @@ def _winners_by_expression(labels: DataFrame, rules: Sequence[Row]) -> DataFrame
 
 
 def _winners_by_join(labels: DataFrame, rules: DataFrame) -> DataFrame:
-    """Pair each label only with the rules whose needle begins like some stretch of it."""
-    anchored = rules.withColumn("anchor", F.left("needle", F.lit(_ANCHOR_LENGTH)))
-    lengths = [length for (length,) in anchored.select(F.length("anchor")).distinct().collect()]
+    """Pair each label only with the rules whose anchor it holds: the stretch of a needle that fewest others share."""
+
+    def stretches(text: str, length: int) -> Column:
+        return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))"))
 
-    def stretches(length: int) -> Column:
-        return F.regexp_extract_all("series_name", F.lit(f"(?s)(?=(.{{{length}}}))"))
+    own = F.array_union(stretches("needle", _ANCHOR_LENGTH), F.array(F.left("needle", F.lit(_ANCHOR_LENGTH))))
+    offered = materialize(rules.select("needle").distinct().withColumn("anchor", F.explode(own)))
+    counted = lookup(offered, offered.groupBy("anchor").count(), ["anchor"], "inner")
+    rarest = counted.groupBy("needle").agg(F.min(F.struct("count", "anchor"))["anchor"].alias("anchor"))
+    anchored = materialize(lookup(rules, rarest, ["needle"], "inner"))
+    lengths = [length for (length,) in anchored.select(F.length("anchor")).distinct().collect()]
 
-    anchors = F.array_distinct(F.concat(*map(stretches, lengths or [0])))
+    anchors = F.array_distinct(F.concat(*(stretches("series_name", length) for length in lengths or [0])))
     candidates = lookup(labels.withColumn("anchor", F.explode(anchors)), anchored, ["anchor"], "inner")
     return (
         candidates.where(F.col("series_name").contains(F.col("needle")))
