@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the folder
-of the corpus tables. All but the last return the columns that they were given. What a stage does
-with nulls, empty texts and repeated rows is settled by its operator.
+of the corpus tables. All but the last return exactly the columns that they were given, whatever
+their names. Texts are read whole, a null text is an empty one, and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -20,27 +20,42 @@ from surveystar.operators.lineage import materialize, release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the base rules reject, and what a decision list learnt from the labelled ``docs`` does."""
+    """Drop what the base rules reject, and what a decision list learnt from the labelled ``docs`` does.
+
+    An empty text is too short and goes. Repeated rows and rows without an id are judged like any other.
+    """
     return keep_passing(docs, learn_rules(docs, read_corpus(spark, sf_dir, "labels")))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of SimHash near duplicates."""
+    """Keep the document with the smallest id of each group of SimHash near duplicates.
+
+    Texts without words are one group. A repeated row stays at most once, and a row without an id stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more comes from the benchmark."""
+    """Drop the documents of which a twentieth or more comes from the benchmark.
+
+    An empty text is clean. Repeated rows and rows without an id are judged like any other.
+    """
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret and every part that is linked to one. No document is dropped."""
+    """Mask every secret and every part that is linked to one. No row is dropped.
+
+    ``n_chars`` follows a text that changes. Any other row, such as one with a null text, stays as it is.
+    """
     return redact_secrets(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents' tokens into sequences: one row per piece, with its place and its ids."""
+    """Cut the documents' tokens into sequences: one row per piece, with its place and its ids.
+
+    An empty text is its end id alone. Repeated rows and rows without an id are packed like any other.
+    """
     return pack(docs, word_encoder())
 
 

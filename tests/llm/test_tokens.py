@@ -6,6 +6,7 @@ from itertools import accumulate, chain
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer, models, pre_tokenizers
 
@@ -62,10 +63,16 @@ def test_a_memo_that_overflows_stays_right_and_small():
         assert len(memo._pieces) < 20
 
 
-@pytest.mark.parametrize("length", [7, 2048])
-def test_pieces_fill_their_sequences_and_rebuild_their_documents(spark, vocabulary, length):
+@pytest.mark.parametrize(("length", "tasks_fail"), [(7, False), (2048, False), (2048, True)])
+def test_pieces_fill_their_sequences_and_rebuild_their_documents(spark, vocabulary, length, tasks_fail):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the task is lost after its last row")
+
+    docs = documents(spark, ODD_ROWS)
     with settings(spark, SMALL_BATCHES):
-        packed = pack(documents(spark, ODD_ROWS), Encoder(vocabulary, END), length)
+        packed = pack(docs.mapInArrow(fail_once, docs.schema) if tasks_fail else docs, Encoder(vocabulary, END), length)
     assert "Exchange" not in executed_plan(packed)
 
     place, rebuilt = 0, []
