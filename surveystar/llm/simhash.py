@@ -44,8 +44,9 @@ def duplicate_groups(
 
     Fingerprints link if at most ``max_distance`` bits differ, and the component is the smallest id
     that links lead to. A text of fewer words than a shingle is one shingle, and one without words
-    has the fingerprint 0. Repeated rows each get the same result. A row without an id joins the
-    documents that have its very fingerprint, and has a null component if there are none.
+    has the fingerprint 0. Repeated rows each get the same result, and an id that is the smallest for
+    several fingerprints links them. A row without an id joins the documents that have its very
+    fingerprint, and has a null component if there are none.
 
     Texts are read once. Copies are reduced to one fingerprint before any search.
     """
