@@ -17,13 +17,20 @@ from surveystar.workers import ship_package
 # The arrays derived from a chunk of text are up to thirty times its size.
 CHUNK_BYTES = 4 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _HASH_FACTORS = np.random.PCG64(0).random_raw(256)
 
 Helper = TypeVar("Helper")
 
 
 def share(spark: SparkSession, helper: Helper) -> Broadcast[Helper]:
-    """Send an object of bounded size to the workers, each of which keeps it, and its caches, from task to task."""
+    """Send an object of bounded size to the workers, each of which keeps it, and its caches, from task to task.
+
+    Unless the session has its own limit for Arrow batches, it gets one just under a chunk. Spark's
+    default lets a task hold several copies of 64 MB of text outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(CHUNK_BYTES * 15 // 16))
     ship_package(spark)
     return spark.sparkContext.broadcast(helper)
 
