@@ -30,7 +30,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of SimHash near duplicates.
 
-    Texts without words are one group. A repeated row stays at most once, and a row without an id stays.
+    Texts without words are one group. Exactly one row of a group stays, even if ids are repeated or null.
     """
     return drop_near_duplicates(docs)
 

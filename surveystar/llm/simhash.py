@@ -16,7 +16,7 @@ from itertools import chain, combinations, islice, repeat
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -44,38 +44,38 @@ def duplicate_groups(
 
     Fingerprints link if at most ``max_distance`` bits differ, and the component is the smallest id
     that links lead to. A text of fewer words than a shingle is one shingle, and one without words
-    has the fingerprint 0. Repeated rows each get the same result, and an id that is the smallest for
-    several fingerprints links them. A row without an id joins the documents that have its very
-    fingerprint, and has a null component if there are none.
+    has the fingerprint 0. Only fingerprints link, never ids: rows that share an id each go by their
+    own text, and a row without one is linked like any other. A group with no id has a null component.
 
     Texts are read once. Copies are reduced to one fingerprint before any search.
     """
-    fingerprint = text_function(docs.sparkSession, partial(fingerprints_of, shingle_words=shingle_words), "bigint")
-    printed = materialize(docs.select("doc_id", fingerprint(whole_text()).alias("fingerprint")))
-    distinct = materialize(printed.dropna().groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("node")))
-
-    linked = connected_components(hamming_links(distinct, max_distance))
-    groups = distinct.join(linked, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id")
-    )
-    return lookup(printed, groups, ["fingerprint"])
+    printed = materialize(docs.select("doc_id", _fingerprint(docs.sparkSession, shingle_words)))
+    return lookup(printed, _groups(printed, max_distance).drop("is_first"), ["fingerprint"])
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The document with the smallest id of each of the :func:`duplicate_groups`, with all its columns.
+    """Exactly one row of each of the :func:`duplicate_groups`, with all its columns.
 
-    A row that is repeated, in id and text, stays once. Rows without an id stay too, once per text.
+    It is the one with the smallest id, where a null id comes last. Of rows that share that id, the
+    smallest fingerprint and then the smallest text wins. If ids are unique they tell which rows go.
+    Otherwise the texts are fingerprinted a second time, and copies are reduced before the shuffle.
     """
-    by_id = duplicate_groups(docs, shingle_words, max_distance).groupBy("doc_id")
-    is_copy = F.bool_and(F.col("doc_id") != F.col("component_id")).alias("is_copy")
-    verdicts, most = materialize_with_totals(by_id.agg(is_copy, F.count("*").alias("uses")), uses=F.max("uses"))
+    fingerprint = _fingerprint(docs.sparkSession, shingle_words)
+    printed = materialize(docs.select("doc_id", fingerprint))
+    groups = _groups(printed, max_distance)
+
+    # What the texts are joined to grows with the corpus, so it is never broadcast. Hashing it spares them a sort.
+    if printed.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
+        is_copy = ~F.col("doc_id").eqNullSafe(F.col("component_id"))
+        copies = lookup(printed, groups, ["fingerprint"]).where(is_copy).select("doc_id").hint("shuffle_hash")
+        return docs.join(copies, docs["doc_id"].eqNullSafe(copies["doc_id"]), "left_anti")
 
-    # The copies' ids grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort.
-    copies = verdicts.where("is_copy").select("doc_id").hint("shuffle_hash")
-    kept = docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
-    return kept.dropDuplicates(["doc_id", "text"]) if (most["uses"] or 0) > 1 else kept
+    rows = docs.select(F.struct("*").alias("row"), fingerprint)
+    first = F.min_by("row", F.struct(F.isnull("row.doc_id"), "row.doc_id", "row.text")).alias("row")
+    staying = groups.where("is_first").hint("shuffle_hash")
+    return rows.groupBy("fingerprint").agg(first).join(staying, "fingerprint", "left_semi").select("row.*")
 
 
 def fingerprints_of(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> pa.Array:
@@ -94,7 +94,7 @@ def fingerprints_of(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> pa.A
 
 
 def hamming_links(fingerprints: DataFrame, max_distance: int, bucket_bits: int = 12) -> DataFrame:
-    """``(node, other)`` links that connect exactly the stored, distinct fingerprints within ``max_distance``.
+    """``(node, other)`` pairs that connect exactly the stored, distinct fingerprints within ``max_distance``.
 
     A bucket with more than ``2 ** bucket_bits`` entries, as a mass of near copies makes, is dealt
     into cells that can't hold more, in such a way that any two close fingerprints share a cell.
@@ -110,7 +110,7 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, bucket_bits: int =
         probes = rows.select("*", F.inline(balls)).withColumn("key", key)
         return probes.where(F.col("key") <= F.col("fingerprint").bitwiseAND(F.col("mask")))
 
-    probes = probes_of(fingerprints)
+    probes = probes_of(fingerprints.select("fingerprint"))
     crowded = probes.where(is_entry).groupBy("mask", "key").count().where(F.col("count") > 2**bucket_bits)
     visited = probes_of(crowded.toDF("segment", "fingerprint", "count")).where(F.col("mask") == F.col("segment"))
     visited, found = materialize_with_totals(visited.select("mask", "key").distinct(), buckets=F.count("*"))
@@ -119,9 +119,9 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, bucket_bits: int =
         for own in segments:
             cells = cells.when(F.col("mask") == own.mask, _literal(zip(own.cell_masks), "mask bigint")["mask"])
         marked = lookup(probes, visited.withColumn("is_split", F.lit(True)), ["mask", "key"])
-        probes = marked.select("node", "fingerprint", "flip", F.explode(cells).alias("mask")).withColumn("key", key)
+        probes = marked.select("fingerprint", "flip", F.explode(cells).alias("mask")).withColumn("key", key)
 
-    member = F.struct("node", "fingerprint")
+    member = F.col("fingerprint")
     buckets = (
         probes.join(probes.where(is_entry).select("mask", "key").hint("merge"), ["mask", "key"], "left_semi")
         .groupBy("mask", "key")
@@ -132,6 +132,26 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, bucket_bits: int =
     return buckets.select("entries", "probes").mapInArrow(partial(_verify, max_distance), "node bigint, other bigint")
 
 
+def _fingerprint(spark: SparkSession, shingle_words: int) -> Column:
+    of_text = text_function(spark, partial(fingerprints_of, shingle_words=shingle_words), "bigint")
+    return of_text(whole_text()).alias("fingerprint")
+
+
+def _groups(printed: DataFrame, max_distance: int) -> DataFrame:
+    """Each distinct ``fingerprint``, its ``component_id``, and whether it ``is_first`` in its group by that id."""
+    distinct = materialize(printed.groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("doc_id")))
+    linked = connected_components(hamming_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
+
+    rank = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "fingerprint")
+    firsts = materialize(distinct.join(linked, "fingerprint").groupBy("component").agg(F.min(rank).alias("first")))
+    first = F.coalesce("first", rank)
+    return distinct.join(lookup(linked, firsts, ["component"]), "fingerprint", "left").select(
+        "fingerprint",
+        first["doc_id"].alias("component_id"),
+        (first["fingerprint"] == F.col("fingerprint")).alias("is_first"),
+    )
+
+
 @dataclass(frozen=True)
 class _Segment:
     """The bits of one table's key, the flips that make up a ball, and the wider keys of a split bucket's cells."""
@@ -170,15 +190,14 @@ def _literal(rows: Iterable[tuple[int, ...]], schema: str) -> Column:
 
 def _verify(max_distance: int, buckets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in buckets:
-        entry_nodes, entry_prints = (field.to_numpy() for field in batch["entries"].values.flatten())
-        probe_nodes, probe_prints = (field.to_numpy() for field in batch["probes"].flatten().flatten())
+        entry_prints, probe_prints = batch["entries"].values.to_numpy(), batch["probes"].flatten().to_numpy()
         offsets, bucket = batch["entries"].offsets.to_numpy(), pc.list_parent_indices(batch["probes"]).to_numpy()
         starts, ends = offsets[bucket], offsets[bucket + 1]
 
         turns = np.cumsum(ends - starts) // _COMPARISONS_AT_ONCE
         for probes in np.split(np.arange(len(bucket)), np.flatnonzero(np.diff(turns)) + 1):
             owners, entries = ranges(starts[probes], ends[probes])
-            differing = (probe_prints[probes][owners] ^ entry_prints[entries]).view(np.uint64)
-            close = np.bitwise_count(differing) <= max_distance
-            nodes, roots = smallest_in_reach(probe_nodes[probes][owners[close]], entry_nodes[entries[close]])
+            probing, found = probe_prints[probes][owners], entry_prints[entries]
+            close = np.bitwise_count((probing ^ found).view(np.uint64)) <= max_distance
+            nodes, roots = smallest_in_reach(probing[close], found[close])
             yield pa.record_batch({"node": nodes[nodes != roots], "other": roots[nodes != roots]})

@@ -3,6 +3,7 @@
 import random
 import re
 import string
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from xxhash import xxh64_intdigest
 from surveystar.llm.simhash import drop_near_duplicates, duplicate_groups, hamming_links
 from surveystar.operators.lineage import materialize
 from tests.helpers import assert_same_rows, frame, rows_of
-from tests.llm.corpora import ODD_ROWS, documents, prose
+from tests.llm.corpora import ODD_ROWS, ODD_TEXTS, documents, prose
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -53,15 +54,32 @@ def edited_copies():
         yield 200 - number, " ".join(words)
 
 
-def test_groups_match_brute_force(spark, at_scale):
-    rows = [*ODD_ROWS, *edited_copies(), *((300 + n, ODD_ROWS[13][1].upper()) for n in range(50)), (None, "x")]
-    prints = {doc_id: fingerprint(text or "") for doc_id, text in rows if doc_id is not None}
-    groups = smallest_reached(prints, all_close_pairs(prints, 2))
-    assert len(set(groups.values())) < len(set(prints.values())) - 10
+def grouped(rows):
+    """The ``(doc_id, fingerprint, text)`` of each group's rows, beginning with the one that should stay."""
+    printed = [(doc_id, fingerprint(text or ""), text) for doc_id, text in rows]
+    prints = {bits: bits for _, bits, _ in printed}
+    roots, groups = smallest_reached(prints, all_close_pairs(prints, 2)), defaultdict(list)
+    for row in sorted(printed, key=lambda row: (row[0] is None, row[0], row[1], row[2] is not None, row[2])):
+        groups[roots[row[1]]].append(row)
+    assert len(groups) < len(prints) - 10
+    return groups.values()
 
-    by_print = {prints[doc_id]: group for doc_id, group in groups.items()}
-    printed = [(doc_id, prints[doc_id] if doc_id in prints else fingerprint(text)) for doc_id, text in rows]
-    assert_same_rows(duplicate_groups(documents(spark, rows)), [(*row, by_print.get(row[1])) for row in printed])
+
+EXACT_COPIES = [(300 + n, ODD_ROWS[13][1].upper()) for n in range(50)]
+
+CORPORA = {
+    "unique ids": [*enumerate(ODD_TEXTS), *edited_copies(), *EXACT_COPIES, (None, "x")],
+    "repeated rows": [*ODD_ROWS, *edited_copies(), *EXACT_COPIES, (None, "x")],
+    "shared ids": [(doc_id % 3, text) for doc_id, text in [*enumerate(ODD_TEXTS), *edited_copies()]],
+    "few ids": [(None if doc_id % 7 else doc_id, text) for doc_id, text in [*edited_copies(), *EXACT_COPIES]],
+}
+
+
+@pytest.mark.parametrize("rows", CORPORA.values(), ids=CORPORA)
+def test_groups_and_the_rows_that_stay_match_brute_force(spark, at_scale, rows):
+    docs, groups = documents(spark, rows), grouped(rows)
+    assert_same_rows(duplicate_groups(docs), [(*row[:2], group[0][0]) for group in groups for row in group])
+    assert_same_rows(drop_near_duplicates(docs), documents(spark, [group[0][::2] for group in groups]))
 
 
 @pytest.mark.parametrize(("max_distance", "bucket_bits"), [(0, 12), (1, 3), (2, 12), (2, 4), (3, 6), (4, 12)])
@@ -73,12 +91,12 @@ def test_links_connect_what_all_pairs_do_even_in_split_buckets(spark, max_distan
     def noise():
         return sum(1 << bit for bit in draw.sample(draw.choice(halves), draw.randint(1, 2 * max_distance + 1)))
 
-    prints = dict(enumerate({signed(centre ^ noise()) for centre in centres for _ in range(300)}))
-    stored = materialize(frame(spark, "node bigint, fingerprint bigint", prints.items()))
+    prints = {bits: bits for bits in (signed(centre ^ noise()) for centre in centres for _ in range(300))}
+    stored = materialize(frame(spark, "fingerprint bigint", list(zip(prints))))
     links = rows_of(hamming_links(stored, max_distance, bucket_bits))
     assert smallest_reached(prints, links) == smallest_reached(prints, all_close_pairs(prints, max_distance))
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows = [(5, prose(90)), (3, prose(90).upper()), (3, prose(90).upper()), (8, None), (9, " "), (None, prose(90))]
-    assert_same_rows(drop_near_duplicates(documents(spark, rows)), documents(spark, [rows[1], rows[3], rows[5]]))
+    assert_same_rows(drop_near_duplicates(documents(spark, rows)), documents(spark, [rows[1], rows[3]]))
