@@ -44,14 +44,19 @@ HEX = Kind("hex", "([0-9a-f]{24,})")
 KEY = Kind("key", "(?=[A-Za-z0-9+/]{32})(?=.{0,31}[0-9])(?=.{0,31}[a-z])(?=.{0,31}[A-Z])([A-Za-z0-9+/]++={0,2})")
 PASSWORD = Kind("password", _assigned("p(?<![a-z]p)(?:assword|asswd|assphrase|ass|wd)", r"""[^\s"',;\[]{3,}"""))
 USER = Kind("user", _assigned("user(?:_?name|_?id)?|login|client_?id|account_?(?:name|sid)", r"[\w.@-]{3,}"))
-ENDPOINT = Kind(
-    "endpoint",
-    r"""(?:://|(?i:host(?:name)?|server)["']? *+[:=] *+["']?(?![a-z:]{1,24}//))(\w[\w.-]{2,}+(?::[0-9]+)?)""",
-)
+
+# A URL may carry a whole credential, as in scheme://user:password@host.
+_URL_NAME = r"\w.~%!$&*+=\-"
+URL_USER = Kind("url_user", rf"://([{_URL_NAME}]++)(?=:[{_URL_NAME}:]++@)")
+URL_PASSWORD = Kind("url_password", rf"://[{_URL_NAME}]*+:([{_URL_NAME}:]++)(?=@)")
+
+_BEFORE_URL_HOST = rf"://(?:[{_URL_NAME}:]*+@)?+"
+_BEFORE_NAMED_HOST = r"""(?i:host(?:name)?|server)["']? *+[:=] *+["']?(?![a-z:]{1,24}//)"""
+ENDPOINT = Kind("endpoint", rf"(?:{_BEFORE_URL_HOST}|{_BEFORE_NAMED_HOST})(\w[\w.-]{{2,}}+(?::[0-9]+)?)")
 
 STRONG_KINDS = (ASSIGN, ACCESS, HEX)
-_WEAK_SECRETS = (KEY, PASSWORD)
-_WEAK_CONTEXT = (USER, ENDPOINT)
+_WEAK_SECRETS = (KEY, PASSWORD, URL_PASSWORD)
+_WEAK_CONTEXT = (USER, URL_USER, ENDPOINT)
 # A blank line or the heading of a section in a configuration file starts a new scope.
 _SCOPE_BREAK = Kind("break", r"(\n)(?=[ \t\r]*+(?:\n|\[[^\]\n]*+\][ \t\r]*+\n))")
 _ORDER = (*STRONG_KINDS, *_WEAK_SECRETS, *_WEAK_CONTEXT, _SCOPE_BREAK)
@@ -68,6 +73,8 @@ COMPLEMENTS = (
     (USER, PASSWORD),
     (ENDPOINT, ASSIGN),
     (ENDPOINT, PASSWORD),
+    (ENDPOINT, URL_PASSWORD),
+    (URL_USER, URL_PASSWORD),
 )
 
 # No match of a part is shorter than this, which bounds how many parts lie within reach of one.

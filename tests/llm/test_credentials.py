@@ -57,6 +57,11 @@ LINKED = {
     "Server=db.example.org;UserId=sam;Pwd=a#1": [("endpoint", "db.example.org"), ("user", "sam"), ("password", "a#1")],
     "host: https://api.example.org:8443 token=madeup1": [("endpoint", "api.example.org:8443"), ("assign", "madeup1")],
     "login: sam\nbypass: yes": [],
+    "amqp://sam:p%40:w@a.test:56/x": [("url_user", "sam"), ("url_password", "p%40:w"), ("endpoint", "a.test:56")],
+    "redis://:made-up@cache.example.org": [("url_password", "made-up"), ("endpoint", "cache.example.org")],
+    "ftp://sam:made-up@[::1]": [("url_user", "sam"), ("url_password", "made-up")],
+    "ssh://git@example.org:22 and https://example.org:8080?to=sam@example.org": [],
+    '{"site":"https://example.org","mail":"sam@example.org"}': [],
 }
 
 
@@ -73,6 +78,7 @@ def test_weak_parts_are_reported_only_with_a_complement_in_scope_and_in_reach(sp
     [
         (f'\ufeff😀 token = "{DIGEST}" and\ufeff {DIGEST}\ufeff!', '\ufeff😀 token = "#" and\ufeff #\ufeff!'),
         (f"{ACCESS_ID} {SECRET_KEY}", "# #"),
+        ("postgres://sam:made-up@db.example.org/shop", "postgres://#:#@#/shop"),
     ],
 )
 def test_redaction_masks_each_covered_stretch_once(spark, text, expected):
