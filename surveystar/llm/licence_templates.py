@@ -68,10 +68,29 @@ _PARAGRAPHS = {
     "LGPL-2.1-or-later": _GNU_HEADER.format("Lesser General", "2.1"),
     "LGPL-3.0-or-later": _GNU_HEADER.format("Lesser General", "3"),
     "AGPL-3.0-or-later": _GNU_HEADER.format("Affero General", "3"),
+    "BSD-2-Clause": """Redistribution and use in source and binary forms, with or without modification, are
+        permitted provided that the following conditions are met:""",
+    "BSD-3-Clause": """Neither the name of the copyright holder nor the names of its contributors may be used to
+        endorse or promote products derived from this software without specific prior written permission.""",
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
+# The heading of each long licence's full text.
+_HEADINGS = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+    "GPL-2.0-only": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0-only": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.1-only": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0-only": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "AGPL-3.0-only": "GNU Affero General Public License Version 3, 19 November 2007",
+}
+
+# A licence whose text holds all of another's, and that other.
+EXTENDS = {"BSD-3-Clause": "BSD-2-Clause"}
+
 COMMON_TEMPLATES = (
     *(Template(licence, f"{opening} {name}") for licence, name in _NAMES for opening in _OPENINGS),
-    *(Template(licence, text) for licence, text in _PARAGRAPHS.items()),
+    *(Template(licence, text) for licence, text in (*_PARAGRAPHS.items(), *_HEADINGS.items())),
+    *(Template(licence, f"SPDX-License-Identifier: {licence}") for licence in dict(_NAMES) | _PARAGRAPHS),
 )

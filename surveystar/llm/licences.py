@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from surveystar.llm.corpus import whole_text
 from surveystar.llm.expressions import fields_of, let, places
-from surveystar.llm.licence_templates import COMMON_TEMPLATES, Template
+from surveystar.llm.licence_templates import COMMON_TEMPLATES, EXTENDS, Template
 
 # Templates are broadcast. This is several times the size of the whole SPDX list.
 MAX_TEMPLATE_BYTES = 16 << 20
@@ -24,7 +24,8 @@ MAX_TEMPLATE_BYTES = 16 << 20
 _PASSAGE_ENDS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"(?<=[.!?])\s")
 # Anything but letters, digits and the dot within a version number.
 _WORD_BREAK = r"[^a-z\p{L}\p{N}](?<![0-9]\.(?=[0-9]))"
-_SPELLINGS = {"licence": "license", "https": "http", "&": " and "}
+# The SPDX tag is one word, so that it can't outweigh the short identifier after it.
+_SPELLINGS = {"licence": "license", "https": "http", "&": " and ", "spdx-license-identifier": "spdx"}
 
 _ROUNDING = 1e-9
 
@@ -36,17 +37,19 @@ def scan_licences(
 
     The first three describe its best match, and are null if it has none, as for an empty text. Of
     equal matches, the licence that sorts first wins. ``licences`` lists all that it states, in
-    order. Rows that share a ``doc_id``, or have none, are one document.
+    order, but for one that another of them extends. Rows that share a ``doc_id``, or have none,
+    are one document.
     """
-    best = F.min(F.struct((-F.col("dice")).alias("rank"), "licence", "dice", "passage")).alias("best")
-    licences = F.sort_array(F.collect_set("licence")).alias("licences")
-    found = find_statements(docs, templates, min_dice).groupBy("doc_id").agg(best, licences)
-    found = found.withColumnRenamed("doc_id", "found_id").hint("merge")
+    match = F.min(F.struct((-F.col("dice")).alias("rank"), "licence", "dice", "passage")).alias("match")
+    by_licence = find_statements(docs, templates, min_dice).groupBy("doc_id", "licence").agg(match)
+    found = by_licence.groupBy("doc_id").agg(F.collect_list("match").alias("matches"))
+    found = found.select(F.col("doc_id").alias("found_id"), _not_extended(F.col("matches")).alias("matches"))
     return (
         docs.select("doc_id")
         .distinct()
-        .join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left")
-        .withColumn("licences", F.coalesce("licences", F.array()))
+        .join(found.hint("merge"), F.col("doc_id").eqNullSafe(F.col("found_id")), "left")
+        .withColumn("best", F.array_min("matches"))
+        .withColumn("licences", F.coalesce(F.sort_array("matches.licence"), F.array()))
         .select("doc_id", "best.licence", "best.dice", "best.passage", "licences")
     )
 
@@ -92,6 +95,13 @@ def find_statements(
     )
 
 
+def _not_extended(matches: Column) -> Column:
+    """A document's matches, without those that are only a part of the text of another licence among them."""
+    extended = (F.when(F.array_contains(matches["licence"], longer), part) for longer, part in EXTENDS.items())
+    implied = F.array_compact(F.array(*extended))
+    return F.filter(matches, lambda match: ~F.array_contains(implied, match["licence"]))
+
+
 def _template_bigrams(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
     """``licence`` and ``template_bigrams`` of the templates that have two words or more."""
     listed = json.dumps([{"licence": licence, "text": text} for licence, text in templates])

@@ -67,6 +67,30 @@ def test_statements_are_found_whatever_their_layout(spark):
     ]
 
 
+def test_tags_and_full_texts_name_their_own_licence_and_no_other(spark):
+    two_clauses = """Copyright (c) 2020 Example Works.
+
+        Redistribution and use in source and binary forms, with or without
+        modification, are permitted provided that the following conditions are met:
+
+        1. Redistributions of source code must retain the above copyright notice."""
+    third_clause = """3. Neither the name of Example Works nor the names of its
+        contributors may be used to endorse or promote products derived from
+        this software without specific prior written permission."""
+    stated = {
+        "// SPDX-License-Identifier: MIT\nint main() {}": ["MIT"],
+        "#!/bin/sh\n# SPDX-License-Identifier: GPL-2.0-or-later\nexit": ["GPL-2.0-or-later"],
+        "/* SPDX-License-Identifier: GPL-2.0 */": ["GPL-2.0-only"],
+        "SPDX-License-Identifier: Zlib\nSPDX-License-Identifier:": [],
+        f"  GNU LESSER GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n{prose(500)}": ["LGPL-3.0-only"],
+        f"  GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n{prose(500)}": ["GPL-3.0-only"],
+        two_clauses: ["BSD-2-Clause"],
+        f"{two_clauses}\n\n{third_clause}": ["BSD-3-Clause"],
+    }
+    scanned = scan_licences(documents(spark, enumerate(stated))).select("doc_id", "licence", "licences")
+    assert sorted(rows_of(scanned)) == [(n, next(iter(own), None), own) for n, own in enumerate(stated.values())]
+
+
 @pytest.mark.parametrize("templates", [COMMON_TEMPLATES, [], [Template("L", "x"), Template("M", None)]])
 def test_odd_documents_state_nothing(spark, templates):
     expected = [(doc_id, None, None, None, []) for doc_id in dict(ODD_ROWS)]
