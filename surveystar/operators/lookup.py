@@ -5,14 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from surveystar.operators.concurrency import for_each
 from surveystar.operators.skew import HotKeys, salt, shuffle_partitions
 
 _SALT = "_salt"
+_VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
+# What a number, or the pointer to anything longer, takes in one of Spark's rows.
+_SLOT_BYTES = 8
 
 _measured: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
@@ -55,10 +58,10 @@ def lookup(
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether ``table`` is no larger than the session's ``spark.sql.autoBroadcastJoinThreshold``.
 
-    Its files must be that small, and so must its text once it is unpacked, which one task measures.
+    Its files must be that small, and so must its texts and collections once unpacked, which one task measures.
     Write a table down before it is looked up in if its rows were multiplied or are costly to compute.
     """
-    return _looks_small(table) and _text_bytes(table) <= _broadcast_limit(table)
+    return _looks_small(table) and _unpacked_bytes(table) <= _broadcast_limit(table)
 
 
 def measure_ahead(*tables: DataFrame) -> None:
@@ -67,14 +70,31 @@ def measure_ahead(*tables: DataFrame) -> None:
         for_each(tables[0].sparkSession, tables, fits_broadcast)
 
 
-def _text_bytes(table: DataFrame) -> int:
-    texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
-    if texts and table not in _measured:
-        ((total,),) = table.select(F.octet_length(F.concat_ws("", *texts))).coalesce(1).groupBy().sum().collect()
+def _unpacked_bytes(table: DataFrame) -> int:
+    fields = [field for field in table.schema if isinstance(field.dataType, _VARIABLE_WIDTH)]
+    if fields and table not in _measured:
+        size = sum(_content_bytes(table[field.name], field.dataType) for field in fields)
+        ((total,),) = table.coalesce(1).agg(F.sum(size)).collect()
         _measured[table] = total or 0
     return _measured.get(table, 0)
 
 
+def _content_bytes(value: Column, kind: DataType) -> Column:
+    """What a value takes beyond its own slot, at any depth."""
+    nothing = F.lit(0).cast("long")
+    match kind:
+        case StringType() | BinaryType():
+            return F.coalesce(F.octet_length(value), nothing)
+        case ArrayType(elementType=inner):
+            size = F.aggregate(value, nothing, lambda total, own: total + _SLOT_BYTES + _content_bytes(own, inner))
+            return F.coalesce(size, nothing)
+        case MapType(keyType=key, valueType=inner):
+            return _content_bytes(F.map_entries(value), ArrayType(StructType().add("key", key).add("value", inner)))
+        case StructType():
+            return sum((_SLOT_BYTES + _content_bytes(value[field.name], field.dataType) for field in kind), nothing)
+    return nothing
+
+
 def _looks_small(table: DataFrame) -> bool:
     """Whether the planner's estimate, which is the size of the files behind ``table``, is within the limit."""
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_limit(table)

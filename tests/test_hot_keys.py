@@ -64,6 +64,25 @@ def test_members_are_broadcast_only_while_they_are_small(spark, skewed):
         assert "BroadcastExchange" not in executed_plan(lookup(skewed, members, ["key"]))
 
 
+@pytest.mark.parametrize(
+    "payload",
+    [
+        "repeat('x', 2000)",
+        "binary(repeat('x', 2000))",
+        "array_repeat(id, 300)",
+        "array(named_struct('text', repeat('x', 2000)), null)",
+        "map(1, array(repeat('x', 2000)))",
+    ],
+)
+def test_members_that_only_compress_well_are_not_broadcast(spark, skewed, payload):
+    def plan(count):
+        members = materialize(spark.range(count, numPartitions=1).selectExpr("id AS key", f"{payload} AS payload"))
+        return executed_plan(lookup(skewed, members, ["key"]))
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        assert "BroadcastExchange" in plan(100) and "BroadcastExchange" not in plan(1_000)
+
+
 def test_numbering_follows_the_order_without_gaps(spark, at_scale):
     ordered = [(None, 1.0), ("", None), ("", -1.0), ("", NAN), ("B", 0.0), ("a", 0.0), ("～", 0.0), ("\U0001f600", 0.0)]
     ordered = [row for row in ordered for _ in range(25)]
