@@ -7,6 +7,11 @@ their names. Texts are read whole, a null text is an empty one, and no rows give
 
 from __future__ import annotations
 
+import argparse
+import json
+from typing import Any
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from surveystar.llm.corpus import read_corpus
@@ -16,7 +21,10 @@ from surveystar.llm.packing import pack
 from surveystar.llm.quality_rules import keep_passing, learn_rules
 from surveystar.llm.simhash import drop_near_duplicates
 from surveystar.llm.tokens import word_encoder
-from surveystar.operators.lineage import materialize, release
+from surveystar.operators.lineage import RowCounter, materialize, release
+from surveystar.session import build_session
+from surveystar.sources.markers import Markers
+from surveystar.storage import scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,3 +83,38 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         previous, docs = docs, materialize(stage(spark, docs, sf_dir))
         release(previous)
     return docs
+
+
+def publish(spark: SparkSession, sf_dir: str, output: str) -> dict[str, dict[str, Any]]:
+    """Apply all stages and keep their results under ``output``. Returns each one's ``input``, ``path`` and ``rows``.
+
+    Calling it again carries on after the last stage that completed, so a run of days survives the
+    loss of its application. Each attempt writes a new folder, and nothing in ``output`` is removed.
+    An ``output`` belongs to one corpus folder, whose tables must not change between attempts.
+    """
+    markers, reports = Markers(spark, f"{output}/_stages"), {}
+    docs, source = read_corpus(spark, sf_dir), sf_dir.rstrip("/")
+    for name, stage in STAGES:
+        if not markers.is_complete(name):
+            path, written = f"{output}/{name}-{uuid4().hex[:8]}", RowCounter()
+            with scratch_scope(spark):
+                written.watch(stage(spark, docs, sf_dir)).write.parquet(path)
+            markers.complete(name, {"input": source, "path": path, "rows": written.total})
+        reports[name] = report = markers.require(name)
+        if report["input"] != source:
+            raise ValueError(f"{name} in {output} was made from {report['input']}, not from {source}")
+        docs, source = spark.read.parquet(report["path"]), report["path"]
+    return reports
+
+
+def main() -> None:
+    """Run :func:`publish` from the command line, and print its report as JSON."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data", required=True, help="the folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="where the results go; name it again to resume a run")
+    arguments = parser.parse_args()
+    print(json.dumps(publish(build_session("corpus-pipeline"), arguments.data, arguments.output), indent=2))
+
+
+if __name__ == "__main__":
+    main()

@@ -10,6 +10,7 @@ import corpus_pipeline
 from surveystar.catalog import queries_of
 from surveystar.llm.tokens import ID
 from surveystar.operators.lineage import materialize
+from tests.helpers import interrupt
 from tests.llm.corpora import ODD_ROWS, documents, prose, write_corpus
 
 QUERIES = {**queries_of("llm"), "pipeline": corpus_pipeline.run}
@@ -53,3 +54,20 @@ def test_each_stage_takes_effect_and_passes_on_all_columns(spark, tmp_path, toke
     ids = np.frombuffer(b"".join(piece.ids for piece in pieces if piece.doc_id == 23), ID).tolist()
     tokenizer = Tokenizer.from_file(str(tokenizer_dir / "word_bpe_49k.json"))
     assert ids == [*tokenizer.encode(f"password=[REDACTED] {prose(99)}", add_special_tokens=False).ids, 1]
+
+
+def test_a_stopped_run_resumes_after_its_last_whole_stage(spark, tmp_path, monkeypatch):
+    texts = [prose(80, 1), prose(80, 1), prose(80, 2), prose(80, 3), "too short"]
+    rows = [(n, text, "en", "site", len(text)) for n, text in enumerate(texts)]
+    folder, output = write_corpus(tmp_path, documents=rows, benchmark=[(1, texts[2])]), tmp_path / "out"
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(corpus_pipeline, "drop_contaminated", lambda *_: interrupt())
+        corpus_pipeline.publish(spark, folder, str(output))
+    finished = {str(path) for path in output.glob("*-*")}
+
+    reports = list(corpus_pipeline.publish(spark, folder, str(output)).values())
+    assert [report["rows"] for report in reports] == [4, 3, 2, 2, 2]
+    assert {report["path"] for report in reports[:2]} == finished
+    assert {piece.doc_id for piece in spark.read.parquet(reports[-1]["path"]).collect()} == {0, 3}
+    with pytest.raises(ValueError, match="was made from"):
+        corpus_pipeline.publish(spark, write_corpus(output), str(output))
