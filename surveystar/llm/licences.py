@@ -117,13 +117,17 @@ def _template_bigrams(spark: SparkSession, templates: Sequence[Template]) -> Dat
 def _anchor_words(templates: list[list[str]], min_share: float) -> list[str]:
     """Words such that a passage with none of them holds less than ``min_share`` of any template's bigrams.
 
-    Long words are taken first, because they tend to be rare.
+    Long words and version numbers are taken first, because they tend to be rare.
     """
+
+    def rarity(word: str) -> int:
+        return len(word) * (2 if "." in word else 1)
+
     anchors: set[str] = set()
     for bigrams in templates:
         pairs = [bigram.split(" ") for bigram in bigrams]
         while len(pairs := [pair for pair in pairs if anchors.isdisjoint(pair)]) >= max(min_share * len(bigrams), 1):
-            anchors.add(max((word for pair in pairs for word in pair), key=len))
+            anchors.add(max((word for pair in pairs for word in pair), key=rarity))
     return sorted(anchors)
 
 
