@@ -14,8 +14,8 @@ log = logging.getLogger(__name__)
 
 INGEST, TRANSFORM, PUBLISH_MART = JOBS = ("ingest", "transform", "mart")
 
-# The name under which the star and its mart are released.
-STAR_RELEASE = "star"
+# The names under which the staging tables, and the star with its mart, are released.
+STAGING_RELEASE, STAR_RELEASE = "staging", "star"
 
 Report = dict[str, Any]
 

@@ -1,5 +1,6 @@
 """The batch jobs: what they write and report, and how they fail and restart. All inputs are made up."""
 
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -141,6 +142,27 @@ def test_a_failed_write_ends_the_run_and_withdraws_all_markers(delivery, warehou
     assert not warehouse.exists(STAGING)
 
 
+def test_a_failed_ingestion_leaves_the_old_staging_tables(delivery, open_warehouse):
+    def staged():
+        return [sorted(rows_of(open_warehouse().read(table)), key=repr) for table in (STAGING, STAGING_REJECTS)]
+
+    ingest_by_content(delivery, open_warehouse())
+    before = staged()
+    unreadable = Delivery(delivery.rows.withColumn("y2017", F.raise_error(F.lit("lost block")).cast("double")))
+    for job in (ingest_by_content, partial(ingest, footer_rows=0)):
+        with pytest.raises(JOB_FAILURES, match="lost block"):
+            job(unreadable, open_warehouse())
+        assert staged() == before
+
+
+def test_an_ingestion_leaves_no_rejects_or_refused_files_of_an_earlier_one(spark, tmp_path, delivery, warehouse):
+    mixed = write_files(tmp_path / "mixed", {"a.csv": EXPORT, "b.xlsx": ["binary"]})
+    ingest_by_content(Delivery.from_path(spark, mixed), warehouse)
+    assert warehouse.count(STAGING_REJECTS) == warehouse.count(REFUSED_FILES) == 1
+    ingest(Delivery(delivery.panel()), warehouse)
+    assert warehouse.count(STAGING_REJECTS) == warehouse.count(REFUSED_FILES) == 0
+
+
 def test_a_rule_that_leaves_a_required_name_null_is_refused(spark, warehouse):
     rules = [*DEFAULT_RULES, ExtractRule("indicator_name", r"\[(.*)\]", only_with="[")]
     with pytest.raises(JOB_FAILURES, match="null in required column indicator_name"):
