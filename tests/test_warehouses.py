@@ -106,6 +106,29 @@ def test_connections_share_a_table_evenly_and_without_overlap(spark, tmp_path, c
     assert len(shares) == 4 and max(shares) < 150
 
 
+@pytest.mark.parametrize(
+    ("ids", "shares"),
+    [
+        ([(n - 50) ** 7 for n in range(400)], [100] * 4),
+        ([None] * 250 + list(range(150)), [50, 100, 250]),
+        ([7] * 200 + list(range(10, 210)), [100, 100, 200]),
+        ([None] * 40, [40]),
+        (list(range(10)), [10]),
+        ([], []),
+    ],
+    ids=["sparse", "mostly null", "repeated", "all null", "small", "empty"],
+)
+def test_a_table_from_another_program_is_read_in_ranges_of_its_index(spark, tmp_path, ids, shares):
+    database = replace(Database.embedded(spark), max_connections=4, rows_per_connection=10)
+    warehouse, table = JdbcWarehouse(spark, database, str(tmp_path)), Table(None, "theirs")
+    rows = [(1, key) for key in ids]
+    frame(spark, "kind int, id bigint", rows).write.jdbc(database.url, '"theirs"', properties=database.properties())
+    warehouse._transaction('CREATE INDEX by_id ON "theirs" ("id", "kind")')
+
+    assert_same_rows(warehouse.read(table), rows)
+    assert sorted(size for _, size in warehouse.read(table).groupBy(F.spark_partition_id()).count().collect()) == shares
+
+
 def test_a_database_load_is_repeated_if_its_count_is_off_and_fails_if_it_stays_so(spark, tmp_path, monkeypatch):
     warehouse, rows = JdbcWarehouse(spark, Database.embedded(spark), str(tmp_path)), [("a", 1.0, 1)]
     counts = iter([2, 1, 2, 2, 2])
