@@ -24,8 +24,20 @@ MAX_TEMPLATE_BYTES = 16 << 20
 _PASSAGE_ENDS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"(?<=[.!?])\s")
 # Anything but letters, digits and the dot within a version number.
 _WORD_BREAK = r"[^a-z\p{L}\p{N}](?<![0-9]\.(?=[0-9]))"
-# The SPDX tag is one word, so that it can't outweigh the short identifier after it.
-_SPELLINGS = {"licence": "license", "https": "http", "&": " and ", "spdx-license-identifier": "spdx"}
+_SPELLINGS = {
+    "licence": "license",
+    "https": "http",
+    "&": " and ",
+    ".0+": ".0 or later",
+    ".1+": ".1 or later",
+    # The SPDX tag is one word, so that it can't outweigh the short identifier after it.
+    "spdx-license-identifier": "spdx",
+}
+
+# An SPDX tag, its expression, and a licence in that. What follows WITH is an exception and no licence.
+_TAG = "SPDX-License-Identifier:"
+_TAG_EXPRESSION = rf"{_TAG}([ \t\w.+()-]++)"
+_TAG_TERM = r"(?:\A|[ \t)](?i:OR|AND)(?=[ \t(]))[ \t(]*+([\w.+-]++)"
 
 _ROUNDING = 1e-9
 
@@ -59,7 +71,8 @@ def find_statements(
 ) -> DataFrame:
     """``doc_id, passage, licence, dice`` for each distinct passage that reaches ``min_dice``, with its best template.
 
-    Case, punctuation, comment marks, line wrapping and British spelling make no difference.
+    Case, punctuation, comment marks, line wrapping and British spelling make no difference. An SPDX
+    tag that combines licences, as in ``MIT OR Apache-2.0``, counts as a tag for each of them.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
@@ -132,7 +145,14 @@ def _anchor_words(templates: list[list[str]], min_share: float) -> list[str]:
 
 
 def _passages(text: Column) -> Column:
-    return F.array_distinct(F.concat(F.array(text), *(F.split(text, end) for end in _PASSAGE_ENDS)))
+    return F.array_distinct(F.concat(F.array(text), *(F.split(text, end) for end in _PASSAGE_ENDS), _single_tags(text)))
+
+
+def _single_tags(text: Column) -> Column:
+    """A tag of its own for each licence that the SPDX tags of a text name."""
+    expressions = F.regexp_extract_all(text, F.lit(_TAG_EXPRESSION))
+    terms = F.flatten(F.transform(expressions, lambda expression: F.regexp_extract_all(expression, F.lit(_TAG_TERM))))
+    return F.transform(terms, lambda term: F.concat_ws(" ", F.lit(_TAG), term))
 
 
 def _words(text: Column) -> Column:

@@ -91,6 +91,20 @@ def test_tags_and_full_texts_name_their_own_licence_and_no_other(spark):
     assert sorted(rows_of(scanned)) == [(n, next(iter(own), None), own) for n, own in enumerate(stated.values())]
 
 
+def test_a_tag_that_combines_licences_states_each_of_them(spark):
+    stated = {
+        "MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
+        "(GPL-2.0+ WITH Linux-syscall-note) OR BSD-3-Clause": ["BSD-3-Clause", "GPL-2.0-or-later"],
+        "(LGPL-2.1-or-later or MPL-2.0) AND (ISC OR Zlib)": ["ISC", "LGPL-2.1-or-later", "MPL-2.0"],
+        "GPL-2.0 OR MIT": ["GPL-2.0-only", "MIT"],
+        "LGPL-2.1+": ["LGPL-2.1-or-later"],
+        "Zlib\nor MIT": [],
+    }
+    texts = (f"/* SPDX-License-Identifier: {expression} */\n{prose(30)}" for expression in stated)
+    scanned = scan_licences(documents(spark, enumerate(texts))).select("doc_id", "licences")
+    assert sorted(rows_of(scanned)) == list(enumerate(stated.values()))
+
+
 @pytest.mark.parametrize("templates", [COMMON_TEMPLATES, [], [Template("L", "x"), Template("M", None)]])
 def test_odd_documents_state_nothing(spark, templates):
     expected = [(doc_id, None, None, None, []) for doc_id in dict(ODD_ROWS)]
