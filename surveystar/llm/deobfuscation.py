@@ -37,6 +37,8 @@ LOOKALIKES = {
 # What it costs to assume that a character stands for a letter, that it only pads a word, that a run of three or more
 # is stretched, that a pair is one letter typed twice, and that a digit or sign next to letters stands for nothing.
 _SUBSTITUTED, _PADDING, _STRETCHED, _DOUBLED, _STRAY = 2.0, 2.0, 1.0, 8.0, 5.0
+# What it costs to assume that a single blank cuts a word in two.
+_CUT = 8.0
 _SIGNS = "0123456789@$€"
 # A path that falls this far behind the best one is given up.
 _BEAM = 20.0
@@ -127,6 +129,12 @@ class Restorer:
         padded = pc.binary_join_element_wise(nothing, texts.cast(pa.large_binary()), nothing, blank)
         return pc.binary_join_element_wise(self._memo.apply(padded, _word_starts), nothing, blank).cast(pa.string())
 
+    def rejoined(self, words: str) -> str:
+        """Some restored words again, without the blanks that are likelier to cut one word than to part two."""
+        blank = ((_END, 0.0), ("", _CUT))
+        lattice = (blank if character == _END else ((character, 0.0),) for character in words)
+        return f" {self._viterbi([*lattice, ((_END, 0.0),)])}"
+
     @cached_property
     def _memo(self) -> PieceMemo:
         return PieceMemo(lambda pieces: pa.array([self._restore(piece) for piece in pieces], pa.binary()))

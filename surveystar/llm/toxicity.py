@@ -3,6 +3,9 @@
 The scorer is a noisy OR over learnt cues, which are words and the beginnings of words: each cue in
 a text has its own chance of making it toxic. So one insult counts as much in a book as in a line,
 and the model is a lexicon that a person can read.
+
+Any blank might cut a word in two, but only one that falls within a cue can hide it. So the search
+for cues also finds those blanks, and just the two words around each are decoded as one lattice.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ from surveystar.operators.lineage import materialize, materialize_with_totals, r
 THRESHOLD = 0.7
 
 _STEM_LENGTHS = (4, 5, 7)
+# A cut within a cue is searched for by so many characters on each side. Fewer would only find more to decode.
+_AROUND_CUT = 8
 # Every cue is charged as if so many clean texts held it, which drives the ones that explain nothing to zero.
 _PENALTY = 0.5
 _NEGLIGIBLE_HAZARD = 0.01
@@ -74,12 +79,24 @@ class ToxicityModel:
     def assess(self, texts: pa.Array) -> pa.Array:
         """The ``score`` of some non-null texts, and the ``cues`` behind it, with a star after a stem."""
         restored = self._restorer(texts).to_pylist() if self.hazards else [None] * len(texts)
-        found = [sorted({cue for _, cue in self._automaton.iter(text)}) if text else [] for text in restored]
+        found = [self._cues_in(text) if text else [] for text in restored]
         hazards = np.array([self.background + sum(self.hazards[cue] for cue in cues) for cues in found])
         names = [[cue.strip() if cue.endswith(" ") else f"{cue.strip()}*" for cue in cues] for cues in found]
         fields = [1 - np.exp(-hazards), pa.array(names, pa.list_(pa.string()))]
         return pa.StructArray.from_arrays(fields, ["score", "cues"])
 
+    def _cues_in(self, restored: str) -> list[str]:
+        """The distinct cues of a text, also of any two neighbouring words that decode as one."""
+        found, pairs = set(), set()
+        for last, pattern in self._automaton.iter(restored):
+            found.add(pattern)
+            if pattern not in self.hazards:
+                cut = last + 1 - len(pattern) + pattern.index(" ", 1)
+                pairs.add((restored.rindex(" ", 0, cut) + 1, restored.index(" ", cut + 1)))
+        for words in {restored[start:end] for start, end in pairs}:
+            found.update(pattern for _, pattern in self._automaton.iter(self._restorer.rejoined(words)))
+        return sorted(pattern for pattern in found if pattern in self.hazards)
+
     @cached_property
     def _restorer(self) -> Restorer:
         return Restorer(self.characters)
@@ -88,7 +105,10 @@ class ToxicityModel:
     def _automaton(self) -> ahocorasick.Automaton:
         automaton = ahocorasick.Automaton()
         for cue in self.hazards:
-            automaton.add_word(cue, cue)
+            cuts = range(2, len(cue.rstrip()))
+            around_cuts = (f"{cue[max(at - _AROUND_CUT, 0) : at]} {cue[at : at + _AROUND_CUT]}" for at in cuts)
+            for pattern in (cue, *around_cuts):
+                automaton.add_word(pattern, pattern)
         automaton.make_automaton()
         return automaton
 

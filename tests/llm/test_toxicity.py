@@ -70,6 +70,19 @@ def test_a_disguised_insult_is_caught_at_the_end_of_a_long_text_and_odd_rows_are
         assert 0 <= score <= 1 and predicted == (score >= 0.7) == bool(cues) == (doc_id in dict(disguised))
 
 
+def test_an_insult_that_is_cut_in_two_is_caught(spark, model):
+    cut = [f"{word[:at]} {word[at:]}" for word in INSULTS for at in range(1, len(word))]
+    texts = [*cut, *(f"{prose(50, 999)} you {words}, and the book" for words in cut)]
+    scored = sorted(rows_of(score_toxicity(documents(spark, enumerate(texts)), model)))
+    assert [text for text, (_, _, predicted, _) in zip(texts, scored) if not predicted] == []
+
+
+def test_two_usual_words_are_not_taken_for_the_cue_that_they_spell(spark, model):
+    lexicon = ToxicityModel(model.characters, {" goodbook ": 9.0, " andt": 9.0, f" {'z' * 3_000}q ": 9.0}, 0.0)
+    scored = score_toxicity(documents(spark, enumerate(["and the good book", "a goodbook"])), lexicon)
+    assert sorted(rows_of(scored.select("doc_id", "cues"))) == [(0, []), (1, ["goodbook"])]
+
+
 def test_without_toxic_examples_every_score_is_zero(spark):
     docs = documents(spark, ODD_ROWS)
     model = ToxicityModel.fit(docs, labels(spark, "toxic", [(1, 0), (2, None)]))
