@@ -50,20 +50,18 @@ class ToxicityModel:
     background: float
 
     @classmethod
-    def fit(
-        cls, docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_cues: int = 4096
-    ) -> ToxicityModel:
+    def fit(cls, docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
         """Count characters over all ``docs``, and fit ``labels.toxic`` on at most ``max_examples`` of them.
 
-        Spark tests every word and stem of the examples, and the ``max_cues`` most telling ones
+        Spark tests every word and stem of the examples, and all that recur mostly in toxic ones
         compete for weight. Without toxic examples there are no cues, and every score is 0.
         """
         characters = CharacterModel.fit(docs)
         restored = text_function(docs.sparkSession, Restorer(characters), "string")(F.col("text"))
         sample = labelled_sample(docs, labels, "toxic", max_examples)
-        # Copies of a text would make its rare words look like a pattern, so it counts once.
+        # Copies of a text would make its rare words look like a pattern, so texts that restore alike count once.
         examples, texts = materialize_with_totals(
-            sample.distinct().select("label", restored.alias("restored")),
+            sample.select("label", restored.alias("restored")).distinct(),
             toxic=F.count_if("label"),
             clean=F.count_if(~F.col("label")),
         )
@@ -71,10 +69,10 @@ class ToxicityModel:
             return cls(characters, {}, 0.0)
 
         uses = examples.select("label", F.xxhash64("restored").alias("example"), "restored").select("*", _cues())
-        candidates = materialize(_telling_cues(uses, texts["toxic"] / (texts["toxic"] + texts["clean"]), max_cues))
-        in_toxic = uses.where("label").join(F.broadcast(candidates), "cue").select("example", "cue", "clean").toArrow()
+        candidates = materialize(_telling_cues(uses))
+        groups = _alike_cues(uses.where("label").join(candidates, "cue")).toArrow()
         release(examples, candidates)
-        return cls(characters, *_fit_hazards(in_toxic, texts["toxic"], texts["clean"]))
+        return cls(characters, *_fit_hazards(groups, texts["toxic"], texts["clean"]))
 
     def assess(self, texts: pa.Array) -> pa.Array:
         """The ``score`` of some non-null texts, and the ``cues`` behind it, with a star after a stem."""
@@ -136,30 +134,37 @@ def _cues() -> Column:
     return F.explode(F.array_distinct(F.flatten(F.transform(words, cues_of)))).alias("cue")
 
 
-def _telling_cues(uses: DataFrame, toxic_share: float, max_cues: int) -> DataFrame:
-    """The cues whose toxic examples are least likely to be chance, each with its number of ``clean`` ones."""
+def _telling_cues(uses: DataFrame) -> DataFrame:
+    """Every cue with two or more toxic examples and fewer clean ones, with its number of ``clean`` ones."""
     toxic, clean = F.col("toxic"), F.col("clean")
     counts = uses.groupBy("cue").agg(F.count_if("label").alias("toxic"), F.count_if(~F.col("label")).alias("clean"))
-    surprise = toxic * F.log(toxic / (toxic + clean) / toxic_share)
-    mostly_toxic = counts.where((toxic >= 2) & (toxic > clean))
-    return mostly_toxic.orderBy(surprise.desc(), "cue").limit(max_cues).select("cue", "clean")
+    return counts.where((toxic >= 2) & (toxic > clean)).select("cue", "clean")
 
 
-def _fit_hazards(in_toxic: pa.Table, toxic_texts: int, clean_texts: int) -> tuple[dict[str, float], float]:
+def _alike_cues(in_toxic: DataFrame) -> DataFrame:
+    """The groups of ``cues`` that have the same toxic ``examples`` and as many ``clean`` ones.
+
+    The fit can't tell such cues apart, so it works out their common hazard once.
+    """
+    by_cue = in_toxic.groupBy("cue", "clean").agg(F.sort_array(F.collect_list("example")).alias("examples"))
+    return by_cue.groupBy("examples", "clean").agg(F.sort_array(F.collect_list("cue")).alias("cues"))
+
+
+def _fit_hazards(groups: pa.Table, toxic_texts: int, clean_texts: int) -> tuple[dict[str, float], float]:
     """The hazards and the background of highest penalised likelihood, by multiplicative updates.
 
     At the optimum, what the toxic examples would gain from more of a cue equals what the clean ones lose.
     """
-    in_toxic = in_toxic.sort_by([("cue", "ascending"), ("example", "ascending")])
-    coded = pc.dictionary_encode(in_toxic["cue"].combine_chunks())
-    cue, example = coded.indices.to_numpy(), np.unique(in_toxic["example"].to_numpy(), return_inverse=True)[1]
-    charges = np.zeros(len(coded.dictionary))
-    charges[cue] = in_toxic["clean"].to_numpy() + _PENALTY
+    groups = groups.take(pc.sort_indices(pc.list_element(groups["cues"], 0)))
+    members, spread = (pc.list_value_length(groups[name]).to_numpy() for name in ("cues", "examples"))
+    example = pc.dictionary_encode(pc.list_flatten(groups["examples"]).combine_chunks()).indices.to_numpy().astype(int)
+    starts, charges = np.cumsum(spread) - spread, groups["clean"].to_numpy() + _PENALTY
 
     hazards, background = np.full(len(charges), 0.1), 0.1
     for _ in range(_UPDATES):
-        gains = 1 / np.expm1(np.clip(background + np.bincount(example, hazards[cue], toxic_texts), 1e-9, 30))
-        hazards *= (np.bincount(cue, gains[example], len(charges)) / charges) ** _STEP
+        of_cues = np.bincount(example, np.repeat(hazards * members, spread), toxic_texts)
+        gains = 1 / np.expm1(np.clip(background + of_cues, 1e-9, 30))
+        hazards *= (np.add.reduceat(gains[example], starts) / charges) ** _STEP
         background *= (gains.sum() / (clean_texts + _PENALTY)) ** _STEP
-    learnt = zip(coded.dictionary.to_pylist(), hazards.tolist())
-    return {cue: hazard for cue, hazard in learnt if hazard > _NEGLIGIBLE_HAZARD}, float(background)
+    learnt = zip(groups["cues"].to_pylist(), hazards.tolist())
+    return {cue: hazard for cues, hazard in learnt if hazard > _NEGLIGIBLE_HAZARD for cue in cues}, float(background)

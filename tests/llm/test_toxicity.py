@@ -83,6 +83,27 @@ def test_two_usual_words_are_not_taken_for_the_cue_that_they_spell(spark, model)
     assert sorted(rows_of(scored.select("doc_id", "cues"))) == [(0, []), (1, ["goodbook"])]
 
 
+@pytest.mark.parametrize("edit", [lambda n: prose(3, 2_000 + n), str], ids=["words", "numbers"])
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_the_insults(spark, edit):
+    clean = [prose(60, seed) for seed in range(400)]
+    toxic = [f"{text} {INSULTS[n % 4]}" for n, text in enumerate(clean[:80])]
+    long = prose(8_000, 1_000).split()
+    toxic += [" ".join([*long[:n], edit(n), *long[n:], "idiot"]) for n in range(100)]
+    rows = list(enumerate(toxic + clean[80:]))
+    known = labels(spark, "toxic", [(n, int(n < len(toxic))) for n, _ in rows])
+    fitted = ToxicityModel.fit(documents(spark, rows), known)
+
+    unseen = [f"{prose(60, 999)} {word}" for word in [*INSULTS, "book"]]
+    scored = score_toxicity(documents(spark, enumerate(unseen)), fitted)
+    assert [predicted for _, _, predicted, _ in sorted(rows_of(scored))] == [1, 1, 1, 1, 0]
+    assert fitted.background < 0.01
+
+
+def test_toxic_examples_that_share_no_word_give_no_cues(spark):
+    docs = documents(spark, enumerate(["idiot", "loser", "book"]))
+    assert ToxicityModel.fit(docs, labels(spark, "toxic", [(0, 1), (1, 1), (2, 0)])).hazards == {}
+
+
 def test_without_toxic_examples_every_score_is_zero(spark):
     docs = documents(spark, ODD_ROWS)
     model = ToxicityModel.fit(docs, labels(spark, "toxic", [(1, 0), (2, None)]))
