@@ -49,7 +49,8 @@ _START, _END = "^", " "
 _PRIOR_COUNT, _UNSEEN_CHANCE = 10, 1 / 100
 _SPARK_HASH_SEED = 42
 
-_AROUND_PAIR = re.compile(r"(?=(.(.)\2.))")
+# From a word's first repeated letter to where its last one has left the model's context.
+_REPEATS = re.compile(rf"(.)\1+(?:.*(.)\2)?.{{0,{_ORDER - 1}}}")
 _MERE_BREAKS = string.whitespace + "".join(mark for mark in string.punctuation if mark not in LOOKALIKES)
 _UTF8_WIDTH = np.searchsorted([0xC0, 0xE0, 0xF0], np.arange(256), "right") + 1
 
@@ -99,10 +100,6 @@ class CharacterModel:
             context = _START if character == _END else (context + character)[1 - _ORDER :]
         return cost, context
 
-    def is_usual_pair(self, around: str) -> bool:
-        """Whether the double letter amid four characters is too common there to be one letter typed twice."""
-        return self._count(around) > max(self._count(around[0] + around[2:]) * math.exp(-_DOUBLED), _PRIOR_COUNT)
-
     def _chance(self, context: str, character: str) -> float:
         """Each longer context refines the estimate of the shorter one, as far as its count allows."""
         chance = _UNSEEN_CHANCE
@@ -143,24 +140,25 @@ class Restorer:
     def _advance(self) -> Callable[[str, str], tuple[float, str]]:
         return lru_cache(maxsize=2**16)(self._model.advance)
 
-    @cached_property
-    def _is_usual_pair(self) -> Callable[[str], bool]:
-        return lru_cache(maxsize=2**16)(self._model.is_usual_pair)
-
     def _restore(self, piece: str) -> str:
         typed = unicodedata.normalize("NFKC", piece).lower().strip(_MERE_BREAKS)
         if typed.isalpha() and LOOKALIKES.keys().isdisjoint(typed):
-            # Unless one of its pairs of letters is suspect, the lattice of such a word has a single path.
-            if all(self._is_usual_pair(around) for around, _ in _AROUND_PAIR.findall(f"{_START}{typed}{_END}")):
-                return f" {typed}"
+            return f" {self._unstretched(typed)}"
         if not any(map(str.isalpha, typed)):
             return ""
-        lattice = (_readings(character, min(len(list(run)), 3)) for character, run in groupby(typed))
-        return "".join(f" {word}" for word in self._viterbi([*lattice, ((_END, 0.0),)]).split())
+        return "".join(f" {word}" for word in self._viterbi([*_lattice(typed), ((_END, 0.0),)]).split())
 
-    def _viterbi(self, lattice: Iterable[Readings]) -> str:
+    def _unstretched(self, word: str) -> str:
+        """The cheapest reading of plain letters. Away from the repeated ones, all paths read and cost the same."""
+        if not (repeats := _REPEATS.search(word)):
+            return word
+        head, tail = word[: repeats.start()], word[repeats.end() :]
+        lattice = _lattice(repeats[0]) if tail else [*_lattice(repeats[0]), ((_END, 0.0),)]
+        return head + self._viterbi(lattice, (_START + head)[1 - _ORDER :]).rstrip(_END) + tail
+
+    def _viterbi(self, lattice: Iterable[Readings], before: str = _START) -> str:
         """The cheapest reading. Paths that end in the same context have the same future, so one of them is kept."""
-        advance, paths, best = self._advance, {_START: (0.0, None)}, 0.0
+        advance, paths, best = self._advance, {before: (0.0, None)}, 0.0
         for readings in lattice:
             extended, limit, best = {}, best + _BEAM, math.inf
             for context, (cost, trail) in paths.items():
@@ -187,6 +185,10 @@ def restore_texts(docs: DataFrame, model: CharacterModel) -> DataFrame:
     return docs.select("doc_id", F.trim(restore(whole_text())).alias("restored"))
 
 
+def _lattice(typed: str) -> list[Readings]:
+    return [_readings(character, min(len(list(run)), 3)) for character, run in groupby(typed)]
+
+
 @lru_cache(maxsize=2**12)
 def _readings(character: str, times: int) -> Readings:
     """What a run of one character may have been, and at what cost."""

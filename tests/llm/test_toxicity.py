@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from surveystar.llm import deobfuscation
 from surveystar.llm.corpus import read_corpus
-from surveystar.llm.deobfuscation import Restorer, restore_texts
+from surveystar.llm.deobfuscation import CharacterModel, Restorer, restore_texts
 from surveystar.llm.queries import toxicity_scores
 from surveystar.llm.toxicity import ToxicityModel, score_toxicity
 from tests.helpers import rows_of
@@ -62,6 +62,24 @@ def test_disguises_are_undone(spark, model):
     assert [text for _, text in sorted(rows_of(restored))] == [*DISGUISES.values(), "", ""]
 
 
+def test_a_doubled_letter_is_undone_even_if_other_words_have_that_pair(spark):
+    # The misspellings, and the words that make their pairs of letters common, are made up for the test.
+    meant = {"traash": "trash", "worrthless": "worthless", "patthetic": "pathetic"}
+    usual = ["kraasen", "morrten", "matthus"]
+    characters = CharacterModel.fit(documents(spark, [(0, " ".join([*meant.values(), *usual] * 500))]))
+    restored = restore_texts(documents(spark, enumerate([*meant, *usual])), characters)
+    assert [text for _, text in sorted(rows_of(restored))] == [*meant.values(), *usual]
+
+
+def test_plain_words_are_restored_as_by_their_whole_lattice(model):
+    draw, restorer = random.Random(0), Restorer(model.characters)
+    words = [*INSULTS, *(word.strip(".,") for word in prose(200).split())]
+    for _ in range(3_000):
+        typed = "".join(c * draw.choice([1] * 12 + [2, 2, 3, 5]) for c in "".join(draw.sample(words, 2)))
+        lattice = [*(deobfuscation._readings(c, min(len(list(run)), 3)) for c, run in groupby(typed)), ((" ", 0.0),)]
+        assert restorer._restore(typed).strip() == restorer._viterbi(lattice).strip()
+
+
 def test_a_disguised_insult_is_caught_at_the_end_of_a_long_text_and_odd_rows_are_clean(spark, model):
     disguised = [(100 + n, f"{prose(3_000, 999)} {text}") for n, text in enumerate(list(DISGUISES)[:-1])]
     scored = rows_of(score_toxicity(documents(spark, ODD_ROWS + disguised), model))
