@@ -11,6 +11,8 @@ import math
 import re
 import string
 import unicodedata
+from array import array
+from bisect import bisect_left
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
@@ -59,12 +61,13 @@ Readings = tuple[tuple[str, float], ...]
 
 @dataclass(frozen=True)
 class CharacterModel:
-    """Counts of character n-grams within words, in a hash table whose size doesn't depend on the corpus."""
+    """The ``counts`` of all character n-grams within words, by their 64-bit hashes, the ascending ``keys``."""
 
-    counts: np.ndarray
+    keys: array
+    counts: array
 
     @classmethod
-    def fit(cls, docs: DataFrame, slots: int = 2**22) -> CharacterModel:
+    def fit(cls, docs: DataFrame) -> CharacterModel:
         """Count over all texts. Words with a digit, a sign or a tripled letter may be disguises, and are left out."""
         word, spelled = F.col("word"), F.col("spelled")
         words = docs.select(F.explode(F.split(whole_text(), rf"[^a-z\p{{L}}{_SIGNS}]")).alias("word"))
@@ -83,13 +86,12 @@ class CharacterModel:
         suffixes = F.array_distinct(F.array(*(F.right("gram", F.lit(length)) for length in range(_ORDER + 1))))
         table = (
             longest.select(F.explode(suffixes).alias("gram"), F.col("sum(uses)").alias("uses"))
-            .groupBy(F.pmod(F.xxhash64("gram"), slots).cast("int").alias("slot"))
+            .groupBy(F.xxhash64("gram").alias("key"))
             .agg(F.sum("uses").cast("float").alias("uses"))
             .toArrow()
+            .sort_by("key")
         )
-        counts = np.zeros(slots, np.float32)
-        counts[table["slot"].to_numpy()] = table["uses"].to_numpy()
-        return cls(counts)
+        return cls(array("q", table["key"].to_numpy().tobytes()), array("f", table["uses"].to_numpy().tobytes()))
 
     def advance(self, context: str, reading: str) -> tuple[float, str]:
         """The cost of ``reading`` after ``context``, and the context after it. Ending no word costs nothing."""
@@ -102,16 +104,23 @@ class CharacterModel:
 
     def _chance(self, context: str, character: str) -> float:
         """Each longer context refines the estimate of the shorter one, as far as its count allows."""
-        chance = _UNSEEN_CHANCE
-        for start in range(len(context), -1, -1):
-            seen = self._count(context[start:])
-            followed = min(self._count(context[start:] + character), seen)
-            chance = (followed + _PRIOR_COUNT * chance) / (seen + _PRIOR_COUNT)
-        return chance
+        prior = self._shorter_chance(context[1:], character) if context else _UNSEEN_CHANCE
+        seen = self._count(context)
+        followed = min(self._count(context + character), seen) if seen else 0.0
+        return (followed + _PRIOR_COUNT * prior) / (seen + _PRIOR_COUNT)
+
+    @cached_property
+    def _shorter_chance(self) -> Callable[[str, str], float]:
+        return lru_cache(maxsize=2**16)(self._chance)
 
     def _count(self, gram: str) -> float:
-        signed = (xxh64_intdigest(gram.encode(), _SPARK_HASH_SEED) ^ 2**63) - 2**63
-        return self.counts.item(signed % len(self.counts))
+        key = (xxh64_intdigest(gram.encode(), _SPARK_HASH_SEED) ^ 2**63) - 2**63
+        at = bisect_left(self.keys, key)
+        return self.counts[at] if at < len(self.keys) and self.keys[at] == key else 0.0
+
+    def __reduce__(self) -> tuple[type, tuple[array, array]]:
+        """A model travels without its cache."""
+        return type(self), (self.keys, self.counts)
 
 
 class Restorer:

@@ -1,6 +1,7 @@
 """Decoding against brute force, and scores on disguised and on held-out texts. The insults are made up for the test."""
 
 import random
+from collections import Counter
 from itertools import groupby, product
 
 import pytest
@@ -43,6 +44,16 @@ def test_the_model_counts_every_use_of_a_word(model):
     assert model.characters._count("^book") == model.characters._count("ook ") == 400
 
 
+def test_no_n_gram_takes_the_count_of_another(spark):
+    draw = random.Random(0)
+    words = ["".join(draw.sample("abcdefghijklmnopqrstuvwxy", 10)) for _ in range(40_000)]
+    characters = CharacterModel.fit(documents(spark, [(0, " ".join(words))]))
+    uses = Counter(word[at : at + 5] for word in words for at in range(6))
+    miscounted = sum(characters._count(gram) != count for gram, count in uses.items())
+    imagined = sum(characters._count(f"{word[:4]}z") > 0 for word in words)
+    assert (miscounted, imagined) == (0, 0)
+
+
 def test_viterbi_finds_the_cheapest_of_all_paths(model):
     def cost(path):
         return model.characters.advance("^", "".join(text for text, _ in path))[0] + sum(own for _, own in path)
