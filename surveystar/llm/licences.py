@@ -2,7 +2,8 @@
 
 A statement is seldom a whole document, so each sentence, line and paragraph is compared too. Two
 bounds spare nearly all comparisons and lose no match: sets of very different sizes can't be alike,
-and nor can a passage that has none of a template's anchor words. All of it is native Spark.
+and nor can a passage that has none of a template's anchor words. A notice amid other words is found
+by comparing each template with the runs of as many words. All of it is native Spark.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from surveystar.llm.corpus import whole_text
@@ -48,12 +49,14 @@ def scan_licences(
     """``doc_id, licence, dice, passage, licences`` for every document.
 
     The first three describe its best match, and are null if it has none, as for an empty text. Of
-    equal matches, the licence that sorts first wins. ``licences`` lists all that it states, in
-    order, but for one that another of them extends. Rows that share a ``doc_id``, or have none,
-    are one document.
+    equal matches, a whole passage wins over a run of words, and then the licence that sorts first.
+    ``licences`` lists all that it states, in order, but for one that another of them extends. Rows
+    that share a ``doc_id``, or have none, are one document.
     """
-    match = F.min(F.struct((-F.col("dice")).alias("rank"), "licence", "dice", "passage")).alias("match")
-    by_licence = find_statements(docs, templates, min_dice).groupBy("doc_id", "licence").agg(match)
+    whole = find_statements(docs, templates, min_dice).withColumn("embedded", F.lit(False))
+    embedded = find_embedded_statements(docs, templates, min_dice).withColumn("embedded", F.lit(True))
+    match = F.min(F.struct((-F.col("dice")).alias("rank"), "embedded", "licence", "dice", "passage")).alias("match")
+    by_licence = whole.unionByName(embedded).groupBy("doc_id", "licence").agg(match)
     found = by_licence.groupBy("doc_id").agg(F.collect_list("match").alias("matches"))
     found = found.select(F.col("doc_id").alias("found_id"), _not_extended(F.col("matches")).alias("matches"))
     return (
@@ -74,10 +77,7 @@ def find_statements(
     Case, punctuation, comment marks, line wrapping and British spelling make no difference. An SPDX
     tag that combines licences, as in ``MIT OR Apache-2.0``, counts as a tag for each of them.
     """
-    if not 0 < min_dice <= 1:
-        raise ValueError("min_dice must be above 0 and at most 1")
-    # A set reaches min_dice with another only if it holds at least this share of that one.
-    min_share = min_dice / (2 - min_dice) - _ROUNDING
+    min_share = _min_share(min_dice)
     known = _template_bigrams(docs.sparkSession, templates)
     anchors = _anchor_words([row["template_bigrams"] for row in known.collect()], min_share)
 
@@ -108,6 +108,99 @@ def find_statements(
     )
 
 
+def find_embedded_statements(
+    docs: DataFrame, templates: Sequence[Template] = COMMON_TEMPLATES, min_dice: float = 0.8
+) -> DataFrame:
+    """``doc_id, passage, licence, dice`` for the runs of words that reach ``min_dice`` with a template as long.
+
+    ``passage`` has the words as they were compared, in lower case and without punctuation. Related
+    licences are worded alike, so a match is left out if a better one covers most of it.
+    """
+    min_share = _min_share(min_dice)
+    known = _template_bigrams(docs.sparkSession, templates)
+    listed = known.collect()
+    anchors = _anchor_words([row["template_bigrams"] for row in listed], min_share)
+    longest = max((row["length"] for row in listed), default=1)
+
+    def anchored(bigrams: str) -> Column:
+        return F.filter(bigrams, lambda bigram: F.exists(F.split(bigram, " "), lambda word: word.isin(anchors)))
+
+    blocks = (
+        docs.select("doc_id", whole_text().alias("text"))
+        .withColumn("text_id", F.xxhash64("text"))
+        .select("doc_id", "text_id", F.inline(let(_words(F.col("text")), lambda own: _blocks(own, longest, anchors))))
+        .select("*", fields_of(F.struct(_pairs(F.col("words")).alias("pairs"))))
+        .withColumn("key", F.explode(F.array_distinct(anchored("pairs"))))
+    )
+    by_key = known.withColumn("keys", anchored("template_bigrams")).withColumn("key", F.explode("keys"))
+    matches = (
+        blocks.join(F.broadcast(by_key), "key")
+        # A block meets a template once for each key that they share, and is compared at the first.
+        .where(F.col("key") == F.get(F.array_intersect("keys", "pairs"), 0))
+        .select("doc_id", "text_id", "licence", F.inline(_windows(longest, min_share)))
+        .where(F.col("dice") >= min_dice)
+        .groupBy("doc_id", "text_id", "start", "end")
+        .agg(F.min(F.struct((-F.col("dice")).alias("rank"), "licence", "dice", "passage")).alias("best"))
+    )
+
+    start, end = F.col("start"), F.col("end")
+    standing = F.struct("best.rank", (start - end).alias("brevity"), "best.licence", start, end)
+    nearby = Window.partitionBy("doc_id", "text_id").orderBy("start").rangeBetween(-longest, longest)
+
+    def displaces(rival: Column) -> Column:
+        covered = F.least(rival["end"], end) - F.greatest(rival["start"], start)
+        return (rival < standing) & (2 * covered > end - start)
+
+    return (
+        matches.withColumn("rivals", F.collect_list(standing).over(nearby))
+        .where(~F.exists("rivals", displaces))
+        .select("doc_id", "best.passage", "best.licence", "best.dice")
+    )
+
+
+def _min_share(min_dice: float) -> float:
+    """A set reaches ``min_dice`` with another only if it holds at least this share of that one."""
+    if not 0 < min_dice <= 1:
+        raise ValueError("min_dice must be above 0 and at most 1")
+    return min_dice / (2 - min_dice) - _ROUNDING
+
+
+def _blocks(words: Column, step: int, anchors: list[str]) -> Column:
+    """The anchored stretches of ``words``, each with its ``offset``. They start ``step`` apart and overlap by half."""
+    offsets = F.transform(places(F.ceil(F.size(words) / step).cast("int")), lambda number: number * step)
+    blocks = F.transform(
+        offsets, lambda at: F.struct(at.alias("offset"), F.slice(words, at + 1, 2 * step).alias("words"))
+    )
+    return F.filter(blocks, lambda block: F.exists(block["words"], lambda word: word.isin(anchors)))
+
+
+def _windows(step: int, min_share: float) -> Column:
+    """The runs of a template's length that start in a block's first ``step`` words and may hold ``min_share`` of it.
+
+    Each has its ``dice`` and ``passage``, and the ``start`` and ``end`` in the text of what it shares.
+    """
+    template, length, offset = F.col("template_bigrams"), F.col("length"), F.col("offset")
+    needed = F.greatest(F.ceil(F.size(template) * min_share).cast("int"), F.lit(1))
+
+    def around(hits: Column) -> Column:
+        def window(at: Column) -> Column:
+            own = F.array_distinct(F.slice("pairs", at + 1, length - 1))
+            inside = F.filter(hits, lambda hit: hit.between(at, at + length - 2))
+            return F.struct(
+                (2 * F.size(F.array_intersect(own, template)) / (F.size(own) + F.size(template))).alias("dice"),
+                F.array_join(F.slice("words", at + 1, length), " ").alias("passage"),
+                (offset + F.array_min(inside)).alias("start"),
+                (offset + F.array_max(inside) + 2).alias("end"),
+            )
+
+        first = F.greatest(F.get(hits, needed - 1) + 2 - length, F.lit(0))
+        last = F.least(F.get(hits, F.size(hits) - needed), F.size("words") - length, F.lit(step - 1))
+        return F.when((F.size(hits) >= needed) & (first <= last), F.transform(F.sequence(first, last), window))
+
+    shared = F.transform("pairs", lambda pair, at: F.when(F.array_contains(template, pair), at))
+    return F.when(F.size(F.array_intersect("pairs", template)) >= needed, let(F.array_compact(shared), around))
+
+
 def _not_extended(matches: Column) -> Column:
     """A document's matches, without those that are only a part of the text of another licence among them."""
     extended = (F.when(F.array_contains(matches["licence"], longer), part) for longer, part in EXTENDS.items())
@@ -116,14 +209,15 @@ def _not_extended(matches: Column) -> Column:
 
 
 def _template_bigrams(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
-    """``licence`` and ``template_bigrams`` of the templates that have two words or more."""
+    """``licence``, ``template_bigrams`` and ``length`` in words of the templates that have two words or more."""
     listed = json.dumps([{"licence": licence, "text": text} for licence, text in templates])
     if len(listed) > MAX_TEMPLATE_BYTES:
         raise ValueError(f"the templates exceed {MAX_TEMPLATE_BYTES} bytes")
     rows = spark.range(1, numPartitions=1).select(
         F.inline(F.from_json(F.lit(listed), "array<struct<licence: string, text: string>>"))
     )
-    known = rows.select("licence", let(_words(whole_text()), _bigrams).alias("template_bigrams"))
+    words = _words(whole_text())
+    known = rows.select("licence", let(words, _bigrams).alias("template_bigrams"), F.size(words).alias("length"))
     return known.where(F.size("template_bigrams") > 0)
 
 
@@ -162,9 +256,12 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(text, _WORD_BREAK), "")
 
 
+def _pairs(words: Column) -> Column:
+    return F.transform(places(F.size(words) - 1), lambda at: F.concat_ws(" ", words[at], words[at + 1]))
+
+
 def _bigrams(words: Column) -> Column:
-    starts = places(F.size(words) - 1)
-    return F.array_distinct(F.transform(starts, lambda at: F.concat_ws(" ", words[at], words[at + 1])))
+    return F.array_distinct(_pairs(words))
 
 
 def _size_class(size: Column) -> Column:

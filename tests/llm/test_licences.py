@@ -67,6 +67,23 @@ def test_statements_are_found_whatever_their_layout(spark):
     ]
 
 
+def test_a_notice_amid_other_words_names_its_own_licence_and_no_other(spark):
+    # The notices are made up for the test.
+    reserved = "LicenseRef-all-rights-reserved"
+    stated = {
+        "This project is licensed under the MIT License.": ["MIT"],
+        "This software is released under the MIT License.": ["MIT"],
+        "Copyright 2020 Acme Inc, all rights reserved.": [reserved],
+        "Logos: all rights reserved, distributed under the ISC License is all else": ["ISC", reserved],
+        "We ship it released under the Apache License, Version two, as we always did": ["Apache-2.0"],
+        "This project is licensed under the Zlib License.": [],
+        **{f"{'x ' * n}licensed under CC BY-NC-SA 4.0 {'y ' * (150 - n)}": ["CC-BY-NC-SA-4.0"] for n in range(151)},
+        **{f"a b c d {' '.join(text.split())} e f g h": [licence] for licence, text in COMMON_TEMPLATES},
+    }
+    scanned = scan_licences(documents(spark, enumerate(stated))).select("doc_id", "licences")
+    assert sorted(rows_of(scanned)) == list(enumerate(stated.values()))
+
+
 def test_tags_and_full_texts_name_their_own_licence_and_no_other(spark):
     two_clauses = """Copyright (c) 2020 Example Works.
 
