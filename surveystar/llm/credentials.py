@@ -97,11 +97,12 @@ def redact_secrets(docs: DataFrame, mask: str = MASK, reach: int = REACH) -> Dat
 
 
 def find_secrets(text: Column | str = "text", reach: int = REACH) -> Column:
-    """The reported parts of a text, as an array of ``kind, start, end, partner_start``. Null has none.
+    """The reported parts of a text, as an array of ``kind, start, end, partner_start, match_start``. Null has none.
 
     Positions count code points from 0, and the end is excluded. Parts are ordered by start, and
     then by kind, strong ones first. Those of one kind never overlap. ``partner_start`` is where the
-    first complementary part starts, and is null for a strong part that stands alone.
+    first complementary part starts, and is null for a strong part that stands alone. ``match_start``
+    is where the words that introduce the part start, such as ``password =``, or else the part itself.
     """
 
     def find(text: Column) -> Column:
@@ -124,6 +125,18 @@ def is_strong(part: Column) -> Column:
     return part["kind"].isin([kind.name for kind in STRONG_KINDS])
 
 
+def whole_matches(parts: Column | str) -> Column:
+    """``start, rank, end, kind`` of reported parts, in order, with the strong ones widened to their whole match."""
+    kinds = F.lit([kind.name for kind in _ORDER])
+
+    def widened(part: Column) -> Column:
+        start = F.when(is_strong(part), part["match_start"]).otherwise(part["start"])
+        rank = F.array_position(kinds, part["kind"])
+        return F.struct(start.alias("start"), rank.alias("rank"), part["end"].alias("end"), part["kind"].alias("kind"))
+
+    return F.sort_array(F.transform(parts, widened))
+
+
 def redacted(text: Column | str = "text", mask: str = MASK, reach: int = REACH) -> Column:
     """The text with ``mask`` for each stretch that reported parts cover. Other texts, and null, stay as they are."""
 
@@ -144,18 +157,25 @@ def _decoded(wide: Column, start: Column, end: Column) -> Column:
 
 
 def _parts(text: Column, kind: Kind) -> Column:
-    """``start, rank, end, kind`` of each part of one kind. A match ends where it and all before it add up to."""
+    """``start, rank, end, kind, match_start`` of each part of one kind.
 
-    def part(value: Column, end: Column) -> Column:
+    A match ends where it and all before it add up to.
+    """
+
+    def part(value: Column, match: Column, end: Column) -> Column:
         fields = {"start": end - F.length(value), "rank": _ORDER.index(kind), "end": end, "kind": kind.name}
+        fields["match_start"] = end - F.length(match)
         located = F.struct(*(F.lit(field).alias(name) for name, field in fields.items()))
         return F.when(F.length(value) >= kind.min_length, located)
 
     def locate(values: Column) -> Column:
-        gaps = F.slice(F.split(text, kind.pattern), 1, F.size(values))
-        matches = F.regexp_extract_all(text, F.lit(kind.pattern), 0)
-        ends = running(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)), operator.add)
-        return F.when(F.size(values) > 0, F.array_compact(F.zip_with(values, ends, part))).otherwise(F.array())
+        def within(matches: Column) -> Column:
+            gaps = F.slice(F.split(text, kind.pattern), 1, F.size(values))
+            ends = running(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)), operator.add)
+            return F.array_compact(F.transform(ends, lambda end, at: part(F.get(values, at), F.get(matches, at), end)))
+
+        located = let(F.regexp_extract_all(text, F.lit(kind.pattern), 0), within)
+        return F.when(F.size(values) > 0, located).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(kind.pattern), 1), locate)
 
@@ -187,6 +207,7 @@ def _interval_join(parts: Column, reach: int) -> Column:
 
         partners = F.filter(F.slice(parts, F.greatest(at - band, F.lit(0)) + 1, 2 * band + 1), completes)
         own = (part[name].alias(name) for name in ("kind", "start", "end"))
-        return F.struct(*own, F.get(partners, 0)["start"].alias("partner_start"))
+        partner_start = F.get(partners, 0)["start"]
+        return F.struct(*own, partner_start.alias("partner_start"), part["match_start"].alias("match_start"))
 
     return F.transform(parts, joined)

@@ -59,9 +59,13 @@ def token_file_contents(spark: SparkSession, data_dir: str, tokenizer_dir: str |
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's strong secrets, counted by kind and digested, and the spans of all that is reported."""
+    """Each document's strong secrets, counted by kind and digested, and the spans of all that is reported.
 
-    def listed(parts: Column | str) -> Column:
+    The span of an assignment runs from its keyword to the end of its value.
+    """
+    spans = credentials.whole_matches("secrets")
+
+    def listed(parts: Column) -> Column:
         entries = F.transform(parts, lambda part: F.concat_ws(":", part["kind"], part["start"], part["end"]))
         return F.array_join(entries, ",")
 
@@ -71,8 +75,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return credentials.scan_secrets(read_corpus(spark, data_dir)).select(
         "doc_id",
         *(count(kind.name) for kind in credentials.STRONG_KINDS),
-        F.sha2(listed(F.filter("secrets", credentials.is_strong)), 256).alias("base_sha256"),
-        listed("secrets").alias("spans"),
+        F.sha2(listed(F.filter(spans, credentials.is_strong)), 256).alias("base_sha256"),
+        listed(spans).alias("spans"),
     )
 
 

@@ -1,5 +1,6 @@
 """Secret scans against brute force. Every credential here is made up for the test."""
 
+import hashlib
 import random
 import re
 
@@ -44,6 +45,23 @@ def test_strong_spans_match_brute_force(spark):
     assert_same_rows(found, [(doc_id, strong_spans(text or "")) for doc_id, text in rows])
 
 
+def test_listed_assignments_run_from_their_keyword(spark, tmp_path):
+    cases = [
+        (None, (0, 0, 0), "", ""),
+        ("token=short", (0, 0, 0), "", ""),
+        (f'😀 Token = "{DIGEST}"', (1, 0, 1), "assign:2:43,hex:11:43", ""),
+        (f"secret:{ACCESS_ID}", (1, 1, 0), "assign:0:27,access:7:27", ""),
+        (f"{DIGEST}api_key=madeup", (1, 0, 1), "hex:0:33,assign:32:46", ""),
+        ("passwd=madeup user=sam", (1, 0, 0), "assign:0:13", ",password:7:13,user:19:22"),
+    ]
+    documents(spark, enumerate(case[0] for case in cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (doc_id, *counts, hashlib.sha256(strong.encode()).hexdigest(), strong + weak)
+        for doc_id, (_, counts, strong, weak) in enumerate(cases)
+    ]
+    assert_same_rows(secret_spans(spark, str(tmp_path)), expected)
+
+
 LINKED = {
     f"the checksum is {SECRET_KEY}": [],
     "user: alice, see https://db.example.org/help": [],
