@@ -18,17 +18,21 @@ from pyspark.sql import functions as F
 from surveystar.operators.lineage import materialize
 from surveystar.operators.lookup import lookup
 from surveystar.operators.numbering import number_rows
-from surveystar.operators.skew import HotKeys
+from surveystar.operators.skew import HotKeys, shuffle_partitions, tasks_for
 
 Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Groups:
-    """A grouping by ``keys``. ``is_hot`` selects the rows of its hot groups, if there are any."""
+    """A grouping by ``keys``. ``is_hot`` selects the rows of its hot groups, if there are any.
+
+    The other groups have about ``ordinary_rows`` rows together.
+    """
 
     keys: tuple[str, ...]
     is_hot: Column | None
+    ordinary_rows: float
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], weight: Column | None = None) -> Groups:
@@ -38,7 +42,7 @@ class Groups:
         so measure the cheapest table that has the keys.
         """
         hot = HotKeys.find(rows, keys, weight)
-        return cls(tuple(keys), hot.match(keys) if hot else None)
+        return cls(tuple(keys), hot.match(keys) if hot else None, hot.other_rows)
 
     def apply(self, rows: DataFrame, ordinary: Step, hot: Step) -> DataFrame:
         """The result of one step for the ordinary groups, together with that of another for the hot ones."""
@@ -48,9 +52,8 @@ class Groups:
 
     def compute(self, rows: DataFrame, step: Callable[[DataFrame, WithinGroups], DataFrame]) -> DataFrame:
         """Run ``step`` on the rows of the ordinary and of the hot groups, each with the operations that suit them."""
-        return self.apply(
-            rows, lambda part: step(part, _InWindows(self.keys)), lambda part: step(part, _AcrossTasks(self.keys))
-        )
+        ordinary, hot = _InWindows(self.keys, self.ordinary_rows), _AcrossTasks(self.keys)
+        return self.apply(rows, lambda part: step(part, ordinary), lambda part: step(part, hot))
 
 
 @dataclass(frozen=True)
@@ -101,11 +104,20 @@ def median_of_placed(value: Column) -> Column:
     return F.avg(F.when(offset_from_middle.between(-1, 1), value))
 
 
+@dataclass(frozen=True)
 class _InWindows(WithinGroups):
-    """For ordinary groups. Any number of these operations share one shuffle."""
+    """For ordinary groups, with about ``row_count`` rows in all. Any number of these operations share one shuffle."""
+
+    row_count: float
 
     def gather(self, rows: DataFrame) -> DataFrame:
-        return rows.repartition(*self.keys)
+        # Spark would size the tasks by compressed bytes, and repeated labels take many times that in memory.
+        spark = rows.sparkSession
+        tasks = tasks_for(spark, self.row_count)
+        if tasks <= 1:
+            return rows.repartition(*self.keys)
+        fewest = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+        return rows.repartition(max(tasks, fewest), *self.keys)
 
     def with_totals(self, rows: DataFrame, **totals: Column) -> DataFrame:
         group = Window.partitionBy(*self.keys)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,26 +16,31 @@ from surveystar.operators.top import fetch_first
 MIN_HOT_ROWS_SETTING = "spark.surveystar.minHotKeyRows"
 DEFAULT_MIN_HOT_ROWS = 25_000
 
+# The session setting for the number of rows that a task is meant to group and sort in memory.
+ROWS_PER_TASK_SETTING = "spark.surveystar.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 250_000
+
 # The smallest hot key shows up about this often in the sample, which tells its size to a tenth.
 _SAMPLED_ROWS = 100
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the hot keys of some rows. False if there are none.
+    """The hashes of the hot keys of some rows, and about how many rows have other keys. False if none is hot.
 
     Which keys count as hot decides how their rows are spread over tasks, never what the result is.
     """
 
     hashes: tuple[int, ...]
+    other_rows: float
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], weight: Column | None = None) -> HotKeys:
-        """The keys that would fill half a shuffle partition or more on their own.
+        """The keys that would fill half a shuffle partition, or half a task of :func:`tasks_for`, on their own.
 
         Only the key columns are read, and only a sample of them is counted. If each row stands for
         many, as a file does for its lines, ``weight`` says for how many. There can't be more than two
-        hot keys per partition, however many rows there are.
+        hot keys per partition or task.
         """
         spark = rows.sparkSession
         min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
@@ -47,7 +53,13 @@ class HotKeys:
         sizes = hashes.rollup("hash").agg(F.sum("size").alias("size")).where(F.col("size") > min_rows)
         largest = dict(fetch_first(sizes, [F.desc("size")], most + 1))
         total = largest.pop(None, 0)
-        return cls(tuple(key for key, size in largest.items() if size * most > total))
+        is_cut_short = len(largest) == most
+        if (halves := 2 * tasks_for(spark, total)) > most:
+            most = halves
+            if is_cut_short and min(largest.values()) * most > total:
+                largest = dict(fetch_first(sizes.dropna(subset="hash"), [F.desc("size")], most))
+        hot = {key: size for key, size in largest.items() if size * most > total}
+        return cls(tuple(hot), total - sum(hot.values()))
 
     def match(self, keys: Sequence[Column | str]) -> Column:
         """True where ``keys``, which must have the types of the measured ones, are hot."""
@@ -68,6 +80,11 @@ def salt(rows: DataFrame) -> Column:
     return F.spark_partition_id() + (F.hash(*exact).cast("long") if exact else 0)
 
 
+def tasks_for(spark: SparkSession, row_count: float) -> int:
+    """How many tasks it takes to hold ``row_count`` rows, by :data:`ROWS_PER_TASK_SETTING`."""
+    return math.ceil(row_count / int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK))))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions the session's shuffles start with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
