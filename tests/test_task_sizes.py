@@ -12,6 +12,7 @@ SMALL_TASKS = {ROWS_PER_TASK_SETTING: str(ROWS_PER_TASK), MIN_HOT_ROWS_SETTING:
 GATHERING_QUERIES = [
     "robust_value_outliers",
     "top_movers",
+    "country_rankings",
 ]
 
 
