@@ -14,6 +14,7 @@ GATHERING_QUERIES = [
     "top_movers",
     "country_rankings",
     "headline_correlations",
+    "conflicting_series_rows",
 ]
 
 
