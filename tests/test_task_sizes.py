@@ -15,6 +15,7 @@ GATHERING_QUERIES = [
     "country_rankings",
     "headline_correlations",
     "conflicting_series_rows",
+    "impute_missing_wave",
 ]
 
 
