@@ -9,7 +9,7 @@ from surveystar.functions.values import NEGLIGIBLE
 from surveystar.operators.groups import Groups, WithinGroups
 from surveystar.operators.reshape import largest_percentages, largest_values, only_years, subgroup_values
 from surveystar.operators.top import first_rows
-from surveystar.schema import last_two_years, year_column
+from surveystar.schema import SERIES, last_two_years, year_column
 
 
 def subgroup_gaps(panel: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def largest_moves(panel: DataFrame, count: int = 3) -> DataFrame:
 
     def pick(rows: DataFrame, countries: WithinGroups) -> DataFrame:
         moves = (
-            largest_percentages(countries.gather(rows))
+            countries.reduce(rows, SERIES, largest_percentages)
             .withColumn("point_change", F.col(later) - F.col(earlier))
             .where(change != 0)
             .withColumn("direction", F.when(change > 0, "rise").otherwise("fall"))

@@ -27,11 +27,12 @@ Step = Callable[[DataFrame], DataFrame]
 class Groups:
     """A grouping by ``keys``. ``is_hot`` selects the rows of its hot groups, if there are any.
 
-    The other groups have about ``ordinary_rows`` rows together.
+    Those have about ``hot_rows`` rows together, and the other groups about ``ordinary_rows``.
     """
 
     keys: tuple[str, ...]
     is_hot: Column | None
+    hot_rows: float
     ordinary_rows: float
 
     @classmethod
@@ -42,7 +43,7 @@ class Groups:
         so measure the cheapest table that has the keys.
         """
         hot = HotKeys.find(rows, keys, weight)
-        return cls(tuple(keys), hot.match(keys) if hot else None, hot.other_rows)
+        return cls(tuple(keys), hot.match(keys) if hot else None, hot.hot_rows, hot.other_rows)
 
     def apply(self, rows: DataFrame, ordinary: Step, hot: Step) -> DataFrame:
         """The result of one step for the ordinary groups, together with that of another for the hot ones."""
@@ -52,15 +53,25 @@ class Groups:
 
     def compute(self, rows: DataFrame, step: Callable[[DataFrame, WithinGroups], DataFrame]) -> DataFrame:
         """Run ``step`` on the rows of the ordinary and of the hot groups, each with the operations that suit them."""
-        ordinary, hot = _InWindows(self.keys, self.ordinary_rows), _AcrossTasks(self.keys)
+        ordinary, hot = _InWindows(self.keys, self.ordinary_rows), _AcrossTasks(self.keys, self.hot_rows)
         return self.apply(rows, lambda part: step(part, ordinary), lambda part: step(part, hot))
 
 
 @dataclass(frozen=True)
 class WithinGroups(ABC):
-    """Operations that need all rows of a group."""
+    """Operations that need all rows of a group, for groups with about ``row_count`` rows in all."""
 
     keys: tuple[str, ...]
+    row_count: float
+
+    def task_count(self, rows: DataFrame) -> int | None:
+        """How many tasks a shuffle of these groups' ``rows`` needs. None if one would do, so that Spark may choose."""
+        # Spark would size the tasks by compressed bytes, and repeated labels take many times that in memory.
+        spark = rows.sparkSession
+        tasks = tasks_for(spark, self.row_count)
+        if tasks <= 1:
+            return None
+        return max(tasks, min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
 
     def split_by(self, *keys: str) -> WithinGroups:
         """The same operations for the finer grouping with ``keys`` added."""
@@ -70,6 +81,13 @@ class WithinGroups(ABC):
     def gather(self, rows: DataFrame) -> DataFrame:
         """Bring each group together if a task can hold it, so that all later steps within it share that shuffle."""
 
+    def reduce(self, rows: DataFrame, keys: Sequence[str], step: Step) -> DataFrame:
+        """:meth:`gather` the rows and run ``step``, which aggregates by ``keys``: those of the groups and more.
+
+        A hot group fits no task, so its subgroups by ``keys`` are measured and gathered instead.
+        """
+        return step(self.gather(rows))
+
     @abstractmethod
     def with_totals(self, rows: DataFrame, **totals: Column) -> DataFrame:
         """Add the named aggregates of each row's group."""
@@ -104,20 +122,12 @@ def median_of_placed(value: Column) -> Column:
     return F.avg(F.when(offset_from_middle.between(-1, 1), value))
 
 
-@dataclass(frozen=True)
 class _InWindows(WithinGroups):
-    """For ordinary groups, with about ``row_count`` rows in all. Any number of these operations share one shuffle."""
-
-    row_count: float
+    """For ordinary groups. Any number of these operations share one shuffle."""
 
     def gather(self, rows: DataFrame) -> DataFrame:
-        # Spark would size the tasks by compressed bytes, and repeated labels take many times that in memory.
-        spark = rows.sparkSession
-        tasks = tasks_for(spark, self.row_count)
-        if tasks <= 1:
-            return rows.repartition(*self.keys)
-        fewest = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
-        return rows.repartition(max(tasks, fewest), *self.keys)
+        tasks = self.task_count(rows)
+        return rows.repartition(tasks, *self.keys) if tasks else rows.repartition(*self.keys)
 
     def with_totals(self, rows: DataFrame, **totals: Column) -> DataFrame:
         group = Window.partitionBy(*self.keys)
@@ -139,6 +149,12 @@ class _AcrossTasks(WithinGroups):
     def gather(self, rows: DataFrame) -> DataFrame:
         return rows
 
+    def reduce(self, rows: DataFrame, keys: Sequence[str], step: Step) -> DataFrame:
+        if self.task_count(rows) is None:
+            return step(rows)
+        subgroups = Groups.measure(rows, keys)
+        return subgroups.compute(rows, lambda part, within: step(within.gather(part)))
+
     def with_totals(self, rows: DataFrame, **totals: Column) -> DataFrame:
         return _join_totals(rows, rows, self.keys, totals)
 

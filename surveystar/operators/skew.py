@@ -26,12 +26,13 @@ _SAMPLED_ROWS = 100
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the hot keys of some rows, and about how many rows have other keys. False if none is hot.
+    """The hashes of the hot keys of some rows, and about how many rows have hot and other keys. False if none is hot.
 
     Which keys count as hot decides how their rows are spread over tasks, never what the result is.
     """
 
     hashes: tuple[int, ...]
+    hot_rows: float
     other_rows: float
 
     @classmethod
@@ -59,7 +60,7 @@ class HotKeys:
             if is_cut_short and min(largest.values()) * most > total:
                 largest = dict(fetch_first(sizes.dropna(subset="hash"), [F.desc("size")], most))
         hot = {key: size for key, size in largest.items() if size * most > total}
-        return cls(tuple(hot), total - sum(hot.values()))
+        return cls(tuple(hot), sum(hot.values()), total - sum(hot.values()))
 
     def match(self, keys: Sequence[Column | str]) -> Column:
         """True where ``keys``, which must have the types of the measured ones, are hot."""

@@ -23,15 +23,16 @@ def coverage(panel: DataFrame) -> DataFrame:
     counted["both"] = all_of(counted.values())
     named = F.isnotnull("country_name")
 
+    def per_series(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*SERIES).agg(
+            F.count("*").alias("row_count"),
+            F.count_if(~any_of(reported.values())).alias("empty_rows"),
+            *(F.bool_or(in_row).alias(f"has_{year}") for year, in_row in reported.items()),
+        )
+
     def count(rows: DataFrame, labels: WithinGroups) -> DataFrame:
         return (
-            labels.gather(rows)
-            .groupBy(*SERIES)
-            .agg(
-                F.count("*").alias("row_count"),
-                F.count_if(~any_of(reported.values())).alias("empty_rows"),
-                *(F.bool_or(in_row).alias(f"has_{year}") for year, in_row in reported.items()),
-            )
+            labels.reduce(rows, SERIES, per_series)
             .groupBy("series_name")
             .agg(
                 F.sum("row_count").alias("row_count"),
@@ -92,7 +93,7 @@ def outliers(panel: DataFrame, min_reports: int = 10) -> DataFrame:
     value, offset = F.col("value"), F.col("value") - F.col("median_value")
 
     def scored(rows: DataFrame, labels: WithinGroups) -> DataFrame:
-        reports = unpivot_years(labels.gather(rows)).where(is_finite(value)).distinct()
+        reports = labels.reduce(rows, SERIES, lambda part: unpivot_years(part).where(is_finite(value)).distinct())
         groups = labels.split_by("year")
         centred = groups.with_median(reports, value, "median_value").where(F.col("value_count") >= min_reports)
         scaled = groups.with_median(centred, F.abs(offset), "deviation")

@@ -4,10 +4,13 @@ import pytest
 
 from surveystar.catalog import named_queries
 from surveystar.operators.skew import MIN_HOT_ROWS_SETTING, ROWS_PER_TASK_SETTING, HotKeys
-from tests.helpers import assert_same_rows, rows_of, settings, stages_run, write_tables
+from surveystar.statements import statement
+from tests.helpers import assert_matches_sql, assert_same_rows, rows_of, settings, stages_run, write_tables
 
 ROWS, ROWS_PER_TASK = 6_000, 250
 SMALL_TASKS = {ROWS_PER_TASK_SETTING: str(ROWS_PER_TASK), MIN_HOT_ROWS_SETTING: "100"}
+# The search for hot keys counts a tenth of the rows, so its own shuffle stays small.
+SAMPLED_SMALL_TASKS = {**SMALL_TASKS, MIN_HOT_ROWS_SETTING: "1000"}
 
 GATHERING_QUERIES = [
     "robust_value_outliers",
@@ -46,3 +49,33 @@ def test_all_keys_that_overfill_a_task_are_hot_even_if_they_outnumber_the_partit
         hot = HotKeys.find(rows, ["key"])
     assert_same_rows(rows.where(hot.match(["key"])).distinct(), [(key,) for key in range(40)])
     assert hot.other_rows == 1_000
+
+
+def made_up_panel(folder, series_of):
+    """A panel whose row ``n`` has the country and the label with the two numbers ``series_of(n)``."""
+    rows = [
+        (f"Land {country}", f"Saves {label} (%)", float(n % 97), float(n * n % 101))
+        for n, (country, label) in enumerate(map(series_of, range(ROWS)))
+    ]
+    return write_tables(folder, panel_rows=rows)
+
+
+def assert_large_shuffles_have_small_tasks(stages):
+    large = [stage for stage in stages if stage.shuffleReadRecords() >= ROWS / 3]
+    assert max(stage.shuffleReadRecords() / stage.numTasks() for stage in large) <= 2 * ROWS_PER_TASK
+
+
+def test_a_hot_country_gets_as_many_tasks_as_its_rows_need(spark, tmp_path):
+    folder = made_up_panel(tmp_path, lambda n: (0, n % 5_000))
+    with settings(spark, SAMPLED_SMALL_TASKS), stages_run(spark) as stages:
+        moves = named_queries()["top_movers"](spark, folder).toArrow()
+    assert_large_shuffles_have_small_tasks(stages)
+    assert_matches_sql(moves, folder, statement("analysis/top_movers"))
+
+
+def test_a_hot_series_of_a_hot_country_is_combined_before_its_shuffle(spark, tmp_path):
+    folder = made_up_panel(tmp_path, lambda n: (0, min(n, ROWS // 3)))
+    with settings(spark, SAMPLED_SMALL_TASKS), stages_run(spark) as stages:
+        moves = named_queries()["top_movers"](spark, folder).toArrow()
+    assert max(stage.shuffleReadRecords() for stage in stages) < ROWS / 2
+    assert_matches_sql(moves, folder, statement("analysis/top_movers"))
