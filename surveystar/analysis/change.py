@@ -51,7 +51,7 @@ def rankings(panel: DataFrame) -> DataFrame:
     earlier, later = years = last_two_years(panel)
 
     def rank(rows: DataFrame, labels: WithinGroups) -> DataFrame:
-        series = largest_values(labels.gather(rows))
+        series = labels.reduce(rows, SERIES, largest_values)
         for year in years:
             placed = labels.with_places(series, -F.col(year_column(year)), share_ties=True)
             series = placed.withColumnsRenamed({"place": f"rank_{year}", "value_count": f"ranked_{year}"})

@@ -159,14 +159,14 @@ class _AcrossTasks(WithinGroups):
         return _join_totals(rows, rows, self.keys, totals)
 
     def with_next(self, rows: DataFrame, order: Sequence[str], column: str, name: str) -> DataFrame:
-        numbered = number_rows(rows, [*self.keys, *order], "_position")
+        numbered = number_rows(rows, [*self.keys, *order], "_position", tasks=self.task_count(rows))
         previous = (F.col("_position") - 1).alias("_position")
         successors = numbered.select(*self.keys, previous, F.col(column).alias(name))
         return lookup(numbered, successors, ["_position", *self.keys], nulls_match=True).drop("_position")
 
     def _numbered(self, rows: DataFrame, value: Column, tie_break: Sequence[str], share_ties: bool) -> DataFrame:
         order = [*self.keys, value.asc_nulls_last(), *tie_break]
-        numbered = placed = number_rows(rows, order, "place").withColumn("_value", value)
+        numbered = placed = number_rows(rows, order, "place", tasks=self.task_count(rows)).withColumn("_value", value)
         if share_ties:
             placed = _join_totals(placed, numbered, [*self.keys, "_value"], {"place": F.min("place")})
         placed = _join_totals(placed, numbered, self.keys, {"_first": F.min("place"), "value_count": F.count(value)})

@@ -12,28 +12,26 @@ from surveystar.operators.lineage import materialize
 from surveystar.operators.skew import salt
 
 
-def with_order_key(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+def with_order_key(rows: DataFrame, order: Sequence[Column | str], name: str, tasks: int | None = None) -> DataFrame:
     """Add the bigint column ``name``, which is unique and grows with the given order, but has gaps.
 
     The rows are sorted into ranges, and a mass of ties spans several. The ranges differ from run
-    to run, so write the result down before relying on it.
+    to run, so write the result down before relying on it. There are ``tasks`` ranges, or as many as Spark chooses.
     """
-    return (
-        rows.withColumn("_salt", salt(rows))
-        .repartitionByRange(*order, "_salt")
-        .drop("_salt")
-        .sortWithinPartitions(*order)
-        .withColumn(name, F.monotonically_increasing_id())
-    )
+    salted, keys = rows.withColumn("_salt", salt(rows)), [*order, "_salt"]
+    ranged = salted.repartitionByRange(tasks, *keys) if tasks else salted.repartitionByRange(*keys)
+    return ranged.drop("_salt").sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id())
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1, tasks: int | None = None
+) -> DataFrame:
     """Add the bigint column ``name``, counting from ``start`` without gaps in the given order.
 
     This is ``row_number()`` without its single task: only one count per range is gathered, to close
     the gaps that :func:`with_order_key` leaves. Rows that tie take consecutive numbers.
     """
-    ranged = materialize(with_order_key(rows, order, "_counter").withColumn("_range", F.spark_partition_id()))
+    ranged = materialize(with_order_key(rows, order, "_counter", tasks).withColumn("_range", F.spark_partition_id()))
     extents = sorted(ranged.groupBy("_range").agg(F.min("_counter"), F.count("*")).collect())
 
     shifts = np.zeros(extents[-1]["_range"] + 1 if extents else 1, dtype=np.int64)

@@ -79,3 +79,11 @@ def test_a_hot_series_of_a_hot_country_is_combined_before_its_shuffle(spark, tmp
         moves = named_queries()["top_movers"](spark, folder).toArrow()
     assert max(stage.shuffleReadRecords() for stage in stages) < ROWS / 2
     assert_matches_sql(moves, folder, statement("analysis/top_movers"))
+
+
+def test_hot_labels_are_ranked_in_as_many_tasks_as_their_rows_need(spark, tmp_path):
+    folder = made_up_panel(tmp_path, lambda n: (n % 2_999, n % 2))
+    with settings(spark, SAMPLED_SMALL_TASKS), stages_run(spark) as stages:
+        ranks = named_queries()["country_rankings"](spark, folder).toArrow()
+    assert_large_shuffles_have_small_tasks(stages)
+    assert_matches_sql(ranks, folder, statement("analysis/country_rankings"))
