@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,11 +85,12 @@ def correlations(panel: DataFrame, min_countries: int = 10) -> DataFrame:
     latest = year_columns(panel)[-1]
     both_vary = (F.min("headline") < F.max("headline")) & (F.min(latest) < F.max(latest))
     pearson = F.try_divide(F.covar_pop("headline", latest), F.stddev_pop("headline") * F.stddev_pop(latest))
+    largest = partial(largest_values, is_usable=is_percentage, keep=["observed"])
 
     def correlate(rows: DataFrame, series: WithinGroups) -> DataFrame:
-        paired = series.gather(lookup(rows, countries, ["country_name"], "inner"))
+        paired = lookup(rows, countries, ["country_name"], "inner", tasks=series.task_count(rows))
         return (
-            largest_values(paired, is_percentage, keep=["observed"])
+            series.reduce(paired, SERIES, largest, keys_from=rows)
             .select("series_name", latest, F.posexplode("observed").alias("index", "headline"))
             .dropna(subset="headline")
             .groupBy("series_name", "index")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,9 +34,9 @@ def weighted_means(panel: DataFrame, register: DataFrame) -> DataFrame:
         ).alias(year_column(year))
 
     def average(rows: DataFrame, labels: WithinGroups) -> DataFrame:
-        listed = labels.gather(lookup(rows, populated, ["country_name"], "inner"))
+        listed = lookup(rows, populated, ["country_name"], "inner", tasks=labels.task_count(rows))
         return (
-            largest_values(listed, keep=traits)
+            labels.reduce(listed, SERIES, partial(largest_values, keep=traits), keys_from=rows)
             .select("*", F.explode(memberships).alias("group_kind", "group_name"))
             .groupBy("series_name", "group_kind", "group_name")
             .agg(*map(summary, years_of(panel)))

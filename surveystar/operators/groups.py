@@ -81,10 +81,11 @@ class WithinGroups(ABC):
     def gather(self, rows: DataFrame) -> DataFrame:
         """Bring each group together if a task can hold it, so that all later steps within it share that shuffle."""
 
-    def reduce(self, rows: DataFrame, keys: Sequence[str], step: Step) -> DataFrame:
+    def reduce(self, rows: DataFrame, keys: Sequence[str], step: Step, keys_from: DataFrame | None = None) -> DataFrame:
         """:meth:`gather` the rows and run ``step``, which aggregates by ``keys``: those of the groups and more.
 
-        A hot group fits no task, so its subgroups by ``keys`` are measured and gathered instead.
+        A hot group fits no task, so its subgroups by ``keys`` are measured and gathered instead. That takes a
+        pass over ``keys_from``, by default the rows themselves.
         """
         return step(self.gather(rows))
 
@@ -149,10 +150,10 @@ class _AcrossTasks(WithinGroups):
     def gather(self, rows: DataFrame) -> DataFrame:
         return rows
 
-    def reduce(self, rows: DataFrame, keys: Sequence[str], step: Step) -> DataFrame:
+    def reduce(self, rows: DataFrame, keys: Sequence[str], step: Step, keys_from: DataFrame | None = None) -> DataFrame:
         if self.task_count(rows) is None:
             return step(rows)
-        subgroups = Groups.measure(rows, keys)
+        subgroups = Groups.measure(rows if keys_from is None else keys_from, keys)
         return subgroups.compute(rows, lambda part, within: step(within.gather(part)))
 
     def with_totals(self, rows: DataFrame, **totals: Column) -> DataFrame:

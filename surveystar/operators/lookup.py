@@ -28,6 +28,7 @@ def lookup(
     *,
     nulls_match: bool = False,
     keys_from: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to the ``members`` with equal ``keys``, as a left, inner, semi or anti join.
 
@@ -36,6 +37,8 @@ def lookup(
 
     Finding the hot keys takes a pass over ``keys_from``, by default the rows themselves. If those
     are costly to compute, name the stored table that they come from.
+
+    A shuffled join without ``nulls_match`` runs in at least ``tasks`` tasks. By default Spark chooses.
     """
     if fits_broadcast(members):
         return _join(rows, F.broadcast(members), keys, how, nulls_match)
@@ -46,13 +49,13 @@ def lookup(
     source = rows if keys_from is None else keys_from
     hot = None if _looks_small(source) else HotKeys.find(source, keys)
     if not hot:
-        return _join(rows, members, keys, how, nulls_match)
+        return _join(rows, members, keys, how, nulls_match, tasks)
 
     salts = shuffle_partitions(rows.sparkSession)
     member_is_hot = hot.match([F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
     salted = rows.withColumn(_SALT, F.when(hot.match(keys), F.pmod(salt(rows), salts)).otherwise(0))
     copied = members.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(member_is_hot, salts - 1).otherwise(0))))
-    return _join(salted, copied, [*keys, _SALT], how, nulls_match).drop(_SALT)
+    return _join(salted, copied, [*keys, _SALT], how, nulls_match, tasks).drop(_SALT)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -104,7 +107,11 @@ def _broadcast_limit(table: DataFrame) -> int:
     return table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _join(rows: DataFrame, members: DataFrame, keys: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
+def _join(
+    rows: DataFrame, members: DataFrame, keys: Sequence[str], how: str, nulls_match: bool, tasks: int | None = None
+) -> DataFrame:
+    if tasks and not nulls_match:
+        rows, members = rows.repartition(tasks, *keys), members.repartition(tasks, *keys)
     aliases = {key: f"_member_{key}" for key in keys}
     sides = [(F.col(key), F.col(alias)) for key, alias in aliases.items()]
     matches = [own.eqNullSafe(other) if nulls_match else own == other for own, other in sides]

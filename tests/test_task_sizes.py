@@ -87,3 +87,14 @@ def test_hot_labels_are_ranked_in_as_many_tasks_as_their_rows_need(spark, tmp_pa
         ranks = named_queries()["country_rankings"](spark, folder).toArrow()
     assert_large_shuffles_have_small_tasks(stages)
     assert_matches_sql(ranks, folder, statement("analysis/country_rankings"))
+
+
+@pytest.mark.parametrize("labels", [2, 40])
+def test_series_meet_their_headlines_in_as_many_tasks_as_their_rows_need(spark, tmp_path, labels):
+    folder = made_up_panel(tmp_path, lambda n: divmod(n, labels))
+    with settings(spark, {**SAMPLED_SMALL_TASKS, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        planned = named_queries()["headline_correlations"](spark, folder)
+        with stages_run(spark) as stages:
+            correlations = planned.toArrow()
+    assert_large_shuffles_have_small_tasks(stages)
+    assert_matches_sql(correlations, folder, statement("analysis/headline_correlations"))
