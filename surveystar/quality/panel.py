@@ -53,7 +53,8 @@ def repeated_series(panel: DataFrame) -> DataFrame:
     ]
 
     def compare(rows: DataFrame, series: WithinGroups) -> DataFrame:
-        versions = series.gather(rows).groupBy(*SERIES, *values).count()
+        reports = rows.select(*SERIES, *values)
+        versions = series.reduce(reports, reports.columns, lambda part: part.groupBy(*reports.columns).count())
         counts = F.sum("count").alias("row_count"), F.count("*").alias("version_count")
         return versions.groupBy(*SERIES).agg(*counts, *spreads)
 

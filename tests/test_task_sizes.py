@@ -5,7 +5,7 @@ import pytest
 from surveystar.catalog import named_queries
 from surveystar.operators.skew import MIN_HOT_ROWS_SETTING, ROWS_PER_TASK_SETTING, HotKeys
 from surveystar.statements import statement
-from tests.helpers import assert_matches_sql, assert_same_rows, rows_of, settings, stages_run, write_tables
+from tests.helpers import NAN, assert_matches_sql, assert_same_rows, rows_of, settings, stages_run, write_tables
 
 ROWS, ROWS_PER_TASK = 6_000, 250
 SMALL_TASKS = {ROWS_PER_TASK_SETTING: str(ROWS_PER_TASK), MIN_HOT_ROWS_SETTING: "100"}
@@ -98,3 +98,12 @@ def test_series_meet_their_headlines_in_as_many_tasks_as_their_rows_need(spark,
             correlations = planned.toArrow()
     assert_large_shuffles_have_small_tasks(stages)
     assert_matches_sql(correlations, folder, statement("analysis/headline_correlations"))
+
+
+def test_the_versions_of_a_hot_series_get_as_many_tasks_as_they_need(spark, tmp_path):
+    values = [*map(float, range(ROWS)), *[0.0, -0.0, NAN, None] * 800]
+    folder = write_tables(tmp_path, panel_rows=[("Land", "Saves (%)", value, 1.0) for value in values])
+    with settings(spark, SAMPLED_SMALL_TASKS), stages_run(spark) as stages:
+        conflicts = rows_of(named_queries()["conflicting_series_rows"](spark, folder))
+    assert_large_shuffles_have_small_tasks(stages)
+    assert conflicts == [("Land", "Saves (%)", len(values), ROWS + 1, ROWS - 1.0, 0.0)]
