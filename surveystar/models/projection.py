@@ -42,7 +42,7 @@ def estimate_later_year(panel: DataFrame) -> DataFrame:
     shift = to_fixed(clamp(_log_odds(later) - _log_odds(earlier), -_LARGEST_SHIFT, _LARGEST_SHIFT))
 
     def with_shifts(rows: DataFrame, labels: WithinGroups) -> DataFrame:
-        shifted = largest_percentages(labels.gather(rows)).dropna(subset=earlier).withColumn("shift", shift)
+        shifted = labels.reduce(rows, SERIES, largest_percentages).dropna(subset=earlier).withColumn("shift", shift)
         return labels.with_totals(shifted, shift_sum=F.sum("shift"), shift_count=F.count("shift"))
 
     named = only_years(panel, *years).dropna(subset=SERIES)

@@ -107,3 +107,12 @@ def test_the_versions_of_a_hot_series_get_as_many_tasks_as_they_need(spark, tmp_
         conflicts = rows_of(named_queries()["conflicting_series_rows"](spark, folder))
     assert_large_shuffles_have_small_tasks(stages)
     assert conflicts == [("Land", "Saves (%)", len(values), ROWS + 1, ROWS - 1.0, 0.0)]
+
+
+def test_hot_labels_are_imputed_in_as_many_tasks_as_their_rows_need(spark, tmp_path):
+    folder, query = made_up_panel(tmp_path, lambda n: (n % 2_999, n % 2)), named_queries()["impute_missing_wave"]
+    with settings(spark, SAMPLED_SMALL_TASKS), stages_run(spark) as stages:
+        estimates = rows_of(query(spark, folder))
+    assert_large_shuffles_have_small_tasks(stages)
+    assert len(estimates) == 2 * 2_999
+    assert_same_rows(estimates, query(spark, folder))
